@@ -84,3 +84,8 @@ def line_revenue() -> Column:
 def sale_date() -> Column:
     """The calendar day of the sale."""
     return F.col("invoice_date").cast("date").alias("sale_date")
+
+
+def sale_day_number() -> Column:
+    """The calendar day of the sale, counted from 1970."""
+    return F.unix_date(F.col("invoice_date").cast("date")).alias("day_number")

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_parts, ensure_timestamp
 from tillroll.functions.lines import is_sale, line_revenue, sale_rules
-from tillroll.operators.relational import spread, stack
+from tillroll.operators.relational import repeat_rows, stack
 from tillroll.schemas import LINE_COLUMNS
 
-_COPIES_PER_CHUNK = 100_000
-
 
 def with_sale_columns(lines: DataFrame) -> DataFrame:
     """Add ``revenue``, ``year``, ``month``, ``day`` and ``hour``."""
@@ -38,7 +36,7 @@ def count_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def rejected_lines(raw: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every row that cleaning removes, with its ``reason``.
 
     Of equal rows, all but one are a ``duplicate``. That one is judged by the sale rules.
@@ -51,14 +49,9 @@ def rejected_lines(raw: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) ->
         .withColumn("fault", first_fault)
         .where((F.col("copies") > 1) | F.col("fault").isNotNull())
     )
-    # A line can have billions of copies, so they are restored in chunks on many tasks.
-    chunk_starts = F.sequence(F.lit(1), F.col("copies"), F.lit(copies_per_chunk))
-    chunk_end = F.least(F.col("copies"), F.col("chunk_start") + (copies_per_chunk - 1))
     reason = F.when(F.col("copy_no") > 1, "duplicate").otherwise(F.col("fault"))
     return (
-        affected.withColumn("chunk_start", F.explode(chunk_starts))
-        .transform(spread)
-        .withColumn("copy_no", F.explode(F.sequence("chunk_start", chunk_end)))
+        repeat_rows(affected, F.col("copies"), "copy_no")
         .select(*LINE_COLUMNS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index
-from tillroll.functions.lines import has_known_customer, has_stock_code, sale_date
+from tillroll.functions.lines import has_known_customer, has_stock_code, sale_date, sale_day_number
 from tillroll.functions.measures import (
     money_sum,
     sum_or_zero,
@@ -20,7 +20,7 @@ from tillroll.functions.measures import (
 )
 from tillroll.functions.text import empty_as_null
 from tillroll.operators.ranking import with_running_totals
-from tillroll.operators.relational import stack
+from tillroll.operators.relational import largest, stack
 from tillroll.schemas import MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
@@ -29,14 +29,13 @@ def recency_frequency_spend(clean: DataFrame) -> DataFrame:
     """Per known customer: ``recency_days`` up to anyone's latest sale, orders and spend."""
     buyers = materialize(
         clean.groupBy("customer_id").agg(
-            F.max(sale_date()).alias("last_day"),
+            F.max(sale_day_number()).alias("last_day"),
             total_orders(),
             money_sum("revenue").alias("total_spent"),
         ),
         "buyers",
     )
-    latest_day = buyers.agg(F.max(F.unix_date("last_day"))).first()[0]
-    recency_days = (F.lit(latest_day) - F.unix_date("last_day")).alias("recency_days")
+    recency_days = (largest(buyers, "last_day") - F.col("last_day")).alias("recency_days")
     known = buyers.where(has_known_customer())
     return known.select("customer_id", recency_days, "total_orders", "total_spent")
 
@@ -122,7 +121,7 @@ def rolling_active_customers(sales: DataFrame, spans: Sequence[int] = (1, 7, 28,
     by_day = Window.partitionBy("customer_id").orderBy("day")
     days_to_next = F.lead("day").over(by_day) - F.col("day")
     purchases = materialize(
-        sales.select("customer_id", F.unix_date(sale_date()).alias("day"))
+        sales.select("customer_id", sale_day_number().alias("day"))
         .distinct()
         .withColumn("gap", F.least(days_to_next, F.lit(max(spans))))
         .groupBy("day", "gap")

@@ -28,6 +28,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
 
 
+def repeat_rows(
+    rows: DataFrame, times: Column, counter: str, chunk_size: int = 100_000
+) -> DataFrame:
+    """Each row ``times`` times, at least once, with a ``counter`` column that runs from 1.
+
+    A row may be due billions of times, so its copies are made in chunks on many tasks.
+    """
+    times = times.cast("long")
+    chunk_starts = F.sequence(F.lit(1), times, F.lit(chunk_size))
+    chunk_end = F.least(times, F.col(counter) + (chunk_size - 1))
+    chunks = spread(rows.withColumn(counter, F.explode(chunk_starts)))
+    return chunks.withColumn(counter, F.explode(F.sequence(counter, chunk_end)))
+
+
+def largest(rows: DataFrame, number: Column | str) -> int:
+    """The maximum of a column of whole numbers; zero if there is no row."""
+    return rows.agg(F.max(number)).first()[0] or 0
+
+
 def aggregate_levels(
     rows: DataFrame, levels: Mapping[str, Sequence[str]], measures: Sequence[Column]
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.functions.measures import (
 )
 from tillroll.functions.text import empty_as_null
 from tillroll.operators.ranking import with_running_totals
-from tillroll.operators.relational import largest, stack
+from tillroll.operators.relational import join_totals, largest, stack
 from tillroll.schemas import MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
@@ -106,7 +106,7 @@ def new_vs_returning_sales(clean: DataFrame) -> DataFrame:
         .otherwise("returning")
     )
     return (
-        orders.join(materialize(first_months, "first-months"), "customer_id", "left")
+        join_totals(orders, first_months, "customer_id", "left")
         .groupBy(*MONTH, buyer_type.alias("buyer_type"))
         .agg(total_revenue(), total_orders(), total_customers())
     )

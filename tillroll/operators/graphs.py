@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.relational import join_totals
 from tillroll.scratch import materialize
 
 _EDGES_PER_SHARD = 100_000
@@ -19,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = _stored_links(edges.select(F.greatest(first, second), F.least(first, second)))
     while not _all_stars(links):
-        links = _stored_links(_small_star(_stored_links(_large_star(links))))
+        links = _stored_links(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -80,13 +81,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("lowest", "low"))
+    moved = join_totals(links, onward, "low", "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
     mover = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_lowest_neighbours(links), "high").select(mover, "lowest")
+    return join_totals(links, _lowest_neighbours(links), "high").select(mover, "lowest")
 
 
 def _all_stars(links: DataFrame) -> bool:

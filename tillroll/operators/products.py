@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import clock_micros
 from tillroll.functions.lines import has_stock_code, sale_date
 from tillroll.functions.measures import line_count, money_sum, total_quantity, total_revenue
+from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.ranking import (
     exact_percentiles,
@@ -13,6 +14,7 @@ from tillroll.operators.ranking import (
     top_per_group,
     with_running_totals,
 )
+from tillroll.operators.relational import join_totals, spread
 from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH, PRODUCT
 from tillroll.scratch import materialize
 
@@ -74,14 +76,16 @@ def median_prices(clean: DataFrame) -> DataFrame:
     return materialize(medians.select("stock_code", "median_price"), "median-prices")
 
 
-def price_outliers(clean: DataFrame, factor: int = 5) -> DataFrame:
-    """The lines priced at least ``factor`` times above or below their code's median."""
+def price_outliers(raw: DataFrame, factor: int = 5) -> DataFrame:
+    """The clean lines priced at least ``factor`` times above or below their code's median."""
     price, median = F.col("unit_price"), F.col("median_price")
-    return (
-        clean.join(median_prices(clean), "stock_code")
+    # Only the few outliers, not all lines, go through a second removal of repeats.
+    outliers = (
+        sale_lines(raw)
+        .join(median_prices(clean_lines(raw)), "stock_code")
         .where((price >= median * factor) | (price * factor <= median))
-        .select(*LINE_COLUMNS, "median_price")
     )
+    return spread(outliers.select(*LINE_COLUMNS, "median_price")).distinct()
 
 
 def top_products_by_country_month(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -121,14 +125,13 @@ def identity_groups(clean: DataFrame) -> DataFrame:
         clean.where(has_stock_code()).groupBy(*PRODUCT).agg(total_revenue()), "products"
     )
     # Linking each code to its name's smallest code connects as much as linking all pairs would.
-    shared_names = materialize(
+    shared_names = (
         products.where(F.trim("description") != "")
         .groupBy("description")
         .agg(F.min("stock_code").alias("first_code"), F.count("*").alias("codes"))
-        .where(F.col("codes") > 1),
-        "shared-names",
+        .where(F.col("codes") > 1)
     )
-    links = products.join(shared_names, "description").select("stock_code", "first_code")
+    links = join_totals(products, shared_names, "description").select("stock_code", "first_code")
     components = connected_components(links).toDF("stock_code", "component")
 
     codes = materialize(
@@ -141,7 +144,7 @@ def identity_groups(clean: DataFrame) -> DataFrame:
     groups = codes.groupBy("group_code").agg(
         F.count("*").alias("group_size"), money_sum("revenue").alias("group_revenue")
     )
-    return codes.join(materialize(groups, "code-groups"), "group_code").select(
+    return join_totals(codes, groups, "group_code").select(
         "stock_code", "group_code", "group_size", "group_revenue"
     )
 

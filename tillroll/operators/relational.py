@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +22,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate by ``key`` back to rows among which one key may dominate.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate is
+    partitioned by its key already and would not be shuffled again, so it is scattered first.
+    """
+    return rows.join(spread(totals), key, how)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and with its types."""
+    casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.selectExpr(*casts)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that does far more work than their size suggests."""
     spark = rows.sparkSession

@@ -4,7 +4,7 @@ A sheet's row 1 is an array of ``headers`` and each later row is an array of ``c
 are data rather than schema, so one plan serves any number of differently laid out sheets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,25 +58,17 @@ def type_lines(text_lines: DataFrame) -> DataFrame:
 
 def require_columns(sheets: DataFrame) -> None:
     """Fail unless each line column is matched by the ``headers`` of at least one sheet."""
-    matches = sheets.select(_layout()).agg(
-        *(F.max(F.size(f"layout.{name}")).alias(name) for name in LINE_COLUMNS)
-    )
-    missing = [name for name, count in matches.first().asDict().items() if not count]
-    if missing:
-        raise MissingColumnsError(missing)
+    headers = sheets.select(F.explode("headers").alias("header"))
+    _require_all_of(headers.agg(F.collect_set(_column_for(F.col("header")))).first()[0])
 
 
 def match_headers(sheets: DataFrame) -> DataFrame:
     """One row per header, with the line column that it stands for, or null."""
-    header = F.col("header")
-    column_name = F.coalesce(
-        *(F.when(header.isin(*spellings), name) for name, spellings in HEADER_SPELLINGS.items())
-    )
     return sheets.select("sheet_id", F.posexplode("headers").alias("index", "header")).select(
         "sheet_id",
         (F.col("index") + 1).alias("column_no"),
-        header,
-        column_name.alias("column_name"),
+        "header",
+        _column_for(F.col("header")).alias("column_name"),
     )
 
 
@@ -95,35 +87,32 @@ def normalize_headers(frame: DataFrame) -> DataFrame:
 
 def select_canonical(frame: DataFrame) -> DataFrame:
     """Keep the eight line columns, in table order. Fails if one is missing."""
-    missing = [name for name in LINE_COLUMNS if name not in frame.columns]
-    if missing:
-        raise MissingColumnsError(missing)
+    _require_all_of(frame.columns)
     return frame.select(*LINE_COLUMNS)
 
 
 def normalize_frames(frames: Sequence[DataFrame]) -> DataFrame:
     """Typed lines from frames whose column names are headers, such as those of CSV exports."""
-    as_text = (
-        frame.select([empty_as_null(frame[f"`{c}`"].cast("string")).alias(c) for c in frame.columns])
-        for frame in frames
-    )
-    return type_lines(select_canonical(stack(map(normalize_headers, as_text))))
+    standard = [normalize_headers(_as_text(frame)) for frame in frames]
+    return type_lines(select_canonical(stack(standard)))
 
 
 def check_headers(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Per sheet: its missing, repeated and unknown headers, and the rows that they affect."""
-    matches = {name: F.size(f"layout.{name}") for name in LINE_COLUMNS}
-    missing = (F.when(count == 0, name) for name, count in matches.items())
-    repeated = (F.when(count > 1, name) for name, count in matches.items())
+    line_columns = F.lit(list(LINE_COLUMNS))
+
+    def matches(name: Column) -> Column:
+        return F.size("layout") - F.size(F.array_remove("layout", name))
+
     sizes = sheet_rows.groupBy("sheet_id").agg(F.count("*").alias("data_rows"))
     return (
-        sheets.select("sheet_id", F.size("headers").alias("width"), _layout())
+        sheets.select("sheet_id", _layout())
         .join(sizes, "sheet_id", "left")
         .select(
             "sheet_id",
-            F.array_compact(F.array(*missing)).alias("missing_columns"),
-            F.array_compact(F.array(*repeated)).alias("repeated_columns"),
-            (F.col("width") - sum(matches.values())).alias("unknown_headers"),
+            F.filter(line_columns, lambda name: matches(name) == 0).alias("missing_columns"),
+            F.filter(line_columns, lambda name: matches(name) > 1).alias("repeated_columns"),
+            F.size(F.filter("layout", lambda name: name.isNull())).alias("unknown_headers"),
             F.zeroifnull("data_rows").alias("data_rows"),
         )
     )
@@ -144,23 +133,30 @@ def coercion_losses(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def _layout() -> Column:
-    """A struct that holds, for each line column, the positions of the headers that match it."""
+def _column_for(header: Column) -> Column:
+    """The name of the line column that a header stands for, or null."""
+    names = {spelt: name for name, spellings in HEADER_SPELLINGS.items() for spelt in spellings}
+    lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    return F.try_element_at(lookup, header)
 
-    def positions(spellings: Sequence[str]) -> Column:
-        return F.array_compact(
-            F.transform("headers", lambda header, index: F.when(header.isin(*spellings), index))
-        )
 
-    fields = (positions(spellings).alias(name) for name, spellings in HEADER_SPELLINGS.items())
-    return F.struct(*fields).alias("layout")
+def _layout() -> Column:
+    """For each position of a sheet, the line column that its cells belong to, or null."""
+    return F.transform("headers", _column_for).alias("layout")
 
 
 def _pick_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each line column, take the leftmost of its cells that is neither null nor empty."""
+    filled = F.zip_with("layout", "cells", lambda name, cell: F.when(cell != "", name))
+    picks = (F.get("cells", F.array_position("filled", c) - 1).alias(c) for c in LINE_COLUMNS)
+    return rows.withColumn("filled", filled).select(*keys, *picks)
 
-    def pick(name: str) -> Column:
-        candidates = F.transform(f"layout.{name}", lambda position: F.get("cells", position))
-        return F.get(F.filter(candidates, lambda cell: cell != ""), 0).alias(name)
 
-    return rows.select(*keys, *map(pick, LINE_COLUMNS))
+def _as_text(frame: DataFrame) -> DataFrame:
+    texts = {name: empty_as_null(F.col(f"`{name}`").cast("string")) for name in frame.columns}
+    return frame.withColumns(texts)
+
+
+def _require_all_of(found: Collection[str]) -> None:
+    if missing := [name for name in LINE_COLUMNS if name not in found]:
+        raise MissingColumnsError(missing)

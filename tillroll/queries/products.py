@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, products
-from tillroll.queries.common import LINE, WITH_CLEAN, read_clean, read_sales
+from tillroll.queries.common import LINE, WITH_CLEAN, read_clean, read_raw, read_sales
 
 
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ FROM runs GROUP BY stock_code, unit_price, run
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose price looks mistyped, being five times off their product's median."""
-    return products.price_outliers(read_clean(spark, data_dir))
+    return products.price_outliers(read_raw(spark, data_dir))
 
 
 PRICE_OUTLIERS_SQL = f"""{WITH_CLEAN},

@@ -10,15 +10,25 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a skewed join even where a later step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Invoice lines compress so well that a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every expression takes longer than many a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. They also run on any session that the caller made."""
-    builder = SparkSession.builder.appName("tillroll").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

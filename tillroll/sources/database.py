@@ -16,7 +16,7 @@ SETTINGS_PREFIX = "spark.tillroll.jdbc."
 
 # Spark ships with Apache Derby, which can keep a database inside the JVM, with no server.
 _IN_PROCESS_URL = "jdbc:derby:memory:tillroll;create=true"
-_DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+_DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Database:
             return cls(properties.pop("url"), properties, max_connections)
         if not runs_in_one_process(spark):
             raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that all can reach.")
-        return cls(_IN_PROCESS_URL, max_connections=2)
+        return cls(_IN_PROCESS_URL)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Create the table, or replace it with its schema, over parallel batched connections."""

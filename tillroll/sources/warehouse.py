@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingInputError
+from tillroll.operators.relational import conform
 from tillroll.scratch import new_folder
 from tillroll.sources import files
 
@@ -145,9 +146,7 @@ class Warehouse:
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    if table.schema is None:
-        return rows
-    return rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
+    return rows if table.schema is None else conform(rows, table.schema)
 
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:

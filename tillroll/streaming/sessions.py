@@ -41,12 +41,9 @@ def order_sessions(lines: DataFrame, location: str, gap_minutes: int = GAP_MINUT
     def store(clean: DataFrame, batch_id: int) -> None:
         slots.append(_invoice_slots(clean, gap), batch_id)
         arrived = _merge_spans(slots.read([batch_id]), "customer_id", "slot")
-        spans = _touched_spans(arrived, sessions.read_matching(arrived, ["customer_id"]), gap)
-        spans.persist()
-        try:
-            sessions.upsert(_session_changes(spans, slots.read(), gap), batch_id)
-        finally:
-            spans.unpersist()
+        touched = _touched_spans(arrived, sessions.read_matching(arrived, ["customer_id"]), gap)
+        spans = hold_batch(touched, f"{location}/touched", spark)
+        sessions.upsert(_session_changes(spans, slots.read(), gap), batch_id)
 
     changes = new_clean_lines(lines.where(has_known_customer()))
     return StreamingJob(location, changes, store, sessions.read)
@@ -81,11 +78,14 @@ def _session_changes(spans: DataFrame, invoice_slots: DataFrame, gap: int) -> Da
 
     An invoice can reach into two sessions that now unite, so orders are counted afresh.
     """
+    first_slot, last_slot = _slot("first_time", gap), _slot("last_time", gap)
+    earliest, latest = spans.agg(F.min(first_slot), F.max(last_slot)).first()
+    nearby = invoice_slots.where(F.col("slot").between(earliest, latest))
+
     merged = _merge_spans(spans, *_SESSION_KEY)
-    covered = F.explode(F.sequence(_slot("first_time", gap), _slot("last_time", gap)))
     current = (
-        merged.withColumn("slot", covered)
-        .join(invoice_slots.select("customer_id", "slot", "invoice_no"), ["customer_id", "slot"])
+        merged.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+        .join(nearby.select("customer_id", "slot", "invoice_no"), ["customer_id", "slot"])
         .groupBy(merged.columns)
         .agg(total_orders())
         .withColumns({"session_end": F.col("last_time"), "removed": F.lit(False)})

@@ -16,7 +16,7 @@ from tillroll.functions.measures import line_count, money_sum, total_orders, tot
 from tillroll.operators.relational import stack
 from tillroll.streaming.ingest import new_clean_lines
 from tillroll.streaming.runtime import StreamingJob
-from tillroll.streaming.tables import AppendTable, KeyedTable
+from tillroll.streaming.tables import AppendTable, KeyedTable, hold_batch
 
 GAP_MINUTES = 30
 

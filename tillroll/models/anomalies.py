@@ -53,7 +53,9 @@ def unusual_invoices(clean: DataFrame, review_score: float = REVIEW_SCORE) -> Da
 
 
 def _invoice_traits(clean: DataFrame) -> DataFrame:
-    lines = clean.where(has_invoice()).withColumn("customer_id", empty_as_null(F.col("customer_id")))
+    buyer = empty_as_null(F.col("customer_id")).alias("customer_id")
+    needed = clean.select("invoice_no", buyer, "stock_code", "invoice_date", "unit_price", "revenue")
+    lines = materialize(needed.where(has_invoice()), "invoice-lines")
     first_time_codes = (
         lines.where(has_stock_code())
         .groupBy("customer_id", "stock_code")
@@ -64,7 +66,7 @@ def _invoice_traits(clean: DataFrame) -> DataFrame:
     )
     price_gap = F.abs(F.log("unit_price") - F.log("median_price"))
     return (
-        lines.join(median_prices(clean), "stock_code", "left")
+        lines.join(median_prices(lines), "stock_code", "left")
         .groupBy("invoice_no")
         .agg(
             F.min("customer_id").alias("customer_id"),

@@ -19,11 +19,13 @@ from tillroll.functions.measures import (
     total_revenue,
 )
 from tillroll.functions.text import empty_as_null
-from tillroll.operators.ranking import with_running_totals
+from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.relational import join_totals, largest, stack
 from tillroll.schemas import MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
+_QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
+
 
 def recency_frequency_spend(clean: DataFrame) -> DataFrame:
     """Per known customer: ``recency_days`` up to anyone's latest sale, orders and spend."""
@@ -41,29 +43,26 @@ def recency_frequency_spend(clean: DataFrame) -> DataFrame:
 
 
 def rfm_scores(clean: DataFrame) -> DataFrame:
-    """Score customers from 1 to 5 by the share of customers who are strictly worse."""
+    """Score customers from 1 to 5 by the share of customers who are strictly worse.
+
+    A score is one more than the number of exact quintile points that the value beats, so twelve
+    numbers settle all scores and no customer is ever sorted or joined.
+    """
     customers = recency_frequency_spend(clean)
     merits = {
         "recency_score": -F.col("recency_days").cast(MONEY_TOTAL),
         "frequency_score": F.col("total_orders").cast(MONEY_TOTAL),
         "monetary_score": F.col("total_spent"),
     }
-    frequencies = (
-        customers.select(*(merit.alias(name) for name, merit in merits.items()))
-        .unpivot([], list(merits), "score_name", "merit")
-        .groupBy("score_name", "merit")
-        .count()
-    )
-    ranked = with_running_totals(
-        frequencies, [F.col("merit")], {"customers": F.col("count")}, ["score_name"]
-    )
-    score = F.expr("1 + 5 * (running_customers - `count`) DIV overall_customers").cast("int")
-    scales = materialize(ranked.select("score_name", "merit", score.alias("score")), "scales")
+    values = customers.withColumns(merits).unpivot([], list(merits), "score_name", "merit")
+    quintiles = exact_percentiles(values, ["score_name"], "merit", _QUINTILES)
+    points = dict(quintiles.select("score_name", F.array(*_QUINTILES)).take(len(merits)))
+
+    def score(name: str) -> Column:
+        beaten = ((merits[name] > point).cast("int") for point in points.get(name, []))
+        return sum(beaten, F.lit(1))
 
-    for name, merit in merits.items():
-        scale = scales.where(F.col("score_name") == name).select("merit", F.col("score").alias(name))
-        customers = customers.withColumn("merit", merit).join(scale, "merit").drop("merit")
-    return customers
+    return customers.withColumns({name: score(name) for name in merits})
 
 
 def cohort_retention(clean: DataFrame) -> DataFrame:

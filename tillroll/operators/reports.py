@@ -65,8 +65,15 @@ class Report:
         return sort_by_measure(rows, self.revenue_column, *self.keys)
 
 
+def _merged_into_orders(clean: DataFrame, *groups: str) -> DataFrame:
+    """Far fewer rows with the same totals, since every further distinct count copies its input."""
+    revenue = money_sum("revenue").alias("revenue")
+    return clean.groupBy(*groups, "invoice_no", "customer_id").agg(revenue)
+
+
 def _per_country(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("country").agg(total_revenue(), total_orders(), total_customers())
+    orders = _merged_into_orders(clean, "country")
+    return orders.groupBy("country").agg(total_revenue(), total_orders(), total_customers())
 
 
 def _per_product(clean: DataFrame) -> DataFrame:
@@ -107,6 +114,11 @@ hourly_sales = Report(
 REPORTS = (sales_by_country, top_products, monthly_sales, customer_summary, hourly_sales)
 
 
+def revenue_by_country(clean: DataFrame) -> DataFrame:
+    """Just the revenue of each country, which needs none of the report's distinct counts."""
+    return clean.groupBy("country").agg(total_revenue())
+
+
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The five reports as one table. ``report`` names each row's own; other columns are null."""
     labelled = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
@@ -115,10 +127,7 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def sales_rollup(clean: DataFrame) -> DataFrame:
     """Revenue, orders and customers by country, year and month, exact at every subtotal."""
-    # Each level and each distinct count copies its input, so lines are merged into orders first.
-    orders = clean.groupBy("country", *MONTH, "invoice_no", "customer_id").agg(
-        money_sum("revenue").alias("revenue")
-    )
+    orders = _merged_into_orders(clean, "country", *MONTH)
     return aggregate_levels(
         orders, _ROLLUP_LEVELS, [total_revenue(), total_orders(), total_customers()]
     )

@@ -83,7 +83,7 @@ FROM clean GROUP BY ROLLUP (country), ROLLUP (year, month) HAVING count(*) > 0
 
 def top_10_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the country chart."""
-    return charts.top_countries(reports.sales_by_country.aggregate(read_clean(spark, data_dir)))
+    return charts.top_countries(reports.revenue_by_country(read_clean(spark, data_dir)))
 
 
 TOP_10_COUNTRIES_SQL = f"SELECT country, total_revenue FROM ({SALES_BY_COUNTRY_SQL} LIMIT 10)"

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import ConfigurationError
 from tillroll.session import runs_in_one_process
+from tillroll.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: list[str] = []
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder that nothing else uses, inside the session's shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/tillroll-{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/tillroll-{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,6 +34,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the folders that :func:`new_folder` made up in this process, and nothing else.
+
+    Results can be read from these folders, so call this only once they are stored elsewhere.
+    """
+    while _own_folders:
+        file_system, location = locate(spark, _own_folders.pop())
+        file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

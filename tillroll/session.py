@@ -10,14 +10,23 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULT_SETTINGS = {
+# These take effect only when a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Most jobs begin with the same cleaning steps, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than many a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These change how Spark plans a job, and never its result.
+_PLANNING_SETTINGS = {
     # Split a skewed join even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Invoice lines compress so well that a file of a few megabytes is worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
-    # Recording the Python call site of every expression takes longer than many a small job.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -28,7 +37,25 @@ def build_session(
     builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_planning_defaults(spark)
+    return spark
+
+
+def apply_planning_defaults(spark: SparkSession) -> None:
+    """Give a session the planning settings that suit the jobs. Its own choices stay."""
+    set_missing(spark, _PLANNING_SETTINGS)
+    if runs_in_one_process(spark):
+        cores = spark.sparkContext.defaultParallelism
+        set_missing(spark, {"spark.sql.shuffle.partitions": str(cores)})
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -41,7 +68,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Every action runs to its end. The first failure, in the given order, is then raised.
     """
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(with_job_properties(action)) for action in actions]
+        # Each wrapper takes its own copy of the job properties, which a running query alters.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

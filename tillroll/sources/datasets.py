@@ -1,8 +1,13 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
+
+Every ready-made query starts here, so this is also where a session that the caller made gets
+the planning settings that it leaves unset.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import DELIVERED_LINES, RAW_LINES
+from tillroll.session import apply_planning_defaults
 
 # Declaring the schemas saves a job that would infer them, and streams cannot start without.
 INPUT_SCHEMAS = {
@@ -17,6 +22,7 @@ INPUT_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """All rows of one input table."""
+    apply_planning_defaults(spark)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -24,6 +30,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of one input table as a stream, which also picks up files that are added later."""
+    apply_planning_defaults(spark)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     # Braces make the path a pattern, the only form in which a stream also accepts a single file.
     pattern = f"{data_dir}/{{{table}.parquet}}"

@@ -6,13 +6,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or a folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a plain file at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
@@ -38,7 +38,7 @@ def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -48,7 +48,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -58,11 +58,12 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in Hadoop's own type."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location) or []

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import set_missing
+
 # State grows with the distinct lines ever seen, so it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,11 +68,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 @contextlib.contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session lacks, just while a starting query copies them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    applied = set_missing(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for name in applied:
+            spark.conf.unset(name)

@@ -33,6 +33,11 @@ def month_index(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
 
+def month_parts(index: Column) -> list[Column]:
+    """The ``year`` and ``month`` of a :func:`month_index`."""
+    return [F.floor(index / 12).cast("int").alias("year"), (F.pmod(index, 12) + 1).alias("month")]
+
+
 def hour_start(time: Column) -> Column:
     """The time cut back to its full hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -64,6 +64,11 @@ def is_return() -> Column:
     return has_description() & (F.col("quantity") < 0) & has_positive_price() & has_date()
 
 
+def is_write_off() -> Column:
+    """Goods left the stock without a refund. The description, if any, is a warehouse note."""
+    return (F.col("quantity") < 0) & (F.col("unit_price") == 0)
+
+
 def quality_faults(*required: str) -> dict[str, Column]:
     """The faults that profiles count: invalid values, and nulls in the ``required`` columns.
 

@@ -76,7 +76,7 @@ def _exponent(numeral: Column) -> Column:
 
 
 def _is_whole(numeral: Column) -> Column:
-    """Judge by the digits, since a cast would hide a fraction beyond its precision."""
+    """Go by the digits, since a cast would hide a fraction beyond its precision."""
     whole, fraction = (F.regexp_extract(numeral, _NUMERAL, group) for group in (1, 2))
     last_nonzero = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     return (last_nonzero == 0) | (last_nonzero <= F.length(whole) + _exponent(numeral))

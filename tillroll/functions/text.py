@@ -31,6 +31,11 @@ def scrub_description(description: Column) -> Column:
     return F.translate(description, "\t\n\r", "   ")
 
 
+def fold_spelling(text: Column) -> Column:
+    """The text in lower case, with single spaces between its words and none around them."""
+    return F.lower(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
+
+
 def short_label(description: Column, width: int = LABEL_WIDTH) -> Column:
     """The start of a description, cut to fit beside a bar of a chart."""
     return F.substring(description, 1, width)

@@ -1,5 +1,6 @@
 """Models that are learned from clean lines: segments, forecasts, recommendations and anomalies.
 
 The predictive ones hold back the latest period. They learn only from what came before it, and
-return what really happened beside each prediction, so that every run is also a test.
+return what really happened beside each prediction, so that every run is also a test. With a
+holdout of zero they learn from everything and predict the days that are still to come.
 """

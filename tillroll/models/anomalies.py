@@ -54,8 +54,8 @@ def unusual_invoices(clean: DataFrame, review_score: float = REVIEW_SCORE) -> Da
 
 def _invoice_traits(clean: DataFrame) -> DataFrame:
     buyer = empty_as_null(F.col("customer_id")).alias("customer_id")
-    needed = clean.select("invoice_no", buyer, "stock_code", "invoice_date", "unit_price", "revenue")
-    lines = materialize(needed.where(has_invoice()), "invoice-lines")
+    needed = ["invoice_no", buyer, "stock_code", "invoice_date", "unit_price", "revenue"]
+    lines = materialize(clean.where(has_invoice()).select(needed), "invoice-lines")
     first_time_codes = (
         lines.where(has_stock_code())
         .groupBy("customer_id", "stock_code")
@@ -88,7 +88,7 @@ def _invoice_traits(clean: DataFrame) -> DataFrame:
 
 
 def _deviation(trait: str, overall_mean: float | None, overall_variance: float | None) -> Column:
-    """The trait's z-score. The invoice itself is left out, or an outlier would hide behind itself."""
+    """The trait's z-score among the other invoices, so that an outlier cannot mask itself."""
     own, prior_mean = F.col(trait), overall_mean or 0.0
     prior_variance = max(overall_variance or 0.0, _LEAST_VARIANCE)
     weight = F.col("other_invoices") + _PRIOR_INVOICES

@@ -1,7 +1,8 @@
 """Whether each known customer will buy again, and for how much.
 
 Both models learn from the past by replaying it. At four earlier dates, one in each season, they
-compare what was known about a customer then with what that customer went on to spend.
+compare what was known about a customer then with what that customer went on to spend. They
+see nothing after the cutoff, which lies ``holdout_days`` before the latest sale.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,11 @@ _SEASON_DAYS = 91
 _SEASONS = 4
 
 
-def repeat_purchase_scores(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The chance of a purchase in the last ``horizon_days``, and whether there was one."""
-    past, present = _snapshots(sales, horizon_days)
+def repeat_purchase_scores(
+    sales: DataFrame, horizon_days: int = HORIZON_DAYS, holdout_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The chance of a purchase within ``horizon_days`` of the cutoff, and whether there was one."""
+    past, present = _snapshots(sales, horizon_days, holdout_days)
     bought_again = F.col("actual_spent") > 0
     return present.select(
         "customer_id",
@@ -31,22 +34,26 @@ def repeat_purchase_scores(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -
     )
 
 
-def spend_forecast(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The predicted spend in the last ``horizon_days``, the real one, and that of the days before."""
-    past, present = _snapshots(clean, horizon_days)
+def spend_forecast(
+    clean: DataFrame, horizon_days: int = HORIZON_DAYS, holdout_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The spend of ``horizon_days``: before the cutoff, after it, and as predicted for after it."""
+    past, present = _snapshots(clean, horizon_days, holdout_days)
     predicted = fit_amount(past, _features(horizon_days), F.log1p("actual_spent"))
     return present.select(
         "customer_id", "previous_spent", "actual_spent", predicted.alias("predicted_spent")
     )
 
 
-def _snapshots(lines: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
-    """Customers as seen on the earlier dates, whose outcomes end by the cutoff, and on the cutoff."""
+def _snapshots(
+    lines: DataFrame, horizon_days: int, holdout_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """Customers as seen on earlier dates, whose outcomes end by the cutoff, and on the cutoff."""
     visits = materialize(
         lines.groupBy("customer_id", sale_day_number()).agg(money_sum("revenue").alias("spent")),
         "visits",
     )
-    cutoff = largest(visits, "day_number") - horizon_days
+    cutoff = largest(visits, "day_number") - holdout_days
     origins = [cutoff, *(cutoff - horizon_days - n * _SEASON_DAYS for n in range(_SEASONS))]
 
     age, spent = F.col("origin") - F.col("day_number"), F.col("spent")

@@ -23,15 +23,15 @@ _YEAR_DAYS = 364
 _RHYTHM_PRIOR_ORDERS = 200
 
 
-def product_demand_forecast(clean: DataFrame) -> DataFrame:
-    """Predicted and real units of each code in the last four full weeks.
+def product_demand_forecast(clean: DataFrame, holdout_weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Predicted and real units per code for four weeks, from ``holdout_weeks`` before the latest.
 
     One model serves all products: it learns how far to trust recent against long-run demand,
     which most products sell too rarely to tell by themselves.
     """
     monday = (sale_day_number() - F.weekday("invoice_date")).alias("monday")
     weeks = materialize(clean.groupBy("stock_code", monday).agg(total_quantity()), "weeks")
-    first_test_week = largest(weeks, "monday") - _HORIZON_DAYS
+    first_test_week = largest(weeks, "monday") - 7 * holdout_weeks
     origins = [first_test_week - 7 * back for back in (0, *_REPLAY_WEEKS)]
 
     weeks_ahead = (F.col("monday") - F.col("origin")) / 7
@@ -69,13 +69,13 @@ def product_demand_forecast(clean: DataFrame) -> DataFrame:
     )
 
 
-def daily_orders_forecast(sales: DataFrame) -> DataFrame:
-    """Predicted and real orders of each country on each of the last 28 days.
+def daily_orders_forecast(sales: DataFrame, holdout_days: int = _HORIZON_DAYS) -> DataFrame:
+    """Predicted and real orders per country for 28 days, beginning with the last ``holdout_days``.
 
     A forecast is the country's expected total, spread over the days by its weekly rhythm.
     """
     days = materialize(sales.groupBy("country", sale_day_number()).agg(total_orders()), "days")
-    first_test_day = largest(days, "day_number") - _HORIZON_DAYS + 1
+    first_test_day = largest(days, "day_number") - holdout_days + 1
     days = days.withColumn("ahead", F.col("day_number") - first_test_day)
 
     ahead = F.col("ahead")
@@ -115,7 +115,7 @@ def daily_orders_forecast(sales: DataFrame) -> DataFrame:
 
 
 def _seasonal_ratio() -> Column:
-    """Last year's orders in these weeks over those of the quarter before; null without that year."""
+    """Last year's orders in these weeks over those of the quarter before; null if unknown."""
     last_year = F.col("ahead") + _YEAR_DAYS
     ratio = F.try_divide(
         _orders(last_year.between(0, _HORIZON_DAYS - 1)),

@@ -13,6 +13,7 @@ from tillroll.operators.relational import spread, stack
 from tillroll.scratch import materialize
 
 MIN_BASKETS = 10
+MIN_SUPPORT = 0.002
 
 
 def product_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
@@ -38,17 +39,50 @@ def product_centrality(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> Data
 
 
 def frequent_itemsets(
-    sales: DataFrame, min_baskets: int = MIN_BASKETS, min_support: float = 0.002
+    sales: DataFrame, min_baskets: int = MIN_BASKETS, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """All sets of two or more codes that reach both thresholds, of any size.
+    """All sets of two or more codes that reach both thresholds, of any size."""
+    items = _basket_items(sales)
+    return _frequent_sets(items, _basket_count(items), min_baskets, min_support)
 
-    Sets grow by one code per pass. Each basket is kept as rows of a frequent ``prefix`` and the
-    ``tail`` of later codes that still form a frequent set with it, so only sets whose two parent
-    sets are frequent are ever counted. A tail holds only frequent codes, of which there are at
-    most the mean basket size over ``min_support``.
-    """
+
+def association_rules(
+    sales: DataFrame,
+    min_confidence: float = 0.5,
+    min_baskets: int = MIN_BASKETS,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """The rules "a basket with the ``given`` codes also holds this one" within frequent sets."""
     items = _basket_items(sales)
     all_baskets = _basket_count(items)
+    itemsets = _frequent_sets(items, all_baskets, min_baskets, min_support)
+    counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+    codes = materialize(counts.where(F.col("baskets") >= min_baskets), "codes")
+
+    known_sets = stack([itemsets, codes.withColumn("items", F.array("stock_code"))])
+    confidence = F.col("baskets") / F.col("given_baskets")
+    lift = confidence * all_baskets / F.col("code_baskets")
+    return (
+        itemsets.withColumn("stock_code", F.explode("items"))
+        .withColumn("given", F.array_remove("items", F.col("stock_code")))
+        .join(known_sets.select("items", "baskets").toDF("given", "given_baskets"), "given")
+        .where(confidence >= min_confidence)
+        .join(codes.toDF("stock_code", "code_baskets"), "stock_code")
+        .withColumns({"confidence": confidence, "lift": lift})
+        .select("given", "stock_code", "baskets", "support", "confidence", "lift")
+    )
+
+
+def _frequent_sets(
+    items: DataFrame, all_baskets: int, min_baskets: int, min_support: float
+) -> DataFrame:
+    """Grow the frequent sets by one code per pass, until none is left to grow.
+
+    Each basket is kept as rows of a frequent ``prefix`` and the ``tail`` of later codes that
+    still form a frequent set with it, so only sets whose two parent sets are frequent are ever
+    counted. A tail holds only frequent codes, of which there are at most the mean basket size
+    over ``min_support``.
+    """
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
     pairs = overlapping_members(items, threshold).select(F.array("member_a"), "member_b", "shared")

@@ -19,8 +19,8 @@ from tillroll.functions.measures import (
     total_revenue,
 )
 from tillroll.functions.text import empty_as_null
-from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.relational import join_totals, largest, stack
+from tillroll.operators.running import exact_percentiles
 from tillroll.schemas import MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
@@ -173,5 +173,39 @@ def reorder_intervals(sales: DataFrame) -> DataFrame:
     )
 
 
+def second_purchase_curve(sales: DataFrame) -> DataFrame:
+    """Per year of first purchase: the share of customers back for a second one by each day.
+
+    This is the Kaplan-Meier estimate. Someone who has not come back counts as waiting up to the
+    latest sale and no longer, so recent newcomers do not pass for lost customers.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("day_number")
+    buyers = materialize(
+        sales.select("customer_id", sale_day_number())
+        .distinct()
+        .withColumn("next_day", F.lead("day_number").over(by_day))
+        .groupBy("customer_id")
+        .agg(
+            F.min("day_number").alias("first_day"),
+            F.min("next_day").alias("second_day"),
+            F.max("day_number").alias("last_day"),
+        ),
+        "buyers",
+    )
+    waited = F.coalesce("second_day", F.lit(largest(buyers, "last_day"))) - F.col("first_day")
+    cohort_year = F.year(F.date_from_unix_date("first_day")).alias("cohort_year")
+    cohort = Window.partitionBy("cohort_year")
+    still_away = F.product(1 - F.col("customers_back") / F.col("customers_waiting"))
+    return (
+        buyers.where(has_known_customer())
+        .groupBy(cohort_year, waited.alias("days_waited"))
+        .agg(F.count("*").alias("ended"), F.count("second_day").alias("customers_back"))
+        .withColumn("customers_waiting", F.sum("ended").over(cohort.orderBy(F.desc("days_waited"))))
+        .withColumn("share_back", 1 - still_away.over(cohort.orderBy("days_waited")))
+        .where(F.col("customers_back") > 0)
+        .drop("ended")
+    )
+
+
 def _month_of(day: Column) -> Column:
     return month_index(F.year(day), F.month(day))

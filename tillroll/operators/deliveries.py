@@ -4,18 +4,22 @@ A delivery carries whole invoices. The rows that share an invoice number, an arr
 delivery id are one version of that invoice. Versions are ordered by time, then by id.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import calendar_parts
 from tillroll.functions.lines import has_invoice, has_known_customer, is_sale, line_revenue
 from tillroll.functions.measures import money_sum, money_sum_or_zero
-from tillroll.operators.cleaning import clean_lines, with_sale_columns
+from tillroll.operators.cleaning import with_sale_columns
 from tillroll.operators.relational import join_null_safe, stack
-from tillroll.schemas import LINE_COLUMNS, MONTH
+from tillroll.operators.running import Aggregate, with_running_aggregates
+from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
 VERSION = ("received_at", "delivery_id")
 
+_VERSION_KEY = ("invoice_no", "valid_from", "delivery_id")
+
 
 def latest_versions(delivered: DataFrame) -> DataFrame:
     """One row per delivered invoice number, with its latest ``received_at`` and ``delivery_id``."""
@@ -26,7 +30,9 @@ def latest_versions(delivered: DataFrame) -> DataFrame:
 
 def replacement_lines(delivered: DataFrame, latest: DataFrame) -> DataFrame:
     """The clean lines of the ``latest`` versions. A voided invoice has none."""
-    return clean_lines(delivered.join(latest, ["invoice_no", *VERSION], "left_semi"))
+    sales = delivered.where(is_sale()).select(*VERSION, *LINE_COLUMNS).distinct()
+    current = sales.join(latest, ["invoice_no", *VERSION], "left_semi")
+    return with_sale_columns(current.select(*LINE_COLUMNS))
 
 
 def first_arrivals(delivered: DataFrame) -> DataFrame:
@@ -94,33 +100,56 @@ def version_totals(distinct_version_lines: DataFrame) -> DataFrame:
 
 
 def invoice_history(raw: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Every version of every invoice with its period of validity. ``raw`` holds the first ones.
+    """Every version of every invoice with its period of validity. ``raw`` holds the first ones."""
+    return _with_validity(version_totals(version_lines(stack([raw, delivered])).distinct()))
+
+
+def monthly_restatements(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What each day's deliveries added to, and took from, the revenue of each month of sale.
 
-    Versions are ordered within each day of arrival and then across days, so that an invoice
-    number that turns up in every delivery is not sorted by one task.
+    A version adds its revenue on arrival and gives it up when the next one arrives. So a month's
+    changes lead from its first published revenue to the one after all deliveries.
     """
-    totals = version_totals(version_lines(stack([raw, delivered])).distinct())
-    versions = materialize(totals.withColumn("day", F.to_date("received_at")), "versions")
-
-    across_days = Window.partitionBy("invoice_no").orderBy("day")
-    days = (
-        versions.groupBy("invoice_no", "day")
-        .agg(F.count("*").alias("versions"), F.min("received_at").alias("first_arrival"))
-        .select(
-            "invoice_no",
-            "day",
-            (F.sum("versions").over(across_days) - F.col("versions")).alias("earlier_versions"),
-            F.lead("first_arrival").over(across_days).alias("next_day_arrival"),
+    invoices = materialize(delivered.select("invoice_no").distinct(), "delivered-invoices")
+    originals = raw.join(invoices, "invoice_no", "left_semi")
+    lines = materialize(version_lines(stack([originals, delivered])).distinct(), "version-lines")
+    amounts = (
+        lines.where(is_sale())
+        .withColumns({"valid_from": F.col("received_at"), **calendar_parts(F.col("invoice_date"))})
+        .groupBy(*_VERSION_KEY, *MONTH)
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    periods = join_null_safe(amounts, _with_validity(version_totals(lines)), _VERSION_KEY)
+
+    def booked(at: str) -> Column:
+        return money_sum_or_zero(F.when(F.col("event") == at, F.col("revenue")))
+
+    return (
+        periods.unpivot([*MONTH, "revenue"], ["valid_from", "valid_to"], "event", "time")
+        .where(F.col("time").isNotNull())
+        .groupBy(F.col("time").cast("date").alias("received_date"), *MONTH)
+        .agg(
+            booked("valid_from").alias("added_revenue"),
+            booked("valid_to").alias("removed_revenue"),
+            (booked("valid_from") - booked("valid_to")).cast(MONEY_TOTAL).alias("revenue_change"),
         )
     )
-    within_day = Window.partitionBy("invoice_no", "day").orderBy(*VERSION)
-    version_no = F.col("earlier_versions") + F.row_number().over(within_day)
-    return join_null_safe(versions, days, ["invoice_no", "day"]).select(
+
+
+def _with_validity(versions: DataFrame) -> DataFrame:
+    # With the newest version first, the rows before a version are those that superseded it.
+    history = with_running_aggregates(
+        versions,
+        list(map(F.desc_nulls_last, VERSION)),
+        {"count": Aggregate(F.sum, F.lit(1)), "arrival": Aggregate(F.min, F.col("received_at"))},
+        ["invoice_no"],
+    )
+    return history.select(
         "invoice_no",
-        version_no.cast("int").alias("version_no"),
+        (F.col("overall_count") - F.col("running_count") + 1).cast("int").alias("version_no"),
         "delivery_id",
         F.col("received_at").alias("valid_from"),
-        F.coalesce(F.lead("received_at").over(within_day), "next_day_arrival").alias("valid_to"),
+        F.col("earlier_arrival").alias("valid_to"),
         "line_count",
         "total_revenue",
     )

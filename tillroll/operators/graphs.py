@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.operators.relational import join_totals
 from tillroll.scratch import materialize
 
-_EDGES_PER_SHARD = 100_000
 _ITERATIONS_PER_CUT = 5
 
 
@@ -24,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 100_000
+) -> DataFrame:
     """``(node, neighbours, score)`` of an undirected graph with one row per weighted edge.
 
     ``edges`` has two columns of nodes and one of weights. The edges of a hub are cut into shards
@@ -35,7 +36,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = materialize(
         both_ways.groupBy("node")
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight"))
-        .withColumn("shards", F.ceil(F.col("neighbours") / _EDGES_PER_SHARD)),
+        .withColumn("shards", F.ceil(F.col("neighbours") / edges_per_shard)),
         "nodes",
     )
     targets = nodes.select(F.col("node").alias("target"), F.col("shards").alias("target_shards"))

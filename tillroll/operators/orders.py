@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_invoice
 from tillroll.functions.measures import line_count, total_quantity, total_revenue
 from tillroll.functions.text import empty_as_null
-from tillroll.operators.ranking import exact_percentiles
+from tillroll.operators.running import exact_percentiles
 from tillroll.schemas import LINE_COLUMNS, MONTH
 
 SAMPLE_SEED = 2024

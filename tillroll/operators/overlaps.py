@@ -82,7 +82,7 @@ def after(items: str, index: str) -> Column:
 
 
 def _numbered_members(memberships: DataFrame, min_groups: int, aside: list) -> DataFrame:
-    """The members in enough ``groups``. Their ``id`` also tells which set-aside ones they are in."""
+    """The members in enough ``groups``. An ``id`` also holds the bits of the set-aside ones."""
     bits = [F.when(F.col("group") == group, 2**bit) for bit, group in enumerate(aside)]
     serial = F.shiftleft(F.monotonically_increasing_id(), _ASIDE_BITS)
     members = (

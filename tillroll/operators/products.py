@@ -8,13 +8,9 @@ from tillroll.functions.lines import has_stock_code, sale_date
 from tillroll.functions.measures import line_count, money_sum, total_quantity, total_revenue
 from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.ranking import (
-    exact_percentiles,
-    highest_first,
-    top_per_group,
-    with_running_totals,
-)
+from tillroll.operators.ranking import highest_first, top_per_group
 from tillroll.operators.relational import join_totals, spread
+from tillroll.operators.running import exact_percentiles, with_running_totals
 from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH, PRODUCT
 from tillroll.scratch import materialize
 

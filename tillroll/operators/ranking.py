@@ -1,13 +1,10 @@
-"""Sorting, top-k, running totals and exact percentiles, for groups of any size."""
+"""Sorting and top-k, with ties settled so that every result is repeatable."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import join_null_safe
-from tillroll.scratch import materialize
-
 
 def highest_first(measure: str, *tie_breakers: str) -> list[Column]:
     """A total order: by falling measure, then by rising tie-breakers, with nulls last."""
@@ -33,63 +30,3 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
-
-
-def with_running_totals(
-    rows: DataFrame,
-    order: Sequence[Column],
-    amounts: Mapping[str, Column],
-    groups: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``running_<name>`` (through this row) and ``overall_<name>`` for each amount.
-
-    A plain window would pass a whole group through one task. Here the ordered rows are cut into
-    even slices, each slice is summed by itself, and only one row per slice takes part in the
-    window that carries totals forward. ``order`` must have no ties within a group.
-    """
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id()),
-        "slices",
-    )
-    slice_key = [*groups, "slice"]
-    all_slices = Window.partitionBy(*groups)
-    earlier_slices = all_slices.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(slice_key)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *slice_key,
-            *(F.sum(name).over(earlier_slices).alias(f"carried_{name}") for name in amounts),
-            *(F.sum(name).over(all_slices).alias(f"overall_{name}") for name in amounts),
-        )
-    )
-    so_far = Window.partitionBy(slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.zeroifnull(f"carried_{name}") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return (
-        join_null_safe(sliced, carried, slice_key)
-        .withColumns(running)
-        .drop("slice", *(f"carried_{name}" for name in amounts))
-    )
-
-
-def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per group: ``value_count``, ``value_sum`` and each named percentile of ``value``.
-
-    The p-th percentile of n values is the one at position ceil(p n / 100), without interpolation.
-    """
-    frequencies = rows.groupBy(*groups, value).agg(F.count("*").alias("frequency"))
-    ranked = with_running_totals(frequencies, [F.col(value)], {"rank": F.col("frequency")}, groups)
-
-    def reaching(percent: int) -> Column:
-        return F.when(F.col("running_rank") * 100 >= F.col("overall_rank") * percent, F.col(value))
-
-    return ranked.groupBy(*groups).agg(
-        F.sum("frequency").alias("value_count"),
-        F.sum(F.col(value) * F.col("frequency")).alias("value_sum"),
-        *(F.min(reaching(percent)).alias(name) for name, percent in percents.items()),
-    )

@@ -22,7 +22,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join an aggregate by ``key`` back to rows among which one key may dominate.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate is

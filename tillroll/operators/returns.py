@@ -1,13 +1,22 @@
-"""Returned goods, which the standard reports leave out."""
+"""Returned and written-off goods, which the standard reports leave out."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import has_known_customer, is_return, is_sale, sale_date
-from tillroll.functions.measures import money_sum_or_zero, sum_or_zero
-from tillroll.operators.cleaning import with_sale_columns
+from tillroll.functions.lines import (
+    has_known_customer,
+    has_stock_code,
+    is_return,
+    is_sale,
+    is_write_off,
+    sale_date,
+)
+from tillroll.functions.measures import line_count, money_sum_or_zero, sum_or_zero
+from tillroll.operators.cleaning import clean_lines, with_sale_columns
+from tillroll.operators.products import median_prices
 from tillroll.operators.relational import stack
-from tillroll.schemas import LINE_COLUMNS, MONTH
+from tillroll.operators.running import Aggregate, with_running_aggregates
+from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
 _PURCHASE = ["customer_id", "stock_code"]
@@ -30,7 +39,7 @@ def product_return_rates(raw: DataFrame) -> DataFrame:
     """Units sold and returned per code. The rate can exceed 1, and is null without sales."""
     return (
         _sales_and_returns(raw)
-        .where(F.col("stock_code").isNotNull())
+        .where(has_stock_code())
         .withColumn("units", F.col("quantity").cast("long"))
         .groupBy("stock_code")
         .agg(
@@ -46,30 +55,18 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     """Each returned line, with the customer's latest purchase of the code at or before it.
 
     This is an as-of join without pairs: sales and returns share one timeline, along which the
-    latest sale is carried forward. The timeline is cut into days, and a summary of one row per
-    day bridges them, so one customer's run on one product is spread over many tasks.
+    latest sale is carried forward. Only sales of goods that came back take part.
     """
     returns = materialize(raw.select(*LINE_COLUMNS).where(is_return()).distinct(), "returns")
-    can_match = has_known_customer() & F.col("stock_code").isNotNull()
+    can_match = has_known_customer() & has_stock_code()
     matchable = returns.where(can_match)
     sales = _best_sale_per_instant(raw.where(is_sale()).join(matchable, _PURCHASE, "left_semi"))
-    timeline = materialize(stack([matchable, sales]).withColumn("day", sale_date()), "timeline")
 
-    earlier_days = (
-        Window.partitionBy(_PURCHASE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    bridges = (
-        timeline.groupBy(*_PURCHASE, "day")
-        .agg(F.max("sale").alias("sale"))
-        .select(*_PURCHASE, "day", F.max("sale").over(earlier_days).alias("earlier_sale"))
-    )
-    day_so_far = Window.partitionBy(*_PURCHASE, "day").orderBy("invoice_date")
-    matched = (
-        timeline.withColumn("sale", F.max("sale").over(day_so_far))
-        .where(F.col("quantity").isNotNull())
-        .join(bridges, [*_PURCHASE, "day"])
-        .withColumn("sale", F.coalesce("sale", "earlier_sale"))
-    )
+    # A sale goes ahead of the returns of its instant, which their hash spreads over slices.
+    order = ["invoice_date", F.isnull("sale"), F.xxhash64(*LINE_COLUMNS)]
+    latest_sale = {"sale": Aggregate(F.max, F.col("sale"))}
+    timeline = with_running_aggregates(stack([matchable, sales]), order, latest_sale, _PURCHASE)
+    matched = timeline.where(F.isnull("sale")).withColumn("sale", F.col("running_sale"))
     return stack([matched, returns.where(~can_match.eqNullSafe(True))]).select(
         *LINE_COLUMNS,
         F.col("sale.invoice_no").alias("sale_invoice_no"),
@@ -79,6 +76,45 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def excess_returns(raw: DataFrame) -> DataFrame:
+    """The customers who at the end of some day had returned more of a code than they had bought.
+
+    Either a sale is missing from the data, or a refund was paid for goods that were never sold.
+    """
+    # The window sees one row per day, however many lines the customer has of the code.
+    balance = F.sum("units").over(Window.partitionBy(_PURCHASE).orderBy("sale_date"))
+    return (
+        _sales_and_returns(raw.where(has_known_customer() & has_stock_code()))
+        .groupBy(*_PURCHASE, sale_date())
+        .agg(F.sum("quantity").alias("units"))
+        .withColumn("balance", balance)
+        .groupBy(_PURCHASE)
+        .agg(
+            F.min(F.when(F.col("balance") < 0, F.col("sale_date"))).alias("first_excess_date"),
+            (-F.min("balance")).alias("peak_excess_quantity"),
+            F.sum("units").alias("net_quantity"),
+        )
+        .where(F.col("peak_excess_quantity") > 0)
+    )
+
+
+def stock_write_offs(raw: DataFrame) -> DataFrame:
+    """The units written off per code and ``note``, valued at the code's median selling price.
+
+    The value is null for a code that never sold.
+    """
+    losses = (
+        raw.select(*LINE_COLUMNS)
+        .where(is_write_off())
+        .distinct()
+        .groupBy("stock_code", F.col("description").alias("note"))
+        .agg(line_count(), (-F.sum("quantity")).alias("lost_quantity"))
+    )
+    lost_value = (F.col("lost_quantity") * F.col("median_price")).cast(MONEY_TOTAL)
+    prices = median_prices(clean_lines(raw))
+    return losses.join(prices, "stock_code", "left").withColumn("lost_value", lost_value)
+
+
 def _best_sale_per_instant(sales: DataFrame) -> DataFrame:
     """Of simultaneous sales keep the smallest invoice number, nulls last, then the lowest price."""
     unnumbered = F.isnull("invoice_no").alias("unnumbered")

@@ -7,9 +7,16 @@ however many lines a country has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_index
+from tillroll.functions.dates import month_index, month_parts
 from tillroll.functions.lines import sale_date
-from tillroll.functions.measures import money_sum, total_orders, total_revenue
+from tillroll.functions.measures import (
+    money_sum,
+    money_sum_or_zero,
+    sum_or_zero,
+    total_orders,
+    total_quantity,
+    total_revenue,
+)
 from tillroll.schemas import MONEY_TOTAL, MONTH
 
 
@@ -60,6 +67,43 @@ def country_monthly_growth(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """The steps from the revenue of the calendar month before to that of each month with sales.
+
+    Codes sold in only one of the two months are new or lost. For the others, ``volume_effect`` is
+    the change in units at the earlier mean price, and ``price_effect`` is the rest.
+    """
+    period = month_index(F.col("year"), F.col("month")).alias("period")
+    sold = clean.groupBy("stock_code", period).agg(total_quantity(), total_revenue())
+
+    def of_month(months_back: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("months_back") == months_back, F.col(measure)))
+
+    codes = (
+        sold.withColumn("months_back", F.explode(F.lit([0, 1])))
+        .groupBy("stock_code", (F.col("period") + F.col("months_back")).alias("period"))
+        .agg(
+            of_month(0, "total_revenue").alias("revenue"),
+            of_month(1, "total_revenue").alias("before"),
+            (of_month(0, "total_quantity") / of_month(1, "total_quantity")).alias("unit_ratio"),
+        )
+    )
+    now, before = F.col("revenue"), F.col("before")
+    at_old_prices = before * F.col("unit_ratio")
+    return (
+        codes.groupBy(month_parts(F.col("period")))
+        .agg(
+            money_sum_or_zero(before).alias("previous_revenue"),
+            money_sum_or_zero(F.when(before.isNull(), now)).alias("new_products"),
+            money_sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products"),
+            sum_or_zero(at_old_prices - before).alias("volume_effect"),
+            sum_or_zero(now - at_old_prices).alias("price_effect"),
+            total_revenue(),
+        )
+        .where(F.col("total_revenue").isNotNull())
+    )
+
+
 def weekday_hour_sales(clean: DataFrame) -> DataFrame:
     """Orders, revenue and selling days per weekday (1 is Monday) and hour, pooled over dates."""
     orders = clean.groupBy(sale_date(), "hour", "invoice_no").agg(

@@ -7,7 +7,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice
 from tillroll.operators import deliveries

@@ -7,3 +7,24 @@ the job in :mod:`tillroll.plans` or :mod:`tillroll.streaming` to choose the plac
 Beside a query ``name``, the constant ``NAME_SQL`` states the same result in DuckDB's SQL over
 views named after the input tables. It is written to be read, not to scale.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name. They are the public functions of this package's topic modules."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in topics]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,6 +25,11 @@ def clean_sql(source: str) -> str:
 
 
 WITH_CLEAN = f"WITH RECURSIVE clean AS ({clean_sql('invoice_lines')})"
+WITH_MEDIAN_PRICES = f"""{WITH_CLEAN},
+medians AS (
+    SELECT stock_code, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price
+    FROM clean GROUP BY stock_code
+)"""
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

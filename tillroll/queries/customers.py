@@ -18,7 +18,7 @@ SELECT *,
     (1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER ())::INT AS monetary_score
 FROM (
     SELECT customer_id,
-        ((SELECT max(invoice_date) FROM clean)::DATE - max(invoice_date)::DATE)::INT AS recency_days,
+        ((max(max(invoice_date)) OVER ())::DATE - max(invoice_date)::DATE)::INT AS recency_days,
         count(DISTINCT invoice_no) AS total_orders, sum(revenue) AS total_spent
     FROM clean WHERE customer_id <> '' GROUP BY customer_id
 )
@@ -99,3 +99,30 @@ SELECT customer_id, stock_code, count(*) AS purchase_days, max(visit) AS last_pu
     median(gap) AS median_gap_days, max(gap)::INT AS max_gap_days
 FROM gaps GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon new customers buy a second time, for timing a welcome offer."""
+    return customers.second_purchase_curve(read_sales(spark, data_dir))
+
+
+SECOND_PURCHASE_CURVE_SQL = f"""{WITH_CLEAN},
+waits AS (
+    SELECT year(visits[1])::INT AS cohort_year, len(visits) > 1 AS is_back,
+        coalesce(visits[2], (SELECT max(invoice_date)::DATE FROM clean)) - visits[1] AS waited
+    FROM (
+        SELECT list_sort(list(DISTINCT invoice_date::DATE)) AS visits
+        FROM clean WHERE customer_id <> '' GROUP BY customer_id
+    )
+),
+steps AS (
+    SELECT cohort_year, days_waited,
+        count(*) FILTER (is_back AND waited = days_waited) AS customers_back,
+        count(*) FILTER (waited >= days_waited) AS customers_waiting
+    FROM (SELECT DISTINCT cohort_year, waited::INT AS days_waited FROM waits WHERE is_back)
+    JOIN waits USING (cohort_year) GROUP BY ALL
+)
+SELECT *, 1 - product(1 - customers_back / customers_waiting)
+    OVER (PARTITION BY cohort_year ORDER BY days_waited) AS share_back
+FROM steps
+"""

@@ -112,3 +112,25 @@ FROM (FROM delivered_lines UNION BY NAME FROM invoice_lines) WHERE invoice_no IS
 GROUP BY invoice_no, received_at, delivery_id
 WINDOW in_order AS (PARTITION BY invoice_no ORDER BY received_at NULLS FIRST, delivery_id)
 """
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's deliveries moved each month's revenue, for explaining a changed report."""
+    delivered = _read_delivered(spark, data_dir)
+    return deliveries.monthly_restatements(read_raw(spark, data_dir), delivered)
+
+
+MONTHLY_RESTATEMENTS_SQL = f"""
+WITH booked AS (
+    SELECT invoice_date, unnest([valid_from, valid_to]) AS booked_at,
+        unnest([1, -1]) * quantity * unit_price::DECIMAL(21, 2) AS amount
+    FROM (FROM delivered_lines UNION BY NAME FROM invoice_lines) lines
+    JOIN ({INVOICE_VERSIONS_SQL}) versions USING (invoice_no)
+    WHERE {IS_SALE} AND received_at IS NOT DISTINCT FROM valid_from
+        AND lines.delivery_id IS NOT DISTINCT FROM versions.delivery_id
+)
+SELECT booked_at::DATE AS received_date, year(invoice_date)::INT AS year,
+    month(invoice_date)::INT AS month, sum(greatest(amount, 0)) AS added_revenue,
+    sum(greatest(-amount, 0)) AS removed_revenue, sum(amount) AS revenue_change
+FROM booked WHERE booked_at IS NOT NULL GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import orders, returns, trends
-from tillroll.queries.common import LINE, WITH_CLEAN, read_clean, read_raw
+from tillroll.queries.common import LINE, WITH_CLEAN, WITH_MEDIAN_PRICES, read_clean, read_raw
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,33 @@ LEFT JOIN months last_year ON last_year.country IS NOT DISTINCT FROM m.country
 """
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue moved from month to month: new and lost products, volume and price."""
+    return trends.revenue_bridge(read_clean(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""{WITH_CLEAN},
+sold AS (
+    SELECT [stock_code] AS code, make_date(year, month, 1) AS first_day, sum(revenue) AS amount,
+        sum(quantity) AS units
+    FROM clean GROUP BY ALL
+),
+earlier AS (
+    SELECT code, (first_day + INTERVAL 1 MONTH)::DATE AS first_day, amount AS old_amount,
+        units AS old_units
+    FROM sold
+)
+SELECT year(first_day)::INT AS year, month(first_day)::INT AS month,
+    coalesce(sum(old_amount), 0) AS previous_revenue,
+    coalesce(sum(amount) FILTER (old_amount IS NULL), 0) AS new_products,
+    coalesce(-sum(old_amount) FILTER (amount IS NULL), 0) AS lost_products,
+    coalesce(sum((units - old_units) * (old_amount / old_units)), 0) AS volume_effect,
+    coalesce(sum(units * (amount / units - old_amount / old_units)), 0) AS price_effect,
+    sum(amount) AS total_revenue
+FROM sold FULL JOIN earlier USING (code, first_day) GROUP BY first_day HAVING count(amount) > 0
+"""
+
+
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of each hour of the week, for planning shifts."""
     return trends.weekday_hour_sales(read_clean(spark, data_dir))
@@ -167,3 +194,34 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY {LINE} ORDER BY sale_date DESC, sale_invoice_no, sale_price
 )
 """
+
+
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products with refunds for more units than had been bought."""
+    return returns.excess_returns(read_raw(spark, data_dir))
+
+
+EXCESS_RETURNS_SQL = f"""{_WITH_MOVEMENTS},
+balances AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_date::DATE)
+        AS held
+    FROM movements WHERE customer_id <> '' AND stock_code IS NOT NULL
+)
+SELECT customer_id, stock_code, min(invoice_date::DATE) FILTER (held < 0) AS first_excess_date,
+    -min(held)::BIGINT AS peak_excess_quantity, sum(quantity)::BIGINT AS net_quantity
+FROM balances GROUP BY ALL HAVING min(held) < 0
+"""
+
+
+def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What breakage and stock corrections cost, by product and by the note that was left."""
+    return returns.stock_write_offs(read_raw(spark, data_dir))
+
+
+STOCK_WRITE_OFFS_SQL = f"""{WITH_MEDIAN_PRICES}
+SELECT stock_code, description AS note, count(*) AS line_count,
+    -sum(quantity)::BIGINT AS lost_quantity, median_price,
+    lost_quantity * median_price AS lost_value
+FROM (SELECT DISTINCT * FROM invoice_lines WHERE quantity < 0 AND unit_price = 0)
+LEFT JOIN medians USING (stock_code) GROUP BY stock_code, description, median_price
+"""

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, products
-from tillroll.queries.common import LINE, WITH_CLEAN, read_clean, read_raw, read_sales
+from tillroll.queries.common import (
+    LINE,
+    WITH_CLEAN,
+    WITH_MEDIAN_PRICES,
+    read_clean,
+    read_raw,
+    read_sales,
+)
 
 
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +60,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_outliers(read_raw(spark, data_dir))
 
 
-PRICE_OUTLIERS_SQL = f"""{WITH_CLEAN},
-medians AS (
-    SELECT stock_code, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price
-    FROM clean GROUP BY stock_code
-)
+PRICE_OUTLIERS_SQL = f"""{WITH_MEDIAN_PRICES}
 SELECT {LINE}, median_price FROM clean JOIN medians USING (stock_code)
 WHERE unit_price >= 5 * median_price OR 5 * unit_price <= median_price
 """
@@ -183,6 +186,30 @@ FROM occurrences WHERE len(codes) > 1 GROUP BY codes
 """
 
 
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What most orders with certain products also hold, for suggestions at the checkout."""
+    return baskets.association_rules(read_sales(spark, data_dir))
+
+
+ASSOCIATION_RULES_SQL = f"""{_WITH_PAIRS},
+itemsets AS ({FREQUENT_ITEMSETS_SQL}),
+rules AS (
+    SELECT list_filter(items, lambda code: code <> stock_code) AS given,
+        stock_code, baskets, support
+    FROM (SELECT *, unnest(items) AS stock_code FROM itemsets)
+),
+counted (codes, holders) AS (
+    SELECT items, baskets FROM itemsets
+    UNION ALL SELECT [stock_code], count(*) FROM items GROUP BY ALL
+)
+SELECT rules.*, baskets / premise.holders AS confidence,
+    confidence / (outcome.holders / (FROM all_baskets)) AS lift
+FROM rules JOIN counted premise ON premise.codes = given
+JOIN counted outcome ON outcome.codes = [stock_code]
+WHERE 2 * baskets >= premise.holders
+"""
+
+
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products around which orders are built, by their PageRank among bought-together pairs."""
     return baskets.product_centrality(read_sales(spark, data_dir))

@@ -12,7 +12,6 @@ from tillroll.plans.star_schema import publish_star_schema, read_daily_sales
 from tillroll.plans.tables import CHART_POINTS, CLEAN, VERIFICATION
 from tillroll.queries import reports
 from tillroll.queries.common import (
-    WITH_CLEAN,
     clean_sql,
     read_clean,
     warehouse_with_clean_table,

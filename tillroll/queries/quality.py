@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, profiling
+from tillroll.operators import audits, cleaning, profiling
 from tillroll.plans.cleaning import store_rejected_lines
 from tillroll.plans.summaries import log_preview
 from tillroll.plans.tables import CLEAN, REJECTED_LINES
@@ -172,3 +172,58 @@ SELECT *, CASE
         WHEN invoice_date IS NULL THEN 'no_date' END AS reason
 FROM invoice_lines QUALIFY reason IS NOT NULL
 """
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of codes, names and countries, and the revenue that they split off."""
+    return audits.spelling_variants(read_clean(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = rf"""{WITH_CLEAN},
+spellings AS (
+    SELECT column_name, value, count(*) AS line_count, sum(revenue) AS total_revenue
+    FROM clean UNPIVOT (value FOR column_name IN (stock_code, description, country)) GROUP BY ALL
+)
+SELECT column_name, value, first(value) OVER (
+        PARTITION BY column_name, regexp_extract_all(lower(value), '[^ \t\r\n]+')
+        ORDER BY line_count DESC, value
+    ) AS usual_value, line_count, total_revenue
+FROM spellings QUALIFY value <> usual_value
+"""
+
+
+def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike the month before each month's rows are, which exposes a changed export."""
+    return audits.monthly_drift(read_raw(spark, data_dir))
+
+
+_SIZE_CLASS = """CASE WHEN {0} <= 0 THEN 'up to 0' WHEN {0} <= 1 THEN 'up to 1'
+    WHEN {0} <= 10 THEN 'up to 10' WHEN {0} <= 100 THEN 'up to 100' WHEN {0} > 100 THEN 'over 100'
+    END"""
+MONTHLY_DRIFT_SQL = f"""
+WITH traits AS (
+    SELECT date_trunc('month', invoice_date) AS first_day,
+        unnest(['country', 'hour', 'buyer', 'quantity', 'unit_price']) AS trait,
+        unnest([
+            country, hour(invoice_date)::VARCHAR, CASE WHEN customer_id <> '' THEN 'known' END,
+            {_SIZE_CLASS.format("quantity")}, {_SIZE_CLASS.format("unit_price")}
+        ]) AS value
+    FROM invoice_lines WHERE invoice_date IS NOT NULL
+),
+shares AS (
+    SELECT first_day, trait, coalesce(value, '(missing)') AS bucket,
+        count(*) / sum(count(*)) OVER (PARTITION BY first_day, trait) AS share
+    FROM traits GROUP BY 1, 2, 3
+),
+changes AS (
+    SELECT *, coalesce(share, 0) - coalesce(old_share, 0) AS change
+    FROM shares FULL JOIN (
+        SELECT first_day + INTERVAL 1 MONTH AS first_day, trait, bucket, share AS old_share
+        FROM shares
+    ) USING (first_day, trait, bucket)
+)
+SELECT year(first_day)::INT AS year, month(first_day)::INT AS month, trait,
+    sum(abs(change)) / 2 AS drift, first(bucket ORDER BY abs(change) DESC, bucket) AS main_bucket,
+    first(change ORDER BY abs(change) DESC, bucket) AS main_change
+FROM changes GROUP BY first_day, trait HAVING count(share) > 0 AND count(old_share) > 0
+"""

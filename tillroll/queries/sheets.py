@@ -14,7 +14,8 @@ _TIME = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?)?"
 
 def _cast_sql(cell: str, pattern: str, data_type: str) -> str:
     text = f"trim({cell}, {PADDING})"
-    return f"TRY_CAST(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END AS {data_type})"
+    well_spelt = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END"
+    return f"TRY_CAST({well_spelt} AS {data_type})"
 
 
 def _whole_number_sql(cell: str, data_type: str) -> str:

@@ -1,6 +1,7 @@
 """Where jobs keep their output: Parquet tables in a catalog namespace, and CSV folders."""
 
 import json
+import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ from tillroll.sources import files
 
 Partition = tuple[int, ...]
 
+# Steps run side by side, and none may read a table whose partitions another is still registering.
+_attaching = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,7 +39,7 @@ class Table:
 class Warehouse:
     """The tables of one ``namespace``, with all their files under ``location``.
 
-    Only one job at a time may write to a table.
+    A namespace belongs to one location, and only one job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -112,7 +116,7 @@ class Warehouse:
         files.write_marker(self.spark, self._pending_list(table))
 
     def _empty_partition(self, table: Table, partition: Partition) -> None:
-        spec = ", ".join(f"{name} = {value:d}" for name, value in zip(table.partition_by, partition))
+        spec = ", ".join(map("{} = {:d}".format, table.partition_by, partition))
         self.spark.sql(
             f"INSERT OVERWRITE {self.table_name(table)} PARTITION ({spec}) SELECT * FROM {{none}}",
             none=self.spark.createDataFrame([], table.schema).drop(*table.partition_by),
@@ -120,12 +124,20 @@ class Warehouse:
 
     def _attach(self, table: Table) -> None:
         """Register stored files again, for catalogs that forget tables when a session ends."""
-        if not self.spark.catalog.tableExists(self.table_name(table)):
-            self._create_namespace()
-            self.spark.catalog.createTable(
-                self.table_name(table), self.table_folder(table), "parquet", table.schema
-            )
-            self._refresh(table)
+        with _attaching:
+            if not self.spark.catalog.tableExists(self.table_name(table)):
+                self._register(table)
+
+    def _register(self, table: Table) -> None:
+        self._create_namespace()
+        columns = f"({table.schema.toDDL()})" if table.schema else ""
+        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {columns} "
+            f"USING parquet {layout} LOCATION :folder",
+            args={"folder": self.table_folder(table)},
+        )
+        self._refresh(table)
 
     def _refresh(self, table: Table) -> None:
         if table.partition_by:

@@ -35,7 +35,8 @@ def order_sessions(lines: DataFrame, location: str, gap_minutes: int = GAP_MINUT
     """Keep each known customer's sessions. A pause longer than ``gap_minutes`` starts a new one."""
     spark = lines.sparkSession
     gap = gap_minutes * 60_000_000
-    sessions = KeyedTable(spark, f"{location}/sessions", StructType.fromDDL(_SESSIONS), _SESSION_KEY)
+    schema = StructType.fromDDL(_SESSIONS)
+    sessions = KeyedTable(spark, f"{location}/sessions", schema, _SESSION_KEY)
     slots = AppendTable(spark, f"{location}/invoice_slots", StructType.fromDDL(_INVOICE_SLOTS))
 
     def store(clean: DataFrame, batch_id: int) -> None:

@@ -1,17 +1,27 @@
 """Helpers for building small inputs and for comparing results."""
 
+import contextlib
+import io
 import math
-import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import parquet
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillroll.schemas import RAW_LINES
 from tillroll.sources.datasets import INPUT_SCHEMAS
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def line(
     invoice_no="1",
@@ -35,42 +45,91 @@ def delivered(delivery_id: int, received_at: str, raw_line: tuple) -> tuple:
     return (delivery_id, datetime.fromisoformat(received_at), *raw_line)
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str = RAW_LINES
+) -> DataFrame:
+    """The rows as a DataFrame, by default of raw lines."""
+    return spark.createDataFrame(_arrow_table(rows, schema), _struct(schema))
+
+
+def add_file(folder: Path, rows: Iterable[tuple], schema: StructType | str = RAW_LINES) -> None:
+    """Put the rows into a folder as one more Parquet file."""
+    folder.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(_arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def apply_to(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Sequence,
+    data_type: str = "string",
+) -> list:
+    """What a column function makes of each value."""
+    rows = frame(spark, [(value,) for value in values], f"value {data_type}")
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The relative paths of a stored table's files. A rewrite gives them new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table that the folder holds."""
     connection = duckdb.connect()
     for table in INPUT_SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(table)
+        path = Path(data_dir, f"{table}.parquet")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
-def sorted_rows(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """The rows as plain tuples in a fixed order, with nulls first."""
+def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder of input tables."""
+    return duckdb_over(data_dir).sql(statement).to_arrow_table()
+
+
+def rows_of(rows: Rows) -> list[tuple]:
+    """The rows as plain tuples, in their own order."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
+    return list(map(tuple, rows))
 
-    def exact_values(row: tuple) -> list:
-        return [() if value is None or isinstance(value, float) else (value,) for value in row]
-
-    return sorted(map(tuple, rows), key=exact_values)
 
-
-def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
-) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Compare rows in any order. Only doubles may differ, and only by their last digits."""
-    if isinstance(expected, (DataFrame, pa.Table)):
+    if hasattr(actual, "schema") and hasattr(expected, "schema"):
         assert actual.schema.names == expected.schema.names
-    got, wanted = sorted_rows(actual), sorted_rows(expected)
+    got, wanted = (sorted(rows_of(rows), key=_exact_values) for rows in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         if got_row != wanted_row:
             pairs = zip(got_row, wanted_row, strict=True)
             assert all(_agree(a, b) for a, b in pairs), f"got {got_row}, wanted {wanted_row}"
-    assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
+    assert len(got) == len(wanted)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _arrow_table(rows: Iterable[tuple], schema: StructType | str) -> pa.Table:
+    columns = to_arrow_schema(_struct(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
+
+
+def _exact_values(row: tuple) -> list:
+    return [() if value is None or isinstance(value, float) else (value,) for value in row]
 
 
 def _agree(a: object, b: object) -> bool:

@@ -63,9 +63,9 @@ def test_rows_are_repeated_across_chunks(spark):
     assert_same_rows(repeated, [(n, no) for n in (1, 3, 7) for no in range(1, n + 1)])
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 14])
-def test_overlaps_are_exact_when_groups_are_tiled_or_set_aside(spark, rng, min_shared):
-    sizes = [40, 40, 35, *rng.choices([1, 2, 5, 12, 25], k=60)]
+@pytest.mark.parametrize("min_shared", [1, 3, 14, 16])
+def test_overlaps_are_exact_when_groups_are_tiled_or_only_visited(spark, rng, min_shared):
+    sizes = [40, 40, 35, *rng.choices([1, 2, 5, 12, 25], k=70)]
     groups = [sorted(rng.sample(range(40), size)) for size in sizes]
     memberships = [(index, member) for index, group in enumerate(groups) for member in group]
 
@@ -131,3 +131,11 @@ def test_page_rank_is_unchanged_by_cutting_hubs_into_shards(spark, rng):
         }
     ranks = graphs.page_rank(frame(spark, edges, "a int, b int, w int"), 6, edges_per_shard=4)
     assert_same_rows(ranks, [(node, len(links[node]), scores[node]) for node in links])
+
+
+def test_many_enormous_baskets_are_not_expanded_into_pairs(spark):
+    """Each member is in one of twenty large baskets, which together would make a billion pairs."""
+    members = spark.range(200_000)
+    enormous = members.select((-1 - F.floor(F.col("id") / 10_000)).alias("basket"), "id")
+    pairs = overlapping_members(enormous.union(members.selectExpr("id DIV 2", "id")), min_shared=2)
+    assert_same_rows(pairs, [(a, a + 1, 2, 2, 2) for a in range(0, 200_000, 2)])

@@ -6,7 +6,7 @@ import pytest
 
 from tests.samples import AWKWARD_LINES, LEDGER, STAGED_HEADER, STAGED_LINE
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
-from tillroll.errors import DataQualityError, MissingInputError
+from tillroll.errors import DataQualityError, MissingInputError, OccupiedFolderError
 from tillroll.plans import loading
 from tillroll.plans.tables import BAD_STAGED_LINES, RAW
 from tillroll.schemas import HOURLY_SALES, LINE_COLUMNS, TOP_PRODUCTS
@@ -111,3 +111,13 @@ def test_a_folder_without_parts_is_an_error(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInputError):
             read_report_csv(spark, str(path), HOURLY_SALES)
+
+
+@pytest.mark.parametrize("export", [write_report_csv, write_staging_files])
+def test_an_export_never_replaces_other_files(spark, tmp_path, export):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for place in (tmp_path, notes):
+        with pytest.raises(OccupiedFolderError):
+            export(frame(spark, LEDGER), str(place))
+    assert notes.read_text() == "keep me"

@@ -181,9 +181,15 @@ def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="a new folder for the whole result, in place of a preview")
 
-    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> Callable:
-        text = command.__doc__
-        subparser = commands.add_parser(name, parents=shared, help=text, description=text)
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser, epilog=None) -> Callable:
+        subparser = commands.add_parser(
+            name,
+            parents=shared,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
@@ -215,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     stream("location", help="the folder of the job's table and checkpoint")
     stream("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
 
-    query = add("query", _query, shown)
-    query("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    purposes = (f"  {name}\n      {query.__doc__}" for name, query in sorted(all_queries().items()))
+    query = add("query", _query, shown, epilog="\n".join(["queries:", *purposes]))
+    query("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query("data_dir", help="the folder of the input tables")
     return parser

@@ -21,5 +21,9 @@ class MissingColumnsError(TillrollError):
         self.columns = columns
 
 
+class OccupiedFolderError(TillrollError):
+    """An export was pointed at a place that holds something other than an earlier export."""
+
+
 class DataQualityError(TillrollError):
     """The data failed a check that the job enforces."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType
 
-from tillroll.functions.text import blank_null_tokens, strip_padding
+from tillroll.functions.text import strip_padding
 from tillroll.schemas import PRICE
 
 # A decimal numeral. The groups are its whole digits, its fraction digits and its exponent.
@@ -56,8 +56,9 @@ def coerce_number(cell: Column, data_type: DecimalType = PRICE) -> Column:
 def coerce_integer(cell: Column, data_type: DataType = IntegerType()) -> Column:
     """A whole number in any spelling: ``6.0`` and ``0.6e1`` give 6, and ``6.5`` gives null."""
     text = strip_padding(cell)
-    number = parse_decimal(text, DecimalType(_MAX_DECIMAL_DIGITS, 0))
-    return F.when(text.rlike(_PLAINLY_WHOLE) | _is_whole(text), number.try_cast(data_type))
+    digits = F.substring_index(text, ".", 1).try_cast(data_type)
+    number = parse_decimal(text, DecimalType(_MAX_DECIMAL_DIGITS, 0)).try_cast(data_type)
+    return F.when(text.rlike(_PLAINLY_WHOLE), digits).when(_is_whole(text), number)
 
 
 def coerce_timestamp(cell: Column) -> Column:
@@ -68,7 +69,7 @@ def coerce_timestamp(cell: Column) -> Column:
 
 def canonical_customer_id(cell: Column) -> Column:
     """A customer number as plain integer text, so that ``0042.0`` and ``42`` are one customer."""
-    return coerce_integer(blank_null_tokens(cell), LongType()).cast("string")
+    return coerce_integer(cell, LongType()).cast("string")
 
 
 def _exponent(numeral: Column) -> Column:

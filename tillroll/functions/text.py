@@ -28,7 +28,7 @@ def blank_null_tokens(cell: Column) -> Column:
 
 def scrub_description(description: Column) -> Column:
     """Replace each tab, LF and CR by one space, so that a name stays one field of one line."""
-    return F.translate(description, "\t\n\r", "   ")
+    return F.regexp_replace(description, r"[\t\n\r]", " ")
 
 
 def fold_spelling(text: Column) -> Column:

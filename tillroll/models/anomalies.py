@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_invoice, has_stock_code
 from tillroll.functions.measures import line_count, total_revenue
 from tillroll.functions.text import empty_as_null
+from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.products import median_prices
 from tillroll.operators.relational import join_null_safe
 from tillroll.scratch import materialize
@@ -20,15 +21,16 @@ _PRIOR_INVOICES = 3
 _LEAST_VARIANCE = 1e-4
 
 
-def unusual_invoices(clean: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
+def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Score every invoice by how far it lies from its customer's other invoices.
 
     Five traits are compared: its value, its number of lines, its price furthest from the
     product's median, its hour, and its share of products found on no other invoice of the
     customer. Each ``<trait>_deviation`` is in standard deviations, and ``score`` is their
-    Euclidean length. Unknown buyers count as one customer.
+    Euclidean length. Unknown buyers count as one customer, and an invoice that names two
+    customers is scored for each.
     """
-    invoices = materialize(_invoice_traits(clean), "invoice-traits")
+    invoices = materialize(_invoice_traits(raw), "invoice-traits")
     overall = invoices.agg(*(F.struct(F.avg(t), F.var_pop(t)).alias(t) for t in _TRAITS)).first()
     habits = invoices.groupBy("customer_id").agg(
         (F.count("*") - 1).alias("other_invoices"),
@@ -52,38 +54,41 @@ def unusual_invoices(clean: DataFrame, review_score: float = REVIEW_SCORE) -> Da
     )
 
 
-def _invoice_traits(clean: DataFrame) -> DataFrame:
-    buyer = empty_as_null(F.col("customer_id")).alias("customer_id")
-    needed = ["invoice_no", buyer, "stock_code", "invoice_date", "unit_price", "revenue"]
-    lines = materialize(clean.where(has_invoice()).select(needed), "invoice-lines")
-    first_time_codes = (
-        lines.where(has_stock_code())
+def _invoice_traits(raw: DataFrame) -> DataFrame:
+    """One row per invoice and buyer, with its totals and its five traits."""
+    buyer = empty_as_null(F.col("customer_id"))
+    sales = sale_lines(raw).where(has_invoice()).withColumn("customer_id", buyer)
+    # Hashes stand in for invoice numbers, since Spark would sort all lines to compare texts.
+    invoice = F.xxhash64("invoice_no")
+    one_time_codes = (
+        sales.where(has_stock_code())
         .groupBy("customer_id", "stock_code")
-        .agg(F.min("invoice_no").alias("invoice_no"), F.max("invoice_no").alias("last_invoice_no"))
-        .where(F.col("invoice_no") == F.col("last_invoice_no"))
-        .groupBy("invoice_no")
+        .agg(F.min(invoice).alias("invoice"), (F.min(invoice) == F.max(invoice)).alias("once"))
+        .where("once")
+        .groupBy("customer_id", "invoice")
         .agg(F.count("*").alias("novel_codes"))
     )
     price_gap = F.abs(F.log("unit_price") - F.log("median_price"))
-    return (
-        lines.join(median_prices(lines), "stock_code", "left")
-        .groupBy("invoice_no")
+    invoices = (
+        clean_lines(raw)
+        .where(has_invoice())
+        .join(median_prices(sales), "stock_code", "left")
+        .groupBy("invoice_no", buyer.alias("customer_id"))
         .agg(
-            F.min("customer_id").alias("customer_id"),
             F.min("invoice_date").alias("invoice_date"),
             line_count(),
             total_revenue(),
             F.zeroifnull(F.max(price_gap)).alias("price"),
         )
-        .join(first_time_codes, "invoice_no", "left")
-        .withColumns(
-            {
-                "value": F.log1p("total_revenue"),
-                "breadth": F.log("line_count"),
-                "timing": F.hour("invoice_date") + F.minute("invoice_date") / 60,
-                "novelty": F.zeroifnull("novel_codes") / F.col("line_count"),
-            }
-        )
+        .withColumn("invoice", invoice)
+    )
+    return join_null_safe(invoices, one_time_codes, ["customer_id", "invoice"], "left").withColumns(
+        {
+            "value": F.log1p("total_revenue"),
+            "breadth": F.log("line_count"),
+            "timing": F.hour("invoice_date") + F.minute("invoice_date") / 60,
+            "novelty": F.zeroifnull("novel_codes") / F.col("line_count"),
+        }
     )
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_invoice
 from tillroll.functions.measures import line_count, total_quantity, total_revenue
 from tillroll.functions.text import empty_as_null
+from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.running import exact_percentiles
 from tillroll.schemas import LINE_COLUMNS, MONTH
+from tillroll.scratch import materialize
 
 SAMPLE_SEED = 2024
 
@@ -29,20 +31,25 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def invoice_conflicts(clean: DataFrame) -> DataFrame:
-    """The invoices that reports count twice: they span customers, countries, months or hours."""
+def invoice_conflicts(raw: DataFrame) -> DataFrame:
+    """The invoices that reports count twice: they span customers, countries, months or hours.
+
+    Nearly all invoices have a single variant of these, which shows without removing repeated
+    lines. Only the lines of the others are cleaned and counted.
+    """
+    variants = sale_lines(raw).select("invoice_no", "customer_id", "country", *MONTH, "hour")
+    varied = variants.distinct().groupBy("invoice_no").count().where(F.col("count") > 1)
+    suspects = materialize(varied.select("invoice_no"), "varied-invoices")
     spans = {
         "customers": F.count_distinct(empty_as_null(F.col("customer_id"))),
         "countries": F.count_distinct("country") + F.max(F.isnull("country").cast("int")),
         "months": F.count_distinct(*MONTH),
         "hours": F.count_distinct("hour"),
     }
-    # Each distinct count copies its input, so the lines that agree are merged first.
-    variants = clean.groupBy("invoice_no", "customer_id", "country", *MONTH, "hour").count()
     return (
-        variants.where(has_invoice())
+        clean_lines(raw.join(suspects, "invoice_no", "left_semi"))
         .groupBy("invoice_no")
-        .agg(F.sum("count").alias("line_count"), *(n.alias(name) for name, n in spans.items()))
+        .agg(line_count(), *(count.alias(name) for name, count in spans.items()))
         .where(F.greatest(*spans) > 1)
     )
 

@@ -3,10 +3,10 @@
 The work in a group grows with the square of its size, so it is cut down in four exact steps:
 
 1. Members in too few groups, and groups with a single member, are dropped.
-2. A pair that must share n groups still shares one after any n - 1 groups are set aside. So the
-   largest groups are never expanded. Each member carries a bit for each of them instead, and a
-   pair that is found elsewhere gains the bits that its members have in common.
-3. The other groups are cut into tiles of a bounded size, so no task holds a whole group.
+2. A member that is in fewer large groups than a pair must share is a *visitor* there. It meets each
+   of its partners in a small group too, so visitors form no pairs in large groups. Their few
+   visits are looked up afterwards, and only for the pairs that can still reach the threshold.
+3. What is left of a large group is cut into tiles of a bounded size, so no task holds it whole.
 4. Equal tiles are expanded only once, with a weight, and counts are summed before the shuffle.
 """
 
@@ -19,8 +19,9 @@ from tillroll.schemas import LINE_COLUMNS
 from tillroll.scratch import materialize
 
 _TILE_SIZE = 128
-# A member's id keeps this many low bits for the groups that are set aside.
-_ASIDE_BITS = 10
+# The low bits of a member's id count its large groups, up to the highest number that they hold.
+_VISIT_BITS = 4
+_MOST_VISITS = 2**_VISIT_BITS - 1
 
 
 def overlapping_members(
@@ -32,31 +33,21 @@ def overlapping_members(
     times, so it should be a stored table.
     """
     memberships = memberships.toDF("group", "member")
-    large_groups = materialize(
-        memberships.groupBy("group").count().where(F.col("count") > tile_size), "large-groups"
-    )
-    largest = large_groups.orderBy(F.desc("count"), "group").take(min(min_shared - 1, _ASIDE_BITS))
-    aside = [row.group for row in largest]
-    members = _numbered_members(memberships, min_shared, aside)
-
-    tile_count = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
-    tiles = (
-        memberships.where(~F.col("group").isin(aside))
-        .join(members, "member")
-        .join(large_groups, "group", "left")
-        .withColumns({"tiles": tile_count, "tile": F.pmod(F.xxhash64("id"), tile_count)})
-        .groupBy("group", "tiles", "tile")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    )
-    common_bits = F.col("id_a").bitwiseAND(F.col("id_b")).bitwiseAND(2**_ASIDE_BITS - 1)
-    pairs = (
-        _count_pairs(tiles)
-        .withColumn("shared", F.col("shared") + F.bit_count(common_bits))
-        .where(F.col("shared") >= min_shared)
-    )
+    sizes = memberships.groupBy("group").count().where(F.col("count") > tile_size)
+    tile_counts = sizes.select("group", F.ceil(F.col("count") / tile_size).alias("tiles"))
+    large_groups = materialize(tile_counts, "large-groups")
+    sized = memberships.join(large_groups, "group", "left")
+    members = _numbered_members(sized, min_shared)
+
+    numbered = sized.join(members.select("member", "id"), "member")
+    is_large = F.col("tiles").isNotNull()
+    paired_here = numbered.where(~(is_large & _is_visitor("id", min_shared)))
+    counted = _count_pairs(_tiles(paired_here))
+    pairs = _add_visits(counted, numbered.where(is_large).select("group", "id"), min_shared)
+
     for side in "ab":
-        details = members.select(F.col("id").alias(f"id_{side}"), F.struct("member", "groups"))
-        pairs = pairs.join(details.toDF(f"id_{side}", side), f"id_{side}")
+        details = members.select("id", F.struct("member", "groups")).toDF(f"id_{side}", side)
+        pairs = pairs.join(details, f"id_{side}")
     smaller, larger = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
         smaller.member.alias("member_a"),
@@ -81,19 +72,35 @@ def after(items: str, index: str) -> Column:
     return F.slice(items, F.col(index) + 2, F.size(items))
 
 
-def _numbered_members(memberships: DataFrame, min_groups: int, aside: list) -> DataFrame:
-    """The members in enough ``groups``. An ``id`` also holds the bits of the set-aside ones."""
-    bits = [F.when(F.col("group") == group, 2**bit) for bit, group in enumerate(aside)]
-    serial = F.shiftleft(F.monotonically_increasing_id(), _ASIDE_BITS)
+def _numbered_members(sized: DataFrame, min_groups: int) -> DataFrame:
+    """The members in enough ``groups``, each with an ``id``."""
+    serial = F.shiftleft(F.monotonically_increasing_id(), _VISIT_BITS)
     members = (
-        memberships.groupBy("member")
-        .agg(F.count("*").alias("groups"), F.sum(F.coalesce(*bits, F.lit(0))).alias("bits"))
+        sized.groupBy("member")
+        .agg(F.count("*").alias("groups"), F.count("tiles").alias("large"))
         .where(F.col("groups") >= min_groups)
-        .select("member", "groups", (serial + F.col("bits")).alias("id"))
+        .select("member", "groups", (serial + F.least("large", F.lit(_MOST_VISITS))).alias("id"))
     )
     return materialize(members, "members")
 
 
+def _visits(id_column: str) -> Column:
+    return F.col(id_column).bitwiseAND(_MOST_VISITS)
+
+
+def _is_visitor(id_column: str, min_shared: int) -> Column:
+    return _visits(id_column) < min(min_shared, _MOST_VISITS)
+
+
+def _tiles(memberships: DataFrame) -> DataFrame:
+    """The sorted ``ids`` of each ``tile`` of each group. A small group is a single tile."""
+    return (
+        memberships.withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+        .groupBy("group", "tiles", F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile"))
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    )
+
+
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     """Count the pairs of ids within each tile, and between the tiles of one group."""
     split = tiles.where(F.col("tiles") > 1).withColumn(
@@ -110,3 +117,30 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
         .groupBy(F.least("id", "partner").alias("id_a"), F.greatest("id", "partner").alias("id_b"))
         .agg(F.sum("count").alias("shared"))
     )
+
+
+def _add_visits(counted: DataFrame, in_large_groups: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that reach the threshold once the large groups of their visitors count too."""
+    if min_shared == 1:
+        return counted
+    at_most = F.col("shared") + F.least(_visits("id_a"), _visits("id_b"))
+    candidates = materialize(counted.where(at_most >= min_shared), "candidate-pairs")
+    visits = materialize(in_large_groups, "visits")
+
+    a_is_rarer = _visits("id_a") <= _visits("id_b")
+    roles = {
+        "id": F.when(a_is_rarer, F.col("id_a")).otherwise(F.col("id_b")),
+        "partner": F.when(a_is_rarer, F.col("id_b")).otherwise(F.col("id_a")),
+    }
+    common_visits = (
+        candidates.withColumns(roles)
+        .join(visits.where(_is_visitor("id", min_shared)), "id")
+        .join(visits.toDF("group", "partner"), ["group", "partner"], "left_semi")
+        .select("id_a", "id_b", F.lit(1).alias("shared"))
+    )
+    return (
+        stack([candidates, common_visits])
+        .groupBy("id_a", "id_b")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.functions.measures import line_count
 from tillroll.functions.text import fingerprint
@@ -44,9 +45,9 @@ def line_quantiles(clean: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 9
     fractions = [percent / 100 for percent in percents]
 
     def estimates(measure: str) -> Column:
-        value = F.col(measure).cast(LINE_REVENUE)
-        quantiles = F.percentile_approx(value, fractions, _QUANTILE_ACCURACY)
-        return F.map_from_arrays(F.lit(list(percents)), quantiles).alias(measure)
+        quantiles = F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY)
+        amounts = quantiles.cast(ArrayType(LINE_REVENUE))
+        return F.map_from_arrays(F.lit(list(percents)), amounts).alias(measure)
 
     return (
         clean.groupBy("country")

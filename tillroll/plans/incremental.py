@@ -45,7 +45,9 @@ def append_new_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     warehouse.finish_pending(CLEAN)
     arrivals = materialize(deliveries.first_arrivals(delivered), "arrivals")
     stored = warehouse.read(CLEAN).where(CLEAN.within(_months_of(arrivals)))
-    lacking = join_null_safe(arrivals, stored.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
+    # Only the right side of an anti-join can be broadcast, so it is first cut down to the repeats.
+    repeats = join_null_safe(stored, arrivals.select(*LINE_COLUMNS), LINE_COLUMNS, "left_semi")
+    lacking = join_null_safe(arrivals, repeats.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
     added = materialize(lacking.select(*CLEAN_LINES.names, "first_received_at"), "added-lines")
     warehouse.append(CLEAN, added)
     return added
@@ -97,7 +99,9 @@ def _prepare_merge(warehouse: Warehouse, delivered: DataFrame) -> _Merge:
 
     latest = deliveries.latest_versions(delivered)
     incoming = materialize(deliveries.replacement_lines(delivered, latest), "incoming-lines")
-    outgoing = stored.join(latest, "invoice_no", "left_semi")
+    superseded = stored.join(latest, "invoice_no", "left_semi")
+    # Finding their months reads one column of the table. Whole lines are read only from those.
+    outgoing = superseded.where(CLEAN.within(_months_of(superseded)))
     months = _months_of(deliveries.differing_months(outgoing, incoming))
     log.info("The deliveries change %d months: %s", len(months), months)
 

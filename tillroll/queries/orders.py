@@ -22,7 +22,7 @@ FROM clean WHERE invoice_no IS NOT NULL GROUP BY invoice_no
 
 def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose lines disagree, which explain why order counts do not add up."""
-    return orders.invoice_conflicts(read_clean(spark, data_dir))
+    return orders.invoice_conflicts(read_raw(spark, data_dir))
 
 
 INVOICE_CONFLICTS_SQL = f"""{WITH_CLEAN}

@@ -3,6 +3,10 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tillroll.errors import OccupiedFolderError
+
+CSV_PARTS = "part-*.csv"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or a folder at ``path``."""
@@ -36,6 +40,13 @@ def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, pattern) if not status.getLen()]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` is new or holds only an export, so that a typo destroys nothing."""
+    exported = len(_glob(spark, f"{folder}/{CSV_PARTS}"))
+    if is_file(spark, folder) or len(_glob(spark, f"{folder}/[^._]*")) > exported:
+        raise OccupiedFolderError(f"{folder} holds more than an earlier export")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
     file_system, location = locate(spark, path)

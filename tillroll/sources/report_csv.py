@@ -9,14 +9,13 @@ from tillroll.functions.parsing import coerce_integer, coerce_number
 from tillroll.sources import files
 from tillroll.sources.text import RECORDS_PER_FILE
 
-_PART_FILES = "part-*.csv"
-
 
 def write_report_csv(report: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace ``folder`` by the report. Its files, in name order, keep the order of the rows.
 
     ``single_file`` suits desktop tools, but one task then writes all rows.
     """
+    files.require_replaceable(report.sparkSession, folder)
     rows = report.coalesce(1) if single_file else report
     rows.write.option("maxRecordsPerFile", 0 if single_file else RECORDS_PER_FILE).csv(
         folder,
@@ -39,9 +38,9 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
     reader = spark.read.schema(as_text)
     if not files.is_file(spark, path):
-        if not files.has_match(spark, f"{path}/{_PART_FILES}"):
-            raise MissingInputError(f"There is no {_PART_FILES} file in {path}")
-        reader = reader.option("pathGlobFilter", _PART_FILES)
+        if not files.has_match(spark, f"{path}/{files.CSV_PARTS}"):
+            raise MissingInputError(f"There is no {files.CSV_PARTS} file in {path}")
+        reader = reader.option("pathGlobFilter", files.CSV_PARTS)
     rows = reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
     return rows.select([_typed(field).alias(field.name) for field in schema])
 

@@ -1,5 +1,6 @@
 """The cell texts of one .xlsx file (ECMA-376). Runs inside tasks, on the standard library only."""
 
+import functools
 import io
 import posixpath
 import re
@@ -14,7 +15,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 # The parts of a format code that are shown as they are, or that set a colour or a locale.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})\d+")
+_PARSED_AT_ONCE_BYTES = 2**20
 
 
 class Workbook:
@@ -38,22 +39,22 @@ class Workbook:
 
     def rows(self, sheet_part: str) -> Iterator[tuple[int, list[str | None]]]:
         """The number and the cells of each row with a non-empty cell. Empty cells are None."""
-        row_no = 0
+        row_no, column_number = 0, functools.cache(_column_number)
         for row in self._elements(sheet_part, "row"):
             row_no = int(row.get("r", row_no + 1))
             values, column_no = {}, 0
-            for cell in row.iterfind(self._ns + "c"):
-                address = cell.get("r")
-                column_no = _column_number(address) if address else column_no + 1
+            for cell in row.findall(self._ns + "c"):
+                letters = cell.get("r", "").rstrip("0123456789")
+                column_no = column_number(letters) if letters else column_no + 1
                 if value := self._value(cell):
                     values[column_no] = value
             if values:
-                yield row_no, [values.get(column) for column in range(1, max(values) + 1)]
+                yield row_no, list(map(values.get, range(1, max(values) + 1)))
 
     def _value(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._text, cell.iterfind(self._ns + "is")))
+            return "".join(map(self._text, cell.findall(self._ns + "is")))
         stored = cell.findtext(self._ns + "v")
         if not stored or kind == "e":
             return None
@@ -67,8 +68,8 @@ class Workbook:
 
     def _text(self, item: Element) -> str:
         """Plain text and styled runs joined, without phonetic hints."""
-        runs = [item, *item.iterfind(self._ns + "r")]
-        return "".join(_unescape(run.findtext(self._ns + "t", "")) for run in runs)
+        plain = _unescape(item.findtext(self._ns + "t", ""))
+        return plain + "".join(map(self._text, item.findall(self._ns + "r")))
 
     def _find_date_styles(self, styles_part: str | None) -> set[str]:
         if styles_part is None:
@@ -94,10 +95,13 @@ class Workbook:
         return related
 
     def _elements(self, part: str | None, tag: str) -> Iterator[Element]:
-        """Stream one kind of element out of a part, without keeping the content read so far."""
+        """One kind of element of a part. A large part is streamed, which is slower but lean."""
         if part is None:
             return
         wanted = self._ns + tag
+        if self._archive.getinfo(part).file_size <= _PARSED_AT_ONCE_BYTES:
+            yield from fromstring(self._archive.read(part)).iter(wanted)
+            return
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
                 if element.tag == wanted:
@@ -105,14 +109,15 @@ class Workbook:
                     element.clear()
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in _CELL_ADDRESS.fullmatch(address).group(1):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is no column")
+    return functools.reduce(lambda number, letter: number * 26 + ord(letter) - ord("@"), letters, 0)
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match.group(1), 16)), text)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import QUICK_START_JVM
 from tillroll.session import build_session
 from tillroll.sources.warehouse import Warehouse
 
@@ -19,10 +18,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.checkpoint.dir": str(home / "shared"),
-            "spark.driver.extraJavaOptions": f"{QUICK_START_JVM} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },

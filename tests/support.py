@@ -20,9 +20,6 @@ from pyspark.sql.types import StructType
 from tillroll.schemas import RAW_LINES
 from tillroll.sources.datasets import INPUT_SCHEMAS
 
-# Tests run thousands of short jobs, for which thorough compiling takes longer than it saves.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 

@@ -23,13 +23,13 @@ def rng():
 
 
 @pytest.fixture
-def many_slices(settings):
-    """Keep Spark from merging small partitions, so that groups really are split."""
+def many_partitions(settings):
+    """Keep Spark from merging small partitions, so that groups are split between tasks."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.mark.parametrize("groups", [[], ["team"]], ids=["ungrouped", "grouped"])
-def test_running_aggregates_equal_a_window_over_the_whole_group(spark, many_slices, rng, groups):
+def test_running_aggregates_equal_a_plain_window(spark, many_partitions, rng, groups):
     teams = rng.choices(["large", None, *"abcdefgh"], weights=[20, 8, *[1] * 8], k=600)
     amounts = [rng.choice([None, rng.randint(-99, 99)]) for _ in teams]
     rows = frame(spark, zip(teams, itertools.count(), amounts), "team string, step int, amount int")
@@ -46,7 +46,7 @@ def test_running_aggregates_equal_a_window_over_the_whole_group(spark, many_slic
     assert_same_rows(actual, rows.withColumns(expected))
 
 
-def test_percentiles_are_values_at_exact_positions(spark, many_slices, rng):
+def test_percentiles_are_values_at_exact_positions(spark, many_partitions, rng):
     samples = {size: sorted(rng.choices(range(50), k=size)) for size in (1, 2, 10, 100, 333)}
     rows = frame(spark, [(n, value) for n in samples for value in samples[n]], "n int, value int")
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}

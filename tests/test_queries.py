@@ -31,15 +31,8 @@ SORTED = {
     "sort_by_period",
     "preview_rows",
 }
-# These fail on purpose when their folder has no file, which their own tests cover.
-NEEDING_FILES = {
-    "bulk_load_tsv",
-    "first_sheet_overview",
-    "ingest_workbooks",
-    "load_workbooks",
-    "stream_load_workbooks",
-    "workbooks_to_reports",
-}
+# These fail on purpose when there is no workbook, which their own tests cover.
+NEEDING_FILES = {"load_workbooks", "workbooks_to_reports"}
 CASES = [
     *(("dirty", name) for name in STATEMENTS),
     *(("empty", name) for name in QUERIES if name not in NEEDING_FILES),
@@ -54,7 +47,8 @@ def folders(spark, data_root, tmp_path_factory):
         name, schema = f"{table}.parquet", INPUT_SCHEMAS[table]
         add_file(dirty / name, odd_rows, schema)
         shutil.copyfile(f"{data_root}/sf0.01/{name}", dirty / name / name)
-        add_file(empty / name, ODD_SHEETS if table == "sheets" else [], schema)
+    for table, schema in INPUT_SCHEMAS.items():
+        add_file(empty / f"{table}.parquet", ODD_SHEETS if table == "sheets" else [], schema)
     return {"dirty": str(dirty), "empty": str(empty)}
 
 

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.samples import LEDGER, ODD_DELIVERIES, ODD_LINES
@@ -78,6 +79,20 @@ def test_a_database_read_is_split_evenly_even_if_one_date_is_far_off(spark):
     assert max(sizes) < 1.2 * len(lines) / database.max_connections
 
 
+def test_rows_that_a_repeated_task_doubled_do_not_stay_in_the_database(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.from_session(spark)
+    database.replace_table("doubled", frame(spark, LEDGER))
+    assert_same_rows(database.read_table(spark, "doubled"), LEDGER)
+
+
 def test_a_missing_database_table_is_named(spark):
     with pytest.raises(MissingInputError, match="nowhere"):
         Database.from_session(spark).read_table(spark, "nowhere")

@@ -14,6 +14,7 @@ from tillroll.schemas import DELIVERED_LINES, RAW_LINES
 from tillroll.scratch import discard_scratch
 from tillroll.session import build_session
 from tillroll.sources.database import Database
+from tillroll.sources.files import file_stream
 from tillroll.sources.staging import write_staging_files
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import ingest, reports, sessions
@@ -132,7 +133,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = ingest.load_workbooks(spark, options.folder, options.location)
     else:
         build, schema = _LINE_STREAMS[options.job]
-        job = build(spark.readStream.schema(schema).parquet(options.folder), options.location)
+        job = build(file_stream(spark, schema).parquet(options.folder), options.location)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:

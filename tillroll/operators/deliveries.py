@@ -28,6 +28,14 @@ def latest_versions(delivered: DataFrame) -> DataFrame:
     return materialize(latest.select("invoice_no", "version.*"), "latest-versions")
 
 
+def without_outdated(latest: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``latest`` versions, apart from those that an already ``merged`` one supersedes."""
+    known = merged.select("invoice_no", F.struct(*VERSION).alias("merged_version"))
+    outdated = latest.join(known, "invoice_no").where(F.struct(*VERSION) < F.col("merged_version"))
+    current = latest.join(outdated.select("invoice_no").distinct(), "invoice_no", "left_anti")
+    return materialize(current, "current-versions")
+
+
 def replacement_lines(delivered: DataFrame, latest: DataFrame) -> DataFrame:
     """The clean lines of the ``latest`` versions. A voided invoice has none."""
     sales = delivered.where(is_sale()).select(*VERSION, *LINE_COLUMNS).distinct()

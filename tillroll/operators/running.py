@@ -37,8 +37,7 @@ def with_running_aggregates(
     ``overall_<name>`` all rows. ``order`` must have no ties within a group.
     """
     values = {f"value_{name}": aggregate.value for name, aggregate in aggregates.items()}
-    in_slices = rows.withColumns(values).repartitionByRange(*groups, *order)
-    sliced = materialize(in_slices.withColumn("slice", F.spark_partition_id()), "slices")
+    sliced = _cut_into_slices(rows.withColumns(values), [*groups, *order])
 
     in_order = Window.partitionBy(*groups, "slice").orderBy("side", *order)
     frame_ends = {"earlier": -1, "running": 0, "overall": Window.unboundedFollowing}
@@ -89,6 +88,18 @@ def exact_percentiles(
     )
 
 
+def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number runs of consecutive rows in ``slice``.
+
+    Slices are far smaller than partitions, so that hashing deals them out evenly. They grow with
+    the number of partitions, so that their summaries together stay smaller than one partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_no = F.floor(F.monotonically_increasing_id() / (10 * partitions))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumn("slice", slice_no), "slices")
+
+
 def _surroundings(
     sliced: DataFrame, aggregates: Mapping[str, Aggregate], groups: Sequence[str]
 ) -> DataFrame:

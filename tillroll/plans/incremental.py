@@ -16,6 +16,7 @@ from tillroll.plans.publishing import export_report
 from tillroll.plans.tables import (
     CLEAN,
     INVOICE_HISTORY,
+    MERGED_VERSIONS,
     RESTATED_MONTHS,
     UNMERGED_LINES,
     report_table,
@@ -97,7 +98,7 @@ def _prepare_merge(warehouse: Warehouse, delivered: DataFrame) -> _Merge:
     stored = warehouse.read(CLEAN)
     warehouse.replace(UNMERGED_LINES, delivered.where(~has_invoice()))
 
-    latest = deliveries.latest_versions(delivered)
+    latest = _accept_versions(warehouse, delivered)
     incoming = materialize(deliveries.replacement_lines(delivered, latest), "incoming-lines")
     superseded = stored.join(latest, "invoice_no", "left_semi")
     # Finding their months reads one column of the table. Whole lines are read only from those.
@@ -109,6 +110,17 @@ def _prepare_merge(warehouse: Warehouse, delivered: DataFrame) -> _Merge:
     return _Merge(months, stack([kept, incoming]).where(CLEAN.within(months)))
 
 
+def _accept_versions(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """The versions to merge. They are noted, so that no later merge brings back an older one."""
+    latest = deliveries.latest_versions(delivered)
+    if warehouse.holds(MERGED_VERSIONS):
+        latest = deliveries.without_outdated(latest, warehouse.read(MERGED_VERSIONS))
+        warehouse.append(MERGED_VERSIONS, latest)
+    else:
+        warehouse.replace(MERGED_VERSIONS, latest)
+    return latest
+
+
 def _months_of(rows: DataFrame) -> list[Partition]:
     """The distinct months of the rows. The calendar bounds their number, not the data."""
     return sorted(map(tuple, rows.select(*MONTH).distinct().collect()))

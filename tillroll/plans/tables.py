@@ -11,6 +11,7 @@ PROFILE = Table("raw_profile")
 CHART_POINTS = Table("chart_points")
 VERIFICATION = Table("report_verification")
 INVOICE_HISTORY = Table("invoice_history")
+MERGED_VERSIONS = Table("merged_versions")
 RESTATED_MONTHS = Table("restated_months")
 MONTHLY_SKETCHES = Table("monthly_sketches")
 

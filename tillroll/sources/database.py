@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import ConfigurationError, MissingInputError
+from tillroll.errors import ConfigurationError, DataQualityError, MissingInputError
 from tillroll.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.tillroll.jdbc."
@@ -17,6 +17,9 @@ SETTINGS_PREFIX = "spark.tillroll.jdbc."
 # Spark ships with Apache Derby, which can keep a database inside the JVM, with no server.
 _IN_PROCESS_URL = "jdbc:derby:memory:tillroll;create=true"
 _DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+_WRITE_ATTEMPTS = 3
+# In several databases COUNT overflows at 32 bits.
+_ROW_COUNT = "SUM(CAST(1 AS DECIMAL(18, 0))) AS total_rows"
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,19 @@ class Database:
         return cls(_IN_PROCESS_URL)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Create the table, or replace it with its schema, over parallel batched connections."""
+        """Create the table, or replace it with its schema, over parallel batched connections.
+
+        An executor that is lost just after its commit has its rows inserted a second time. So
+        the table is counted, and written again if need be. ``rows`` should be a stored table.
+        """
+        expected = rows.count()
         writer = rows.write.option("numPartitions", self.max_connections)
-        writer.jdbc(self.url, table, mode="overwrite", properties=self._options())
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.jdbc(self.url, table, mode="overwrite", properties=self._options())
+            [stored] = self._select(rows.sparkSession, f"{_ROW_COUNT} FROM {table}").first()
+            if (stored or 0) == expected:
+                return
+        raise DataQualityError(f"Table {table} holds {stored} rows instead of {expected}")
 
     def read_table(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """The whole table, with the schema that the database declares.
@@ -70,16 +83,13 @@ class Database:
         """Conditions that cut the table, nulls included, into parts of about equal size."""
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         time = dialect.quoteIdentifier(time_column)
-        per_day = (
-            f"(SELECT MIN({time}) AS first_time, SUM(CAST(1 AS DECIMAL(18, 0))) AS day_rows "
-            f"FROM {table} WHERE {time} IS NOT NULL GROUP BY CAST({time} AS DATE)) days"
+        per_day = self._select(
+            spark,
+            f"MIN({time}) AS first_time, {_ROW_COUNT} FROM {table} "
+            f"WHERE {time} IS NOT NULL GROUP BY CAST({time} AS DATE)",
         )
-        days = (
-            spark.read.jdbc(self.url, per_day, properties=self._options())
-            .select(F.col("first_time").cast("date"), F.col("day_rows").cast("long"))
-            .collect()
-        )
-        days.sort()
+        day, day_rows = F.col("first_time").cast("date"), F.col("total_rows").cast("long")
+        days = sorted(per_day.select(day, day_rows).collect())
         total = sum(rows for _, rows in days)
         rows_before = itertools.accumulate((rows for _, rows in days), initial=0)
         part_starts = {}
@@ -95,5 +105,9 @@ class Database:
             f"{time} >= {cuts[-1]}",
         ]
 
+    def _select(self, spark: SparkSession, clauses: str) -> DataFrame:
+        """The result of a statement that the database itself computes."""
+        return spark.read.jdbc(self.url, f"(SELECT {clauses}) figures", properties=self._options())
+
     def _options(self) -> dict[str, str]:
         return {**_DEFAULT_PROPERTIES, **self.properties}

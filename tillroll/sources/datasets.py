@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import DELIVERED_LINES, RAW_LINES
 from tillroll.session import apply_planning_defaults
+from tillroll.sources.files import file_stream
 
 # Declaring the schemas saves a job that would infer them, and streams cannot start without.
 INPUT_SCHEMAS = {
@@ -26,12 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The rows of one input table as a stream, which also picks up files that are added later."""
     apply_planning_defaults(spark)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     # Braces make the path a pattern, the only form in which a stream also accepts a single file.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -1,13 +1,24 @@
-"""Questions about files, and small marker files, on any file system that Spark can reach."""
+"""Folders, arriving files and small marker files, on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillroll.errors import OccupiedFolderError
 
 CSV_PARTS = "part-*.csv"
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int = 1000
+) -> DataStreamReader:
+    """A reader of the files that arrive in a folder, however long ago they were last changed."""
+    # By default Spark ignores a file that is a week older than the newest one.
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or a folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -47,6 +58,12 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise OccupiedFolderError(f"{folder} holds more than an earlier export")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
     file_system, location = locate(spark, path)

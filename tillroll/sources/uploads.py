@@ -7,6 +7,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.files import make_folder
+
 
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> None:
     """Write each upload as ``<workbook_id>.xlsx``, since upload names can repeat."""
@@ -25,12 +27,12 @@ def _unpack(uploads: DataFrame, name: Column, content: Column, folder: str) -> N
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = fs.FileSystem.from_uri(arrow_uri)
-        file_system.create_dir(path)
         for batch in batches:
             for file_name, data in zip(batch["name"], batch["content"]):
                 with file_system.open_output_stream(f"{path}/{file_name}") as stream:
                     stream.write(data.as_py())
             yield batch.select(["name"])
 
+    make_folder(uploads.sparkSession, folder)
     files = uploads.select(name.alias("name"), content.alias("content"))
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillroll.errors import MissingInputError
 from tillroll.sources import files, xlsx
 
-_FILE_PATTERN = "*.xlsx"
+_FILE_PATTERN = "*.{xlsx,XLSX}"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 _DECODED = pa.schema(
@@ -38,19 +38,22 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every .xlsx file of a folder as in :func:`decode`. Fails if there is none."""
+def require_workbooks(spark: SparkSession, folder: str) -> None:
+    """Fail unless the folder holds an .xlsx file."""
     if not files.has_match(spark, f"{folder}/{_FILE_PATTERN}"):
         raise MissingInputError(f"There is no workbook in {folder}")
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every .xlsx file of a folder as in :func:`decode`."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(folder)
     return decode(_named_contents(scan)).unionByName(empty_workbooks(spark, folder))
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Decode the .xlsx files of a folder as they arrive, apart from :func:`empty_workbooks`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    scan = reader.options(pathGlobFilter=_FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
-    return decode(_named_contents(scan.load(folder)))
+    reader = files.file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
+    return decode(_named_contents(reader.load(folder, pathGlobFilter=_FILE_PATTERN)))
 
 
 def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:

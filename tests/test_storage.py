@@ -1,5 +1,6 @@
 """Catalog tables, the in-process database and scratch space."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tillroll.plans.tables import CLEAN, RAW
 from tillroll.schemas import DELIVERED_LINES, LINE_COLUMNS
 from tillroll.session import apply_planning_defaults
 from tillroll.sources.database import Database
-from tillroll.sources.warehouse import Table
+from tillroll.sources.warehouse import Table, Warehouse
 
 JANUARY, FEBRUARY, MARCH = (line(time=f"2024-{month:02d}-10 10:00") for month in (1, 2, 3))
 
@@ -44,6 +45,14 @@ def test_tables_are_found_again_after_the_catalog_has_forgotten_them(spark, ware
     assert_same_rows(warehouse.read(CLEAN), clean)
 
 
+def test_a_warehouse_can_be_given_by_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "sales data"), "relative")
+    warehouse.replace(RAW, frame(spark, LEDGER))
+    assert data_files(tmp_path / "sales data")
+    spark.sql(f"DROP TABLE {warehouse.table_name(RAW)}")
+    assert_same_rows(warehouse.read(RAW), LEDGER)
+
+
 def test_partitions_are_replaced_or_emptied_without_touching_the_others(spark, warehouse):
     warehouse.replace(CLEAN, clean_lines(frame(spark, [JANUARY, FEBRUARY, MARCH])))
     before = data_files(warehouse.table_folder(CLEAN))

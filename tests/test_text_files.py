@@ -52,12 +52,12 @@ def test_bad_lines_are_quarantined_with_their_place_and_fault(warehouse, tmp_pat
         staged(invoice_no="9" * 31): "bad_invoice_no",
     }
     good = staged(invoice_no="\U0001f338" * 30)
-    (tmp_path / "a.tsv").write_bytes("\r\n".join([STAGED_LINE, "", *bad, good]).encode())
+    (tmp_path / "a+b 1%.tsv").write_bytes("\r\n".join([STAGED_LINE, "", *bad, good]).encode())
 
     counts = loading.bulk_load(warehouse, str(tmp_path))
 
     assert counts == loading.BulkLoadCounts(good_lines=1, bad_lines=len(bad))
-    expected = [("a.tsv", no, bad[text], text) for no, text in enumerate(bad, start=3)]
+    expected = [("a+b 1%.tsv", no, bad[text], text) for no, text in enumerate(bad, start=3)]
     assert_same_rows(warehouse.read(BAD_STAGED_LINES), expected)
 
 

@@ -1,11 +1,12 @@
 """Every table that the batch jobs keep in a warehouse."""
 
 from tillroll.operators.reports import Report, monthly_sales
-from tillroll.schemas import CLEAN_LINES, MONTH, RAW_LINES
+from tillroll.schemas import CLEAN_LINES, LINE_COLUMNS, MONTH, RAW_LINES
 from tillroll.sources.warehouse import Table
 
 RAW = Table("raw_sales", RAW_LINES)
-CLEAN = Table("clean_sales", CLEAN_LINES, partition_by=MONTH)
+# With the lines of an invoice side by side, every reader can merge them ahead of its shuffle.
+CLEAN = Table("clean_sales", CLEAN_LINES, partition_by=MONTH, sort_by=LINE_COLUMNS)
 
 PROFILE = Table("raw_profile")
 CHART_POINTS = Table("chart_points")

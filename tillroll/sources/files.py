@@ -1,5 +1,7 @@
 """Folders, arriving files and small marker files, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 from tillroll.errors import OccupiedFolderError
 
 CSV_PARTS = "part-*.csv"
+# All that Spark leaves in the folder of a finished or an interrupted export.
+_EXPORTED = f"{{{CSV_PARTS},.*.crc,_SUCCESS,_temporary}}"
 
 
 def file_stream(
@@ -36,28 +40,35 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether anything matches a glob pattern."""
-    return len(_glob(spark, pattern)) > 0
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Tell whether any name in a folder matches a glob pattern."""
+    return len(_matching(spark, folder, pattern)) > 0
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder; none if there is no such folder."""
+    return [status.getPath().getName() for status in _matching(spark, folder, "*")]
 
 
-def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
+def empty_file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names of the matching files of length zero, which Spark's readers silently skip."""
-    return [status.getPath().getName() for status in _glob(spark, pattern) if not status.getLen()]
+    empty = (status for status in _matching(spark, folder, pattern) if not status.getLen())
+    return [status.getPath().getName() for status in empty]
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless ``folder`` is new or holds only an export, so that a typo destroys nothing."""
-    exported = len(_glob(spark, f"{folder}/{CSV_PARTS}"))
-    if is_file(spark, folder) or len(_glob(spark, f"{folder}/[^._]*")) > exported:
+    exported = len(_matching(spark, folder, _EXPORTED))
+    if is_file(spark, folder) or len(_matching(spark, folder, "*")) > exported:
         raise OccupiedFolderError(f"{folder} holds more than an earlier export")
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full. A catalog would take a relative one to lie in a folder of its own."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder with its parents, unless it exists."""
     file_system, location = locate(spark, folder)
@@ -92,6 +103,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
-    file_system, location = locate(spark, pattern)
-    return file_system.globStatus(location) or []
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

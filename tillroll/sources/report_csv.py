@@ -38,7 +38,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
     reader = spark.read.schema(as_text)
     if not files.is_file(spark, path):
-        if not files.has_match(spark, f"{path}/{files.CSV_PARTS}"):
+        if not files.has_match(spark, path, files.CSV_PARTS):
             raise MissingInputError(f"There is no {files.CSV_PARTS} file in {path}")
         reader = reader.option("pathGlobFilter", files.CSV_PARTS)
     rows = reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)

@@ -23,11 +23,15 @@ _attaching = threading.Lock()
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``schema``, rows are stored and read in exactly that shape."""
+    """A stored table. With a ``schema``, rows are stored and read in exactly that shape.
+
+    Within a partition, the files hold consecutive ranges of the ``sort_by`` columns.
+    """
 
     name: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter for the given partitions, by which Spark skips the files of all others."""
@@ -80,7 +84,7 @@ class Warehouse:
         if table.partition_by:
             files.write_marker(self.spark, self._pending_list(table))
         writer = _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.table_name(table), path=self.table_folder(table))
+        writer.saveAsTable(self.table_name(table), path=self._catalog_path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an existing table."""
@@ -135,7 +139,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {columns} "
             f"USING parquet {layout} LOCATION :folder",
-            args={"folder": self.table_folder(table)},
+            args={"folder": self._catalog_path(table)},
         )
         self._refresh(table)
 
@@ -147,9 +151,12 @@ class Warehouse:
     def _create_namespace(self) -> None:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION :folder",
-            args={"folder": f"{self.location}/tables"},
+            args={"folder": files.absolute(self.spark, f"{self.location}/tables")},
         )
 
+    def _catalog_path(self, table: Table) -> str:
+        return files.absolute(self.spark, self.table_folder(table))
+
     def _pending_rows(self, table: Table) -> str:
         return f"{self.location}/pending/{table.name}"
 
@@ -163,8 +170,8 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     rows = _conform(rows, table)
-    if not table.partition_by:
-        return rows.write.format("parquet")
-    # Rebalancing gives files of an even size: it splits a busy month and merges quiet ones.
-    balanced = rows.hint("rebalance", *table.partition_by)
-    return balanced.write.format("parquet").partitionBy(*table.partition_by)
+    if table.sort_by:
+        # Ranges give files of an even size: a busy month is split, and quiet ones share a task.
+        order = [*table.partition_by, *table.sort_by]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.write.format("parquet").partitionBy(*table.partition_by)

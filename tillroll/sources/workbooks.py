@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def require_workbooks(spark: SparkSession, folder: str) -> None:
     """Fail unless the folder holds an .xlsx file."""
-    if not files.has_match(spark, f"{folder}/{_FILE_PATTERN}"):
+    if not files.has_match(spark, folder, _FILE_PATTERN):
         raise MissingInputError(f"There is no workbook in {folder}")
 
 
@@ -58,7 +58,7 @@ def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_
 
 def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The error rows of the folder's zero-length files, which no scan ever sees."""
-    names = files.empty_file_names(spark, f"{folder}/{_FILE_PATTERN}")
+    names = files.empty_file_names(spark, folder, _FILE_PATTERN)
     rows = [{"file_name": name, "error": "The file is empty"} for name in names]
     listed = spark.createDataFrame(pa.Table.from_pylist(rows, _DECODED))
     return listed.withColumn("workbook_id", _workbook_id())

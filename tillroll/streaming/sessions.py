@@ -23,11 +23,11 @@ GAP_MINUTES = 30
 _SESSION_KEY = ["customer_id", "session_start"]
 _SESSIONS = (
     "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "line_count bigint, total_orders bigint, total_revenue decimal(31,2)"
+    "line_count bigint, total_orders bigint, total_revenue decimal(31,2), first_batch bigint"
 )
 _INVOICE_SLOTS = (
     "customer_id string, slot bigint, invoice_no string, first_time timestamp_ntz, "
-    "last_time timestamp_ntz, line_count bigint, total_revenue decimal(31,2)"
+    "last_time timestamp_ntz, line_count bigint, total_revenue decimal(31,2), first_batch bigint"
 )
 
 
@@ -40,14 +40,15 @@ def order_sessions(lines: DataFrame, location: str, gap_minutes: int = GAP_MINUT
     slots = AppendTable(spark, f"{location}/invoice_slots", StructType.fromDDL(_INVOICE_SLOTS))
 
     def store(clean: DataFrame, batch_id: int) -> None:
-        slots.append(_invoice_slots(clean, gap), batch_id)
-        arrived = _merge_spans(slots.read([batch_id]), "customer_id", "slot")
+        new_slots = _invoice_slots(clean, gap).withColumn("first_batch", F.lit(batch_id))
+        slots.append(new_slots, batch_id)
+        arrived = _merge_spans(slots.read(since=batch_id), "customer_id", "slot")
         touched = _touched_spans(arrived, sessions.read_matching(arrived, ["customer_id"]), gap)
         spans = hold_batch(touched, f"{location}/touched", spark)
-        sessions.upsert(_session_changes(spans, slots.read(), gap), batch_id)
+        sessions.upsert(_session_changes(spans, slots, gap), batch_id)
 
     changes = new_clean_lines(lines.where(has_known_customer()))
-    return StreamingJob(location, changes, store, sessions.read)
+    return StreamingJob(location, changes, store, lambda: sessions.read().drop("first_batch"))
 
 
 def _invoice_slots(clean: DataFrame, gap: int) -> DataFrame:
@@ -74,14 +75,17 @@ def _touched_spans(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame
     )
 
 
-def _session_changes(spans: DataFrame, invoice_slots: DataFrame, gap: int) -> DataFrame:
+def _session_changes(spans: DataFrame, invoice_slots: AppendTable, gap: int) -> DataFrame:
     """The sessions that the spans form, and removals for the stored ones that they swallow.
 
-    An invoice can reach into two sessions that now unite, so orders are counted afresh.
+    An invoice can reach into two sessions that now unite, so orders are counted afresh. That
+    needs only the batches since the oldest of these sessions began.
     """
     first_slot, last_slot = _slot("first_time", gap), _slot("last_time", gap)
-    earliest, latest = spans.agg(F.min(first_slot), F.max(last_slot)).first()
-    nearby = invoice_slots.where(F.col("slot").between(earliest, latest))
+    reach = spans.agg(F.min(first_slot), F.max(last_slot), F.min("first_batch"))
+    earliest, latest, first_batch = reach.first()
+    since = invoice_slots.last_batch() if first_batch is None else first_batch
+    nearby = invoice_slots.read(since).where(F.col("slot").between(earliest, latest))
 
     merged = _merge_spans(spans, *_SESSION_KEY)
     current = (
@@ -103,6 +107,7 @@ def _merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
         F.max("last_time").alias("last_time"),
         F.sum("line_count").alias("line_count"),
         money_sum("total_revenue").alias("total_revenue"),
+        F.min("first_batch").alias("first_batch"),
     )
 
 

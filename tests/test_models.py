@@ -10,7 +10,14 @@ import pytest
 
 from tests.samples import ODD_LINES
 from tests.support import add_file, assert_same_rows, frame, line, rows_of, sql_result
-from tillroll.models import anomalies, categories, customer_outlook, demand, recommendations
+from tillroll.models import (
+    anomalies,
+    categories,
+    customer_outlook,
+    demand,
+    recommendations,
+    segments,
+)
 from tillroll.operators.cleaning import clean_lines
 from tillroll.queries import predictions
 from tillroll.queries.common import WITH_CLEAN
@@ -62,6 +69,14 @@ def test_segments_are_tighter_than_bands_of_spend(spark, data_dir):
     assert scatter(customers.segment) < scatter(customers.index * 5 // len(customers))
 
 
+@pytest.mark.parametrize("prices", [["1"], ["1.10"] * 7, ["9", "1", "1"]])
+def test_customers_who_are_alike_share_a_segment(spark, prices):
+    lines = [line(customer_id=str(no), price=price) for no, price in enumerate(prices)]
+    found = segments.customer_segments(clean_lines(frame(spark, lines)))
+    expected = [(str(no), sorted(set(prices)).index(price)) for no, price in enumerate(prices)]
+    assert_same_rows(found.select("customer_id", "segment"), expected)
+
+
 def test_repeat_purchase_scores_rank_well_and_beat_a_constant(spark, data_dir):
     facts = f"""{WITH_AGES}
         SELECT customer_id, min(age - 90) FILTER (age >= 90) AS recency_days,

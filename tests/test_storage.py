@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.samples import LEDGER, ODD_DELIVERIES, ODD_LINES
-from tests.support import assert_same_rows, data_files, frame, line, rows_of
+from tests.support import add_file, assert_same_rows, data_files, frame, line, rows_of
 from tillroll import scratch
 from tillroll.errors import ConfigurationError, MissingInputError
 from tillroll.operators.cleaning import clean_lines
@@ -53,6 +53,13 @@ def test_a_warehouse_can_be_given_by_a_relative_path(spark, tmp_path):
     assert_same_rows(warehouse.read(RAW), LEDGER)
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
+    warehouse.replace(RAW, frame(spark, [JANUARY]))
+    add_file(Path(warehouse.table_folder(RAW), "_temporary/0/task_killed"), [FEBRUARY])
+    warehouse.append(RAW, frame(spark, [FEBRUARY]))
+    assert_same_rows(warehouse.read(RAW), [JANUARY, FEBRUARY])
+
+
 def test_partitions_are_replaced_or_emptied_without_touching_the_others(spark, warehouse):
     warehouse.replace(CLEAN, clean_lines(frame(spark, [JANUARY, FEBRUARY, MARCH])))
     before = data_files(warehouse.table_folder(CLEAN))

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Go from a folder of workbooks to the published reports and chart data."""
+    """Go from a source of invoice lines to the published reports and chart data."""
+    warehouse, load = _warehouse(spark, options), partial(_load, spark, options)
     database = Database.from_session(spark) if options.to_database else None
-    full_run.workbooks_to_reports(
-        _warehouse(spark, options), options.folder, options.run_id, database, options.single_file
-    )
+    stages = full_run.report_stages(warehouse, load, database, options.single_file)
+    full_run.run_stages(warehouse, stages, options.run_id)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         case "tsv":
             loading.bulk_load(warehouse, source, options.strict)
         case "parquet":
-            loading.load_frames(warehouse, [spark.read.parquet(source)])
+            loading.load_frames(warehouse, [spark.read.parquet(source, mergeSchema=True)])
         case "jdbc":
             lines = loading.extract_raw_table(spark, Database.from_session(spark), source)
             loading.replace_raw_table(warehouse, lines)
@@ -174,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder of all tables and exports")
     stored.add_argument("--namespace", default=Warehouse.namespace, help="their catalog namespace")
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("source", help="a folder of files, or for jdbc the name of a table")
+    loaded.add_argument("--format", choices=["xlsx", "tsv", "parquet", "jdbc"], default="xlsx")
+    loaded.add_argument("--strict", action="store_true", help="fail on any bad line of a tsv file")
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("--single-file", action="store_true", help="one CSV file per report")
     published.add_argument("--to-database", action="store_true", help="also copy over JDBC")
@@ -194,21 +199,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    run = add("run", _run, stored, published)
-    run("folder", help="the folder of .xlsx files")
+    run = add("run", _run, stored, loaded, published)
     run("--run-id", help="a name for this run; give it again to resume after a failure")
 
-    load = add("load", _load, stored)
-    load("format", choices=["xlsx", "tsv", "parquet", "jdbc"])
-    load("source", help="a folder, or for jdbc the name of a table")
-    load("--strict", action="store_true", help="fail on any bad line of a tsv file")
-
     export = add("export", _export, stored)
     export("folder", help="the folder whose earlier export is replaced")
 
     clean = add("clean", _clean, stored)
     clean("--quarantine", action="store_true", help="also store the removed rows with reasons")
 
+    add("load", _load, stored, loaded)
     add("profile", _profile, stored)
     add("publish", _publish, stored, published)
     add("verify", _verify, stored)

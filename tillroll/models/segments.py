@@ -17,22 +17,24 @@ def customer_segments(clean: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     decides the grouping.
     """
     customers = recency_frequency_spend(clean)
-    if customers.isEmpty():
+    coordinates = _standardised_logs(customers)
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0))
 
-    points = customers.withColumn("features", _standardised_logs(customers))
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
-    spends = [centre[_MEASURES.index("total_spent")] for centre in model.clusterCenters()]
+    spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
     return model.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
 
 
-def _standardised_logs(customers: DataFrame) -> Column:
+def _standardised_logs(customers: DataFrame) -> list[Column]:
+    """One coordinate for each measure in which the customers differ at all."""
     logs = [F.log1p(measure) for measure in _MEASURES]
-    moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = (
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments)
-    )
-    return array_to_vector(F.array(*scaled))
+    summaries = (F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)
+    return [
+        (log - mean) / deviation
+        for log, (mean, deviation, varies) in zip(logs, customers.agg(*summaries).first())
+        if varies
+    ]

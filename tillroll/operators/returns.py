@@ -15,7 +15,7 @@ from tillroll.functions.measures import line_count, money_sum_or_zero, sum_or_ze
 from tillroll.operators.cleaning import clean_lines, with_sale_columns
 from tillroll.operators.products import median_prices
 from tillroll.operators.relational import stack
-from tillroll.operators.running import Aggregate, with_running_aggregates
+from tillroll.operators.running import Aggregate, with_running_aggregates, with_running_totals
 from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
 
@@ -76,6 +76,35 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def undone_sales(raw: DataFrame) -> DataFrame:
+    """The clean lines that later returns undo in whole or in part, each unit at most once.
+
+    A return takes back the customer's most recently bought units of the code. So a sale keeps
+    its units as long as the customer's running balance stays above where it stood before the
+    sale, and the lowest later balance tells how many it loses. No sale is paired with a return.
+    """
+    lines = raw.where(has_known_customer() & has_stock_code())
+    returned = materialize(lines.where(is_return()).select(_PURCHASE).distinct(), "returned-goods")
+    movements = _sales_and_returns(lines.join(returned, _PURCHASE, "left_semi"))
+
+    # Sales go ahead of the returns of their instant, and the other columns settle any tie.
+    quantity = F.col("quantity")
+    order = [F.col("invoice_date"), quantity < 0, *map(F.col, LINE_COLUMNS)]
+    balances = with_running_totals(movements, order, {"units": quantity}, _PURCHASE)
+    looking_ahead = with_running_aggregates(
+        balances.select(*LINE_COLUMNS, "running_units"),
+        [key.desc() for key in order],
+        {"low": Aggregate(F.min, F.col("running_units"))},
+        _PURCHASE,
+    )
+    lost = F.least(F.col("running_units") - F.col("running_low"), quantity).cast("int")
+    return looking_ahead.where(lost > 0).select(
+        *LINE_COLUMNS,
+        lost.alias("returned_quantity"),
+        (lost * F.col("unit_price")).alias("returned_value"),
+    )
+
+
 def excess_returns(raw: DataFrame) -> DataFrame:
     """The customers who at the end of some day had returned more of a code than they had bought.
 

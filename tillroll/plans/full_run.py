@@ -30,16 +30,10 @@ Step = Callable[[], object]
 Stage = Mapping[str, Step]
 
 
-def workbooks_to_reports(
-    warehouse: Warehouse,
-    folder: str,
-    run_id: str | None = None,
-    database: Database | None = None,
-    single_file: bool = False,
-) -> None:
+def workbooks_to_reports(warehouse: Warehouse, folder: str, run_id: str | None = None) -> None:
     """Do the whole run on a folder of workbooks. Pass a stopped run's id to resume it."""
     load = partial(load_workbooks, warehouse, folder)
-    run_stages(warehouse, report_stages(warehouse, load, database, single_file), run_id)
+    run_stages(warehouse, report_stages(warehouse, load), run_id)
 
 
 def report_stages(

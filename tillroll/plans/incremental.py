@@ -67,6 +67,7 @@ def refresh_monthly_report(warehouse: Warehouse, delivered: DataFrame) -> list[P
     The clean table is changed last: until then a restart still finds the same changed months.
     """
     warehouse.finish_pending(_MONTHLY_REPORT)
+    warehouse.require(_MONTHLY_REPORT)
     merge = _prepare_merge(warehouse, delivered)
     if merge.months:
         restated = monthly_sales.aggregate(merge.lines)

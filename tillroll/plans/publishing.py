@@ -13,7 +13,7 @@ from tillroll.operators.charts import chart_points
 from tillroll.operators.relational import stack
 from tillroll.operators.reports import REPORTS, Report
 from tillroll.plans.summaries import log_shape
-from tillroll.plans.tables import CHART_POINTS, CLEAN, VERIFICATION, report_table
+from tillroll.plans.tables import CHART_POINTS, CLEAN, RAW, VERIFICATION, report_table
 from tillroll.session import run_together
 from tillroll.sources.database import Database
 from tillroll.sources.report_csv import read_report_csv, write_report_csv
@@ -48,8 +48,8 @@ def read_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def copy_to_database(warehouse: Warehouse, database: Database) -> None:
-    """Replace the clean table and the five reports in the database that reporting tools read."""
-    for table in (CLEAN, *map(report_table, REPORTS)):
+    """Replace the raw table, the clean table and the reports in a reporting database."""
+    for table in (RAW, CLEAN, *map(report_table, REPORTS)):
         database.replace_table(table.name, warehouse.read(table))
 
 

@@ -196,6 +196,27 @@ QUALIFY 1 = row_number() OVER (
 """
 
 
+def undone_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that were sent back later, by which the gross reports overstate revenue."""
+    return returns.undone_sales(read_raw(spark, data_dir))
+
+
+UNDONE_SALES_SQL = f"""{_WITH_MOVEMENTS},
+balances AS (
+    SELECT *, row_number() OVER in_order AS step, sum(quantity) OVER in_order AS held
+    FROM movements WHERE customer_id <> '' AND stock_code IS NOT NULL
+    WINDOW in_order AS (
+        PARTITION BY customer_id, stock_code ORDER BY invoice_date, quantity < 0,
+            invoice_no NULLS FIRST, description, quantity, unit_price, country NULLS FIRST
+    )
+)
+SELECT {LINE}, least(
+        quantity, held - min(held) OVER (PARTITION BY customer_id, stock_code ORDER BY step DESC)
+    )::INT AS returned_quantity, returned_quantity * unit_price::DECIMAL(21, 2) AS returned_value
+FROM balances QUALIFY returned_quantity > 0
+"""
+
+
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products with refunds for more units than had been bought."""
     return returns.excess_returns(read_raw(spark, data_dir))

@@ -69,12 +69,17 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Tell whether the table was written to the end. A half-written one does not count."""
-        return files.is_complete(self.spark, self.table_folder(table))
+        is_written = files.is_complete(self.spark, self.table_folder(table))
+        return is_written and not self._pending_partitions(table)
+
+    def require(self, table: Table) -> None:
+        """Fail unless the warehouse holds the table."""
+        if not self.holds(table):
+            raise MissingInputError(f"{self.table_folder(table)} is missing or unfinished")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Fails unless the warehouse holds it."""
-        if not self.holds(table):
-            raise MissingInputError(f"Table {table.name} is missing from {self.location}")
+        self.require(table)
         self._attach(table)
         return _conform(self.spark.table(self.table_name(table)), table)
 
@@ -88,7 +93,9 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an existing table."""
-        _writer(rows, table).mode("append").save(self.table_folder(table))
+        # Under one attempt id, a commit would also take in the files that a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        _writer(rows, table).mode("append").options(**attempt).save(self.table_folder(table))
         self._refresh(table)
 
     def replace_partitions(
@@ -106,7 +113,7 @@ class Warehouse:
 
     def finish_pending(self, table: Table) -> None:
         """Complete a :meth:`replace_partitions` that was interrupted, if there is one."""
-        partitions = json.loads(files.read_marker(self.spark, self._pending_list(table)) or "[]")
+        partitions = self._pending_partitions(table)
         if not partitions:
             return
         self._attach(table)
@@ -114,7 +121,7 @@ class Warehouse:
         writer = _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.table_folder(table))
         filled = set(map(tuple, rows.select(*table.partition_by).distinct().collect()))
-        for emptied in set(map(tuple, partitions)) - filled:
+        for emptied in partitions - filled:
             self._empty_partition(table, emptied)
         self._refresh(table)
         files.write_marker(self.spark, self._pending_list(table))
@@ -157,6 +164,10 @@ class Warehouse:
     def _catalog_path(self, table: Table) -> str:
         return files.absolute(self.spark, self.table_folder(table))
 
+    def _pending_partitions(self, table: Table) -> set[Partition]:
+        listed = files.read_marker(self.spark, self._pending_list(table))
+        return set(map(tuple, json.loads(listed or "[]")))
+
     def _pending_rows(self, table: Table) -> str:
         return f"{self.location}/pending/{table.name}"
 

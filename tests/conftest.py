@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll import scratch
 from tillroll.session import build_session
 from tillroll.sources.warehouse import Warehouse
 
@@ -20,8 +21,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
@@ -43,6 +46,13 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.in_scratch(spark)
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch) -> None:
+    """Let a test discard its scratch space without taking that of other tests with it."""
+    monkeypatch.setattr(scratch, "_own_folders", [])
+    monkeypatch.setattr(scratch, "_own_namespaces", [])
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

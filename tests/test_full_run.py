@@ -96,6 +96,15 @@ def test_a_resumed_run_ends_like_an_unbroken_one(warehouse, unbroken, step, debr
         assert_same_rows(warehouse.read(table), unbroken.read(table))
 
 
+def test_a_second_run_leaves_nothing_of_the_first(spark, warehouse, unbroken):
+    load_other_lines = partial(replace_raw_table, warehouse, frame(spark, ODD_LINES))
+    full_run.run_stages(warehouse, full_run.report_stages(warehouse, load_other_lines))
+    full_run.run_stages(warehouse, ledger_stages(warehouse))
+
+    assert_same_rows(full_run.output_totals(warehouse), full_run.output_totals(unbroken))
+    assert publishing.verify_reports(warehouse)
+
+
 def test_verification_finds_a_changed_table_a_changed_copy_and_a_missing_one(warehouse, unbroken):
     shutil.copytree(f"{unbroken.location}/tables", f"{warehouse.location}/tables")
     with pytest.raises(MissingInputError):

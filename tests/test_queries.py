@@ -1,8 +1,10 @@
 """Every ready-made query against the SQL beside it, on dirty tables and on empty ones."""
 
 import inspect
+import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -90,3 +92,8 @@ def test_query(outcomes, folders, tables, name):
 
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_documentation_lists_exactly_these_queries():
+    catalogue = Path(__file__).parents[1].joinpath("docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)

@@ -123,8 +123,9 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, s
     assert given["password"] not in repr(database)
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_it_is_discarded(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "_own_folders", [])
+def test_scratch_lies_in_the_shared_folder_and_only_it_is_discarded(spark, own_scratch):
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.replace(RAW, frame(spark, LEDGER))
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     stored = scratch.materialize(frame(spark, LEDGER), "probe")
     (shared / "tillroll-of-another-process").mkdir()
@@ -132,6 +133,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_discarded(spark, monke
 
     scratch.discard_scratch(spark)
 
+    assert not spark.catalog.databaseExists(warehouse.namespace)
     assert not list(shared.glob("tillroll-probe-*"))
     assert (shared / "tillroll-of-another-process").exists()
 

@@ -9,7 +9,7 @@ from tillroll.functions.measures import line_count, money_sum, total_quantity, t
 from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.ranking import highest_first, top_per_group
-from tillroll.operators.relational import join_totals, spread
+from tillroll.operators.relational import join_totals
 from tillroll.operators.running import exact_percentiles, with_running_totals
 from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH, PRODUCT
 from tillroll.scratch import materialize
@@ -81,7 +81,7 @@ def price_outliers(raw: DataFrame, factor: int = 5) -> DataFrame:
         .join(median_prices(clean_lines(raw)), "stock_code")
         .where((price >= median * factor) | (price * factor <= median))
     )
-    return spread(outliers.select(*LINE_COLUMNS, "median_price")).distinct()
+    return outliers.select(*LINE_COLUMNS, "median_price").distinct()
 
 
 def top_products_by_country_month(clean: DataFrame, k: int = 10) -> DataFrame:

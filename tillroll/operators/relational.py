@@ -30,7 +30,7 @@ def join_totals(
     Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate is
     partitioned by its key already and would not be shuffled again, so it is scattered first.
     """
-    return rows.join(spread(totals), key, how)
+    return rows.join(totals.hint("rebalance"), key, how)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

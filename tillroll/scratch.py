@@ -13,6 +13,7 @@ from tillroll.sources.files import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: list[str] = []
+_own_namespaces: list[str] = []
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -22,6 +23,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def new_namespace() -> str:
+    """Name a catalog namespace that nothing else uses."""
+    namespace = f"tillroll_{uuid.uuid4().hex}"
+    _own_namespaces.append(namespace)
+    return namespace
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and return the stored copy.
 
@@ -35,10 +43,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the folders that :func:`new_folder` made up in this process, and nothing else.
+    """Remove the folders and namespaces that this process made up above, and nothing else.
 
     Results can be read from these folders, so call this only once they are stored elsewhere.
     """
+    while _own_namespaces:
+        spark.sql(f"DROP DATABASE IF EXISTS {_own_namespaces.pop()} CASCADE")
     while _own_folders:
         file_system, location = locate(spark, _own_folders.pop())
         file_system.delete(location, True)

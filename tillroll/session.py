@@ -44,10 +44,10 @@ def build_session(
 
 def apply_planning_defaults(spark: SparkSession) -> None:
     """Give a session the planning settings that suit the jobs. Its own choices stay."""
-    set_missing(spark, _PLANNING_SETTINGS)
-    if runs_in_one_process(spark):
-        cores = spark.sparkContext.defaultParallelism
-        set_missing(spark, {"spark.sql.shuffle.partitions": str(cores)})
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be gaining executors, so it never gets fewer than Spark's own 200.
+    partitions = cores if runs_in_one_process(spark) else max(200, 4 * cores)
+    set_missing(spark, {**_PLANNING_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
 
 
 def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -1,13 +1,14 @@
 """Unpacking of files that are kept as rows of a table into the folders that loaders read."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.files import make_folder
+from tillroll.sources.files import absolute, make_folder
 
 
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> None:
@@ -23,7 +24,8 @@ def unpack_staged_files(staged_files: DataFrame, folder: str) -> None:
 
 def _unpack(uploads: DataFrame, name: Column, content: Column, folder: str) -> None:
     """Let each task write its own files. A retried task writes the same bytes again."""
-    arrow_uri = folder.replace("s3a://", "s3://", 1)
+    spark = uploads.sparkSession
+    arrow_uri = quote(absolute(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = fs.FileSystem.from_uri(arrow_uri)
@@ -33,6 +35,6 @@ def _unpack(uploads: DataFrame, name: Column, content: Column, folder: str) -> N
                     stream.write(data.as_py())
             yield batch.select(["name"])
 
-    make_folder(uploads.sparkSession, folder)
+    make_folder(spark, folder)
     files = uploads.select(name.alias("name"), content.alias("content"))
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()

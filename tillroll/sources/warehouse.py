@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingInputError
 from tillroll.operators.relational import conform
-from tillroll.scratch import new_folder
+from tillroll.scratch import new_folder, new_namespace
 from tillroll.sources import files
 
 Partition = tuple[int, ...]
@@ -53,7 +53,7 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"retail_{uuid.uuid4().hex}")
+        return cls(spark, new_folder(spark, "warehouse"), new_namespace())
 
     def table_name(self, table: Table) -> str:
         """The name by which SQL finds the table."""

@@ -1,7 +1,7 @@
 """Every table that the batch jobs keep in a warehouse."""
 
 from tillroll.operators.reports import Report, monthly_sales
-from tillroll.schemas import CLEAN_LINES, LINE_COLUMNS, MONTH, RAW_LINES
+from tillroll.schemas import CHARTS, CLEAN_LINES, LINE_COLUMNS, MONTH, RAW_LINES
 from tillroll.sources.warehouse import Table
 
 RAW = Table("raw_sales", RAW_LINES)
@@ -9,7 +9,7 @@ RAW = Table("raw_sales", RAW_LINES)
 CLEAN = Table("clean_sales", CLEAN_LINES, partition_by=MONTH, sort_by=LINE_COLUMNS)
 
 PROFILE = Table("raw_profile")
-CHART_POINTS = Table("chart_points")
+CHART_POINTS = Table("chart_points", CHARTS, partition_by=("chart",))
 VERIFICATION = Table("report_verification")
 INVOICE_HISTORY = Table("invoice_history")
 MERGED_VERSIONS = Table("merged_versions")

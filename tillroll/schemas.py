@@ -101,3 +101,6 @@ CUSTOMER_SUMMARY = StructType(
 HOURLY_SALES = StructType(
     _fields(hour=IntegerType(), total_orders=LongType(), total_revenue=MONEY_TOTAL)
 )
+CHARTS = StructType(
+    _fields(chart=StringType(), position=IntegerType(), label=StringType(), value=MONEY_TOTAL)
+)

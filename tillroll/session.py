@@ -25,6 +25,8 @@ _PLANNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Nearly every line is a group of its own, so a small first hash map would only be in the way.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Invoice lines compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import join_totals
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, release
 
 _ITERATIONS_PER_CUT = 5
 
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = _stored_links(edges.select(F.greatest(first, second), F.least(first, second)))
     while not _all_stars(links):
-        links = _stored_links(_small_star(_large_star(links)))
+        superseded, links = links, _stored_links(_small_star(_large_star(links)))
+        release(superseded)
     return links.toDF("node", "component")
 
 
@@ -56,6 +57,7 @@ def page_rank(
     even_share = 1 / max(nodes.count(), 1)
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", "shards", F.lit(even_share).alias("score"))
+    superseded = [one_way]
     for iteration in range(1, iterations + 1):
         shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
         scores = (
@@ -66,6 +68,8 @@ def page_rank(
         )
         if iteration % _ITERATIONS_PER_CUT == 0:
             scores = materialize(scores, "scores")
+            release(*superseded)
+            superseded = [scores]
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 

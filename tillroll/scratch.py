@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: list[str] = []
 _own_namespaces: list[str] = []
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -39,7 +41,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        file_system, location = locate(rows.sparkSession, _folder_of.pop(rows))
+        file_system.delete(location, True)
 
 
 def discard_scratch(spark: SparkSession) -> None:

@@ -55,13 +55,14 @@ def judge_quality(
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, max_trusted: int = 200_000, smoothing: float = 2.0
+    docs: DataFrame, trusted: DataFrame, max_trusted: int = 200_000, smoothing: float = 30.0
 ) -> DataFrame:
     """``(bucket, ratio)``: how much likelier each bucket is in trusted text than in all ``docs``.
 
     ``trusted`` holds the ``doc_id`` of good documents, of which at most ``max_trusted`` are drawn
     by hash. The corpus side counts every document. ``smoothing`` is added to each trusted count,
-    and the same share to the corpus. Without trusted text all ratios are zero.
+    and the same share to the corpus, so that a good text is not blamed for rare n-grams that the
+    trusted ones merely happen to lack. Without trusted text all ratios are zero.
     """
     chosen = id_sample(trusted.select("doc_id").distinct(), max_trusted)
     marked = id_and_text(docs).join(

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import ODD_LINES
 from tests.support import add_file, assert_same_rows, frame, line, rows_of, sql_result
@@ -18,6 +19,7 @@ from tillroll.models import (
     recommendations,
     segments,
 )
+from tillroll.models.fitting import fit_amount
 from tillroll.operators.cleaning import clean_lines
 from tillroll.queries import predictions
 from tillroll.queries.common import WITH_CLEAN
@@ -234,6 +236,67 @@ def test_categories_follow_shared_buyers_rather_than_shared_colours(spark):
     assert list(totals) == list(products.category_revenue)
 
 
+@pytest.mark.parametrize(
+    "buyers", [(900, 900, 900, 300), (40,) * 45], ids=["a rare family", "many families"]
+)
+def test_every_family_with_words_and_buyers_of_its_own_is_found(spark, buyers):
+    rng, lines = random.Random(1), []
+    words = map("".join, itertools.product("ABCDEFGHIJKLMNOPQ", repeat=3))
+    for family, customers in enumerate(buyers):
+        names = [f"{next(words)} {next(words)} {next(words)}" for _ in range(1200 // len(buyers))]
+        for customer in range(customers):
+            who = f"{family} {customer}"
+            lines += [line(who, f"{family} {n}", n, customer_id=who) for n in rng.sample(names, 15)]
+
+    products = categories.product_categories(frame(spark, lines)).toArrow().to_pandas()
+
+    assert products.description.str.split().explode().nunique() > 3000
+    learned = products.groupby(products.stock_code.str.split().str[0]).category.agg(set)
+    assert sorted(map(list, learned)) == [[number] for number in range(len(buyers))]
+
+
+def test_a_forecast_can_exceed_every_example(spark):
+    logged = F.log1p("id")
+    predicted = fit_amount(spark.range(1, 101), [logged], logged)
+    assert spark.range(1000, 1001).select(predicted).first()[0] == pytest.approx(1000, rel=0.02)
+
+
+def test_the_whole_history_gives_examples(spark, monkeypatch):
+    mondays = [datetime(2020, 1, 6) + timedelta(weeks=week) for week in range(205)]
+    lines = [line(quantity=week, time=monday) for week, monday in enumerate(mondays, start=1)]
+    clean, examples = clean_lines(frame(spark, lines)), []
+
+    def keep_examples(rows, *_):
+        examples.append(rows.collect())
+        return F.lit(0.0)
+
+    for module in (demand, customer_outlook):
+        monkeypatch.setattr(module, "fit_amount", keep_examples)
+    demand.product_demand_forecast(clean)
+    customer_outlook.spend_forecast(clean, horizon_days=84, holdout_days=0)
+
+    weekly, quarterly = examples
+    assert sorted(units for row in weekly for units in row.actuals) == list(range(5, 201))
+    assert all(row.weeks_on_sale == row.actuals[0] - 1 for row in weekly)
+    year_before = logs(pd.Series(range(145, 197))).sum()
+    assert max(row.last_52 for row in weekly) == pytest.approx(year_before)
+    assert sum(row.actual_spent for row in quarterly) == sum(range(2, 206))
+
+
+def test_repeated_rows_change_no_anomaly_score(spark):
+    lines = [line("1"), line("2"), line("3", price="50.00")]
+    scored = anomalies.unusual_invoices(frame(spark, lines))
+    assert_same_rows(anomalies.unusual_invoices(frame(spark, lines + lines[-1:] * 3)), scored)
+    assert rows_of(scored.where("price_deviation > 0").select("invoice_no")) == [("3",)]
+
+
+def test_minutes_around_midnight_lie_close_together(spark):
+    lines = [line(str(day), time=datetime(2024, 1, day, 23, 59)) for day in range(1, 31)]
+    lines += [line("just after", time="2024-02-01 00:01"), line("noon", time="2024-02-01 12:00")]
+    flagged = anomalies.unusual_invoices(frame(spark, lines)).where("abs(timing_deviation) > 1")
+    assert rows_of(flagged.select("invoice_no")) == [("noon",)]
+
+
 def test_an_invoice_is_judged_by_the_habits_of_its_own_customer(spark):
     rng = random.Random(3)
 

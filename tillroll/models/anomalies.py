@@ -1,12 +1,14 @@
 """Invoices that are out of character for their customer."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice, has_stock_code
 from tillroll.functions.measures import line_count, total_revenue
 from tillroll.functions.text import empty_as_null
-from tillroll.operators.cleaning import clean_lines, sale_lines
+from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.products import median_prices
 from tillroll.operators.relational import join_null_safe
 from tillroll.scratch import materialize
@@ -14,6 +16,8 @@ from tillroll.scratch import materialize
 REVIEW_SCORE = 5.0
 
 _TRAITS = ("value", "breadth", "price", "timing", "novelty")
+# The time of day is a point on a clock face, where 23:59 lies next to 00:01.
+_MEASURES = ("value", "breadth", "price", "novelty", "clock_x", "clock_y")
 # Usual prices and familiar products are never suspicious, so these count only when high.
 _ONE_SIDED = ("price", "novelty")
 # A customer's habits start out as this many average invoices.
@@ -31,11 +35,11 @@ def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> Data
     customers is scored for each.
     """
     invoices = materialize(_invoice_traits(raw), "invoice-traits")
-    overall = invoices.agg(*(F.struct(F.avg(t), F.var_pop(t)).alias(t) for t in _TRAITS)).first()
+    overall = invoices.agg(*(F.struct(F.avg(m), F.var_pop(m)).alias(m) for m in _MEASURES)).first()
     habits = invoices.groupBy("customer_id").agg(
         (F.count("*") - 1).alias("other_invoices"),
-        *(F.sum(trait).alias(f"{trait}_sum") for trait in _TRAITS),
-        *(F.sum(F.col(trait) ** 2).alias(f"{trait}_squares") for trait in _TRAITS),
+        *(F.sum(measure).alias(f"{measure}_sum") for measure in _MEASURES),
+        *(F.sum(F.col(measure) ** 2).alias(f"{measure}_squares") for measure in _MEASURES),
     )
     deviations = join_null_safe(invoices, materialize(habits, "habits"), ["customer_id"]).select(
         "invoice_no",
@@ -44,7 +48,7 @@ def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> Data
         "line_count",
         "total_revenue",
         "other_invoices",
-        *(_deviation(trait, *overall[trait]).alias(f"{trait}_deviation") for trait in _TRAITS),
+        *(_deviation(trait, overall).alias(f"{trait}_deviation") for trait in _TRAITS),
     )
     squares = {trait: F.col(f"{trait}_deviation") ** 2 for trait in _TRAITS}
     strongest = F.greatest(*(F.struct(s, F.lit(t).alias("trait")) for t, s in squares.items()))
@@ -57,7 +61,8 @@ def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> Data
 def _invoice_traits(raw: DataFrame) -> DataFrame:
     """One row per invoice and buyer, with its totals and its five traits."""
     buyer = empty_as_null(F.col("customer_id"))
-    sales = sale_lines(raw).where(has_invoice()).withColumn("customer_id", buyer)
+    clean = materialize(clean_lines(raw).drop("description", "country"), "clean-lines")
+    sales = clean.where(has_invoice()).withColumn("customer_id", buyer)
     # Hashes stand in for invoice numbers, since Spark would sort all lines to compare texts.
     invoice = F.xxhash64("invoice_no")
     one_time_codes = (
@@ -70,10 +75,8 @@ def _invoice_traits(raw: DataFrame) -> DataFrame:
     )
     price_gap = F.abs(F.log("unit_price") - F.log("median_price"))
     invoices = (
-        clean_lines(raw)
-        .where(has_invoice())
-        .join(median_prices(sales), "stock_code", "left")
-        .groupBy("invoice_no", buyer.alias("customer_id"))
+        sales.join(median_prices(clean), "stock_code", "left")
+        .groupBy("invoice_no", "customer_id")
         .agg(
             F.min("invoice_date").alias("invoice_date"),
             line_count(),
@@ -82,24 +85,37 @@ def _invoice_traits(raw: DataFrame) -> DataFrame:
         )
         .withColumn("invoice", invoice)
     )
+    angle = (F.hour("invoice_date") + F.minute("invoice_date") / 60) * (math.tau / 24)
     return join_null_safe(invoices, one_time_codes, ["customer_id", "invoice"], "left").withColumns(
         {
             "value": F.log1p("total_revenue"),
             "breadth": F.log("line_count"),
-            "timing": F.hour("invoice_date") + F.minute("invoice_date") / 60,
+            "clock_x": F.cos(angle),
+            "clock_y": F.sin(angle),
             "novelty": F.zeroifnull("novel_codes") / F.col("line_count"),
         }
     )
 
 
-def _deviation(trait: str, overall_mean: float | None, overall_variance: float | None) -> Column:
+def _deviation(trait: str, overall: Row) -> Column:
     """The trait's z-score among the other invoices, so that an outlier cannot mask itself."""
-    own, prior_mean = F.col(trait), overall_mean or 0.0
-    prior_variance = max(overall_variance or 0.0, _LEAST_VARIANCE)
+    if trait == "timing":
+        x, y = F.col("clock_x"), F.col("clock_y")
+        (mean_x, variance_x), (mean_y, variance_y) = (_habit(f"clock_{a}", overall) for a in "xy")
+        angle = F.atan2(mean_x * y - mean_y * x, mean_x * x + mean_y * y)
+        return angle / F.sqrt(variance_x + variance_y)
+    mean, variance = _habit(trait, overall)
+    z_score = (F.col(trait) - mean) / F.sqrt(variance)
+    return F.greatest(z_score, F.lit(0.0)) if trait in _ONE_SIDED else z_score
+
+
+def _habit(measure: str, overall: Row) -> tuple[Column, Column]:
+    """The mean and the variance of a measure over the customer's other invoices."""
+    own, prior_mean = F.col(measure), overall[measure][0] or 0.0
+    prior_variance = max(overall[measure][1] or 0.0, _LEAST_VARIANCE)
     weight = F.col("other_invoices") + _PRIOR_INVOICES
-    mean = (F.col(f"{trait}_sum") - own + _PRIOR_INVOICES * prior_mean) / weight
+    mean = (F.col(f"{measure}_sum") - own + _PRIOR_INVOICES * prior_mean) / weight
     prior_squares = _PRIOR_INVOICES * (prior_variance + prior_mean**2)
-    variance = (F.col(f"{trait}_squares") - own**2 + prior_squares) / weight - mean**2
+    variance = (F.col(f"{measure}_squares") - own**2 + prior_squares) / weight - mean**2
     # The floor keeps a trifle from looking huge for a customer who never varies.
-    z_score = (own - mean) / F.sqrt(F.greatest(variance, F.lit(prior_variance / 4)))
-    return F.greatest(z_score, F.lit(0.0)) if trait in _ONE_SIDED else z_score
+    return mean, F.greatest(variance, F.lit(prior_variance / 4))

@@ -1,8 +1,8 @@
 """Whether each known customer will buy again, and for how much.
 
-Both models learn from the past by replaying it. At four earlier dates, one in each season, they
-compare what was known about a customer then with what that customer went on to spend. They
-see nothing after the cutoff, which lies ``holdout_days`` before the latest sale.
+Both models learn from the past by replaying it. At earlier dates, one horizon apart and back to
+the first sale, they compare what was known about a customer then with what that customer went on
+to spend. They see nothing after the cutoff, which lies ``holdout_days`` before the latest sale.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_known_customer, sale_day_number
 from tillroll.functions.measures import money_sum, money_sum_or_zero
 from tillroll.models.fitting import fit_amount, fit_probability
-from tillroll.operators.relational import largest
 from tillroll.scratch import materialize
 
 HORIZON_DAYS = 90
 
-_SEASON_DAYS = 91
-_SEASONS = 4
-
 
 def repeat_purchase_scores(
     sales: DataFrame, horizon_days: int = HORIZON_DAYS, holdout_days: int = HORIZON_DAYS
@@ -53,8 +49,9 @@ def _snapshots(
         lines.groupBy("customer_id", sale_day_number()).agg(money_sum("revenue").alias("spent")),
         "visits",
     )
-    cutoff = largest(visits, "day_number") - holdout_days
-    origins = [cutoff, *(cutoff - horizon_days - n * _SEASON_DAYS for n in range(_SEASONS))]
+    first_day, last_day = visits.agg(F.min("day_number"), F.max("day_number")).na.fill(0).first()
+    cutoff = last_day - holdout_days
+    origins = [cutoff, *range(cutoff - horizon_days, first_day - 1, -horizon_days)]
 
     age, spent = F.col("origin") - F.col("day_number"), F.col("spent")
     seen, recent = age >= 0, age.between(0, horizon_days - 1)

@@ -1,6 +1,6 @@
 """Four-week forecasts of units per product and of orders per country."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_stock_code, sale_day_number
@@ -13,8 +13,6 @@ HORIZON_WEEKS = 4
 
 # A product is described by its mean demand over the last week, month, quarter and year.
 _LOOKBACK_WEEKS = (1, 4, 13, 52)
-# The product model learns from forecasts replayed this many weeks earlier.
-_REPLAY_WEEKS = range(HORIZON_WEEKS, 53, 8)
 
 _HORIZON_DAYS = 7 * HORIZON_WEEKS
 _QUARTER_DAYS = 91
@@ -27,19 +25,18 @@ def product_demand_forecast(clean: DataFrame, holdout_weeks: int = HORIZON_WEEKS
     """Predicted and real units per code for four weeks, from ``holdout_weeks`` before the latest.
 
     One model serves all products: it learns how far to trust recent against long-run demand,
-    which most products sell too rarely to tell by themselves.
+    which most products sell too rarely to tell by themselves. Its examples are forecasts replayed
+    every four weeks back to the first sale, so each earlier week is an outcome once.
     """
     monday = (sale_day_number() - F.weekday("invoice_date")).alias("monday")
     weeks = materialize(clean.groupBy("stock_code", monday).agg(total_quantity()), "weeks")
     first_test_week = largest(weeks, "monday") - 7 * holdout_weeks
-    origins = [first_test_week - 7 * back for back in (0, *_REPLAY_WEEKS)]
 
     weeks_ahead = (F.col("monday") - F.col("origin")) / 7
     units = F.col("total_quantity")
     actuals = (sum_or_zero(F.when(weeks_ahead == week, units)) for week in range(HORIZON_WEEKS))
     snapshots = materialize(
-        weeks.where(has_stock_code())
-        .withColumn("origin", F.explode(F.lit(origins)))
+        _with_origins(weeks.where(has_stock_code()), first_test_week)
         .groupBy("stock_code", "origin")
         .agg(
             F.max(-weeks_ahead).alias("weeks_on_sale"),
@@ -114,6 +111,25 @@ def daily_orders_forecast(sales: DataFrame, holdout_days: int = _HORIZON_DAYS) -
     )
 
 
+def _with_origins(weeks: DataFrame, latest: int) -> DataFrame:
+    """Each week once for every ``origin`` of a forecast that it is an outcome or an input of.
+
+    A product's first week goes to all later origins, since it tells that the product exists.
+    """
+    monday = F.col("monday")
+    # The window sees one row per week, however much the product sells.
+    is_first = monday == F.min(monday).over(Window.partitionBy("stock_code"))
+    farthest = F.floor((latest - monday + _HORIZON_DAYS - 1) / _HORIZON_DAYS)
+    beyond_sight = F.ceil((latest - monday - 7 * max(_LOOKBACK_WEEKS)) / _HORIZON_DAYS)
+    nearest = F.when(is_first, 0).otherwise(F.greatest(beyond_sight, F.lit(0)))
+    return (
+        weeks.withColumn("nearest", nearest)
+        .where(farthest >= 0)
+        .withColumn("back", F.explode(F.sequence("nearest", farthest)))
+        .withColumn("origin", (latest - _HORIZON_DAYS * F.col("back")).cast("int"))
+    )
+
+
 def _seasonal_ratio() -> Column:
     """Last year's orders in these weeks over those of the quarter before; null if unknown."""
     last_year = F.col("ahead") + _YEAR_DAYS

@@ -1,5 +1,6 @@
 """Linear models fitted with MLlib and returned as plain column expressions."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -29,14 +30,15 @@ def fit_amount(examples: DataFrame, features: Sequence[Column], log_amount: Colu
     """An amount, by least squares on ``log_amount``, which is ln(1 + amount).
 
     The result is a typical amount rather than a mean, so one bulk order does not sway it. It is
-    kept between zero and the largest amount among the examples.
+    never negative, and may exceed every amount among the examples.
     """
     training, lowest, highest = _training_set(examples, features, log_amount)
     if lowest == highest:
         return F.expm1(F.lit(highest))
     model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
     estimate = _weighted_sum(model.intercept, model.coefficients, features)
-    return F.expm1(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(highest)))
+    # The upper limit only keeps the result finite.
+    return F.least(F.expm1(F.greatest(estimate, F.lit(0.0))), F.lit(sys.float_info.max))
 
 
 def _training_set(

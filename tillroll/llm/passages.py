@@ -7,11 +7,12 @@ in a suffix array, but no task could sort all suffixes of a corpus. They are spl
    have equal anchors. Consecutive windows around the same anchor form a *snippet*.
 2. An anchor that occurs once has no repeated window. Equal snippets are merged and counted, so a
    passage with a million copies is sorted once at most.
-3. The distinct snippets of each anchor get a suffix array, which shows the windows they share.
-
-An anchor with too many distinct snippets for one small array is split further, by single windows.
+3. Where an anchor has too many distinct snippets for one small array, they are cut into shorter
+   ones. The fewer windows of each have more bytes in common, which serve as a longer anchor.
+4. The distinct snippets of each anchor get a suffix array, which shows the windows they share.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -45,6 +46,7 @@ _STRIPPED = "doc_id long, n_bytes long, spans array<struct<start: long, length:
 _STRETCH = 2**17
 _POSITION_BITS = 24
 _SORTED_AT_ONCE = 2**19
+_PARTS_PER_CUT = 5
 
 
 def strip_repeats(docs: DataFrame, length: int = 200, max_variants: int = 64) -> DataFrame:
@@ -94,41 +96,61 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, max_variants: int
 def _repeats(docs: DataFrame, length: int, max_variants: int) -> DataFrame:
     """Stored ``(doc_id, repeats)``: the ``start`` and ``end`` of stretches to remove."""
     all_snippets = materialize(_snippets(docs, length), "snippets")
-    snippets = materialize(_recurring(all_snippets, ["anchor"]), "recurring-snippets")
+    recurring = all_snippets.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    snippets = materialize(join_totals(all_snippets, recurring, "anchor", "left_semi"), "snippets")
     release(all_snippets)
 
-    content = ["anchor", "digest"]
-    any_place = (F.first(name).alias(name) for name in _PLACE)
-    variants = snippets.groupBy(*content).agg(F.count("*").alias("copies"), *any_place)
-    variants = materialize(variants, "variants")
-    anchors = variants.groupBy("anchor").agg(
-        F.count("*").alias("variants"), F.min("copies").alias("fewest")
-    )
-    # Where each variant has a copy, all windows are repeats and sorting could add nothing.
-    unsettled = join_totals(variants, anchors.where(F.col("fewest") == 1), "anchor")
-    spelled = materialize(_with_bytes(unsettled, docs, length), "snippet-bytes")
-
-    is_crowded = F.col("variants") > max_variants
-    places = [
-        snippets.join(variants.where(F.col("copies") > 1), content, "left_semi").select(*_PLACE),
-        _match_by_suffix_array(spelled.where(~is_crowded), length),
-        _match_single_windows(spelled.where(is_crowded), length),
-    ]
+    variants = _variants(snippets, "digest")
+    spelled = [materialize(_with_bytes(_unsettled(variants), docs, length), "snippet-bytes")]
+    places, stored = [_with_copies(snippets, variants, "digest")], [snippets, variants]
+    is_crowded, most_windows = F.col("variants") > max_variants, length // 2 + 1
+    while not (crowded := spelled[-1].where(is_crowded)).isEmpty():
+        most_windows = math.ceil(most_windows / _PARTS_PER_CUT)
+        snippets = materialize(_shorter_snippets(crowded, most_windows, length), "snippets")
+        variants = _variants(snippets, "bytes")
+        spelled.append(materialize(_unsettled(variants), "snippet-bytes"))
+        places.append(_with_copies(snippets, variants, "bytes"))
+        stored += [snippets, variants]
+    places.append(_match_by_suffix_array(stack(spelled).where(~is_crowded), length))
+
     stretch = F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
     repeats = stack(places).groupBy("doc_id").agg(F.collect_list(stretch).alias("repeats"))
     repeats = materialize(repeats, "repeats")
-    release(snippets, variants, spelled)
+    release(*stored, *spelled)
     return repeats
 
 
-def _recurring(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur more than once."""
-    recurring = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    return join_totals(rows, recurring.select(*keys), keys, "left_semi")
+def _variants(snippets: DataFrame, content: str) -> DataFrame:
+    """The distinct snippets, stored, each with its number of ``copies`` and the place of one."""
+    any_place = (F.first(name).alias(name) for name in (*_PLACE, "phase"))
+    counted = snippets.groupBy("anchor", content).agg(F.count("*").alias("copies"), *any_place)
+    return materialize(counted, "variants")
+
+
+def _with_copies(snippets: DataFrame, variants: DataFrame, content: str) -> DataFrame:
+    """The places of the snippets that were merged with an equal one, and so repeat as a whole."""
+    copied = variants.where(F.col("copies") > 1)
+    return snippets.join(copied, ["anchor", content], "left_semi").select(*_PLACE)
+
+
+def _unsettled(variants: DataFrame) -> DataFrame:
+    """The variants worth sorting, with the number of ``variants`` that their anchor has.
+
+    A lone variant has nothing to match, and where each has a copy there is nothing left to find.
+    """
+    anchors = variants.groupBy("anchor").agg(
+        F.count("*").alias("variants"), F.min("copies").alias("fewest")
+    )
+    is_open = (F.col("variants") > 1) & (F.col("fewest") == 1)
+    return join_totals(variants, anchors.where(is_open).drop("fewest"), "anchor")
 
 
 def _snippets(docs: DataFrame, length: int) -> DataFrame:
-    """The place of every snippet, with a hash of its ``anchor`` and a ``digest`` of its bytes."""
+    """The place of every snippet, with a hash of its ``anchor`` and a ``digest`` of its bytes.
+
+    Of the windows that contain an anchor, counted from the left, ``phase`` is the snippet's first.
+    Equal windows have the same anchor and the same number in that count.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _STRETCH):
@@ -137,7 +159,7 @@ def _snippets(docs: DataFrame, length: int) -> DataFrame:
                 stretch = data[start : start + _STRETCH + length - 1]
                 yield _snippets_of_stretch(block["doc_id"], stretch, offsets - start, length)
 
-    return docs.mapInArrow(cut, f"{_PLACES}, anchor long, digest long")
+    return docs.mapInArrow(cut, f"{_PLACES}, phase int, anchor long, digest long")
 
 
 def _snippets_of_stretch(
@@ -165,6 +187,7 @@ def _snippets_of_stretch(
             "doc_id": doc_ids.take(doc),
             "start": (firsts - offsets[doc]).astype(np.int32),
             "windows": (ends - firsts - length + 1).astype(np.int32),
+            "phase": (firsts - anchors + length - half).astype(np.int32),
             "anchor": hashes[anchors].view(np.int64),
             "digest": digests.view(np.int64),
         }
@@ -181,7 +204,7 @@ def _slide(values: np.ndarray, covered: int, wanted: int, combine: Callable) ->
 
 def _with_bytes(snippets: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Add each snippet's ``bytes``. A text is shuffled once, however many snippets it has."""
-    names = ["start", "windows", "anchor", "variants"]
+    names = ["start", "windows", "phase", "anchor", "variants"]
 
     def spell(block: pa.RecordBatch) -> dict:
         data, offsets = bytes_of(block["text"])
@@ -193,10 +216,29 @@ def _with_bytes(snippets: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         return {"doc_id": block["doc_id"].take(doc), **wanted, "bytes": spelled}
 
     wanted = snippets.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("wanted"))
-    schema = f"{_PLACES}, anchor long, variants long, bytes binary"
+    schema = f"{_PLACES}, phase int, anchor long, variants long, bytes binary"
     return map_blocks(docs.join(wanted, "doc_id"), spell, schema)
 
 
+def _shorter_snippets(snippets: DataFrame, most_windows: int, length: int) -> DataFrame:
+    """Cut snippets at the same phases, and anchor each part by what all its windows share."""
+    phase, data = F.col("phase"), F.col("bytes")
+    end = phase + F.col("windows")
+    cuts = F.sequence(phase - phase % most_windows, end - 1, F.lit(most_windows))
+    cut, next_cut = F.col("cut"), F.col("cut") + most_windows
+    first = F.greatest(phase, cut)
+    windows = F.least(end, next_cut) - first
+    common = data.substr(next_cut - phase, F.lit(length - most_windows + 1))
+    return snippets.withColumn("cut", F.explode(cuts)).select(
+        "doc_id",
+        (F.col("start") + first - phase).alias("start"),
+        windows.alias("windows"),
+        (first - cut).alias("phase"),
+        F.xxhash64("anchor", cut, common).alias("anchor"),
+        data.substr(first - phase + 1, windows + (length - 1)).alias("bytes"),
+    )
+
+
 def _match_by_suffix_array(snippets: DataFrame, length: int) -> DataFrame:
     """The places of the windows that occur twice among the snippets of an anchor."""
 
@@ -232,16 +274,6 @@ def _shared_windows(snippets: pa.Array, per_anchor: np.ndarray, length: int) ->
     return pa.record_batch(columns, names=_PLACE)
 
 
-def _match_single_windows(snippets: DataFrame, length: int) -> DataFrame:
-    """The same for crowded anchors, whose windows are dealt out by their own content."""
-    windows = snippets.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    digest = F.xxhash64(F.col("bytes").substr(F.col("shift") + 1, F.lit(length)))
-    start = F.col("start") + F.col("shift")
-    places = windows.select("anchor", digest.alias("digest"), "doc_id", start.alias("start"))
-    recurring = _recurring(places, ["anchor", "digest"])
-    return recurring.select("doc_id", "start", F.lit(1).alias("windows"))
-
-
 def _cut(texts: pa.Array, repeats: pa.Array) -> tuple[Spans, np.ndarray, pa.Array]:
     """The merged stretches to remove, the offsets of the texts, and the bytes that stay."""
     data, offsets = bytes_of(texts)

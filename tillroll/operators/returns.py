@@ -14,7 +14,7 @@ from tillroll.functions.lines import (
 from tillroll.functions.measures import line_count, money_sum_or_zero, sum_or_zero
 from tillroll.operators.cleaning import clean_lines, with_sale_columns
 from tillroll.operators.products import median_prices
-from tillroll.operators.relational import stack
+from tillroll.operators.relational import join_totals, stack
 from tillroll.operators.running import Aggregate, with_running_aggregates, with_running_totals
 from tillroll.schemas import LINE_COLUMNS, MONEY_TOTAL, MONTH
 from tillroll.scratch import materialize
@@ -60,7 +60,9 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     returns = materialize(raw.select(*LINE_COLUMNS).where(is_return()).distinct(), "returns")
     can_match = has_known_customer() & has_stock_code()
     matchable = returns.where(can_match)
-    sales = _best_sale_per_instant(raw.where(is_sale()).join(matchable, _PURCHASE, "left_semi"))
+    returned = matchable.select(_PURCHASE).distinct()
+    sales = join_totals(raw.where(is_sale()), returned, _PURCHASE, "left_semi")
+    sales = _best_sale_per_instant(sales)
 
     # A sale goes ahead of the returns of its instant, which their hash spreads over slices.
     order = ["invoice_date", F.isnull("sale"), F.xxhash64(*LINE_COLUMNS)]

@@ -1,5 +1,7 @@
 """Small inputs with every kind of dirt. All rows here are made up for the tests."""
 
+from datetime import datetime
+
 from tests.support import delivered, line
 
 HEADERS = [
@@ -112,10 +114,16 @@ ODD_STAGED_FILES = [
     (-7, "cut off", f"{STAGED_HEADER}\r\n{STAGED_LINE}\r"),
 ]
 
+ODD_ERASURE_REQUESTS = [
+    (-number, customer_id, datetime(2025, 4, 1))
+    for number, customer_id in enumerate(["12", "12", "26", "", None, "11 ", "011"], start=1)
+]
+
 ODD_TABLES = {
     "invoice_lines": ODD_LINES,
     "delivered_lines": ODD_DELIVERIES,
     "sheets": ODD_SHEETS,
     "sheet_rows": ODD_SHEET_ROWS,
     "staged_files": ODD_STAGED_FILES,
+    "erasure_requests": ODD_ERASURE_REQUESTS,
 }

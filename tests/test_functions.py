@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from functools import partial
 
 from tests.support import apply_to
 from tillroll.functions import dates, parsing, text
@@ -81,6 +82,28 @@ def test_only_iso_dates_parse_and_they_keep_their_wall_clock_time(spark):
     assert_maps(spark, parsing.coerce_timestamp, good | dict.fromkeys(impossible + other_layouts))
 
 
+def test_a_date_with_slashes_must_fit_its_layout_whole(spark):
+    good = {
+        "12/1/2010 8:26": datetime(2010, 12, 1, 8, 26),
+        " 03/10/2024 2:30\t": SKIPPED_TIME,
+        "2/29/2024": datetime(2024, 2, 29),
+        "1/2/0001 23:59:59": datetime(1, 1, 2, 23, 59, 59),
+    }
+    impossible = ["13/1/2024", "2/29/2023", "0/1/2024", "1/1/0000", "1/1/2024 24:00"]
+    misspelt = ["1/1/24", "001/1/2024", "1/1/2024  8:26", "1/1/2024 8:6", "1/1/2024 8:26:60", None]
+    cases = good | dict.fromkeys([*impossible, *misspelt, "2024-01-01"])
+    assert_maps(spark, lambda cell: parsing.coerce_layout(cell, "mdy"), cases)
+    for layout, cell in {"dmy": "13/1/2024", "ymd": "2024/1/13"}.items():
+        read = partial(parsing.coerce_layout, layout=layout)
+        assert_maps(spark, read, {cell: datetime(2024, 1, 13)})
+
+
+def test_text_and_dates_become_wall_clock_times(spark):
+    texts = {"2024-03-10 02:30:00": SKIPPED_TIME, "2024-03-10": datetime(2024, 3, 10)}
+    assert_maps(spark, dates.ensure_timestamp, texts | dict.fromkeys(["soon", "2023-02-29", None]))
+    assert_maps(spark, dates.ensure_timestamp, {SKIPPED_TIME.date(): datetime(2024, 3, 10)}, "date")
+
+
 def test_staging_parsers_allow_no_padding_and_no_short_forms(spark):
     assert_maps(spark, parsing.parse_digits, {"+6": 6, "6.0": None, " 6": None, "6\n": None})
     times = {"2024-03-10 02:30:00": SKIPPED_TIME, "2024-03-10 02:30": None, "2024-03-10": None}

@@ -11,8 +11,8 @@ from tillroll.plans import loading
 from tillroll.plans.tables import BAD_STAGED_LINES, RAW
 from tillroll.schemas import HOURLY_SALES, LINE_COLUMNS, TOP_PRODUCTS
 from tillroll.sources.report_csv import read_report_csv, write_report_csv
-from tillroll.sources.staging import write_staging_files
-from tillroll.sources.text import read_lines
+from tillroll.sources.staging import HEADER, read_staging_files, write_staging_files
+from tillroll.sources.text import read_records, read_records_in_order
 
 HOURS_HEADER = '"hour","total_orders","total_revenue"\n'
 
@@ -74,8 +74,37 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, settings,
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 2001)]
     for name, ending in {"unix": "\n", "windows": "\r\n"}.items():
         (tmp_path / name).write_bytes(ending.join(texts).encode())
-    expected = [(name, *entry) for name in ("unix", "windows") for entry in enumerate(texts, 1)]
-    assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+    numbered = [(number, text) for number, text in enumerate(texts, 1) if text and number > 1]
+    expected = [(name, *entry) for name in ("unix", "windows") for entry in numbered]
+    assert_same_rows(read_staging_files(spark, str(tmp_path))[1].drop("fault"), expected)
+
+
+def test_the_first_line_is_never_data_and_a_last_lone_cr_is(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "cut").write_bytes((f"{STAGED_LINE}\r\n" * 99 + f"{STAGED_LINE}\r").encode())
+    (tmp_path / "full").write_bytes(f"{STAGED_LINE}\n{staged(country='x' * 100)}\r".encode())
+    good, bad = read_staging_files(spark, str(tmp_path))
+    assert_same_rows(good.groupBy("country").count(), [("UK", 98), ("UK\r", 1)])
+    assert rows_of(bad.drop("line")) == [("full", 2, "bad_country")]
+
+
+def test_exports_of_very_long_names_are_read_back_in_blocks(spark, settings, tmp_path):
+    names = [f'{number:03d} "A"\n' + "LONG " * 1800 for number in range(300)]
+    write_report_csv(frame(spark, zip(names), "name string"), str(tmp_path / "csv"), ["name"])
+    lines = [line(description=name, country="two\nlines") for name in names[:1]]
+    lines += [line(description=name) for name in names[1:]]
+    write_staging_files(frame(spark, lines), str(tmp_path / "tsv"))
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+
+    report = read_records_in_order(spark, str(tmp_path / "csv"))
+    quoted = ['"' + name.replace('"', '""') + '"' for name in names]
+    assert_same_rows(report, enumerate(quoted, start=1))
+    records = read_records(spark, str(tmp_path / "tsv"), HEADER)
+    written = "".join(path.read_text() for path in (tmp_path / "tsv").glob("part-*"))
+    found = [record for (record,) in rows_of(records)]
+    assert len(set(found)) == 300 and all(f"\n{record}\n" in written for record in found)
+    assert sum(record.endswith('"two\nlines"') for record in found) == 1
+    assert records.rdd.getNumPartitions() > 20
 
 
 def test_a_report_replaces_its_folder_and_can_be_one_sorted_file(spark, tmp_path):
@@ -84,7 +113,7 @@ def test_a_report_replaces_its_folder_and_can_be_one_sorted_file(spark, tmp_path
     write_report_csv(hours, str(folder))
     assert len(data_files(folder)) == 2
 
-    write_report_csv(hours.orderBy("hour"), str(folder), single_file=True)
+    write_report_csv(hours, str(folder), ["hour"], single_file=True)
     [written] = folder.glob("part-*.csv")
     assert written.read_text() == HOURS_HEADER + '"8","1","2.00"\n"9","","1.50"\n'
 

@@ -4,8 +4,10 @@ import io
 import re
 import zipfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyarrow import parquet
 
 from tests.samples import HEADERS, LEDGER, OTHER_HEADERS
@@ -22,12 +24,13 @@ from tests.workbook_builder import (
 from tillroll.errors import MissingColumnsError, MissingInputError
 from tillroll.operators.workbooks import first_sheet_overview, workbook_cells
 from tillroll.plans import loading
-from tillroll.plans.tables import RAW, UNREADABLE_WORKBOOKS
+from tillroll.plans.tables import LINEAGE, RAW, UNREADABLE_WORKBOOKS
 from tillroll.queries import loading as queries
 from tillroll.queries.streams import stream_load_workbooks
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources import xlsx
 from tillroll.sources.workbooks import read_workbooks
+from tillroll.streaming import ingest
 
 
 def read_cell(cell: str | Cell, from_1904: bool = False) -> str | None:
@@ -125,6 +128,63 @@ def test_unreadable_files_are_listed_and_add_no_rows(warehouse, tmp_path):
     assert_same_rows(listed, [(name,) for name in damaged])
 
 
+def test_no_name_makes_a_workbook_vanish(spark, warehouse, tmp_path):
+    folder, location = tmp_path / "uploads", str(tmp_path / "job")
+    folder.mkdir()
+    loaded, hidden = ["1.xlsx", "April.Xlsx", "50% a+b [x].XLSX"], ["_march.xlsx", ".may.xlsx"]
+    for name in loaded + hidden:
+        (folder / name).write_bytes(workbook({"Sales": [HEADERS, as_cells(line(name))]}))
+
+    loading.load_workbooks(warehouse, str(folder))
+    streamed = ingest.load_workbooks(spark, str(folder), location).catch_up()
+
+    for raw in (warehouse.read(RAW), streamed):
+        assert_same_rows(raw.select("invoice_no"), zip(loaded))
+    skipped = ingest.list_unreadable_workbooks(spark, str(folder), location)
+    for listed in (warehouse.read(UNREADABLE_WORKBOOKS), skipped):
+        assert_same_rows(listed.where("error LIKE '%hides%'").select("file_name"), zip(hidden))
+
+
+def test_more_files_take_no_more_calls_into_the_jvm(spark, tmp_path, monkeypatch):
+    calls, call = Counter(), JavaMember.__call__
+
+    def counted(member, *arguments):
+        calls[files] += 1
+        return call(member, *arguments)
+
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    for files in (1, 2, 300):
+        for name in range(files):
+            (tmp_path / f"{name}.xlsx").touch()
+        assert read_workbooks(spark, str(tmp_path)).count() == files
+    assert calls[300] == calls[2]
+
+
+def test_each_sheet_settles_its_own_date_layout(warehouse, tmp_path):
+    def sheet(*dates: str) -> list:
+        return [HEADERS, *([*as_cells(line())[:4], date] for date in dates)]
+
+    tabs = {"Ours": sheet("1/2/2024", "13/2/2024 8:26"), "Theirs": sheet("1/2/2024")}
+    (tmp_path / "1.xlsx").write_bytes(workbook(tabs))
+    loading.load_workbooks(warehouse, str(tmp_path), date_layouts=["mdy", "dmy"])
+    expected = [datetime(2024, 2, 1), datetime(2024, 2, 13, 8, 26), datetime(2024, 1, 2)]
+    assert_same_rows(warehouse.read(RAW).select("invoice_date"), zip(expected))
+
+
+def test_every_sheet_row_is_accounted_for(warehouse, tmp_path):
+    shared, own, invalid = line("1"), line("2", quantity=10, customer_id=None), line(quantity=0)
+    for book, sheets in {9: [[own, own, invalid], [shared]], 10: [[invalid, shared], []]}.items():
+        tabs = {f"Tab {no}": [HEADERS, *map(as_cells, rows)] for no, rows in enumerate(sheets)}
+        (tmp_path / f"{book}.xlsx").write_bytes(workbook(tabs))
+
+    accounts = loading.trace_workbooks(warehouse, str(tmp_path))
+
+    expected = [(9, 1, 3, 1, 1, 1, 10, 10), (9, 2, 1, 0, 0, 1, 1, 0), (10, 1, 2, 2, 0, 0, 0, 0)]
+    assert_same_rows(accounts, expected)
+    origins = [(*own, 9, 1, 2), (*own, 9, 1, 3), (*shared, 9, 2, 2), (*shared, 10, 1, 3)]
+    assert_same_rows(warehouse.read(LINEAGE), origins)
+
+
 def test_a_failed_load_leaves_the_raw_table_alone(spark, warehouse, tmp_path):
     loading.replace_raw_table(warehouse, frame(spark, LEDGER))
     with pytest.raises(MissingInputError):

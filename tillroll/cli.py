@@ -3,13 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import DataQualityError, TillrollError
-from tillroll.plans import cleaning, full_run, incremental, loading, publishing, star_schema
-from tillroll.plans.tables import CLEAN, RAW
+from tillroll.functions.parsing import DATE_LAYOUTS
+from tillroll.plans import (
+    cleaning,
+    compaction,
+    erasure,
+    full_run,
+    incremental,
+    loading,
+    publishing,
+    refreshing,
+    star_schema,
+)
+from tillroll.plans.tables import CLEAN, read_raw_table
 from tillroll.queries import all_queries
 from tillroll.schemas import DELIVERED_LINES, RAW_LINES
 from tillroll.scratch import discard_scratch
@@ -63,36 +75,37 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the raw table."""
-    warehouse, source = _warehouse(spark, options), options.source
+    warehouse, source, by_month = _warehouse(spark, options), options.source, options.by_month
     match options.format:
         case "xlsx":
-            loading.load_workbooks(warehouse, source)
+            loading.load_workbooks(warehouse, source, options.date_layouts, by_month)
         case "tsv":
-            loading.bulk_load(warehouse, source, options.strict)
+            loading.bulk_load(warehouse, source, options.strict, by_month)
         case "parquet":
-            loading.load_frames(warehouse, [spark.read.parquet(source, mergeSchema=True)])
+            frames = [spark.read.parquet(source, mergeSchema=True)]
+            loading.load_frames(warehouse, frames, options.date_layouts, by_month)
         case "jdbc":
             lines = loading.extract_raw_table(spark, Database.from_session(spark), source)
-            loading.replace_raw_table(warehouse, lines)
+            loading.replace_raw_table(warehouse, lines, by_month)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the raw table as tab-separated staging files."""
-    write_staging_files(_warehouse(spark, options).read(RAW), options.folder)
+    write_staging_files(read_raw_table(_warehouse(spark, options)), options.folder)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store and log the quality figures of the raw table."""
     warehouse = _warehouse(spark, options)
-    cleaning.store_profile(warehouse, warehouse.read(RAW))
+    cleaning.store_profile(warehouse, read_raw_table(warehouse))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the clean table from the raw table."""
     warehouse = _warehouse(spark, options)
-    cleaning.store_clean_table(warehouse, warehouse.read(RAW))
+    cleaning.store_clean_table(warehouse, read_raw_table(warehouse))
     if options.quarantine:
-        cleaning.store_rejected_lines(warehouse, warehouse.read(RAW))
+        cleaning.store_rejected_lines(warehouse, read_raw_table(warehouse))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,10 +129,35 @@ def _star_schema(spark: SparkSession, options: argparse.Namespace) -> None:
     star_schema.publish_star_schema(warehouse, warehouse.read(CLEAN))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the reports and the chart data up to date from the changes to the clean table."""
+    warehouse = _warehouse(spark, options)
+    refreshing.refresh_reports(warehouse, single_file=options.single_file)
+    publishing.store_charts(warehouse)
+    if options.to_database:
+        publishing.copy_to_database(warehouse, Database.from_session(spark))
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge delivered invoices into the clean table, and restate the monthly report."""
-    delivered = _delivered(spark, options)
-    incremental.refresh_monthly_report(_warehouse(spark, options), delivered)
+    """Merge delivered invoices into the clean table, and refresh the reports."""
+    incremental.upsert_invoices(_warehouse(spark, options), _delivered(spark, options))
+    _refresh(spark, options)
+
+
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo the merged deliveries that arrived after a time, and refresh the reports."""
+    _deliver(incremental.roll_back_merges(_warehouse(spark, options), options.time), options)
+    _refresh(spark, options)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the ids of customers who ask for it from the stored tables and reports."""
+    erasure.erase_customers(_warehouse(spark, options), spark.read.parquet(options.requests))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the small files of the clean table into large ones."""
+    compaction.compact(_warehouse(spark, options), CLEAN, options.target_bytes)
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     loaded.add_argument("source", help="a folder of files, or for jdbc the name of a table")
     loaded.add_argument("--format", choices=["xlsx", "tsv", "parquet", "jdbc"], default="xlsx")
     loaded.add_argument("--strict", action="store_true", help="fail on any bad line of a tsv file")
+    loaded.add_argument("--by-month", action="store_true", help="partition the raw table")
+    loaded.add_argument(
+        "--date-layouts", nargs="+", choices=DATE_LAYOUTS, default=(), help="also read such dates"
+    )
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("--single-file", action="store_true", help="one CSV file per report")
     published.add_argument("--to-database", action="store_true", help="also copy over JDBC")
@@ -208,12 +250,22 @@ def _parser() -> argparse.ArgumentParser:
     clean = add("clean", _clean, stored)
     clean("--quarantine", action="store_true", help="also store the removed rows with reasons")
 
+    roll_back = add("roll-back", _roll_back, stored, published, shown)
+    roll_back("time", type=datetime.fromisoformat, help="the restore point, as 2025-03-15T08:00")
+
+    erase = add("erase", _erase, stored)
+    erase("requests", help="Parquet files with a customer_id column")
+
+    compact = add("compact", _compact, stored)
+    compact("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the file size")
+
     add("load", _load, stored, loaded)
     add("profile", _profile, stored)
     add("publish", _publish, stored, published)
     add("verify", _verify, stored)
     add("star-schema", _star_schema, stored)
-    add("merge", _merge, stored, delivered)
+    add("refresh", _refresh, stored, published)
+    add("merge", _merge, stored, delivered, published)
     add("append", _append, stored, delivered)
 
     stream = add("stream", _stream, shown)

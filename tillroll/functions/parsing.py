@@ -23,6 +23,11 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DAY_WITH_OPTIONAL_TIME = rf"\A{_DAY}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?)?\z"
 _DAY_WITH_FULL_TIME = rf"\A{_DAY} \d\d:\d\d:\d\d(?:\.\d++)?\z"
 
+# Dates with slashes, by the order of their year, month and day. A time of day may follow.
+DATE_LAYOUTS = ("mdy", "dmy", "ymd")
+_DATE_PARTS = {"y": r"((?!0000)\d{4})", "m": r"(\d\d?)", "d": r"(\d\d?)"}
+_OPTIONAL_TIME = r"((?: \d\d?:\d\d(?::\d\d)?)?)"
+
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """An unpadded numeral, rounded to the type's scale with halves away from zero."""
@@ -67,6 +72,17 @@ def coerce_timestamp(cell: Column) -> Column:
     return F.when(text.rlike(_DAY_WITH_OPTIONAL_TIME), text).try_cast("timestamp_ntz")
 
 
+def coerce_layout(cell: Column, layout: str) -> Column:
+    """A date in one of the ``DATE_LAYOUTS``, such as ``12/1/2010 8:26``, as wall-clock time."""
+    if layout not in DATE_LAYOUTS:
+        raise ValueError(f"{layout!r} is none of the date layouts {', '.join(DATE_LAYOUTS)}")
+    text = strip_padding(cell)
+    pattern = r"\A" + "/".join(map(_DATE_PARTS.get, layout)) + _OPTIONAL_TIME + r"\z"
+    as_iso = "-".join(f"${layout.index(part) + 1}" for part in "ymd") + "$4"
+    spelled = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, as_iso))
+    return spelled.try_cast("timestamp_ntz")
+
+
 def canonical_customer_id(cell: Column) -> Column:
     """A customer number as plain integer text, so that ``0042.0`` and ``42`` are one customer."""
     return coerce_integer(cell, LongType()).cast("string")

@@ -50,12 +50,6 @@ def first_arrivals(delivered: DataFrame) -> DataFrame:
     return with_sale_columns(lines)
 
 
-def differing_months(old_clean: DataFrame, new_clean: DataFrame) -> DataFrame:
-    """The months that have a line in only one of two sets of clean lines."""
-    sides = stack([old_clean, new_clean]).groupBy(*MONTH, *LINE_COLUMNS).count()
-    return sides.where(F.col("count") == 1).select(*MONTH).distinct()
-
-
 def customer_changes(clean: DataFrame, delivered: DataFrame) -> DataFrame:
     """The known customers whose order count or spend a merge of the deliveries would alter."""
 

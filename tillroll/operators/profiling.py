@@ -1,5 +1,7 @@
 """Exact data-quality figures on the raw table, taken before any cleaning."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,43 @@ def table_overview(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def column_dependencies(raw: DataFrame) -> DataFrame:
+    """For each ordered pair of columns, how nearly the ``determinant`` fixes the ``dependent``.
+
+    ``violating_rows`` is the fewest rows that would have to go for it to do so without conflict,
+    and ``strength`` the share of the others. Null is a value like any other. Each pair of values
+    is counted once for both directions, and tasks merge equal pairs ahead of the shuffle.
+    """
+    texts = [F.col(name).cast("string") for name in LINE_COLUMNS]
+    names, numbers = F.lit(list(LINE_COLUMNS)), range(len(LINE_COLUMNS))
+    pairs = (
+        F.struct(F.lit(a), F.lit(b), texts[a], texts[b])
+        for a, b in itertools.combinations(numbers, 2)
+    )
+    both_ways = "stack(2, a, b, value_a, b, a, value_b) AS (a, b, value)"
+    per_value = (
+        raw.select(F.inline(F.array(*pairs)).alias("a", "b", "value_a", "value_b"))
+        .groupBy("a", "b", "value_a", "value_b")
+        .count()
+        .selectExpr(both_ways, "count")
+        .groupBy("a", "b", "value")
+        .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("violating"))
+    )
+    every_pair = raw.sparkSession.createDataFrame(
+        itertools.permutations(numbers, 2), "a int, b int"
+    )
+    return (
+        stack([per_value, every_pair])
+        .groupBy(names[F.col("a")].alias("determinant"), names[F.col("b")].alias("dependent"))
+        .agg(
+            F.count("rows").alias("determinant_values"),
+            F.count_if(F.col("violating") > 0).alias("conflicting_values"),
+            sum_or_zero("violating").alias("violating_rows"),
+            (1 - F.zeroifnull(F.sum("violating") / F.sum("rows"))).alias("strength"),
+        )
+    )
+
+
 def preview_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first rows in the order of all columns, so that a preview is the same every time."""
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)

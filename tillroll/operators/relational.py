@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so drops from any plan."""
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that does far more work than their size suggests."""
     spark = rows.sparkSession

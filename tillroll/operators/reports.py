@@ -4,24 +4,25 @@ An invoice whose lines fall into two groups counts in both, so order and custome
 be added up across rows. Groups without sales have no row.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.lines import has_known_customer
 from tillroll.functions.measures import (
+    line_count,
     money_sum,
     total_customers,
     total_orders,
     total_quantity,
     total_revenue,
 )
-from tillroll.operators.ranking import sort_by_measure, sort_by_period
-from tillroll.operators.relational import aggregate_levels, stack
+from tillroll.operators.ranking import highest_first
+from tillroll.operators.relational import aggregate_levels, join_null_safe, stack
 from tillroll.schemas import MONTH, PRODUCT
 
 _STACKED_GROUPS = ("country", *PRODUCT, *MONTH, "customer_id", "hour")
@@ -45,12 +46,15 @@ _ROLLUP_LEVELS = {
 
 @dataclass(frozen=True)
 class Report:
-    """A published report: how it is computed from clean lines, and how it is ordered."""
+    """A published report: how it is computed from clean lines, and how it is ordered.
+
+    ``aggregate`` takes the lines, and optionally further columns by which to split every group.
+    """
 
     name: str
     schema: StructType
     keys: tuple[str, ...]
-    aggregate: Callable[[DataFrame], DataFrame]
+    aggregate: Callable[..., DataFrame]
     revenue_column: str = "total_revenue"
     in_time_order: bool = False
 
@@ -59,10 +63,14 @@ class Report:
         return self.sort(self.aggregate(clean))
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        """Put rows of this report in time order, or else highest revenue first."""
+        """Put rows of this report in its published order."""
+        return rows.orderBy(self.order())
+
+    def order(self) -> list[Column]:
+        """Time order, or else highest revenue first."""
         if self.in_time_order:
-            return sort_by_period(rows, *self.keys)
-        return sort_by_measure(rows, self.revenue_column, *self.keys)
+            return list(map(F.asc_nulls_last, self.keys))
+        return highest_first(self.revenue_column, *self.keys)
 
 
 def _merged_into_orders(clean: DataFrame, *groups: str) -> DataFrame:
@@ -71,28 +79,28 @@ def _merged_into_orders(clean: DataFrame, *groups: str) -> DataFrame:
     return clean.groupBy(*groups, "invoice_no", "customer_id").agg(revenue)
 
 
-def _per_country(clean: DataFrame) -> DataFrame:
-    orders = _merged_into_orders(clean, "country")
-    return orders.groupBy("country").agg(total_revenue(), total_orders(), total_customers())
+def _per_country(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+    orders = _merged_into_orders(clean, *splits, "country").groupBy(*splits, "country")
+    return orders.agg(total_revenue(), total_orders(), total_customers())
 
 
-def _per_product(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(*PRODUCT).agg(total_quantity(), total_revenue())
+def _per_product(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+    return clean.groupBy(*splits, *PRODUCT).agg(total_quantity(), total_revenue())
 
 
-def _per_month(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(*MONTH).agg(total_revenue(), total_orders())
+def _per_month(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+    return clean.groupBy(*splits, *MONTH).agg(total_revenue(), total_orders())
 
 
-def _per_known_customer(clean: DataFrame) -> DataFrame:
+def _per_known_customer(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
     spent = money_sum("revenue").alias("total_spent")
     mean_per_line = F.avg("revenue").alias("avg_item_revenue")
     known = clean.where(has_known_customer())
-    return known.groupBy("customer_id").agg(total_orders(), spent, mean_per_line)
+    return known.groupBy(*splits, "customer_id").agg(total_orders(), spent, mean_per_line)
 
 
-def _per_hour_of_day(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("hour").agg(total_orders(), total_revenue())
+def _per_hour_of_day(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+    return clean.groupBy(*splits, "hour").agg(total_orders(), total_revenue())
 
 
 sales_by_country = Report("sales_by_country", schemas.SALES_BY_COUNTRY, ("country",), _per_country)
@@ -112,6 +120,22 @@ hourly_sales = Report(
 )
 
 REPORTS = (sales_by_country, top_products, monthly_sales, customer_summary, hourly_sales)
+COUNTING_CUSTOMERS = (sales_by_country, customer_summary)
+
+
+def customer_lines(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+    """The number of lines for each country and customer id."""
+    return clean.groupBy(*splits, "country", "customer_id").agg(line_count())
+
+
+def recount_customers(report: Report, rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Take the one figure of the country or customer report that is no sum from its line counts."""
+    if report is sales_by_country:
+        customers = counts.groupBy("country").agg(F.count("customer_id").alias("total_customers"))
+        return join_null_safe(rows.drop("total_customers"), customers, ["country"])
+    lines = counts.groupBy("customer_id").agg(F.sum("line_count").alias("lines"))
+    mean_per_line = F.col("total_spent") / F.col("lines")
+    return rows.join(lines, "customer_id").withColumn("avg_item_revenue", mean_per_line)
 
 
 def revenue_by_country(clean: DataFrame) -> DataFrame:

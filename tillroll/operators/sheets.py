@@ -13,6 +13,7 @@ from tillroll.errors import MissingColumnsError
 from tillroll.functions.parsing import (
     canonical_customer_id,
     coerce_integer,
+    coerce_layout,
     coerce_number,
     coerce_timestamp,
 )
@@ -22,7 +23,7 @@ from tillroll.functions.text import (
     scrub_description,
     strip_padding,
 )
-from tillroll.operators.relational import stack
+from tillroll.operators.relational import join_totals, stack
 from tillroll.schemas import HEADER_SPELLINGS, LINE_COLUMNS
 
 _ROW_KEY = ("sheet_id", "row_no")
@@ -56,6 +57,30 @@ def type_lines(text_lines: DataFrame) -> DataFrame:
     return text_lines.withColumns({**typed, "description": scrub_description(F.col("description"))})
 
 
+def type_lines_by_layout(
+    text_lines: DataFrame, date_layouts: Sequence[str], sheet: Sequence[str] = ("sheet_id",)
+) -> DataFrame:
+    """Like :func:`type_lines`, but also read dates in one of the given layouts.
+
+    A cell such as ``3/4/2024`` cannot tell its own layout, so each ``sheet`` takes the one that
+    reads most of its dates, on a tie the first. ``date_layout`` names what read a row's date:
+    that layout, or "iso".
+    """
+    cell = F.col("date_cell")
+    lines = type_lines(text_lines.withColumn("date_cell", F.col("invoice_date")))
+    date, layout = F.col("invoice_date"), F.when(F.col("invoice_date").isNotNull(), "iso")
+    if date_layouts:
+        readings = [coerce_layout(cell, name) for name in date_layouts]
+        counts = F.array(*map(F.count, readings))
+        best = (F.array_position(counts, F.array_max(counts)) - 1).alias("best")
+        lines = join_totals(lines, lines.groupBy(*sheet).agg(best), list(sheet))
+        read = F.coalesce(*(F.when(F.col("best") == n, time) for n, time in enumerate(readings)))
+        date = F.coalesce(date, read)
+        layout = layout.when(read.isNotNull(), F.get(F.lit(list(date_layouts)), "best"))
+    resolved = lines.withColumns({"invoice_date": date, "date_layout": layout})
+    return resolved.select(*text_lines.columns, "date_layout")
+
+
 def require_columns(sheets: DataFrame) -> None:
     """Fail unless each line column is matched by the ``headers`` of at least one sheet."""
     headers = sheets.select(F.explode("headers").alias("header"))
@@ -91,10 +116,15 @@ def select_canonical(frame: DataFrame) -> DataFrame:
     return frame.select(*LINE_COLUMNS)
 
 
-def normalize_frames(frames: Sequence[DataFrame]) -> DataFrame:
+def normalize_frames(frames: Sequence[DataFrame], date_layouts: Sequence[str] = ()) -> DataFrame:
     """Typed lines from frames whose column names are headers, such as those of CSV exports."""
-    standard = [normalize_headers(_as_text(frame)) for frame in frames]
-    return type_lines(select_canonical(stack(standard)))
+    standard = stack(
+        normalize_headers(_as_text(frame)).withColumn("sheet_id", F.lit(number))
+        for number, frame in enumerate(frames)
+    )
+    _require_all_of(standard.columns)
+    text_lines = standard.select("sheet_id", *LINE_COLUMNS)
+    return select_canonical(type_lines_by_layout(text_lines, date_layouts))
 
 
 def check_headers(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:

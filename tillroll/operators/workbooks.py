@@ -1,11 +1,18 @@
 """Cells, invoice lines and overviews from the rows of :mod:`tillroll.sources.workbooks`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sheets import bind_cells, type_lines
+from tillroll.functions.lines import is_sale, line_revenue
+from tillroll.functions.measures import money_sum_or_zero
+from tillroll.operators.relational import stack
+from tillroll.operators.sheets import bind_cells, type_lines_by_layout
+from tillroll.schemas import LINE_COLUMNS
 
-_ROW_KEY = ("workbook_id", "sheet_no", "row_no")
+_SHEET = ("workbook_id", "sheet_no")
+_ROW_KEY = (*_SHEET, "row_no")
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
@@ -24,9 +31,34 @@ def workbook_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
-def workbook_lines(decoded: DataFrame) -> DataFrame:
+def workbook_lines(decoded: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """One typed invoice line per sheet row, with the place that it came from."""
-    return type_lines(bind_cells(decoded.where(_is_data_row()), _ROW_KEY))
+    text_lines = bind_cells(decoded.where(_is_data_row()), _ROW_KEY)
+    return type_lines_by_layout(text_lines, date_layouts, _SHEET).drop("date_layout")
+
+
+def sheet_contributions(lines: DataFrame) -> DataFrame:
+    """For each sheet of :func:`workbook_lines`: what cleaning makes of its rows, and their revenue.
+
+    Of equal rows the first is the original, and the others are duplicates. ``sole_revenue`` is
+    what the reports would lose without the sheet, because no other sheet has those lines.
+    """
+    revenue = F.when(is_sale(), line_revenue()).alias("revenue")
+    is_sole = (F.min(F.struct(*_SHEET)) == F.max(F.struct(*_SHEET))).alias("is_sole")
+    originals = lines.groupBy(*LINE_COLUMNS).agg(F.min(F.struct(*_SHEET)).alias("first"), is_sole)
+    loaded = lines.groupBy(*_SHEET).agg(F.count("*").alias("loaded"))
+    return (
+        stack([loaded, originals.select("first.*", "is_sole", revenue)])
+        .groupBy(*_SHEET)
+        .agg(
+            F.sum("loaded").alias("loaded_rows"),
+            (F.sum("loaded") - F.count("is_sole")).alias("duplicate_rows"),
+            (F.count("is_sole") - F.count("revenue")).alias("invalid_rows"),
+            F.count("revenue").alias("clean_rows"),
+            money_sum_or_zero("revenue").alias("total_revenue"),
+            money_sum_or_zero(F.when(F.col("is_sole"), F.col("revenue"))).alias("sole_revenue"),
+        )
+    )
 
 
 def header_rows(decoded: DataFrame) -> DataFrame:

@@ -17,8 +17,13 @@ from tillroll.operators.relational import stack
 from tillroll.operators.reports import REPORTS
 from tillroll.plans.cleaning import store_clean_table, store_profile
 from tillroll.plans.loading import load_workbooks
-from tillroll.plans.publishing import copy_to_database, publish_report, store_charts
-from tillroll.plans.tables import CLEAN, RAW, report_table
+from tillroll.plans.publishing import (
+    copy_to_database,
+    publish_report,
+    store_charts,
+    store_customer_lines,
+)
+from tillroll.plans.tables import CLEAN, raw_table, read_raw_table, report_table
 from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.database import Database
@@ -46,10 +51,13 @@ def report_stages(
     return [
         {"load": load},
         {
-            "profile": lambda: store_profile(warehouse, warehouse.read(RAW)),
-            "clean": lambda: store_clean_table(warehouse, warehouse.read(RAW)),
+            "profile": lambda: store_profile(warehouse, read_raw_table(warehouse)),
+            "clean": lambda: store_clean_table(warehouse, read_raw_table(warehouse)),
+        },
+        {
+            **{r.name: partial(publish_report, warehouse, r, single_file) for r in REPORTS},
+            "customer_lines": partial(store_customer_lines, warehouse),
         },
-        {r.name: partial(publish_report, warehouse, r, single_file) for r in REPORTS},
         delivery,
     ]
 
@@ -74,7 +82,7 @@ def run_stages(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None
 def output_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and revenue of each stored table of a run, for comparing one run with another."""
     outputs = [
-        ("raw", RAW, F.lit(None)),
+        ("raw", raw_table(warehouse), F.lit(None)),
         ("clean", CLEAN, money_sum_or_zero("revenue")),
         *((r.name, report_table(r), money_sum_or_zero(r.revenue_column)) for r in REPORTS),
     ]

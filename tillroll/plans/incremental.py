@@ -1,41 +1,31 @@
-"""Applying deliveries to the stored tables, reading and rewriting as few months as possible.
+"""Applying deliveries to the clean table and taking them back, rewriting as few months as possible.
 
-Each job can be repeated, or started again after a failure, and ends with the same tables.
+Each job can be repeated, or started again after a failure, and ends with the same tables. All of
+them write the :mod:`tillroll.plans.change_log`, from which the reports are refreshed.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice
 from tillroll.operators import deliveries
-from tillroll.operators.relational import join_null_safe, stack
-from tillroll.operators.reports import monthly_sales
-from tillroll.plans.publishing import export_report
-from tillroll.plans.tables import (
-    CLEAN,
-    INVOICE_HISTORY,
-    MERGED_VERSIONS,
-    RESTATED_MONTHS,
-    UNMERGED_LINES,
-    report_table,
-)
-from tillroll.schemas import CLEAN_LINES, LINE_COLUMNS, MONTH
+from tillroll.operators.relational import join_null_safe, join_totals, stack
+from tillroll.plans import change_log
+from tillroll.plans.change_log import AFTER, BEFORE, DELIVERED, FIRST_DELIVERED, UNDONE
+from tillroll.plans.tables import CLEAN, INVOICE_HISTORY, UNMERGED_LINES
+from tillroll.schemas import CLEAN_LINES, DELIVERED_LINES, LINE_COLUMNS
 from tillroll.scratch import materialize
-from tillroll.sources.warehouse import Partition, Warehouse
+from tillroll.session import run_together
+from tillroll.sources.warehouse import Partition, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-_MONTHLY_REPORT = report_table(monthly_sales)
-
-
-@dataclass(frozen=True)
-class _Merge:
-    """The months whose lines a merge changes, and all lines of those months afterwards."""
-
-    months: list[Partition]
-    lines: DataFrame
+_VERSION_KEY = ["invoice_no", *deliveries.VERSION]
 
 
 def append_new_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
@@ -43,49 +33,67 @@ def append_new_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 
     Nothing is updated or removed, so a corrected line is a new line.
     """
+    added = lacking_lines(warehouse, delivered)
+    if not added.isEmpty():
+        held = _stored_lines(warehouse, added.select("invoice_no").distinct())
+        change_log.write_next(warehouse, {BEFORE: held, AFTER: stack([held, added])})
+        version = warehouse.version(CLEAN)
+        # An append can stop halfway. Until it has ended, no report may take the log for complete.
+        warehouse.set_version(CLEAN, Version.new()._replace(change=version.change))
+        warehouse.append(CLEAN, added)
+        warehouse.set_version(CLEAN, version.next())
+    return added
+
+
+def lacking_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """The clean delivered lines that the clean table lacks, with their ``first_received_at``."""
     warehouse.finish_pending(CLEAN)
     arrivals = materialize(deliveries.first_arrivals(delivered), "arrivals")
-    stored = warehouse.read(CLEAN).where(CLEAN.within(_months_of(arrivals)))
+    stored = warehouse.read(CLEAN).where(CLEAN.within(CLEAN.partitions_of(arrivals)))
     # Only the right side of an anti-join can be broadcast, so it is first cut down to the repeats.
     repeats = join_null_safe(stored, arrivals.select(*LINE_COLUMNS), LINE_COLUMNS, "left_semi")
     lacking = join_null_safe(arrivals, repeats.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
-    added = materialize(lacking.select(*CLEAN_LINES.names, "first_received_at"), "added-lines")
-    warehouse.append(CLEAN, added)
-    return added
+    return materialize(lacking.select(*CLEAN_LINES.names, "first_received_at"), "added-lines")
 
 
 def upsert_invoices(warehouse: Warehouse, delivered: DataFrame) -> list[Partition]:
-    """Replace or add each delivered invoice by its latest version. Returns the changed months."""
-    merge = _prepare_merge(warehouse, delivered)
-    warehouse.replace_partitions(CLEAN, merge.lines, merge.months)
-    return merge.months
+    """Replace or add each delivered invoice by its latest version. Returns the changed months.
+
+    A version that is older than one merged earlier replaces nothing. Rows that belong to no
+    invoice are added to a quarantine.
+    """
+    delivered = delivered.select(*DELIVERED_LINES.names)
+    steps = [
+        partial(_merge, warehouse, delivered.where(has_invoice())),
+        partial(_quarantine, warehouse, delivered.where(~has_invoice())),
+    ]
+    return run_together(warehouse.spark, steps)[0]
 
 
-def refresh_monthly_report(warehouse: Warehouse, delivered: DataFrame) -> list[Partition]:
-    """Do :func:`upsert_invoices`, and restate the changed months in the monthly report.
+def roll_back_merges(warehouse: Warehouse, restore_point: datetime) -> DataFrame:
+    """Leave the clean table as if nothing received after ``restore_point`` had been merged.
 
-    The clean table is changed last: until then a restart still finds the same changed months.
+    An invoice goes back to its latest version by then, else to its lines before any merge, else
+    it disappears. Undone deliveries can be merged again. Returns the lines that this changed,
+    each with the ``action`` "removed" or "restored".
     """
-    warehouse.finish_pending(_MONTHLY_REPORT)
-    warehouse.require(_MONTHLY_REPORT)
-    merge = _prepare_merge(warehouse, delivered)
-    if merge.months:
-        restated = monthly_sales.aggregate(merge.lines)
-        warehouse.replace_partitions(_MONTHLY_REPORT, restated, merge.months)
-        export_report(warehouse, monthly_sales)
-        report = warehouse.read(_MONTHLY_REPORT)
-        changed = report.where(_MONTHLY_REPORT.within(merge.months))
-        warehouse.replace(RESTATED_MONTHS, changed.select(*MONTH))
-        warehouse.replace_partitions(CLEAN, merge.lines, merge.months)
-    return merge.months
-
-
-def read_monthly_report(warehouse: Warehouse) -> DataFrame:
-    """The stored monthly report. ``changed`` marks the months of its latest restatement."""
-    was_restated = warehouse.holds(RESTATED_MONTHS)
-    months = _months_of(warehouse.read(RESTATED_MONTHS)) if was_restated else []
-    report = warehouse.read(_MONTHLY_REPORT).withColumn("changed", _MONTHLY_REPORT.within(months))
-    return monthly_sales.sort(report)
+    warehouse.finish_pending(CLEAN)
+    start, changes = warehouse.version(CLEAN).change, change_log.read(warehouse)
+    versions = materialize(change_log.merged_versions(changes), "merged-versions")
+    is_later = F.col("received_at") > F.lit(restore_point.isoformat()).cast("timestamp_ntz")
+    invoices = materialize(versions.where(is_later).select("invoice_no").distinct(), "invoices")
+    if not invoices.isEmpty():
+        earlier = versions.where(~is_later).join(invoices, "invoice_no", "left_semi")
+        latest = deliveries.latest_versions(earlier)
+        rows = changes.join(earlier, [*_VERSION_KEY, "change_no"], "left_semi")
+        unversioned = invoices.join(latest, "invoice_no", "left_anti")
+        starting = change_log.starting_lines(changes).join(unversioned, "invoice_no", "left_semi")
+        restored = stack([deliveries.replacement_lines(rows, latest), starting])
+        entry = {AFTER: restored, UNDONE: versions.where(is_later)}
+        _apply(warehouse, invoices, *_log_replacement(warehouse, invoices, entry))
+    action = F.when(F.col("gain") > 0, "restored").otherwise("removed").alias("action")
+    differences = change_log.net_lines(change_log.read(warehouse, after=start))
+    return differences.select(action, *LINE_COLUMNS, "revenue")
 
 
 def store_invoice_history(warehouse: Warehouse, raw: DataFrame, delivered: DataFrame) -> None:
@@ -93,35 +101,55 @@ def store_invoice_history(warehouse: Warehouse, raw: DataFrame, delivered: DataF
     warehouse.replace(INVOICE_HISTORY, deliveries.invoice_history(raw, delivered))
 
 
-def _prepare_merge(warehouse: Warehouse, delivered: DataFrame) -> _Merge:
-    """Quarantine the rows that belong to no invoice, and work out what the others change."""
+def _merge(warehouse: Warehouse, delivered: DataFrame) -> list[Partition]:
     warehouse.finish_pending(CLEAN)
-    stored = warehouse.read(CLEAN)
-    warehouse.replace(UNMERGED_LINES, delivered.where(~has_invoice()))
+    latest = deliveries.latest_versions(delivered)
+    entry = {FIRST_DELIVERED: delivered}
+    if warehouse.version(CLEAN).change:
+        merged = change_log.merged_versions(change_log.read(warehouse))
+        merged = materialize(merged.join(latest, "invoice_no", "left_semi"), "merged-versions")
+        latest = deliveries.without_outdated(latest, merged)
+        unseen = delivered.join(merged, _VERSION_KEY, "left_anti")
+        known = merged.select("invoice_no").distinct()
+        entry = {
+            FIRST_DELIVERED: join_totals(unseen, known, "invoice_no", "left_anti"),
+            DELIVERED: join_totals(unseen, known, "invoice_no", "left_semi"),
+        }
+    entry[AFTER] = deliveries.replacement_lines(delivered, latest)
+    change, months = _log_replacement(warehouse, latest, entry)
+    if months or not change.where(change_log.has_role(FIRST_DELIVERED, DELIVERED)).isEmpty():
+        _apply(warehouse, latest, change, months)
+    return months
+
+
+def _quarantine(warehouse: Warehouse, strays: DataFrame) -> None:
+    """Keep the rows of every delivery. A delivery that comes again adds none."""
+    warehouse.finish_pending(UNMERGED_LINES)
+    if warehouse.holds(UNMERGED_LINES):
+        warehouse.append(UNMERGED_LINES, strays.exceptAll(warehouse.read(UNMERGED_LINES)))
+    else:
+        warehouse.replace(UNMERGED_LINES, strays)
 
-    latest = _accept_versions(warehouse, delivered)
-    incoming = materialize(deliveries.replacement_lines(delivered, latest), "incoming-lines")
-    superseded = stored.join(latest, "invoice_no", "left_semi")
-    # Finding their months reads one column of the table. Whole lines are read only from those.
-    outgoing = superseded.where(CLEAN.within(_months_of(superseded)))
-    months = _months_of(deliveries.differing_months(outgoing, incoming))
-    log.info("The deliveries change %d months: %s", len(months), months)
 
-    kept = stored.join(latest, "invoice_no", "left_anti")
-    return _Merge(months, stack([kept, incoming]).where(CLEAN.within(months)))
+def _log_replacement(
+    warehouse: Warehouse, invoices: DataFrame, entry: Mapping[str, DataFrame]
+) -> tuple[DataFrame, list[Partition]]:
+    """Log that the invoices get new lines. Returns the change, and the months that it alters."""
+    change = change_log.write_next(warehouse, {BEFORE: _stored_lines(warehouse, invoices), **entry})
+    months = CLEAN.partitions_of(change_log.net_lines(change))
+    log.info("%d months change: %s", len(months), months)
+    return change, months
 
 
-def _accept_versions(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """The versions to merge. They are noted, so that no later merge brings back an older one."""
-    latest = deliveries.latest_versions(delivered)
-    if warehouse.holds(MERGED_VERSIONS):
-        latest = deliveries.without_outdated(latest, warehouse.read(MERGED_VERSIONS))
-        warehouse.append(MERGED_VERSIONS, latest)
-    else:
-        warehouse.replace(MERGED_VERSIONS, latest)
-    return latest
+def _apply(
+    warehouse: Warehouse, invoices: DataFrame, change: DataFrame, months: list[Partition]
+) -> None:
+    kept = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_anti")
+    lines = stack([kept, change_log.lines_in(change, AFTER)]).where(CLEAN.within(months))
+    warehouse.replace_partitions(CLEAN, lines, months, warehouse.version(CLEAN).next())
 
 
-def _months_of(rows: DataFrame) -> list[Partition]:
-    """The distinct months of the rows. The calendar bounds their number, not the data."""
-    return sorted(map(tuple, rows.select(*MONTH).distinct().collect()))
+def _stored_lines(warehouse: Warehouse, invoices: DataFrame) -> DataFrame:
+    """Finding their months reads one column of the table. Whole lines are read only from those."""
+    lines = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_semi")
+    return lines.where(CLEAN.within(CLEAN.partitions_of(lines)))

@@ -12,8 +12,16 @@ from tillroll.operators import reports
 from tillroll.operators.charts import chart_points
 from tillroll.operators.relational import stack
 from tillroll.operators.reports import REPORTS, Report
-from tillroll.plans.summaries import log_shape
-from tillroll.plans.tables import CHART_POINTS, CLEAN, RAW, VERIFICATION, report_table
+from tillroll.plans.summaries import log_preview, log_shape
+from tillroll.plans.tables import (
+    CHART_POINTS,
+    CLEAN,
+    CUSTOMER_LINES,
+    RAW,
+    VERIFICATION,
+    read_raw_table,
+    report_table,
+)
 from tillroll.session import run_together
 from tillroll.sources.database import Database
 from tillroll.sources.report_csv import read_report_csv, write_report_csv
@@ -26,20 +34,27 @@ def publish_reports(warehouse: Warehouse, single_file: bool = False) -> None:
     """Replace the table and the CSV folder of each of the five reports."""
     log_shape("The clean table", warehouse.read(CLEAN))
     steps = [partial(publish_report, warehouse, report, single_file) for report in REPORTS]
-    run_together(warehouse.spark, steps)
+    run_together(warehouse.spark, [*steps, partial(store_customer_lines, warehouse)])
 
 
 def publish_report(warehouse: Warehouse, report: Report, single_file: bool = False) -> None:
     """Compute one report once into its table, and export that table."""
-    warehouse.replace(report_table(report), report.aggregate(warehouse.read(CLEAN)))
+    rows = report.aggregate(warehouse.read(CLEAN))
+    warehouse.replace(report_table(report), rows, warehouse.version(CLEAN))
     export_report(warehouse, report, single_file)
-    log.info("Published %s", report.name)
+
+
+def store_customer_lines(warehouse: Warehouse) -> None:
+    """Replace the line counts from which a refresh keeps the customer figures exact."""
+    counts = reports.customer_lines(warehouse.read(CLEAN))
+    warehouse.replace(CUSTOMER_LINES, counts, warehouse.version(CLEAN))
 
 
 def export_report(warehouse: Warehouse, report: Report, single_file: bool = False) -> None:
-    """Replace a report's CSV folder by the rows of its table, in their published order."""
-    rows = report.sort(warehouse.read(report_table(report)))
-    write_report_csv(rows, warehouse.csv_folder(report.name), single_file)
+    """Replace a report's CSV folder by its table in the published order, and log the first rows."""
+    rows = warehouse.read(report_table(report))
+    write_report_csv(rows, warehouse.csv_folder(report.name), report.order(), single_file)
+    log_preview(f"The published {report.name}", report.sort(rows), 10)
 
 
 def read_reports(warehouse: Warehouse) -> DataFrame:
@@ -49,7 +64,8 @@ def read_reports(warehouse: Warehouse) -> DataFrame:
 
 def copy_to_database(warehouse: Warehouse, database: Database) -> None:
     """Replace the raw table, the clean table and the reports in a reporting database."""
-    for table in (RAW, CLEAN, *map(report_table, REPORTS)):
+    database.replace_table(RAW.name, read_raw_table(warehouse))
+    for table in (CLEAN, *map(report_table, REPORTS)):
         database.replace_table(table.name, warehouse.read(table))
 
 

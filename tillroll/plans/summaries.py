@@ -8,7 +8,9 @@ log = logging.getLogger(__name__)
 
 
 def log_preview(title: str, rows: DataFrame, count: int) -> None:
-    """Log the schema and the first ``count`` rows."""
+    """Log the schema and the first ``count`` rows in full. Reads nothing if nobody listens."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     preview = "\n".join(f"  {row.asDict()}" for row in rows.take(count))
     log.info("%s has the schema %s and starts with:\n%s", title, rows.schema.toDDL(), preview)
 

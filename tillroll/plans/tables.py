@@ -1,10 +1,26 @@
 """Every table that the batch jobs keep in a warehouse."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 from tillroll.operators.reports import Report, monthly_sales
-from tillroll.schemas import CHARTS, CLEAN_LINES, LINE_COLUMNS, MONTH, RAW_LINES
-from tillroll.sources.warehouse import Table
+from tillroll.schemas import CHARTS, CLEAN_LINES, DELIVERED_LINES, LINE_COLUMNS, MONTH, RAW_LINES
+from tillroll.sources import files
+from tillroll.sources.warehouse import Table, Warehouse
+
+
+def _extended(schema: StructType, **more: str) -> StructType:
+    extended = StructType(list(schema))
+    for name, data_type in more.items():
+        extended.add(name, data_type)
+    return extended
+
 
 RAW = Table("raw_sales", RAW_LINES)
+# The same table where single months must be rewritten. Undated rows are in month 0 of year 0.
+RAW_BY_MONTH = Table(
+    RAW.name, _extended(RAW_LINES, year="integer", month="integer"), partition_by=MONTH
+)
 # With the lines of an invoice side by side, every reader can merge them ahead of its shuffle.
 CLEAN = Table("clean_sales", CLEAN_LINES, partition_by=MONTH, sort_by=LINE_COLUMNS)
 
@@ -12,14 +28,28 @@ PROFILE = Table("raw_profile")
 CHART_POINTS = Table("chart_points", CHARTS, partition_by=("chart",))
 VERIFICATION = Table("report_verification")
 INVOICE_HISTORY = Table("invoice_history")
-MERGED_VERSIONS = Table("merged_versions")
-RESTATED_MONTHS = Table("restated_months")
 MONTHLY_SKETCHES = Table("monthly_sketches")
+LINEAGE = Table(
+    "line_origins", _extended(RAW_LINES, workbook_id="long", sheet_no="integer", row_no="long")
+)
+
+CHANGES = Table(
+    "clean_sales_changes",
+    _extended(DELIVERED_LINES, role="string", change_no="integer"),
+    partition_by=("change_no",),
+)
+CUSTOMER_LINES = Table(
+    "customer_lines",
+    _extended(StructType(), country="string", customer_id="string", line_count="long"),
+)
 
-UNREADABLE_WORKBOOKS = Table("unreadable_workbooks")
+UNREADABLE_WORKBOOKS = Table(
+    "unreadable_workbooks",
+    _extended(StructType(), workbook_id="long", file_name="string", error="string"),
+)
 BAD_STAGED_LINES = Table("bad_staged_lines")
-REJECTED_LINES = Table("rejected_lines")
-UNMERGED_LINES = Table("unmerged_lines")
+REJECTED_LINES = Table("rejected_lines", _extended(RAW_LINES, reason="string"))
+UNMERGED_LINES = Table("unmerged_lines", DELIVERED_LINES)
 
 SALES_FACTS = Table("fact_daily_sales")
 DATE_DIMENSION = Table("dim_date")
@@ -28,6 +58,17 @@ CUSTOMER_DIMENSION = Table("dim_customer")
 COUNTRY_DIMENSION = Table("dim_country")
 
 
+def raw_table(warehouse: Warehouse) -> Table:
+    """The raw table in the layout that this warehouse has it in."""
+    by_month = files.has_match(warehouse.spark, warehouse.table_folder(RAW), "year=*")
+    return RAW_BY_MONTH if by_month else RAW
+
+
+def read_raw_table(warehouse: Warehouse) -> DataFrame:
+    """The stored raw lines, whatever their layout."""
+    return warehouse.read(raw_table(warehouse)).select(*LINE_COLUMNS)
+
+
 def report_table(report: Report) -> Table:
     """A report's table. The monthly one is partitioned, so that single months can be restated."""
     return Table(report.name, report.schema, MONTH if report is monthly_sales else ())

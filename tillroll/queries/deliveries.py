@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import deliveries
 from tillroll.operators.reports import monthly_sales
-from tillroll.plans import incremental
+from tillroll.plans import incremental, refreshing
 from tillroll.plans.publishing import publish_report
 from tillroll.plans.tables import CLEAN, INVOICE_HISTORY
 from tillroll.queries.common import (
@@ -62,8 +62,9 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate just the months that deliveries change, and return the stored monthly report."""
     warehouse = warehouse_with_clean_table(spark, data_dir)
     publish_report(warehouse, monthly_sales)
-    incremental.refresh_monthly_report(warehouse, _read_delivered(spark, data_dir))
-    return incremental.read_monthly_report(warehouse)
+    incremental.upsert_invoices(warehouse, _read_delivered(spark, data_dir))
+    refreshing.refresh_reports(warehouse, [monthly_sales])
+    return refreshing.read_monthly_report(warehouse)
 
 
 REFRESH_CHANGED_MONTHS_SQL = f"""{_WITH_MERGED},

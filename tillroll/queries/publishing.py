@@ -20,7 +20,7 @@ from tillroll.queries.sheets import NORMALIZE_SALES_SQL, normalize_sales
 from tillroll.scratch import materialize, new_folder
 from tillroll.sources.database import Database
 from tillroll.sources.report_csv import write_report_csv
-from tillroll.sources.text import in_file_order, read_records
+from tillroll.sources.text import read_records_in_order
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -118,8 +118,9 @@ FROM names LEFT JOIN ({PUBLISH_REPORTS_SQL}) ON report = name GROUP BY name
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sorted product report as CSV, and return its records as written, in order."""
     folder = new_folder(spark, "report")
-    write_report_csv(top_products(read_clean(spark, data_dir)), folder)
-    return in_file_order(read_records(spark, folder))
+    report = top_products.aggregate(read_clean(spark, data_dir))
+    write_report_csv(report, folder, top_products.order())
+    return read_records_in_order(spark, folder)
 
 
 EXPORT_REPORT_CSV_SQL = f"""

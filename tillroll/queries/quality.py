@@ -1,5 +1,7 @@
 """The state of the raw table, and what cleaning makes of it."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audits, cleaning, profiling
@@ -110,6 +112,26 @@ FROM invoice_lines GROUP BY ALL
 """
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each raw column determines each other one, and so can relate two reports."""
+    return profiling.column_dependencies(read_raw(spark, data_dir))
+
+
+COLUMN_DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{a}' AS determinant, '{b}' AS dependent, count(*) AS determinant_values,
+        count(*) FILTER (kinds > 1) AS conflicting_values,
+        coalesce(sum(total - most), 0)::BIGINT AS violating_rows,
+        coalesce(sum(most) / sum(total), 1) AS strength
+    FROM (
+        SELECT count(*) AS kinds, sum(copies) AS total, max(copies) AS most
+        FROM (SELECT {a}, count(*) AS copies FROM invoice_lines GROUP BY {a}, {b}) GROUP BY {a}
+    )
+    """
+    for a, b in itertools.permutations(LINE_COLUMNS, 2)
+)
+
+
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's shape, and the type and fill of each column. Five rows go to the log."""
     raw = read_raw(spark, data_dir)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import overlaps, sheets
+from tillroll.plans.loading import replace_raw_table
 from tillroll.queries.common import LINE
 from tillroll.schemas import HEADER_SPELLINGS
+from tillroll.scratch import materialize
 from tillroll.sources.datasets import read_table
+from tillroll.sources.warehouse import Warehouse
 
 PADDING = "chr(32) || chr(9) || chr(13) || chr(10)"
 _NUMERAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -70,6 +73,34 @@ SELECT * REPLACE (
 """
 
 
+def resolve_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sheets, reading dates with slashes month first or day first as each sheet shows."""
+    lines = sheets.type_lines_by_layout(union_sheets(spark, data_dir), ["mdy", "dmy"])
+    lines = materialize(lines, "typed-lines")
+    replace_raw_table(Warehouse.in_scratch(spark), lines)
+    return lines
+
+
+RESOLVE_DATE_LAYOUTS_SQL = rf"""
+WITH slashed AS (
+    SELECT sheet_id, row_no, trim(invoice_date, {PADDING}) AS cell,
+        try_strptime(cell, ['%m/%d/%Y', '%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']) AS mdy,
+        try_strptime(cell, ['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S']) AS dmy
+    FROM ({UNION_SHEETS_SQL})
+    WHERE regexp_full_match(cell, '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d(:\d\d)?)?')
+), resolved AS (
+    SELECT sheet_id, row_no,
+        if(count(mdy) OVER sheet >= count(dmy) OVER sheet, 'mdy', 'dmy') AS layout,
+        if(layout = 'mdy', mdy, dmy) AS time
+    FROM slashed WINDOW sheet AS (PARTITION BY sheet_id)
+)
+SELECT typed.* REPLACE (coalesce(invoice_date, time) AS invoice_date),
+    CASE WHEN time IS NOT NULL THEN layout WHEN invoice_date IS NOT NULL THEN 'iso' END
+        AS date_layout
+FROM ({NORMALIZE_SALES_SQL}) typed LEFT JOIN resolved USING (sheet_id, row_no)
+"""
+
+
 def sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each sheet's headers, before anything is loaded."""
     headers, rows = read_table(spark, data_dir, "sheets"), read_table(spark, data_dir, "sheet_rows")

@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "sheets": "sheet_id bigint, sheet_name string, headers array<string>",
     "sheet_rows": "sheet_id bigint, row_no bigint, cells array<string>",
     "staged_files": "file_id bigint, file_name string, file_text string",
+    "erasure_requests": "request_id bigint, customer_id string, requested_at timestamp_ntz",
 }
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -45,15 +45,22 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matching(spark, folder, pattern)) > 0
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files in a folder; none if there is no such folder."""
-    return [status.getPath().getName() for status in _matching(spark, folder, "*")]
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of every match in a folder, even of files that Spark's readers skip.
 
-
-def empty_file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names of the matching files of length zero, which Spark's readers silently skip."""
-    empty = (status for status in _matching(spark, folder, pattern) if not status.getLen())
-    return [status.getPath().getName() for status in empty]
+    The listing stays in the JVM, so its cost here does not grow with the number of files.
+    """
+    apache = spark._jvm.org.apache
+    collections = apache.commons.collections4
+    file_system, location = locate(spark, folder)
+    matches = file_system.listStatus(location, apache.hadoop.fs.GlobFilter(pattern))
+    texts = collections.CollectionUtils.collect(
+        collections.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(matches)),
+        collections.TransformerUtils.stringValueTransformer(),
+    )
+    rows = spark._jsc.parallelize(texts).rdd()
+    listed = spark._jsparkSession.createDataset(rows, apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

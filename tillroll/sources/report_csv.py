@@ -1,5 +1,7 @@
 """Reports as CSV: a header, every field quoted, inner quotes doubled and nothing trimmed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
@@ -10,13 +12,17 @@ from tillroll.sources import files
 from tillroll.sources.text import RECORDS_PER_FILE
 
 
-def write_report_csv(report: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace ``folder`` by the report. Its files, in name order, keep the order of the rows.
+def write_report_csv(
+    report: DataFrame, folder: str, order: Sequence[Column | str] = (), single_file: bool = False
+) -> None:
+    """Replace ``folder`` by the report. Its files, in name order, hold the rows in ``order``.
 
-    ``single_file`` suits desktop tools, but one task then writes all rows.
+    ``single_file`` suits desktop tools, but one task then sorts and writes all rows.
     """
     files.require_replaceable(report.sparkSession, folder)
-    rows = report.coalesce(1) if single_file else report
+    rows = report.repartition(1) if single_file else report
+    if order:
+        rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     rows.write.option("maxRecordsPerFile", 0 if single_file else RECORDS_PER_FILE).csv(
         folder,
         mode="overwrite",

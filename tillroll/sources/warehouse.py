@@ -3,15 +3,16 @@
 import json
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingInputError
-from tillroll.operators.relational import conform
+from tillroll.operators.relational import conform, no_rows, stack
 from tillroll.scratch import new_folder, new_namespace
 from tillroll.sources import files
 
@@ -21,11 +22,32 @@ Partition = tuple[int, ...]
 _attaching = threading.Lock()
 
 
+class Version(NamedTuple):
+    """Which state a table holds: one full ``build``, and so many changes since.
+
+    A derived table bears the version of its source, and lists the partitions last ``restated``.
+    """
+
+    build: str
+    change: int = 0
+    restated: Sequence[Partition] = ()
+
+    @classmethod
+    def new(cls) -> "Version":
+        """A build that equals no other."""
+        return cls(uuid.uuid4().hex)
+
+    def next(self) -> "Version":
+        """The same build after one more change."""
+        return Version(self.build, self.change + 1)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. With a ``schema``, rows are stored and read in exactly that shape.
 
-    Within a partition, the files hold consecutive ranges of the ``sort_by`` columns.
+    Within a partition, the files hold consecutive ranges of the ``sort_by`` columns. A table
+    without ``partition_by`` has the single partition ``()``.
     """
 
     name: str
@@ -38,6 +60,10 @@ class Table:
         labels = ["/".join(map(str, partition)) for partition in partitions]
         return F.concat_ws("/", *self.partition_by).isin(labels)
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows fall into."""
+        return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -70,7 +96,7 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         """Tell whether the table was written to the end. A half-written one does not count."""
         is_written = files.is_complete(self.spark, self.table_folder(table))
-        return is_written and not self._pending_partitions(table)
+        return is_written and not files.read_marker(self.spark, self._pending_swap(table))
 
     def require(self, table: Table) -> None:
         """Fail unless the warehouse holds the table."""
@@ -83,13 +109,23 @@ class Warehouse:
         self._attach(table)
         return _conform(self.spark.table(self.table_name(table)), table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create the table, or replace its rows and its schema."""
+    def version(self, table: Table) -> Version:
+        """The table's version. One that is not known matches no other."""
+        noted = files.read_marker(self.spark, f"{self.table_folder(table)}/_version")
+        return Version(*json.loads(noted)) if noted else Version.new()
+
+    def set_version(self, table: Table, version: Version) -> None:
+        """Note the table's version beside its files, where replacing them also clears it."""
+        files.write_marker(self.spark, f"{self.table_folder(table)}/_version", json.dumps(version))
+
+    def replace(self, table: Table, rows: DataFrame, version: Version | None = None) -> None:
+        """Create the table, or replace its rows and its schema. By default this is a new build."""
         self._create_namespace()
-        if table.partition_by:
-            files.write_marker(self.spark, self._pending_list(table))
+        if files.exists(self.spark, self._pending_swap(table)):
+            files.write_marker(self.spark, self._pending_swap(table))
         writer = _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.table_name(table), path=self._catalog_path(table))
+        self.set_version(table, version or Version.new())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an existing table."""
@@ -99,38 +135,58 @@ class Warehouse:
         self._refresh(table)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition]
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        version: Version | None = None,
+        files_each: Sequence[int] = (),
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave all others untouched.
 
         The rows may derive from the table itself, and swapping several partitions is not atomic.
-        So they are first stored aside, from where :meth:`finish_pending` can repeat the swap.
+        So they are first stored aside, from where :meth:`finish_pending` can repeat the swap. The
+        table then has ``version``, or else keeps its own. ``files_each`` can give the number of
+        files for each partition.
         """
-        if partitions:
-            _conform(rows, table).write.parquet(self._pending_rows(table), mode="overwrite")
-            files.write_marker(self.spark, self._pending_list(table), json.dumps(list(partitions)))
-            self.finish_pending(table)
+        version = version or self.version(table)
+        if not partitions:
+            self.set_version(table, version)
+            return
+        _conform(rows, table).write.parquet(self._set_aside(table), mode="overwrite")
+        swap = json.dumps([partitions, version, files_each])
+        files.write_marker(self.spark, self._pending_swap(table), swap)
+        self.finish_pending(table)
 
     def finish_pending(self, table: Table) -> None:
         """Complete a :meth:`replace_partitions` that was interrupted, if there is one."""
-        partitions = self._pending_partitions(table)
-        if not partitions:
+        swap = files.read_marker(self.spark, self._pending_swap(table))
+        if not swap:
             return
+        partitions, version, files_each = json.loads(swap)
+        partitions = list(map(tuple, partitions))
         self._attach(table)
-        rows = self.spark.read.schema(table.schema).parquet(self._pending_rows(table))
-        writer = _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.table_folder(table))
-        filled = set(map(tuple, rows.select(*table.partition_by).distinct().collect()))
-        for emptied in partitions - filled:
-            self._empty_partition(table, emptied)
+        rows = self.spark.read.schema(table.schema).parquet(self._set_aside(table))
+        writer = _writer(rows, table, dict(zip(partitions, files_each))).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.table_folder(table))
+        if table.partition_by:
+            for emptied in set(partitions).difference(table.partitions_of(rows)):
+                self._empty_partition(table, emptied)
         self._refresh(table)
-        files.write_marker(self.spark, self._pending_list(table))
+        self.set_version(table, Version(*version))
+        files.write_marker(self.spark, self._pending_swap(table))
+        self.clear_set_aside(table)
+
+    def clear_set_aside(self, table: Table) -> None:
+        """Overwrite the rows that were stored aside for a swap, once no swap is pending."""
+        if files.exists(self.spark, self._set_aside(table)):
+            self.spark.range(0, 0, 1, 1).write.parquet(self._set_aside(table), mode="overwrite")
 
     def _empty_partition(self, table: Table, partition: Partition) -> None:
         spec = ", ".join(map("{} = {:d}".format, table.partition_by, partition))
         self.spark.sql(
             f"INSERT OVERWRITE {self.table_name(table)} PARTITION ({spec}) SELECT * FROM {{none}}",
-            none=self.spark.createDataFrame([], table.schema).drop(*table.partition_by),
+            none=no_rows(self.spark, table.schema).drop(*table.partition_by),
         )
 
     def _attach(self, table: Table) -> None:
@@ -164,25 +220,33 @@ class Warehouse:
     def _catalog_path(self, table: Table) -> str:
         return files.absolute(self.spark, self.table_folder(table))
 
-    def _pending_partitions(self, table: Table) -> set[Partition]:
-        listed = files.read_marker(self.spark, self._pending_list(table))
-        return set(map(tuple, json.loads(listed or "[]")))
-
-    def _pending_rows(self, table: Table) -> str:
+    def _set_aside(self, table: Table) -> str:
         return f"{self.location}/pending/{table.name}"
 
-    def _pending_list(self, table: Table) -> str:
-        return f"{self._pending_rows(table)}.json"
+    def _pending_swap(self, table: Table) -> str:
+        return f"{self._set_aside(table)}.json"
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows if table.schema is None else conform(rows, table.schema)
 
 
-def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
-    rows = _conform(rows, table)
-    if table.sort_by:
+def _writer(
+    rows: DataFrame, table: Table, file_counts: Mapping[Partition, int] | None = None
+) -> DataFrameWriter:
+    rows, order = _conform(rows, table), [*table.partition_by, *table.sort_by]
+    if file_counts:
+        rows = stack(
+            _dealt(rows.where(table.within([partition])), count, table.sort_by)
+            for partition, count in file_counts.items()
+        )
+    elif table.sort_by:
         # Ranges give files of an even size: a busy month is split, and quiet ones share a task.
-        order = [*table.partition_by, *table.sort_by]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = rows.repartitionByRange(*order)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*order)
     return rows.write.format("parquet").partitionBy(*table.partition_by)
+
+
+def _dealt(rows: DataFrame, tasks: int, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.errors import MissingInputError
+from tillroll.operators.relational import stack
 from tillroll.sources import files, xlsx
 
-_FILE_PATTERN = "*.{xlsx,XLSX}"
+_FILE_PATTERN = "*.[xX][lL][sS][xX]"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 _DECODED = pa.schema(
@@ -45,23 +46,34 @@ def require_workbooks(spark: SparkSession, folder: str) -> None:
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every .xlsx file of a folder as in :func:`decode`."""
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(folder)
-    return decode(_named_contents(scan)).unionByName(empty_workbooks(spark, folder))
+    """Decode every file of a folder whose name ends in .xlsx, in any case, as in :func:`decode`."""
+    return stack([decode(_scan(spark, folder)), skipped_workbooks(spark, folder)])
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Decode the .xlsx files of a folder as they arrive, apart from :func:`empty_workbooks`."""
+    """Decode the .xlsx files of a folder as they arrive, apart from :func:`skipped_workbooks`."""
     reader = files.file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
-    return decode(_named_contents(reader.load(folder, pathGlobFilter=_FILE_PATTERN)))
+    return decode(_named(reader.load(folder, pathGlobFilter=_FILE_PATTERN)))
 
 
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The error rows of the folder's zero-length files, which no scan ever sees."""
-    names = files.empty_file_names(spark, folder, _FILE_PATTERN)
-    rows = [{"file_name": name, "error": "The file is empty"} for name in names]
-    listed = spark.createDataFrame(pa.Table.from_pylist(rows, _DECODED))
-    return listed.withColumn("workbook_id", _workbook_id())
+def each_file_once(batch: DataFrame) -> DataFrame:
+    """A stored micro-batch of :func:`watch_workbooks`, without the rows that Spark read again.
+
+    Spark lists all files of a batch once more for each name that has a pattern character.
+    """
+    if batch.where(F.col("file_name").rlike(r"[{}\[\]*?\\]")).isEmpty():
+        return batch
+    return batch.dropDuplicates(["file_name", "sheet_no", "row_no"])
+
+
+def skipped_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """An ``error`` for each file that no scan ever sees: the empty ones and the hidden ones."""
+    listed = _named(files.list_paths(spark, folder, _FILE_PATTERN))
+    error = F.when(
+        F.col("file_name").rlike("^[_.]"), "The name starts with _ or a dot, which hides the file"
+    ).otherwise("The file is empty")
+    skipped = listed.join(_scan(spark, folder).select("file_name"), "file_name", "left_anti")
+    return skipped.select(_workbook_id().alias("workbook_id"), "file_name", error.alias("error"))
 
 
 def decode(workbook_files: DataFrame) -> DataFrame:
@@ -74,8 +86,12 @@ def decode(workbook_files: DataFrame) -> DataFrame:
     return identified.mapInArrow(_decode_files, from_arrow_schema(_DECODED))
 
 
-def _named_contents(scan: DataFrame) -> DataFrame:
-    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _named(spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN))
+
+
+def _named(found: DataFrame) -> DataFrame:
+    return found.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
 def _workbook_id() -> Column:

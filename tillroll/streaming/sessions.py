@@ -16,39 +16,43 @@ from tillroll.functions.measures import line_count, money_sum, total_orders, tot
 from tillroll.operators.relational import stack
 from tillroll.streaming.ingest import new_clean_lines
 from tillroll.streaming.runtime import StreamingJob
-from tillroll.streaming.tables import AppendTable, KeyedTable, hold_batch
+from tillroll.streaming.tables import KeyedTable, hash_bucket, hold_batch
 
 GAP_MINUTES = 30
 
+_DAY_MICROS = 86_400_000_000
 _SESSION_KEY = ["customer_id", "session_start"]
+_SLOT_KEY = ["customer_id", "slot", "invoice_no"]
 _SESSIONS = (
     "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "line_count bigint, total_orders bigint, total_revenue decimal(31,2), first_batch bigint"
-)
-_INVOICE_SLOTS = (
-    "customer_id string, slot bigint, invoice_no string, first_time timestamp_ntz, "
-    "last_time timestamp_ntz, line_count bigint, total_revenue decimal(31,2), first_batch bigint"
+    "line_count bigint, total_orders bigint, total_revenue decimal(31,2)"
 )
+_INVOICE_SLOTS = "customer_id string, slot bigint, invoice_no string"
 
 
 def order_sessions(lines: DataFrame, location: str, gap_minutes: int = GAP_MINUTES) -> StreamingJob:
     """Keep each known customer's sessions. A pause longer than ``gap_minutes`` starts a new one."""
     spark = lines.sparkSession
     gap = gap_minutes * 60_000_000
-    schema = StructType.fromDDL(_SESSIONS)
-    sessions = KeyedTable(spark, f"{location}/sessions", schema, _SESSION_KEY)
-    slots = AppendTable(spark, f"{location}/invoice_slots", StructType.fromDDL(_INVOICE_SLOTS))
+    by_customer = hash_bucket(spark, f"{location}/sessions", ["customer_id"])
+    sessions = KeyedTable(
+        spark, f"{location}/sessions", StructType.fromDDL(_SESSIONS), _SESSION_KEY, by_customer
+    )
+    by_day = _day(F.col("slot"), gap)
+    slots = KeyedTable(
+        spark, f"{location}/invoice_slots", StructType.fromDDL(_INVOICE_SLOTS), _SLOT_KEY, by_day
+    )
 
     def store(clean: DataFrame, batch_id: int) -> None:
-        new_slots = _invoice_slots(clean, gap).withColumn("first_batch", F.lit(batch_id))
-        slots.append(new_slots, batch_id)
-        arrived = _merge_spans(slots.read(since=batch_id), "customer_id", "slot")
-        touched = _touched_spans(arrived, sessions.read_matching(arrived, ["customer_id"]), gap)
+        new_slots = hold_batch(_invoice_slots(clean, gap), f"{location}/arrived", spark)
+        slots.upsert(new_slots, batch_id)
+        arrived = _merge_spans(new_slots, "customer_id", "slot")
+        touched = _touched_spans(arrived, sessions.read_matching(new_slots, ["customer_id"]), gap)
         spans = hold_batch(touched, f"{location}/touched", spark)
         sessions.upsert(_session_changes(spans, slots, gap), batch_id)
 
     changes = new_clean_lines(lines.where(has_known_customer()))
-    return StreamingJob(location, changes, store, lambda: sessions.read().drop("first_batch"))
+    return StreamingJob(location, changes, store, sessions.read)
 
 
 def _invoice_slots(clean: DataFrame, gap: int) -> DataFrame:
@@ -75,22 +79,20 @@ def _touched_spans(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame
     )
 
 
-def _session_changes(spans: DataFrame, invoice_slots: AppendTable, gap: int) -> DataFrame:
+def _session_changes(spans: DataFrame, invoice_slots: KeyedTable, gap: int) -> DataFrame:
     """The sessions that the spans form, and removals for the stored ones that they swallow.
 
     An invoice can reach into two sessions that now unite, so orders are counted afresh. That
-    needs only the batches since the oldest of these sessions began.
+    needs only the slots of the days that these sessions cover.
     """
     first_slot, last_slot = _slot("first_time", gap), _slot("last_time", gap)
-    reach = spans.agg(F.min(first_slot), F.max(last_slot), F.min("first_batch"))
-    earliest, latest, first_batch = reach.first()
-    since = invoice_slots.last_batch() if first_batch is None else first_batch
-    nearby = invoice_slots.read(since).where(F.col("slot").between(earliest, latest))
+    days = spans.select(F.explode(F.sequence(_day(first_slot, gap), _day(last_slot, gap))))
+    nearby = invoice_slots.read([row[0] for row in days.distinct().collect()])
 
     merged = _merge_spans(spans, *_SESSION_KEY)
     current = (
         merged.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        .join(nearby.select("customer_id", "slot", "invoice_no"), ["customer_id", "slot"])
+        .join(nearby, ["customer_id", "slot"])
         .groupBy(merged.columns)
         .agg(total_orders())
         .withColumns({"session_end": F.col("last_time"), "removed": F.lit(False)})
@@ -107,10 +109,14 @@ def _merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
         F.max("last_time").alias("last_time"),
         F.sum("line_count").alias("line_count"),
         money_sum("total_revenue").alias("total_revenue"),
-        F.min("first_batch").alias("first_batch"),
     )
 
 
 def _slot(time: str, gap: int) -> Column:
     micros = clock_micros(F.col(time))
     return F.call_function("div", micros - F.pmod(micros, gap), F.lit(gap))
+
+
+def _day(slot: Column, gap: int) -> Column:
+    """The day, counted from 1970, on which a slot begins."""
+    return F.floor(slot * gap / _DAY_MICROS)

@@ -9,15 +9,16 @@ Resampling", 2023). A fixed threshold takes the place of resampling, so verdicts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import computed_once, id_and_text, id_sample, let, worded_lines, words
+from tillroll.llm.corpus import computed_once, id_and_text, let, worded_lines, words
 from tillroll.operators.relational import join_null_safe
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, release
 
 BUCKETS = 2**18
 
 # Log ratios are whole millionths, so that their sum does not depend on the order of adding.
 _SCALE = 1_000_000
 _ROW = ["doc_id", "text_hash"]
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def judge_quality(
@@ -54,26 +55,25 @@ def judge_quality(
     )
 
 
-def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, max_trusted: int = 200_000, smoothing: float = 30.0
-) -> DataFrame:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 30.0) -> DataFrame:
     """``(bucket, ratio)``: how much likelier each bucket is in trusted text than in all ``docs``.
 
-    ``trusted`` holds the ``doc_id`` of good documents, of which at most ``max_trusted`` are drawn
-    by hash. The corpus side counts every document. ``smoothing`` is added to each trusted count,
-    and the same share to the corpus, so that a good text is not blamed for rare n-grams that the
-    trusted ones merely happen to lack. Without trusted text all ratios are zero.
+    ``trusted`` holds the ``doc_id`` of good documents. Both sides count every n-gram of all their
+    documents. ``smoothing`` is added to each trusted count, and the same share to the corpus, so
+    that a good text is not blamed for rare n-grams that the trusted ones merely happen to lack.
+    Without trusted text all ratios are zero.
     """
-    chosen = id_sample(trusted.select("doc_id").distinct(), max_trusted)
-    marked = id_and_text(docs).join(
-        F.broadcast(chosen.withColumn("is_trusted", F.lit(True))), "doc_id", "left"
-    )
+    ids = materialize(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct(), "ids")
+    # Broadcasting saves shuffling the texts, as long as the ids are few enough.
+    marks = F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
+    marked = id_and_text(docs).join(marks, "doc_id", "left")
     counts = materialize(
         _ngram_buckets(marked, "is_trusted")
         .groupBy("bucket")
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw")),
         "ngram-counts",
     )
+    release(ids)
     share = counts.agg(F.sum("trusted") / F.sum("raw")).first()[0] or 0.0
     ratio = F.log((F.col("trusted") + smoothing) / (F.col("raw") * share + smoothing))
     return counts.select("bucket", F.rint(ratio * _SCALE).cast("long").alias("ratio"))

@@ -6,13 +6,17 @@ single end-of-document token. From the second stage on, a row without an id is l
 rows that share an id one stays.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import lines, near_copies, passages, toxicity
+from tillroll.llm import lines, near_copies, packing, passages, toxicity
 from tillroll.llm.corpus import prepare_session
 from tillroll.llm.queries import read_table, toxicity_chain, training_sequences
-from tillroll.scratch import materialize, release
+from tillroll.scratch import discard_scratch, materialize, release
+from tillroll.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +68,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages, and store the sequences by length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    try:
+        packing.write_buckets(run(spark, options.data_dir), options.output)
+    finally:
+        discard_scratch(spark)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, where the documents have it, true to their shortened texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

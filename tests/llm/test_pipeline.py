@@ -40,7 +40,7 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
+def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, tmp_path, own_scratch):
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "row cut class_id toxic")
     columns, texts = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -58,9 +58,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     expected.update({105: f"{prose(90, 105)} ()", 106: f"[] {prose(90, 106)}"})
     assert without_passages == expected
 
-    sequences = corpus_pipeline.run(spark, folder)
-    assert_same_rows(sequences, corpus_pipeline.pack(spark, docs, folder))
-    assert {row.doc_id for row in sequences.select("doc_id").collect()} == expected.keys()
+    packed = corpus_pipeline.pack(spark, docs, folder).toArrow()
+    assert set(packed["doc_id"].to_pylist()) == expected.keys()
+    corpus_pipeline.main([folder, str(tmp_path / "packed")])
+    stored = spark.read.parquet(str(tmp_path / "packed"))
+    assert_same_rows(stored.select(packed.column_names), packed)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tillroll.functions.lines import has_invoice, has_stock_code
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.overlaps import after, overlapping_members
 from tillroll.operators.relational import spread, stack
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, release
+from tillroll.session import run_together
 
 MIN_BASKETS = 10
 MIN_SUPPORT = 0.002
@@ -19,15 +21,15 @@ MIN_SUPPORT = 0.002
 def product_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Every pair of codes in at least ``min_baskets`` baskets, with its confidences and lift."""
     items = _basket_items(sales)
-    pairs = overlapping_members(items, min_baskets).toDF(
-        "code_a", "code_b", "pair_baskets", "baskets_a", "baskets_b"
-    )
+    steps = [partial(overlapping_members, items, min_baskets), partial(_basket_count, items)]
+    pairs, all_baskets = run_together(sales.sparkSession, steps)
+    pairs = pairs.toDF("code_a", "code_b", "pair_baskets", "baskets_a", "baskets_b")
     confidence_ab = F.col("pair_baskets") / F.col("baskets_a")
     return pairs.select(
         "*",
         confidence_ab.alias("confidence_ab"),
         (F.col("pair_baskets") / F.col("baskets_b")).alias("confidence_ba"),
-        (confidence_ab * _basket_count(items) / F.col("baskets_b")).alias("lift"),
+        (confidence_ab * all_baskets / F.col("baskets_b")).alias("lift"),
     )
 
 
@@ -94,8 +96,11 @@ def _frequent_sets(
         .agg(F.sort_array(F.collect_list("stock_code")).alias("tail"))
         .select(F.array().cast("array<string>").alias("prefix"), "tail", F.lit(1).alias("baskets"))
     )
+    superseded = []
     while not levels[-1].isEmpty():
-        heads = _split_off_heads(_narrow_tails(heads, levels[-1]))
+        tails = _narrow_tails(heads, levels[-1])
+        release(*superseded)
+        heads, superseded = _split_off_heads(tails), [tails]
         grown = (
             heads.select("prefix", F.explode("tail").alias("last"), "baskets")
             .groupBy("prefix", "last")

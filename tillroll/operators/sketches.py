@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,6 +20,9 @@ _QUANTILE_ACCURACY = 2_000
 # A frequent value's count is off by at most 3.5 parts in this many of the rows.
 _TRACKED_VALUES = 10_000
 
+# Summaries are merged in two levels, so that no task gets one from every other.
+_TASKS_PER_MERGE = 1_000
+
 _QUANTILE_MEASURES = ["quantity", "unit_price", "revenue"]
 _PERIOD_LEVELS = {
     "country_year": ("country", "year"),
@@ -33,11 +36,9 @@ def unique_counts(raw: DataFrame) -> DataFrame:
     """The profile's cardinalities and the number of distinct rows, from one scan."""
     counted = {metric: [column] for metric, column in CARDINALITIES.items()}
     counted["unique_rows"] = LINE_COLUMNS
-    estimates = (
-        F.hll_sketch_estimate(_distinct_sketch(fingerprint(*columns))).alias(metric)
-        for metric, columns in counted.items()
-    )
-    return as_metrics(raw.agg(*estimates), "estimate")
+    sketches = (_distinct_sketch(fingerprint(*of)).alias(name) for name, of in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return as_metrics(_by_tasks(raw).agg(*sketches).agg(*estimates), "estimate")
 
 
 def line_quantiles(clean: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
@@ -68,12 +69,20 @@ def frequent_values(raw: DataFrame, min_share: float = 0.005) -> DataFrame:
     most_above_cutoff = math.ceil(1 / cutoff)
     tracked = max(_TRACKED_VALUES, 20 * most_above_cutoff)
 
+    def sketch(column: str) -> Column:
+        arguments = F.col(column), F.lit(tracked)
+        return F.call_function("approx_top_k_accumulate", *arguments).alias(column)
+
     def leaders(column: str) -> Column:
-        arguments = F.col(column), F.lit(most_above_cutoff), F.lit(tracked)
-        return F.call_function("approx_top_k", *arguments).alias(column)
+        merged = F.call_function("approx_top_k_combine", F.col(column), F.lit(tracked))
+        arguments = merged, F.lit(most_above_cutoff)
+        return F.call_function("approx_top_k_estimate", *arguments).alias(column)
 
     return (
-        raw.agg(F.count("*").alias("total_rows"), *map(leaders, columns))
+        _by_tasks(raw)
+        .agg(F.count("*").alias("rows"), *map(sketch, columns))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), *map(leaders, columns))
         .unpivot("total_rows", columns, "column_name", "leaders")
         .select("*", F.inline("leaders").alias("value", "estimated_rows"))
         .where(F.col("value").isNotNull())
@@ -108,5 +117,9 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _by_tasks(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+
+
 def _distinct_sketch(hashes: Column) -> Column:
     return F.hll_sketch_agg(hashes, _HLL_REGISTER_BITS)

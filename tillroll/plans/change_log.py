@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import with_sale_columns
 from tillroll.operators.deliveries import VERSION
-from tillroll.operators.relational import no_rows, stack
+from tillroll.operators.relational import join_totals, no_rows, stack
 from tillroll.plans.tables import CHANGES, CLEAN
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.warehouse import Warehouse
@@ -82,8 +82,8 @@ def merged_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def starting_lines(changes: DataFrame) -> DataFrame:
-    """The lines that each merged invoice had until a merge first replaced them."""
+def starting_lines(changes: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The lines that the given invoices had until a merge first replaced them."""
     firsts = changes.where(has_role(FIRST_DELIVERED)).groupBy("invoice_no")
-    latest = firsts.agg(F.max("change_no").alias("change_no"))
-    return lines_in(changes.join(latest, ["invoice_no", "change_no"], "left_semi"), BEFORE)
+    latest = firsts.agg(F.max("change_no").alias("change_no")).join(invoices, "invoice_no")
+    return lines_in(join_totals(changes, latest, ["invoice_no", "change_no"], "left_semi"), BEFORE)

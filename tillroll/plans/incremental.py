@@ -85,9 +85,9 @@ def roll_back_merges(warehouse: Warehouse, restore_point: datetime) -> DataFrame
     if not invoices.isEmpty():
         earlier = versions.where(~is_later).join(invoices, "invoice_no", "left_semi")
         latest = deliveries.latest_versions(earlier)
-        rows = changes.join(earlier, [*_VERSION_KEY, "change_no"], "left_semi")
+        rows = join_totals(changes, earlier, [*_VERSION_KEY, "change_no"], "left_semi")
         unversioned = invoices.join(latest, "invoice_no", "left_anti")
-        starting = change_log.starting_lines(changes).join(unversioned, "invoice_no", "left_semi")
+        starting = change_log.starting_lines(changes, unversioned)
         restored = stack([deliveries.replacement_lines(rows, latest), starting])
         entry = {AFTER: restored, UNDONE: versions.where(is_later)}
         _apply(warehouse, invoices, *_log_replacement(warehouse, invoices, entry))

@@ -136,7 +136,9 @@ def _moved(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """The members of buckets with several classes, each with the ``tiles`` that need it."""
-    classes = members.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
+    # A text cannot be split, so a finer grid would only copy a huge one more often.
+    size = F.sum(F.least("size", F.lit(tile_bytes // 2))).alias("size")
+    classes = members.groupBy("bucket", "class_id").agg(size)
     buckets = classes.groupBy("bucket").agg(
         F.sum("size").alias("total"), F.max(F.struct("size", "class_id")).alias("largest")
     )

@@ -31,6 +31,8 @@ class Shingles(NamedTuple):
 
 def shingles_of(texts: pa.Array, width: int) -> Shingles:
     """The runs of ``width`` words. A shorter text is one shingle, and a blank one has none."""
+    if len(texts) > 2 ** (64 - _HASH_BITS):
+        raise ValueError("Too many texts for one block of shingles")
     words = words_of(texts)
     # Zeros follow each text, so that no shingle reaches into the next.
     firsts = offsets_of(words.counts + width)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import apply_planning_defaults, set_missing
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+MOST_BROADCAST_IDS = 2_000_000
+
+_OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 
 # These bound memory and disk, and never change a result.
 _TEXT_SETTINGS = {
@@ -75,12 +77,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space. A null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{WHITE_SPACE}]+"), "")
+    spaced = F.coalesce(text, F.lit(""))
+    # Splitting at a single character needs no regular expression, which more than pays for this.
+    for character in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_word(text: Column) -> Column:
     """Tell whether a text is more than white space."""
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    return text.rlike(f"[^ {_OTHER_WHITE_SPACE}]")
 
 
 def worded_lines(text: Column) -> Column:

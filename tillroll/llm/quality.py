@@ -6,19 +6,19 @@ the two over its n-grams (Xie et al., "Data Selection for Language Models via Im
 Resampling", 2023). A fixed threshold takes the place of resampling, so verdicts are repeatable.
 """
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import computed_once, id_and_text, let, worded_lines, words
-from tillroll.operators.relational import join_null_safe
+from tillroll.llm.corpus import MOST_BROADCAST_IDS, computed_once, has_word, id_and_text, let, words
 from tillroll.scratch import materialize, release
 
 BUCKETS = 2**18
 
 # Log ratios are whole millionths, so that their sum does not depend on the order of adding.
 _SCALE = 1_000_000
-_ROW = ["doc_id", "text_hash"]
-_MOST_BROADCAST_IDS = 2_000_000
 
 
 def judge_quality(
@@ -37,22 +37,27 @@ def judge_quality(
     Other columns are ignored.
     """
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
-    # The ratios have at most one row per bucket.
-    scores = (
-        _ngram_buckets(rows, *_ROW)
-        .join(F.broadcast(log_ratios), "bucket", "left")
-        .groupBy(*_ROW)
-        .agg((F.sum(F.zeroifnull("ratio")) / F.count("*") / _SCALE).alias("log_ratio"))
+    rows = _statistics(rows, "doc_id", "text_hash", "words")
+    counts = rows.columns[3:]
+    ratios = _as_array(log_ratios)
+    ratio_sum = F.sum(ratios[F.col("unigram")] + ratios[F.col("bigram")])
+    # Repeated rows fall into one group, whose size tells how many of them to give back.
+    copies = F.count("*") / F.greatest(F.first("n_words"), F.lit(1))
+    scored = (
+        _ngram_buckets(rows)
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            *(F.first(name).alias(name) for name in counts),
+            F.try_divide(ratio_sum, 2 * _SCALE * F.count("word")).alias("log_ratio"),
+            copies.cast("int").alias("copies"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < min_words) | (100 * repeated > max_repeated_percent * n_words)
-    statistics = _statistics(rows, *_ROW)
-    return join_null_safe(statistics, scores.hint("rebalance"), _ROW, "left").select(
-        *statistics.drop("text_hash").columns,
-        failed.alias("base_failed"),
-        (~failed & (F.col("log_ratio") >= threshold).eqNullSafe(True)).alias("kept"),
-        "log_ratio",
-    )
+    kept = ~failed & (F.col("log_ratio") >= threshold).eqNullSafe(True)
+    verdicts = (failed.alias("base_failed"), kept.alias("kept"))
+    return scored.select("doc_id", *counts, *verdicts, "log_ratio")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 30.0) -> DataFrame:
@@ -65,18 +70,21 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 30.0)
     """
     ids = materialize(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct(), "ids")
     # Broadcasting saves shuffling the texts, as long as the ids are few enough.
-    marks = F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
+    marks = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
     marked = id_and_text(docs).join(marks, "doc_id", "left")
-    counts = materialize(
-        _ngram_buckets(marked, "is_trusted")
+    counts = (
+        _ngram_buckets(marked.select("is_trusted", words(F.col("text")).alias("words")))
+        .where(F.col("word").isNotNull())
+        .select("is_trusted", F.explode(F.array("unigram", "bigram")).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw")),
-        "ngram-counts",
+        .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
     )
+    with _room_for_all_buckets(docs.sparkSession):
+        counts = materialize(counts, "ngram-counts")
     release(ids)
     share = counts.agg(F.sum("trusted") / F.sum("raw")).first()[0] or 0.0
     ratio = F.log((F.col("trusted") + smoothing) / (F.col("raw") * share + smoothing))
-    return counts.select("bucket", F.rint(ratio * _SCALE).cast("long").alias("ratio"))
+    return counts.select("bucket", F.rint(ratio * _SCALE).cast("int").alias("ratio"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _statistics(rows: DataFrame, *keys: str) -> DataFrame:
     text, all_words = F.coalesce("text", F.lit("")), F.col("words")
     rows = computed_once(rows, "words", words(text))
-    rows = computed_once(rows, "windows", F.sort_array(_tagged_windows(all_words)))
+    rows = computed_once(rows, "windows", _window_hashes(all_words))
     counts = {
         "n_words": F.size(all_words),
         "word_chars": F.length(F.array_join(all_words, "")),
@@ -101,28 +109,28 @@ def _statistics(rows: DataFrame, *keys: str) -> DataFrame:
         "n_repeat_words": _repeated_words(all_words, F.col("windows")),
     }
     as_long = (count.cast("long").alias(name) for name, count in counts.items())
-    return rows.withColumn("lines", worded_lines(text)).select(*keys, *as_long)
+    lines = F.filter(F.split(text, "\n"), has_word)
+    return rows.withColumn("lines", lines).select(*keys, *as_long)
 
 
-def _tagged_windows(all_words: Column) -> Column:
-    """One number per run of three words: its hash in the upper half, its position in the lower.
+def _window_hashes(all_words: Column) -> Column:
+    """A 32-bit hash of each run of three words."""
 
-    Sorting plain numbers then brings equal runs together, at a fraction of the cost of structs.
-    """
+    def digest(word: Column, position: Column) -> Column:
+        return F.hash(F.concat(word, all_words[position + 1], all_words[position + 2]))
 
-    def tag(word: Column, position: Column) -> Column:
-        digest = F.xxhash64(word, all_words[position + 1], all_words[position + 2])
-        return F.shiftleft(digest, 32) + position
+    return F.transform(F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0))), digest)
 
-    return F.transform(F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0))), tag)
 
+def _repeated_words(all_words: Column, hashes: Column) -> Column:
+    """Few runs share a hash, and in most texts none. Only those are compared by their words."""
 
-def _repeated_words(all_words: Column, windows: Column) -> Column:
-    """Runs whose hashes meet a neighbour's are few. Only those are compared by their words."""
+    def suspected(tags: Column) -> Column:
+        def shares_hash(tag: Column, place: Column) -> Column:
+            neighbours = (F.shiftright(F.get(tags, place + step), 32) for step in (-1, 1))
+            return F.shiftright(tag, 32).isin(*neighbours)
 
-    def shares_hash(tag: Column, place: Column) -> Column:
-        neighbours = (F.shiftright(F.get(windows, place + step), 32) for step in (-1, 1))
-        return F.shiftright(tag, 32).isin(*neighbours)
+        return F.sort_array(F.transform(F.filter(tags, shares_hash), spelled))
 
     def spelled(tag: Column) -> Column:
         position = tag.bitwiseAND(2**32 - 1).cast("int")
@@ -137,16 +145,45 @@ def _repeated_words(all_words: Column, windows: Column) -> Column:
         positions = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    return let(F.sort_array(F.transform(F.filter(windows, shares_hash), spelled)), covered)
+    # A hash and a position in one number sort at a fraction of the cost of a struct.
+    tags = F.transform(hashes, lambda digest, at: F.shiftleft(digest.cast("long"), 32) + at)
+    are_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(are_distinct, 0).otherwise(let(let(F.sort_array(tags), suspected), covered))
 
 
-def _ngram_buckets(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys and a ``bucket``, for every word and every pair of a word and its successor."""
-    following = F.slice("words", 2, F.size("words")).alias("following")
-    ngrams = F.array(F.xxhash64("words"), F.xxhash64("words", F.lit(0), "following"))
-    return (
-        rows.select(*keys, words(F.col("text")).alias("words"))
-        .select(*keys, F.inline(F.arrays_zip("words", following)))
-        .select(*keys, F.explode(ngrams).alias("ngram"))
-        .select(*keys, F.col("ngram").bitwiseAND(BUCKETS - 1).alias("bucket"))
-    )
+def _ngram_buckets(rows: DataFrame) -> DataFrame:
+    """One row per ``word`` of the ``words``, or with a null one if there is none.
+
+    ``unigram`` is the word's bucket, and ``bigram`` that of the word with its successor.
+    """
+    others = rows.drop("words").columns
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    digest = F.xxhash64("word")
+    hashes = {"unigram": digest, "bigram": F.xxhash64(digest, "next_word")}
+    buckets = (h.bitwiseAND(BUCKETS - 1).cast("int").alias(name) for name, h in hashes.items())
+    exploded = rows.select(*others, F.inline_outer(pairs).alias("word", "next_word"))
+    return exploded.select(*others, "word", *buckets)
+
+
+def _as_array(log_ratios: DataFrame) -> Column:
+    """The ratios as one array by bucket. Its size is fixed, and a lookup is cheaper than a join."""
+    every_bucket = log_ratios.sparkSession.range(BUCKETS).toDF("bucket")
+    entries = F.collect_list(F.struct("bucket", F.zeroifnull("ratio").alias("ratio")))
+    return every_bucket.join(log_ratios, "bucket", "left").agg(F.sort_array(entries).ratio).scalar()
+
+
+@contextlib.contextmanager
+def _room_for_all_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let the generated hash map of an aggregation hold every bucket, which halves its cost."""
+    settings = {
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(BUCKETS.bit_length()),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

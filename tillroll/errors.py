@@ -22,7 +22,7 @@ class MissingColumnsError(TillrollError):
 
 
 class OccupiedFolderError(TillrollError):
-    """An export was pointed at a place that holds something other than an earlier export."""
+    """An export or a stream was pointed at a place that holds something other than its output."""
 
 
 class DataQualityError(TillrollError):

@@ -1,6 +1,7 @@
 """Gathering the small files that frequent appends leave in a table into few large ones."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,16 @@ def compact(
     The job can be restarted, and a second run changes no file.
     """
     warehouse.finish_pending(table)
-    compacted, size = set(), F.col("bytes")
+    compacted = {}
     # Gathered rows compress better, so a partition can turn out to need still fewer files.
-    while crowded := (
-        file_counts(warehouse, table)
-        .where(F.col("files") > 1 + F.floor(2 * size / target_bytes))
-        .select(*table.partition_by, F.ceil(size / target_bytes))
-        .collect()
-    ):
-        wanted = {tuple(partition): files for *partition, files in crowded}
+    while wanted := {
+        partition: files
+        for partition, files in _crowded(warehouse, table, target_bytes).items()
+        if files < compacted.get(partition, math.inf)
+    }:
         rows = warehouse.read(table).where(table.within(wanted))
         warehouse.replace_partitions(table, rows, list(wanted), files_each=list(wanted.values()))
-        compacted.update(wanted)
+        compacted |= wanted
     log.info("Compacted %d partitions of %s", len(compacted), table.name)
     return sorted(compacted)
 
@@ -43,3 +42,11 @@ def file_counts(warehouse: Warehouse, table: Table) -> DataFrame:
     stored = warehouse.read(table).select(*described)
     totals = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     return stored.distinct().groupBy(*table.partition_by).agg(*totals)
+
+
+def _crowded(warehouse: Warehouse, table: Table, target_bytes: int) -> dict[Partition, int]:
+    """The partitions that have too many files, each with the number that it needs."""
+    needed = F.col("bytes") / target_bytes
+    crowded = file_counts(warehouse, table).where(F.col("files") > 1 + F.floor(2 * needed))
+    rows = crowded.select(*table.partition_by, F.ceil(needed)).collect()
+    return {tuple(partition): files for *partition, files in rows}

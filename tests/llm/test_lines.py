@@ -57,14 +57,9 @@ def test_a_line_goes_at_exactly_the_threshold_even_if_its_match_went(spark):
     texts = ["a b c d\n\nx y z", "d c b a e\n \nx y z w\nb c d e", None, "x y z\r\nx  x y z"]
     docs = with_clashes(corpus(spark, texts), "line line_no matches size word")
     found = sorted(rows_of(strip_similar_lines(docs)))
-    assert [row[1:4] for row in found] == [
-        (2, 0, texts[0]),
-        (3, 2, " \nx y z w"),
-        (0, 0, None),
-        (2, 2, ""),
-    ]
-    assert [tuple(match.values()) for match in found[1][4]] == [(0, 0, 0), (3, 1, 0)]
-    assert found[0][4] == found[2][4] == []
+    assert [row[1:3] for row in found] == [(0, texts[0]), (2, " \nx y z w"), (0, None), (2, "")]
+    assert [tuple(match.values()) for match in found[1][3]] == [(0, 0, 0), (3, 1, 0)]
+    assert found[0][3] == found[2][3] == []
 
 
 def test_very_long_lines_and_texts_are_compared_whole(spark):

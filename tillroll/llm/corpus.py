@@ -87,8 +87,3 @@ def words(text: Column) -> Column:
 def has_word(text: Column) -> Column:
     """Tell whether a text is more than white space."""
     return text.rlike(f"[^ {_OTHER_WHITE_SPACE}]")
-
-
-def worded_lines(text: Column) -> Column:
-    """The lines of a text that have a word."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), has_word)

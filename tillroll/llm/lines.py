@@ -7,21 +7,36 @@ even a huge group of similar lines without listing its pairs. The lines that thi
 are then joined with all their candidates.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import mix
-from tillroll.llm.corpus import id_and_text, identified, let, shorten_texts, worded_lines, words
-from tillroll.llm.set_join import POSTING, Threshold, describe_lines, postings_of, propose_matches
+from tillroll.llm.arrays import mix, offsets_of, owners, ranges
+from tillroll.llm.corpus import (
+    MOST_BROADCAST_IDS,
+    id_and_text,
+    identified,
+    let,
+    shorten_texts,
+    words,
+)
+from tillroll.llm.set_join import (
+    POSTING,
+    Threshold,
+    describe_lines,
+    postings_of,
+    prefix_words,
+    propose_matches,
+)
 from tillroll.llm.tasks import (
     PARCELS,
+    blocks,
     column_of_tiles,
-    map_blocks,
+    group_in_turn,
     pack_parcels,
     row_of_tiles,
     share,
@@ -36,8 +51,7 @@ _LINE = ["doc_id", "line_no"]
 _MATCH = ["match_doc_id", "match_line_no"]
 _SET = ["digest", "size", "low_bits", "high_bits"]
 _SETS = (
-    "doc_id long, line_no int, size int, digest long, low_bits long, high_bits long, "
-    "prefix array<int>"
+    "doc_id long, line_no int, size int, digest long, low_bits long, high_bits long, prefix binary"
 )
 _PROPOSALS = (
     "doc_id long, line_no int, word int, size int, rest int, low_bits long, high_bits long, "
@@ -61,8 +75,7 @@ def later_matches(
     effect on which lines are found.
     """
     docs, least = identified(id_and_text(docs)), Threshold.of(threshold)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sets = materialize(_word_sets(docs, lines, least, ranked_words), "line-sets")
+    sets = materialize(_word_sets(docs, least, ranked_words), "line-sets")
     distinct = sets.groupBy(*_SET).agg(
         F.min(F.struct(*_LINE)).alias("first"),
         F.count("*").alias("copies"),
@@ -73,8 +86,7 @@ def later_matches(
     copies = sets.join(originals, _SET).where(_is_later()).select(*_LINE, *_MATCH)
 
     postings = materialize(_proposals(distinct, least, bucket_postings, max_partners), "postings")
-    texts = lines.join(postings.select(*_LINE).distinct(), _LINE, "left_semi")
-    texts = materialize(texts, "candidate-lines")
+    texts = materialize(_texts_of(postings, docs), "candidate-lines")
     closest = materialize(_verified(postings.where(_is_later()), texts, least), "closest-matches")
     in_doubt = postings.where("has_more").join(closest, _LINE, "left_anti")
     in_doubt = materialize(in_doubt, "doubtful-postings")
@@ -86,17 +98,16 @@ def later_matches(
 
 
 def strip_similar_lines(docs: DataFrame, **options: float) -> DataFrame:
-    """``(doc_id, n_lines, n_removed, text, matches)`` for every document.
+    """``(doc_id, n_removed, text, matches)`` for every document.
 
     ``text`` lacks the lines that :func:`later_matches` finds, and ``matches`` lists each of them
-    with the line that it repeats. ``n_lines`` counts the lines with a word. Null stays null.
+    with the line that it repeats. A null text stays null.
     """
     docs = identified(id_and_text(docs))
     listed = F.sort_array(F.collect_list(F.struct("line_no", *_MATCH))).alias("matches")
     matches = later_matches(docs, **options).groupBy("doc_id").agg(listed)
     return docs.join(matches, "doc_id", "left").select(
         "doc_id",
-        F.size(worded_lines(F.col("text"))).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("matches")).cast("long").alias("n_removed"),
         _without_lines(F.col("text"), F.col("matches.line_no")).alias("text"),
         F.coalesce("matches", F.array()).alias("matches"),
@@ -133,37 +144,75 @@ def _is_later() -> Column:
     return (F.col("doc_id") > F.col("match_doc_id")) | in_later_line
 
 
-def _word_sets(docs: DataFrame, lines: DataFrame, least: Threshold, ranked_words: int) -> DataFrame:
+def _word_sets(docs: DataFrame, least: Threshold, ranked_words: int) -> DataFrame:
     counts = materialize(count_words(docs, lambda texts: words_of(texts).hashes()), "word-counts")
     frequent = share(docs.sparkSession, most_frequent(counts, ranked_words).index)
     release(counts)
-    return map_blocks(lines, lambda block: describe_lines(block, frequent.value, least), _SETS)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in blocks(map(_split_lines, batches)):
+            yield pa.record_batch(describe_lines(lines, frequent.value, least))
+
+    return docs.mapInArrow(describe, _SETS)
+
+
+def _split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
+    lines = pc.split_pattern(docs["text"], "\n")
+    counts = lines.value_lengths().fill_null(0).to_numpy()
+    columns = [docs["doc_id"].take(owners(counts)), np.int32(ranges(0, counts)), lines.flatten()]
+    return pa.record_batch(columns, names=[*_LINE, "line"])
+
+
+def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line`` at each of the given places. Only documents with such a place are split."""
+
+    def picked(all_lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, all_lines[number]))
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    # While the ids are few enough to broadcast, all other texts stay out of the shuffle.
+    if wanted.count() <= MOST_BROADCAST_IDS:
+        docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    found = F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
+    return docs.join(wanted, "doc_id").select("doc_id", found)
+
+
+def _overfull_buckets(sets: DataFrame, buckets: int, bucket_size: int) -> dict[int, int]:
+    """Into how many parts each bucket with far too many postings is to be split."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = np.unique(prefix_words(batch)[0] % buckets, return_counts=True)
+            yield pa.record_batch(list(counted), names=["bucket", "size"])
+
+    partial = sets.select("prefix").mapInArrow(count, "bucket long, size long")
+    sizes = partial.groupBy("bucket").agg(F.ceil(F.sum("size") / bucket_size).alias("parts"))
+    return dict(sizes.where(F.col("parts") > 4).collect())
 
 
 def _proposals(sets: DataFrame, least: Threshold, bucket_size: int, max_partners: int) -> DataFrame:
     """Deal the postings into buckets by word and filter each. An overfull bucket is dealt again."""
     expected = F.sum(F.col("size") * (1 - least.shared / least.total) + 1)
     buckets = 1 + int(sets.agg(expected).first()[0] or 0) // bucket_size
-    bucket = F.pmod("word", F.lit(buckets))
-    sizes = sets.select(F.explode("prefix").alias("word")).groupBy(bucket).count()
-    overfull = sizes.where(F.col("count") > 4 * bucket_size).collect()
-    parts = {number: math.ceil(size / bucket_size) for number, size in overfull}
+    parts = _overfull_buckets(sets, buckets, bucket_size)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts_of = np.ones(buckets, np.int64)
         parts_of[list(parts)] = list(parts.values())
+        first_part = offsets_of(parts_of)
         for batch in batches:
             postings = postings_of(batch)
             bucket = postings["word"].astype(np.int64) % buckets
             lot = mix((postings["doc_id"] ^ postings["line_no"]).view(np.uint64)).view(np.int64)
-            yield pack_parcels(postings, bucket + buckets * (lot % parts_of[bucket]))
+            yield pack_parcels(postings, first_part[bucket] + lot % parts_of[bucket])
 
     def propose(parcels: pa.Table) -> pa.Table:
-        is_whole = parcels["bucket"][0].as_py() % buckets not in parts
-        return propose_matches(unpack_parcels(parcels, POSTING), least, max_partners, is_whole)
+        postings = unpack_parcels(parcels, POSTING)
+        is_whole = int(postings["word"][0]) % buckets not in parts
+        return propose_matches(postings, least, max_partners, is_whole)
 
     parcels = sets.drop("digest", "copies").mapInArrow(deal, PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(propose, _PROPOSALS)
+    return group_in_turn(parcels, "bucket").applyInArrow(propose, _PROPOSALS)
 
 
 def _all_candidates(

@@ -14,7 +14,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tillroll.llm.arrays import list_array, mix, offsets_of, owners, ranges, runs, slices_of_weight
+from tillroll.llm.arrays import (
+    binary_array,
+    bytes_of,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    slices_of_weight,
+)
 from tillroll.llm.texts import words_of
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
@@ -81,24 +90,31 @@ def describe_lines(lines: pa.RecordBatch, frequent: pd.Index, threshold: Thresho
     bits = 1 << (hashes >> 32 & 63)
     high_bits = np.bitwise_xor.reduceat(bits * (hashes < 0), starts)
     prefix_sizes = sizes - threshold.smallest_partner(sizes) + 1
+    prefixes = hashes[ranges(starts, prefix_sizes)].astype(np.int32)
     return {
         **{name: lines[name].take(line_of[starts]) for name in ("doc_id", "line_no")},
         "size": sizes.astype(np.int32),
         "digest": np.add.reduceat(hashes, starts),
         "low_bits": np.bitwise_xor.reduceat(bits, starts) ^ high_bits,
         "high_bits": high_bits,
-        "prefix": list_array(hashes[ranges(starts, prefix_sizes)].astype(np.int32), prefix_sizes),
+        "prefix": binary_array(prefixes, prefix_sizes),
     }
 
 
+def prefix_words(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all prefixes in a row, and how many each set has."""
+    data, offsets = bytes_of(sets["prefix"])
+    return data.view(np.int32).astype(np.int64), np.diff(offsets) // 4
+
+
 def postings_of(sets: pa.RecordBatch) -> np.ndarray:
     """One record for each word of the prefix of each set."""
-    counts = sets["prefix"].value_lengths().to_numpy()
+    words, counts = prefix_words(sets)
     per_set = np.empty(len(sets), POSTING)
     for name in ("doc_id", "line_no", "size", "low_bits", "high_bits"):
         per_set[name] = sets[name].to_numpy()
     postings = per_set.repeat(counts)
-    postings["word"] = sets["prefix"].flatten().to_numpy()
+    postings["word"] = words
     postings["rest"] = postings["size"] - ranges(0, counts)
     return postings
 

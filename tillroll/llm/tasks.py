@@ -8,14 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillroll.llm.arrays import binary_array, bytes_of, runs, slices_of_weight
 
 BLOCK_BYTES = 2**19
-PARCELS = "bucket long, records binary"
+PARCELS = "bucket int, records binary"
 
 _ROW_BYTES = 128
 
@@ -76,7 +76,7 @@ def pack_parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets)
     starts, lengths = runs(buckets[order])
     parcels = binary_array(records.take(order), lengths)
-    return pa.record_batch({"bucket": buckets[order[starts]], "records": parcels})
+    return pa.record_batch({"bucket": np.int32(buckets[order[starts]]), "records": parcels})
 
 
 def unpack_parcels(parcels: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
@@ -84,6 +84,12 @@ def unpack_parcels(parcels: pa.Table | pa.RecordBatch, record: np.dtype) -> np.n
     return bytes_of(parcels["records"])[0].view(record)
 
 
+def group_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by consecutive numbers, dealt to partitions in turn. Hashing would pile some up."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, F.col(number)).groupBy(number)
+
+
 def row_of_tiles(key: Column, rows: Column, columns: Column) -> Column:
     """The numbers of the tiles in the row of a grid that ``key`` hashes to.
 

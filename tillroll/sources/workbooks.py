@@ -47,7 +47,8 @@ def require_workbooks(spark: SparkSession, folder: str) -> None:
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every file of a folder whose name ends in .xlsx, in any case, as in :func:`decode`."""
-    return stack([decode(_scan(spark, folder)), skipped_workbooks(spark, folder)])
+    scan = _scan(spark, folder)
+    return stack([decode(scan), _skipped_by(scan, folder)])
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -68,12 +69,7 @@ def each_file_once(batch: DataFrame) -> DataFrame:
 
 def skipped_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """An ``error`` for each file that no scan ever sees: the empty ones and the hidden ones."""
-    listed = _named(files.list_paths(spark, folder, _FILE_PATTERN))
-    error = F.when(
-        F.col("file_name").rlike("^[_.]"), "The name starts with _ or a dot, which hides the file"
-    ).otherwise("The file is empty")
-    skipped = listed.join(_scan(spark, folder).select("file_name"), "file_name", "left_anti")
-    return skipped.select(_workbook_id().alias("workbook_id"), "file_name", error.alias("error"))
+    return _skipped_by(_scan(spark, folder), folder)
 
 
 def decode(workbook_files: DataFrame) -> DataFrame:
@@ -90,6 +86,15 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return _named(spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN))
 
 
+def _skipped_by(scan: DataFrame, folder: str) -> DataFrame:
+    listed = _named(files.list_paths(scan.sparkSession, folder, _FILE_PATTERN))
+    error = F.when(
+        F.col("file_name").rlike("^[_.]"), "The name starts with _ or a dot, which hides the file"
+    ).otherwise("The file is empty")
+    skipped = listed.join(scan.select("file_name"), "file_name", "left_anti")
+    return skipped.select(_workbook_id().alias("workbook_id"), "file_name", error.alias("error"))
+
+
 def _named(found: DataFrame) -> DataFrame:
     return found.withColumn("file_name", F.substring_index("path", "/", -1))
 

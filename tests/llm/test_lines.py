@@ -53,6 +53,14 @@ def test_matches_equal_brute_force(spark, threshold, limits):
     assert_exact(found, enumerate(texts), Fraction(threshold))
 
 
+@pytest.mark.parametrize("most_split", [0, 2])
+def test_overfull_buckets_that_are_not_split_lose_no_match(spark, monkeypatch, most_split):
+    monkeypatch.setattr("tillroll.llm.lines._MOST_SPLIT_BUCKETS", most_split)
+    texts = [edited(prose(30, n % 3), n % 5, n) for n in range(300)]
+    found = rows_of(later_matches(corpus(spark, texts), bucket_postings=10))
+    assert_exact(found, enumerate(texts))
+
+
 def test_a_line_goes_at_exactly_the_threshold_even_if_its_match_went(spark):
     texts = ["a b c d\n\nx y z", "d c b a e\n \nx y z w\nb c d e", None, "x y z\r\nx  x y z"]
     docs = with_clashes(corpus(spark, texts), "line line_no matches size word")

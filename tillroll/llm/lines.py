@@ -8,6 +8,7 @@ are then joined with all their candidates.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import mix, offsets_of, owners, ranges
+from tillroll.llm.arrays import find_sorted, mix, offsets_of, owners, ranges
 from tillroll.llm.corpus import (
     MOST_BROADCAST_IDS,
     id_and_text,
@@ -57,6 +58,8 @@ _PROPOSALS = (
     "doc_id long, line_no int, word int, size int, rest int, low_bits long, high_bits long, "
     "match_doc_id long, match_line_no int, has_more boolean"
 )
+# Bounds the broadcast list of overfull buckets at 16 MB. Any beyond the largest stay in one piece.
+_MOST_SPLIT_BUCKETS = 2**20
 
 
 def later_matches(
@@ -177,39 +180,54 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id").select("doc_id", found)
 
 
-def _overfull_buckets(sets: DataFrame, buckets: int, bucket_size: int) -> dict[int, int]:
-    """Into how many parts each bucket with far too many postings is to be split."""
+class _Buckets(NamedTuple):
+    """Postings meet in one of ``whole`` buckets by word, or else in a part of an overfull one."""
+
+    whole: int
+    overfull: np.ndarray
+    # Where the part numbers of each overfull bucket start and end. They follow the whole buckets.
+    borders: np.ndarray
+
+    def of(self, postings: np.ndarray) -> np.ndarray:
+        """The number of the bucket, or of the part, that each posting goes to."""
+        buckets = postings["word"].astype(np.int64) % self.whole
+        found = find_sorted(self.overfull, buckets)
+        moved = np.flatnonzero(found >= 0)
+        firsts, ends = self.borders[found[moved]], self.borders[found[moved] + 1]
+        lots = mix((postings["doc_id"][moved] ^ postings["line_no"][moved]).view(np.uint64))
+        buckets[moved] = firsts + lots.view(np.int64) % (ends - firsts)
+        return buckets
+
+
+def _plan_buckets(sets: DataFrame, least: Threshold, bucket_size: int) -> _Buckets:
+    """Enough buckets for all postings, with those split that would get far too many."""
+    expected = F.sum(F.col("size") * (1 - least.shared / least.total) + 1)
+    whole = 1 + int(sets.agg(expected).first()[0] or 0) // bucket_size
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = np.unique(prefix_words(batch)[0] % buckets, return_counts=True)
+            counted = np.unique(prefix_words(batch)[0] % whole, return_counts=True)
             yield pa.record_batch(list(counted), names=["bucket", "size"])
 
     partial = sets.select("prefix").mapInArrow(count, "bucket long, size long")
     sizes = partial.groupBy("bucket").agg(F.ceil(F.sum("size") / bucket_size).alias("parts"))
-    return dict(sizes.where(F.col("parts") > 4).collect())
+    largest_first = sizes.where(F.col("parts") > 4).orderBy(F.desc("parts"), "bucket")
+    split = largest_first.limit(_MOST_SPLIT_BUCKETS).toArrow().sort_by("bucket")
+    overfull, parts = (column.to_numpy() for column in split.columns)
+    return _Buckets(whole, overfull, whole + offsets_of(parts))
 
 
 def _proposals(sets: DataFrame, least: Threshold, bucket_size: int, max_partners: int) -> DataFrame:
-    """Deal the postings into buckets by word and filter each. An overfull bucket is dealt again."""
-    expected = F.sum(F.col("size") * (1 - least.shared / least.total) + 1)
-    buckets = 1 + int(sets.agg(expected).first()[0] or 0) // bucket_size
-    parts = _overfull_buckets(sets, buckets, bucket_size)
+    """Deal the postings into buckets by word, and filter each."""
+    buckets = share(sets.sparkSession, _plan_buckets(sets, least, bucket_size))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_of = np.ones(buckets, np.int64)
-        parts_of[list(parts)] = list(parts.values())
-        first_part = offsets_of(parts_of)
-        for batch in batches:
-            postings = postings_of(batch)
-            bucket = postings["word"].astype(np.int64) % buckets
-            lot = mix((postings["doc_id"] ^ postings["line_no"]).view(np.uint64)).view(np.int64)
-            yield pack_parcels(postings, first_part[bucket] + lot % parts_of[bucket])
+        for postings in map(postings_of, batches):
+            yield pack_parcels(postings, buckets.value.of(postings))
 
     def propose(parcels: pa.Table) -> pa.Table:
-        postings = unpack_parcels(parcels, POSTING)
-        is_whole = int(postings["word"][0]) % buckets not in parts
-        return propose_matches(postings, least, max_partners, is_whole)
+        is_whole = parcels["bucket"][0].as_py() < buckets.value.whole
+        return propose_matches(unpack_parcels(parcels, POSTING), least, max_partners, is_whole)
 
     parcels = sets.drop("digest", "copies").mapInArrow(deal, PARCELS)
     return group_in_turn(parcels, "bucket").applyInArrow(propose, _PROPOSALS)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,16 @@ def test_new_texts_are_identified_and_few_are_rejected(spark, identifier):
     assert 0 < sum(row[4] for row in found) < 0.12 * len(found)
 
 
+def test_copies_and_ids_change_neither_model_nor_calibration(spark):
+    texts = [prose(30, n, SYLLABLES["north"]) for n in range(100)]
+    plain, flooded = (
+        fit_identifier(frame(spark, [(*row, "north") for row in rows], LABELLED), 3, 30, 0.2)
+        for rows in (enumerate(texts), enumerate(texts[:2] * 5000 + texts))
+    )
+    assert plain.limits[0] < 10
+    np.testing.assert_equal(tuple(flooded), tuple(plain))
+
+
 def test_an_unknown_language_is_rejected(identifier):
     found = identifier.identify(pa.array([prose(40, 1, "wu xu fy gy".split()), "漢字漢字"]))
     assert found["rejected"].all() and set(found["lang_pred"].to_pylist()) <= set(SYLLABLES)

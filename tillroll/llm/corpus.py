@@ -50,6 +50,11 @@ def id_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored short rows for broadcast if they are few, which spares the texts a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_IDS else keys
+
+
 def shorten_texts(
     docs: DataFrame, cuts: DataFrame, remainder: Callable[[Column, Column], Column]
 ) -> DataFrame:

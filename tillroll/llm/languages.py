@@ -24,7 +24,7 @@ from tillroll.llm.arrays import (
     mix,
     offsets_of,
 )
-from tillroll.llm.corpus import id_and_text
+from tillroll.llm.corpus import broadcast_if_few, id_and_text
 from tillroll.llm.tasks import BLOCK_BYTES, block_udf, map_blocks, share
 from tillroll.llm.texts import code_points
 from tillroll.scratch import materialize, release
@@ -84,10 +84,11 @@ def fit_identifier(
 
     At most ``max_documents`` documents per language are used, drawn by hash and each in full.
     One in five of them is set aside for calibration, which aims at wrongly rejecting the share
-    ``false_rejections``. A language with too few documents for that rejects nothing. Rows
-    without a language or without a letter are ignored.
+    ``false_rejections``. A language with too few documents for that rejects nothing. Equal texts
+    count once, so copies neither crowd the sample nor pass for unseen text. Rows without a
+    language or without a letter are ignored.
     """
-    sample = materialize(_sample(docs, max_documents), "language-sample")
+    sample = _sample(docs, max_documents)
     set_aside = F.col("draw") % _CALIBRATE_ON_ONE_IN == 0
     models = _train(sample.where(~set_aside), order)
     identifier = _calibrate(models, sample.where(set_aside), false_rejections)
@@ -199,20 +200,22 @@ def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) ->
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """``(lang, text, draw)``. A first cut by rate keeps a large language out of the window."""
+    """Stored ``(lang, text, draw)``. A cut by rate keeps a large language out of the window."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    labelled = id_and_text(docs, F.col("lang").cast("string")).where(usable)
-    # One row per language.
-    rates = labelled.groupBy("lang").agg((2 * size / F.count("*")).alias("rate"))
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52
-    return (
-        labelled.join(F.broadcast(rates), "lang")
-        .withColumn("lot", lot)
+    labelled = docs.select(*(F.col(name).cast("string") for name in ("lang", "text"))).where(usable)
+    rate = 2 * size / F.approx_count_distinct("text")
+    rates = materialize(labelled.groupBy("lang").agg(rate.alias("rate")), "language-rates")
+    sample = (
+        labelled.join(broadcast_if_few(rates), "lang")
+        .withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
         .where(F.col("lot") < F.col("rate"))
+        .distinct()
         .withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("draw") <= size)
-        .select("lang", "text", "draw")
     )
+    sample = materialize(sample.select("lang", "text", "draw"), "language-sample")
+    release(rates)
+    return sample
 
 
 def _train(sample: DataFrame, order: int) -> dict[str, list[Level]]:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import MOST_BROADCAST_IDS, computed_once, has_word, id_and_text, let, words
+from tillroll.llm.corpus import broadcast_if_few, computed_once, has_word, id_and_text, let, words
 from tillroll.scratch import materialize, release
 
 BUCKETS = 2**18
@@ -69,9 +69,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 30.0)
     Without trusted text all ratios are zero.
     """
     ids = materialize(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct(), "ids")
-    # Broadcasting saves shuffling the texts, as long as the ids are few enough.
-    marks = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
-    marked = id_and_text(docs).join(marks, "doc_id", "left")
+    marked = id_and_text(docs).join(broadcast_if_few(ids), "doc_id", "left")
     counts = (
         _ngram_buckets(marked.select("is_trusted", words(F.col("text")).alias("words")))
         .where(F.col("word").isNotNull())

@@ -1,6 +1,7 @@
 """Sampled segmentations: their distribution, their seeds and their round trip."""
 
 import math
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -47,6 +48,38 @@ def test_segmentations_come_as_often_as_their_weights_say(model, alpha):
         assert abs(counts[ids] - expected) < 5 * math.sqrt(expected) + 2
 
 
+def unigram_file(probabilities):
+    """A SentencePiece model of the unigram kind with byte fallback, as protocol buffer bytes."""
+
+    def message(field, content):
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    def piece(text, kind, score=0.0):
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    unigram_with_byte_fallback = message(2, b"\x18\x01\x98\x02\x01")
+    fallback = (piece(f"<0x{value:02X}>", byte) for value in range(256))
+    listed = (piece(text, normal, math.log(chance)) for text, chance in probabilities.items())
+    return b"".join([piece("<unk>", unknown), *fallback, *listed, unigram_with_byte_fallback])
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(tmp_path):
+    # These pieces and probabilities are made up for the test.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file({"▁": 0.3, "a": 0.2, "b": 0.1, "▁a": 0.15, "ab": 0.25}))
+    model, library = PieceModel(str(path)), SentencePieceProcessor(model_file=str(path))
+
+    drawn = draw(model, ["ab"] * 20_000, alpha=1).to_pylist()
+    counts = Counter(" ".join(library.id_to_piece(ids)) for ids in drawn)
+    weights = {"▁ a b": 0.3 * 0.2 * 0.1, "▁a b": 0.15 * 0.1, "▁ ab": 0.3 * 0.25}
+    expected = {way: 20_000 * weight / sum(weights.values()) for way, weight in weights.items()}
+    assert counts == pytest.approx(expected, rel=0.1)
+
+    texts = ["ab a abba", "baa é aab"]
+    assert draw(model, texts, alpha=100).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text(" a▁\r"), min_size=1, max_size=5))
 def test_any_text_survives_the_round_trip(model, texts):

@@ -7,6 +7,8 @@ rows that share an id one stays.
 """
 
 import argparse
+import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,12 @@ from pyspark.sql import functions as F
 from tillroll.llm import lines, near_copies, packing, passages, toxicity
 from tillroll.llm.corpus import prepare_session
 from tillroll.llm.queries import read_table, toxicity_chain, training_sequences
+from tillroll.operators.relational import stack
 from tillroll.scratch import discard_scratch, materialize, release
 from tillroll.session import build_session
+from tillroll.sources.files import read_marker, write_marker
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,19 +74,53 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``work_dir`` and skip those found there.
+
+    A job that was stopped thus goes on after its last finished stage, unless an input file has
+    changed since. Every attempt writes to a new subfolder, and nothing in the folder is removed.
+    """
+    docs, labels = (read_table(spark, sf_dir, table) for table in ("documents", "labels"))
+    folder = f"{work_dir}/input-{_fingerprint(docs, labels):016x}"
+    for name, stage in STAGES:
+        marker = f"{folder}/{name}.done"
+        if not (attempt := read_marker(spark, marker)):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            write_marker(spark, marker, attempt)
+        docs = spark.read.parquet(f"{folder}/{attempt}")
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s gave %d rows", name, docs.count())
+    return docs
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run all stages, and store the sequences by length."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="keep each stage here; give it again to resume")
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        packing.write_buckets(run(spark, options.data_dir), options.output)
+        if options.work_dir:
+            sequences = resume(spark, options.data_dir, options.work_dir)
+        else:
+            sequences = run(spark, options.data_dir)
+        packing.write_buckets(sequences, options.output)
     finally:
         discard_scratch(spark)
 
 
+def _fingerprint(*tables: DataFrame) -> int:
+    """A hash of the path, size and time of each file that holds rows. It reads no column."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = stack(table.select(F.xxhash64(*facts).alias("file")) for table in tables)
+    return (files.distinct().agg(F.bit_xor("file")).first()[0] or 0) % 2**64
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, where the documents have it, true to their shortened texts."""
     if "n_chars" not in docs.columns:

@@ -1,6 +1,7 @@
 """The five stages together, on planted cases. The insult is a nonsense word made up for them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import edited, prose, with_clashes
@@ -65,6 +66,32 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, tmp_pa
     assert_same_rows(stored.select(packed.column_names), packed)
 
 
+def test_a_stopped_job_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch, own_scratch):
+    add_file(tmp_path / "documents.parquet", [document(n, "a") for n in range(3)], DOCUMENTS)
+    add_file(tmp_path / "labels.parquet", [], LABELS)
+    data_dir, work_dir, output = str(tmp_path), str(tmp_path / "work"), str(tmp_path / "packed")
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 0")
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped by the test").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", drop_first), ("b", fail_while_writing)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.resume(spark, data_dir, work_dir)
+    corpus_pipeline.STAGES[1] = ("b", corpus_pipeline.pack)
+    corpus_pipeline.main([data_dir, output, "--work-dir", work_dir])
+    assert_same_rows(spark.read.parquet(output).select("doc_id"), [(1,), (2,)])
+    assert calls == ["drop"]
+
+    add_file(tmp_path / "documents.parquet", [document(3, "a")], DOCUMENTS)
+    again = corpus_pipeline.resume(spark, data_dir, work_dir)
+    assert_same_rows(again.select("doc_id"), [(1,), (2,), (3,)])
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_accepts_an_empty_table(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]

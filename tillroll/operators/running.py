@@ -16,6 +16,8 @@ from tillroll.operators.relational import stack
 from tillroll.scratch import materialize
 
 _BEFORE, _INSIDE, _AFTER = -1, 0, 1
+# The share by which a slice is longer than the one before it.
+_GROWTH = 1 / 32
 
 
 class Aggregate(NamedTuple):
@@ -91,13 +93,20 @@ def exact_percentiles(
 def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number runs of consecutive rows in ``slice``.
 
-    Slices are far smaller than partitions, so that hashing deals them out evenly. They grow with
-    the number of partitions, so that their summaries together stay smaller than one partition.
+    Slices are far smaller than partitions, so that hashing deals them out evenly. Within a
+    partition each is a little longer than the one before, so that even billions of rows make only
+    a few hundred slices, and the summaries of a group stay few however large it is.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_no = F.floor(F.monotonically_increasing_id() / (10 * partitions))
+    shortest = 10 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumn("slice", slice_no), "slices")
+    numbered = in_order.withColumn("slice", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("slice", _slice_of(F.col("slice"), shortest)), "slices")
+
+
+def _slice_of(row_id: Column, shortest: int) -> Column:
+    """A number that rises with the id, whose lower 33 bits count the rows of its partition."""
+    position = row_id.bitwiseAND(2**33 - 1)
+    return row_id - position + F.floor(F.log1p(position * (_GROWTH / shortest)) / _GROWTH)
 
 
 def _surroundings(

@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, line
-from tillroll.operators import graphs
-from tillroll.operators.baskets import frequent_itemsets
+from tillroll.operators import graphs, running
+from tillroll.operators.baskets import _split_off_heads, frequent_itemsets
 from tillroll.operators.overlaps import overlapping_members
 from tillroll.operators.relational import repeat_rows
 from tillroll.operators.running import Aggregate, exact_percentiles, with_running_aggregates
@@ -46,6 +46,15 @@ def test_running_aggregates_equal_a_plain_window(spark, many_partitions, rng, gr
     assert_same_rows(actual, rows.withColumns(expected))
 
 
+def test_billions_of_rows_make_few_slices_and_none_is_large(spark):
+    every_millionth = spark.range(0, 2 * 2**33, 2**20)
+    slices = every_millionth.groupBy(running._slice_of(F.col("id"), 40).alias("slice"))
+    found = sorted(slices.agg(F.min("id"), F.max("id")).collect())
+    assert found[-1].slice - 2**33 < 600
+    assert all(last - first < 0.04 * 2**33 for _, first, last in found)
+    assert all(one[2] < following[1] for one, following in itertools.pairwise(found))
+
+
 def test_percentiles_are_values_at_exact_positions(spark, many_partitions, rng):
     samples = {size: sorted(rng.choices(range(50), k=size)) for size in (1, 2, 10, 100, 333)}
     rows = frame(spark, [(n, value) for n in samples for value in samples[n]], "n int, value int")
@@ -102,6 +111,15 @@ def test_frequent_itemsets_of_every_size_are_found(spark, rng):
     assert_same_rows(found, expected)
 
 
+def test_a_long_basket_is_expanded_by_many_tasks(spark):
+    codes = [f"{n:03}" for n in range(512)]
+    basket = frame(spark, [([], codes, 1)], "prefix array<string>, tail array<string>, baskets int")
+    heads = _split_off_heads(basket)
+    assert_same_rows(heads, [([code], codes[n + 1 :], 1) for n, code in enumerate(codes)])
+    per_task = heads.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= len(codes) / 4
+
+
 def test_components_follow_long_chains_and_large_stars(spark, rng):
     nodes = rng.sample(range(1000), 700)
     chain, star, ring = nodes[:400], nodes[400:690], nodes[690:]

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has_invoice, has_stock_code
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.overlaps import after, overlapping_members
-from tillroll.operators.relational import spread, stack
+from tillroll.operators.relational import repeat_rows, stack
 from tillroll.scratch import materialize, release
 from tillroll.session import run_together
 
 MIN_BASKETS = 10
 MIN_SUPPORT = 0.002
 
+_HEADS_AT_ONCE = 64
+
 
 def product_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Every pair of codes in at least ``min_baskets`` baskets, with its confidences and lift."""
@@ -117,12 +119,15 @@ def _frequent_sets(
 
 
 def _split_off_heads(rows: DataFrame) -> DataFrame:
-    """Move each code of a tail in turn to the prefix, keeping the codes after it as the tail."""
+    """Move each code of a tail in turn to the prefix, keeping the codes after it as the tail.
+
+    That takes the square of a tail's length, so the heads of a long one are shared among tasks.
+    """
     return (
-        spread(rows)
-        .select("*", F.posexplode("tail").alias("index", "head"))
+        repeat_rows(rows, F.size("tail"), "place", _HEADS_AT_ONCE)
+        .withColumn("index", F.col("place").cast("int") - 1)
         .select(
-            F.array_append("prefix", F.col("head")).alias("prefix"),
+            F.array_append("prefix", F.get("tail", "index")).alias("prefix"),
             after("tail", "index").alias("tail"),
             "baskets",
         )

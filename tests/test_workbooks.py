@@ -28,7 +28,7 @@ from tillroll.plans.tables import LINEAGE, RAW, UNREADABLE_WORKBOOKS
 from tillroll.queries import loading as queries
 from tillroll.queries.streams import stream_load_workbooks
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources import xlsx
+from tillroll.sources import workbooks, xlsx
 from tillroll.sources.workbooks import read_workbooks
 from tillroll.streaming import ingest
 
@@ -128,6 +128,20 @@ def test_unreadable_files_are_listed_and_add_no_rows(warehouse, tmp_path):
     assert_same_rows(listed, [(name,) for name in damaged])
 
 
+def test_a_workbook_too_large_to_hold_gives_all_its_rows_or_none(monkeypatch):
+    rows = [[f"cell {n}"] for n in range(100)]
+    # The last cell is damaged on purpose: it points to a text that the file does not have.
+    whole, damaged = (workbook({"S": [*rows, [end]]}) for end in ("", Cell('t="s"', "<v>999</v>")))
+    monkeypatch.setattr(workbooks, "_ROWS_PER_BATCH", 10)
+    held = workbooks._decode_file({}, whole)
+    monkeypatch.setattr(workbooks, "_MOST_HELD_BYTES", 2 * held[0].nbytes)
+
+    streamed = workbooks._decode_file({}, whole)
+    assert [next(streamed), *streamed] == held and len(held) == 10
+    [failure] = workbooks._decode_file({}, damaged)
+    assert failure["error"].to_pylist() == ["IndexError: list index out of range"]
+
+
 def test_no_name_makes_a_workbook_vanish(spark, warehouse, tmp_path):
     folder, location = tmp_path / "uploads", str(tmp_path / "job")
     folder.mkdir()

@@ -6,7 +6,7 @@ A workbook cannot be split, so the parallelism comes from having many files.
 
 import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +21,7 @@ from tillroll.sources import files, xlsx
 _FILE_PATTERN = "*.[xX][lL][sS][xX]"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
+_MOST_HELD_BYTES = 2**26
 _DECODED = pa.schema(
     {
         "workbook_id": pa.int64(),
@@ -112,19 +113,28 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from _decode_file(source, content.as_py())
 
 
-def _decode_file(source: dict, content: bytes) -> list[pa.RecordBatch]:
-    """All of a file's rows or none. Damage can surface as nearly any type of exception."""
-    rows = _sheet_rows(source, content)
-    batches = []
+def _decode_file(source: dict, content: bytes) -> Iterable[pa.RecordBatch]:
+    """All of a file's rows or none. Damage can surface as nearly any type of exception.
+
+    Rows that are too many to hold are read twice: first to find any damage, then to pass them on.
+    """
+    held, size = [], 0
     try:
-        while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-            batches.append(pa.RecordBatch.from_pylist(chunk, _DECODED))
+        for batch in _row_batches(source, content):
+            size += batch.nbytes
+            held = [*held, batch] if size <= _MOST_HELD_BYTES else []
     except MemoryError:
         raise
     except Exception as damage:
         failure = {**source, "error": f"{type(damage).__name__}: {damage}"}
         return [pa.RecordBatch.from_pylist([failure], _DECODED)]
-    return batches
+    return held if size <= _MOST_HELD_BYTES else _row_batches(source, content)
+
+
+def _row_batches(source: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+    rows = _sheet_rows(source, content)
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _DECODED)
 
 
 def _sheet_rows(source: dict, content: bytes) -> Iterator[dict]:

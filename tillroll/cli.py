@@ -150,6 +150,11 @@ def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
     _refresh(spark, options)
 
 
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read the clean table without the merged deliveries that arrived after a time."""
+    _deliver(incremental.read_as_of(_warehouse(spark, options), options.time), options)
+
+
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
     """Remove the ids of customers who ask for it from the stored tables and reports."""
     erasure.erase_customers(_warehouse(spark, options), spark.read.parquet(options.requests))
@@ -253,6 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     roll_back = add("roll-back", _roll_back, stored, published, shown)
     roll_back("time", type=datetime.fromisoformat, help="the restore point, as 2025-03-15T08:00")
 
+    as_of = add("as-of", _as_of, stored, shown)
+    as_of("time", type=datetime.fromisoformat, help="the earlier time, as 2025-03-15T08:00")
+
     erase = add("erase", _erase, stored)
     erase("requests", help="Parquet files with a customer_id column")
 

@@ -78,24 +78,26 @@ def roll_back_merges(warehouse: Warehouse, restore_point: datetime) -> DataFrame
     each with the ``action`` "removed" or "restored".
     """
     warehouse.finish_pending(CLEAN)
-    start, changes = warehouse.version(CLEAN).change, change_log.read(warehouse)
-    versions = materialize(change_log.merged_versions(changes), "merged-versions")
-    is_later = F.col("received_at") > F.lit(restore_point.isoformat()).cast("timestamp_ntz")
-    invoices = materialize(versions.where(is_later).select("invoice_no").distinct(), "invoices")
+    start = warehouse.version(CLEAN).change
+    invoices, entry = _undoing(warehouse, restore_point)
     if not invoices.isEmpty():
-        earlier = versions.where(~is_later).join(invoices, "invoice_no", "left_semi")
-        latest = deliveries.latest_versions(earlier)
-        rows = join_totals(changes, earlier, [*_VERSION_KEY, "change_no"], "left_semi")
-        unversioned = invoices.join(latest, "invoice_no", "left_anti")
-        starting = change_log.starting_lines(changes, unversioned)
-        restored = stack([deliveries.replacement_lines(rows, latest), starting])
-        entry = {AFTER: restored, UNDONE: versions.where(is_later)}
         _apply(warehouse, invoices, *_log_replacement(warehouse, invoices, entry))
     action = F.when(F.col("gain") > 0, "restored").otherwise("removed").alias("action")
     differences = change_log.net_lines(change_log.read(warehouse, after=start))
     return differences.select(action, *LINE_COLUMNS, "revenue")
 
 
+def read_as_of(warehouse: Warehouse, time: datetime) -> DataFrame:
+    """The clean table as :func:`roll_back_merges` would leave it, without changing any table.
+
+    This explains a past report, or shows what a rollback would do. Like a rollback, it reaches
+    back no further than the table's last build, and leaves appended lines in.
+    """
+    invoices, entry = _undoing(warehouse, time)
+    untouched = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_anti")
+    return stack([untouched, entry[AFTER]]).select(*CLEAN_LINES.names)
+
+
 def store_invoice_history(warehouse: Warehouse, raw: DataFrame, delivered: DataFrame) -> None:
     """Replace the table of all invoice versions."""
     warehouse.replace(INVOICE_HISTORY, deliveries.invoice_history(raw, delivered))
@@ -122,6 +124,20 @@ def _merge(warehouse: Warehouse, delivered: DataFrame) -> list[Partition]:
     return months
 
 
+def _undoing(warehouse: Warehouse, time: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The invoices with a merged version received after ``time``, and the entry that undoes it."""
+    changes = change_log.read(warehouse)
+    versions = materialize(change_log.merged_versions(changes), "merged-versions")
+    is_later = F.col("received_at") > F.lit(time.isoformat()).cast("timestamp_ntz")
+    invoices = materialize(versions.where(is_later).select("invoice_no").distinct(), "invoices")
+    earlier = versions.where(~is_later).join(invoices, "invoice_no", "left_semi")
+    latest = deliveries.latest_versions(earlier)
+    rows = join_totals(changes, earlier, [*_VERSION_KEY, "change_no"], "left_semi")
+    starting = change_log.starting_lines(changes, invoices.join(latest, "invoice_no", "left_anti"))
+    restored = stack([deliveries.replacement_lines(rows, latest), starting])
+    return invoices, {AFTER: restored, UNDONE: versions.where(is_later)}
+
+
 def _quarantine(warehouse: Warehouse, strays: DataFrame) -> None:
     """Keep the rows of every delivery. A delivery that comes again adds none."""
     warehouse.finish_pending(UNMERGED_LINES)

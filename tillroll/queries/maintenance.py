@@ -17,6 +17,7 @@ from tillroll.queries.publishing import PUBLISH_REPORTS_SQL
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.session import run_together
 from tillroll.sources.datasets import read_table
+from tillroll.sources.warehouse import Warehouse
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,7 @@ FROM (WITH invoice_lines AS (FROM after_merge) {PUBLISH_REPORTS_SQL})
 
 def roll_back_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, undo those of the last seven days, and list the lines that change."""
-    warehouse = warehouse_with_clean_table(spark, data_dir)
-    delivered = read_table(spark, data_dir, "delivered_lines")
-    incremental.upsert_invoices(warehouse, delivered)
-    latest = delivered.agg(F.max("received_at")).first()[0] or datetime.max
-    return incremental.roll_back_merges(warehouse, latest - timedelta(days=7))
+    return incremental.roll_back_merges(*_merged_and_a_week_earlier(spark, data_dir))
 
 
 ROLL_BACK_MERGES_SQL = f"""
@@ -54,6 +51,19 @@ UNION ALL SELECT 'restored', {LINE}, revenue FROM (FROM rolled_back EXCEPT FROM
 """
 
 
+def clean_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries, then read the clean table as it stood seven days before the last."""
+    return incremental.read_as_of(*_merged_and_a_week_earlier(spark, data_dir))
+
+
+CLEAN_SALES_AS_OF_SQL = f"""
+WITH in_time AS (
+    FROM delivered_lines QUALIFY received_at <= max(received_at) OVER () - INTERVAL 7 DAY
+)
+FROM (WITH delivered_lines AS (FROM in_time) FROM ({UPSERT_INVOICES_SQL}))
+"""
+
+
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the requested ids from the stored tables, and stack the raw and the clean one."""
     warehouse = warehouse_with_clean_table(spark, data_dir)
@@ -74,3 +84,11 @@ SELECT * REPLACE (
     UNION ALL SELECT 'raw', {LINE}, NULL FROM invoice_lines
 )
 """
+
+
+def _merged_and_a_week_earlier(spark: SparkSession, data_dir: str) -> tuple[Warehouse, datetime]:
+    warehouse = warehouse_with_clean_table(spark, data_dir)
+    delivered = read_table(spark, data_dir, "delivered_lines")
+    incremental.upsert_invoices(warehouse, delivered)
+    latest = delivered.agg(F.max("received_at")).first()[0] or datetime.max
+    return warehouse, latest - timedelta(days=7)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, corpus, documents, edited, prose, stated, with_clashes
 from tests.support import assert_same_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import passages, queries
 from tillroll.llm.passages import drop_repeated_passages, strip_repeats
 from tillroll.llm.suffix_array import suffix_arrays
 
@@ -103,3 +103,11 @@ def test_query_matches_its_statement(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = stated(folder, queries.REPEATED_PASSAGES_SQL)
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
+
+
+def test_periodic_texts_are_removed_whole_from_few_snippets(spark):
+    texts = ["<" + "-" * 1_000_000 + ">", "[" + "to and fro " * 50_000 + "]", "(" + "-" * 200 + ")"]
+    docs = corpus(spark, texts)
+    assert passages._snippets(docs, 200).count() < 100
+    kept = passages.strip_repeats(docs).select("doc_id", "kept")
+    assert sorted(rows_of(kept)) == [(0, b"<>"), (1, b"[]"), (2, b"()")]

@@ -6,7 +6,8 @@ in a suffix array, but no task could sort all suffixes of a corpus. They are spl
 1. The *anchor* of a window is its half-length substring with the smallest hash. Equal windows
    have equal anchors. Consecutive windows around the same anchor form a *snippet*.
 2. An anchor that occurs once has no repeated window. Equal snippets are merged and counted, so a
-   passage with a million copies is sorted once at most.
+   passage with a million copies is sorted once at most. Of the copies that lie close together,
+   as in a long row of dashes, only two are even shuffled.
 3. Where an anchor has too many distinct snippets for one small array, they are cut into shorter
    ones. The fewer windows of each have more bytes in common, which serve as a longer anchor.
 4. The distinct snippets of each anchor get a suffix array, which shows the windows they share.
@@ -98,11 +99,13 @@ def _repeats(docs: DataFrame, length: int, max_variants: int) -> DataFrame:
     all_snippets = materialize(_snippets(docs, length), "snippets")
     recurring = all_snippets.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     snippets = materialize(join_totals(all_snippets, recurring, "anchor", "left_semi"), "snippets")
+    settled = materialize(all_snippets.where(F.isnull("anchor")).select(*_PLACE), "close-copies")
     release(all_snippets)
 
     variants = _variants(snippets, "digest")
     spelled = [materialize(_with_bytes(_unsettled(variants), docs, length), "snippet-bytes")]
-    places, stored = [_with_copies(snippets, variants, "digest")], [snippets, variants]
+    places = [settled, _with_copies(snippets, variants, "digest")]
+    stored = [settled, snippets, variants]
     is_crowded, most_windows = F.col("variants") > max_variants, length // 2 + 1
     while not (crowded := spelled[-1].where(is_crowded)).isEmpty():
         most_windows = math.ceil(most_windows / _PARTS_PER_CUT)
@@ -157,7 +160,8 @@ def _snippets(docs: DataFrame, length: int) -> DataFrame:
             data, offsets = bytes_of(block["text"])
             for start in range(0, len(data) - length + 1, _STRETCH):
                 stretch = data[start : start + _STRETCH + length - 1]
-                yield _snippets_of_stretch(block["doc_id"], stretch, offsets - start, length)
+                snippets = _snippets_of_stretch(block["doc_id"], stretch, offsets - start, length)
+                yield _settle_close_copies(snippets)
 
     return docs.mapInArrow(cut, f"{_PLACES}, phase int, anchor long, digest long")
 
@@ -194,6 +198,24 @@ def _snippets_of_stretch(
     )
 
 
+def _settle_close_copies(snippets: pa.RecordBatch) -> pa.RecordBatch:
+    """Join adjacent snippets that are third or later copies, and give them a null ``anchor``.
+
+    They are certain to be repeats, and the first two copies stand for them in every comparison.
+    """
+    digests = snippets["digest"].to_numpy()
+    order = np.argsort(digests, kind="stable")
+    is_settled = np.empty(len(order), bool)
+    is_settled[order] = ranges(0, runs(digests[order])[1]) >= 2
+    if not is_settled.any():
+        return snippets
+    starts, _ = runs(snippets["doc_id"].to_numpy(), np.where(is_settled, -1, np.arange(len(order))))
+    columns = dict(zip(snippets.column_names, snippets.take(starts).columns))
+    columns["windows"] = np.add.reduceat(snippets["windows"].to_numpy(), starts, dtype=np.int32)
+    columns["anchor"] = pa.array(columns["anchor"].to_numpy(), mask=is_settled[starts])
+    return pa.record_batch(columns)
+
+
 def _slide(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
     """From a value per run of ``covered`` elements to one per run of ``wanted``, by doubling."""
     while covered < wanted:

@@ -1,9 +1,13 @@
 """The five stages together, on planted cases. The insult is a nonsense word made up for them."""
 
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.failing_tasks import run_with_failures
 from tests.llm.support import edited, prose, with_clashes
 from tests.support import add_file, assert_same_rows, frame, rows_of
 from tillroll.scratch import materialize
@@ -66,6 +70,15 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, tmp_pa
     assert_same_rows(stored.select(packed.column_names), packed)
 
 
+def test_tasks_that_fail_and_run_again_change_no_sequence(spark, folder):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        disturbed = process.submit(run_with_failures, folder)
+        expected = corpus_pipeline.run(spark, folder).toArrow()
+    sequences, repeated_tasks = disturbed.result()
+    assert repeated_tasks >= len(corpus_pipeline.STAGES)
+    assert_same_rows(sequences, expected)
+
+
 def test_a_stopped_job_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch, own_scratch):
     add_file(tmp_path / "documents.parquet", [document(n, "a") for n in range(3)], DOCUMENTS)
     add_file(tmp_path / "labels.parquet", [], LABELS)

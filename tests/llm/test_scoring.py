@@ -7,12 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose, with_clashes, words
 from tests.support import assert_same_rows, rows_of
 from tillroll.llm import queries
-from tillroll.llm.maxent import WIDTH, Events, log10_probabilities
+from tillroll.llm.maxent import Events, classes_of, log10_probabilities, tokens_of
 from tillroll.llm.scoring import fit_language_model, score_texts
 
 
@@ -41,6 +42,21 @@ def model(spark):
     return fit_language_model(corpus(spark, map(bracketed, range(1500))).repartition(2))
 
 
+@pytest.fixture(scope="module")
+def rare_model(spark):
+    """A thousand common words, and phrases of rarer ones that all have one ending and one count."""
+    draw = random.Random(0)
+    phrases = [f"common{number}" for number in range(1000)] * 100
+    for number in list(range(100)) * 60:
+        phrases.append(f"lead{number}xx follow{number}xx")
+        phrases.append(f"open{number}xx common{draw.randrange(1000)} close{number}xx")
+    for first, second in [(0, 0), (0, 1), (1, 0), (1, 1)] * 30:
+        phrases.append(f"first{first}xx second{second}xx third{first ^ second}xx")
+    draw.shuffle(phrases)
+    texts = (" ".join(phrases[start : start + 100]) for start in range(0, len(phrases), 100))
+    return fit_language_model(corpus(spark, texts).repartition(2))
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 40, 2**19])
 def test_the_baseline_is_exact_however_many_counts_are_joined(spark, broadcast_words):
     training = [*ODD_TEXTS, "BA Ba É é", *(prose(100, seed) for seed in range(20))] * 2
@@ -54,10 +70,11 @@ def test_the_baseline_is_exact_however_many_counts_are_joined(spark, broadcast_w
 
 
 def test_the_probabilities_of_all_outcomes_add_up_to_one(model):
-    every = np.arange(WIDTH**2)
-    outcomes = np.column_stack([np.full(len(every), 3), np.full(len(every), 40), every]).ravel()
-    events = Events(outcomes, np.arange(len(outcomes)) % 3)
-    last = log10_probabilities(events, model.outcomes, model.weights)[2::3]
+    tree = model.outcomes.tree
+    every = np.arange(len(model.outcomes.frequent) + model.outcomes.splits.sum())
+    history = model.outcomes.events(*tokens_of(pa.array(["open3 filler40"]))).histories[-1]
+    events = Events(every, np.tile(history, (len(every), 1)))
+    last = log10_probabilities(events, tree, model.weights.rows)
     assert model.weights.rows.any() and (10**last).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -67,6 +84,47 @@ def test_skip_features_are_learned(spark, model):
     assert right > base + 150 and right > wrong + 50
 
 
+@pytest.mark.parametrize(
+    ("phrase", "kinds"),
+    [
+        ("lead{}xx follow{}xx", 100),
+        ("open{}xx unseen close{}xx", 100),
+        ("first0xx second{}xx third{}xx", 2),
+    ],
+    ids=["bigram", "skip", "trigram"],
+)
+def test_collocations_of_rare_words_are_learned(spark, rare_model, phrase, kinds):
+    texts = [phrase.format(n, (n + shift) % kinds) for n in range(kinds) for shift in (0, 1)]
+    scores = [row[-1] for row in sorted(rows_of(score_texts(corpus(spark, texts), rare_model)))]
+    assert min(np.subtract(scores[::2], scores[1::2])) > math.log10(2)
+
+
+def test_the_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.scoring._CLASS_TOKENS", (500, 500))
+    training = [prose(300, seed) for seed in range(250)]
+    model = fit_language_model(corpus(spark, training))
+    outcomes, draw = model.outcomes, random.Random(0)
+    unseen = ["new" + "".join(map(chr, draw.choices(range(33, 127), k=6))) for _ in range(20_000)]
+    classes = classes_of(tokens_of(pa.array(unseen))[0][::2], outcomes.splits)
+    one_per_class = dict(zip(classes, unseen)).values()
+    assert len(one_per_class) == outcomes.splits.sum() and outcomes.splits.max() > 1
+
+    texts = [f"ba be {word}" for word in (*set(words(" ".join(training))), *one_per_class)]
+    scores = [row[-1] for row in sorted(rows_of(score_texts(corpus(spark, texts), model)))]
+    # The other three tokens of each text are frequent, so the first tree alone scores them.
+    events = outcomes.events(*tokens_of(pa.array([*texts, "ba be"])))
+    first = log10_probabilities(events, outcomes.tree, model.weights.rows)
+    others, end = first[:-3].reshape(-1, 4)[:, [0, 1, 3]].sum(axis=1), first[-1]
+    assert (10 ** (scores - others)).sum() + 10**end == pytest.approx(1, abs=1e-5)
+
+
+def test_repeated_rows_score_like_a_single_one(spark, rare_model):
+    text = "lead1xx follow1xx unseen common1"
+    rows = [(doc_id, text) for doc_id in (1, 2, 2, 2, None, None)]
+    scored = [row[1:] for row in rows_of(score_texts(documents(spark, rows), rare_model))]
+    assert scored[0][:2] == (5, 4) and scored == [pytest.approx(scored[0])] * len(rows)
+
+
 def test_a_score_does_not_depend_on_neighbouring_rows(spark, model):
     texts = ["open1 filler2", "close1", "open5 filler7", "close1", None, "close1"]
     scores = sorted(rows_of(score_texts(corpus(spark, texts).coalesce(1), model)))

@@ -1,16 +1,17 @@
 """A hashed maximum-entropy language model: the arithmetic that runs inside tasks.
 
-The most frequent words are outcomes of their own, and every other word belongs to the outcome
-for its last two bytes. A first softmax picks a class of outcomes and a second the outcome within
-that class (Goodman, 2001). Each context feature adds one hashed row of weights to the logits of
-both (Mikolov et al., 2011). The words of a shared outcome split it by their counts, so no word is
-left out, and with all weights at zero the model is the smoothed unigram model.
+A word is picked by a chain of small softmaxes (Goodman, 2001). One tree of them leads to a
+frequent word or to a class of words that end alike, and each class has a further tree that leads
+to every one of its words. Each feature of the preceding words adds one hashed row of weights to
+the logits of every softmax on the way (Mikolov et al., 2011). With all weights at zero the model
+is the smoothed unigram model.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -18,45 +19,79 @@ from tillroll.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from tillroll.llm.texts import words_of
 
 WIDTH = 32
+WIDTH_IN_CLASS = 8
 ENDINGS = 256
-OWN_OUTCOMES = WIDTH**2 - ENDINGS
 # How many tokens each feature looks back: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
+HISTORY = max(map(max, FEATURES))
 
 _END_TOKEN = 0
-_BEFORE_TEXT = WIDTH**2
+_BEFORE_TEXT = 0
 _BATCH = 4096
 
 
 class Events(NamedTuple):
-    """The outcome of each token of a block, and the token's position in its text."""
+    """The leaf that each token has in a tree, and its row of :func:`histories_of`.
 
-    outcomes: np.ndarray
-    positions: np.ndarray
+    Any further column of ``histories`` is a feature of its own.
+    """
 
+    leaves: np.ndarray
+    histories: np.ndarray
 
-class Outcomes(NamedTuple):
-    """The output layer: which outcome each word has, and the smoothed count of each outcome."""
 
-    of_rank: np.ndarray
-    of_ending: np.ndarray
-    masses: np.ndarray
+class Tree(NamedTuple):
+    """Softmaxes whose choices are leaves or further softmaxes.
+
+    ``priors`` has a row of unigram probabilities for each softmax. ``of_leaf`` and ``of_softmax``
+    give the cell of ``priors`` that chooses each, and -1 for the root.
+    """
+
+    of_leaf: np.ndarray
+    of_softmax: np.ndarray
+    priors: np.ndarray
 
     @classmethod
-    def arrange(cls, word_masses: np.ndarray, ending_masses: np.ndarray) -> "Outcomes":
-        """Put outcomes of similar frequency into the same class."""
-        masses = np.r_[ending_masses, word_masses, np.zeros(OWN_OUTCOMES - len(word_masses))]
-        order = np.argsort(-masses, kind="stable")
-        places = np.argsort(order)
-        own = places[ENDINGS : ENDINGS + len(word_masses)]
-        return cls(own, places[:ENDINGS], masses[order].clip(min=1e-12))
-
-    def events(self, tokens: np.ndarray, ranks: np.ndarray, counts: np.ndarray) -> Events:
-        """``ranks`` orders the tokens by falling frequency, with -1 for any rare one."""
-        outcomes = self.of_ending[tokens.astype(np.uint8)]
-        own = np.flatnonzero((ranks >= 0) & (ranks < len(self.of_rank)))
-        outcomes[own] = self.of_rank[ranks[own]]
-        return Events(outcomes, ranges(0, counts))
+    def over(cls, masses: np.ndarray, width: int) -> "Tree":
+        """The Huffman tree, in which frequent leaves are reached soonest."""
+        softmaxes = -((1 - len(masses)) // (width - 1))
+        leaves = softmaxes * (width - 1) + 1
+        masses, nodes = np.r_[masses, np.zeros(leaves - len(masses))], np.arange(leaves)
+        cells, priors = np.full(leaves + softmaxes, -1), np.empty((softmaxes, width), np.float32)
+        done = 0
+        while done < softmaxes:
+            order = np.argsort(masses, kind="stable")
+            masses, nodes = masses[order], nodes[order]
+            # All nodes that are no heavier than the lightest new one can be joined at once.
+            taken = np.searchsorted(masses, masses[:width].sum(), "right") // width * width
+            joined = masses[:taken].reshape(-1, width)
+            new, sums = done + np.arange(len(joined)), joined.sum(axis=1)
+            cells[nodes[:taken]] = done * width + np.arange(taken)
+            priors[new] = joined / sums[:, None]
+            masses, nodes = np.r_[masses[taken:], sums], np.r_[nodes[taken:], leaves + new]
+            done += len(new)
+        return cls(cells[:leaves], cells[leaves:], priors)
+
+
+class Outcomes(NamedTuple):
+    """The first tree. Its leaves are the ``frequent`` words, and then the classes of all others."""
+
+    frequent: pd.Series
+    splits: np.ndarray
+    tree: Tree
+
+    def leaves(self, tokens: np.ndarray) -> np.ndarray:
+        """The leaf of each token."""
+        leaves = self.frequent.index.get_indexer(tokens)
+        others = np.flatnonzero(leaves < 0)
+        leaves[others] = len(self.frequent) + classes_of(tokens[others], self.splits)
+        return leaves
+
+    def events(self, tokens: np.ndarray, counts: np.ndarray) -> Events:
+        """The events of texts. The leaf before is a feature too, which helps after a new word."""
+        leaves = self.leaves(tokens)
+        leaf_before = histories_of(leaves.view(np.uint64), counts)[:, :1]
+        return Events(leaves, np.hstack([histories_of(tokens, counts), leaf_before]))
 
 
 class Weights(NamedTuple):
@@ -66,9 +101,9 @@ class Weights(NamedTuple):
     visits: np.ndarray
 
     @classmethod
-    def zero(cls, bits: int) -> "Weights":
-        """Untrained weights with ``2**bits`` rows."""
-        return cls(np.zeros((2**bits, WIDTH), np.float32), np.zeros(2**bits))
+    def zero(cls, rows: int, width: int) -> "Weights":
+        """Untrained weights for softmaxes of ``width`` choices."""
+        return cls(np.zeros((rows, width), np.float32), np.zeros(rows))
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,65 +118,87 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets_of(words.counts)[1:], _END_TOKEN), words.counts + 1
 
 
-def log10_probabilities(events: Events, outcomes: Outcomes, weights: Weights) -> np.ndarray:
-    """The log probability of each outcome, given those before it in the same text."""
-    totals = np.zeros(len(events.outcomes))
-    for batch, _, probabilities, cells in _softmaxes(events, outcomes, weights):
-        totals[batch] += np.log10(probabilities.take(cells))
+def classes_of(tokens: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The class of each token, where ``splits`` says how many classes each ending has."""
+    words = tokens.view(np.int64)
+    endings = words & (ENDINGS - 1)
+    return offsets_of(splits)[endings] + (words >> 8) % splits[endings]
+
+
+def histories_of(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each token, a 32-bit hash of each whole word before it in its text, nearest first."""
+    hashes = (mix(tokens) >> 32).astype(np.uint32)
+    histories, starts = np.empty((len(tokens), HISTORY), np.uint32), offsets_of(counts)[:-1]
+    for lag in range(1, HISTORY + 1):
+        histories[lag:, lag - 1] = hashes[:-lag]
+        histories[ranges(starts, np.minimum(counts, lag)), lag - 1] = _BEFORE_TEXT
+    return histories
+
+
+def log10_probabilities(events: Events, tree: Tree, table: np.ndarray) -> np.ndarray:
+    """The log probability of each leaf given its history, under a table of rows of weights."""
+    totals = np.zeros(len(events.leaves))
+    for places, _, probabilities, cells in _softmaxes(events, tree, table):
+        totals[places] += np.log10(probabilities.take(cells))
     return totals
 
 
-def ascend(events: Events, outcomes: Outcomes, weights: Weights, learning_rate: float) -> None:
+def ascend(events: Events, tree: Tree, weights: Weights, learning_rate: float) -> None:
     """Take one step up the gradient of the log likelihood for each batch of events.
 
     The steps of a row shrink with its visits, and with how often the batch itself holds the row.
     """
+    width = weights.rows.shape[1]
     # Adding two floats at a time as one complex number halves the cost of the scatter.
     paired_rows = weights.rows.view(np.complex64).reshape(-1)
-    pairs = np.arange(WIDTH // 2)
-    for _, features, probabilities, cells in _softmaxes(events, outcomes, weights):
+    pairs = np.tile(np.arange(width // 2), _BATCH)
+    for _, features, probabilities, cells in _softmaxes(events, tree, weights.rows):
         errors = -probabilities
         errors.reshape(-1)[cells] += 1
         for rows in features:
             earlier = weights.visits[rows]
             np.add.at(weights.visits, rows, 1.0)
-            damping = earlier / WIDTH + (weights.visits[rows] - earlier)
+            damping = earlier / width + (weights.visits[rows] - earlier)
             steps = errors * (1 / (1 / learning_rate + damping)).astype(np.float32)[:, None]
-            targets = (rows * len(pairs))[:, None] + pairs
-            np.add.at(paired_rows, targets.reshape(-1), steps.view(np.complex64).reshape(-1))
+            targets = np.repeat(rows * (width // 2), width // 2)
+            targets += pairs[: len(targets)]
+            np.add.at(paired_rows, targets, steps.view(np.complex64).reshape(-1))
 
 
 def _softmaxes(
-    events: Events, outcomes: Outcomes, weights: Weights
-) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
-    """Per batch and softmax: the weight rows used, the probabilities, and which came true."""
-    masses = outcomes.masses.reshape(WIDTH, WIDTH)
-    # Row c holds the unigram odds within class c, and the last row those of the classes.
-    priors = np.vstack([masses, masses.sum(axis=1)])
-    priors = (priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
-    ones = np.ones(WIDTH, np.float32)
-
-    for start in range(0, len(events.outcomes), _BATCH):
+    events: Events, tree: Tree, table: np.ndarray
+) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Per batch and step from leaf to root: events, weight rows, probabilities and true cells."""
+    width = table.shape[1]
+    ones = np.ones(width, np.float32)
+    multipliers = mix(np.arange(len(tree.priors), dtype=np.uint64)) | 1
+    further = [(column + 1,) for column in range(HISTORY, events.histories.shape[1])]
+
+    for start in range(0, len(events.leaves), _BATCH):
         batch = slice(start, start + _BATCH)
-        classes, members = np.divmod(events.outcomes[batch], WIDTH)
-        contexts = [_context(events, batch, lags) for lags in FEATURES]
-        for node, truth in ((np.int64(WIDTH), classes), (classes, members)):
-            keys = ((context * (WIDTH + 1) + node).view(np.uint64) for context in contexts)
-            features = [mix(key).view(np.int64) & (len(weights.rows) - 1) for key in keys]
-            odds = weights.rows.take(features[0], axis=0)
+        contexts = [_context(events.histories[batch], lags) for lags in (*FEATURES, *further)]
+        cells = tree.of_leaf.take(events.leaves[batch])
+        places = start + np.arange(len(cells))
+        while len(below_root := np.flatnonzero(cells >= 0)):
+            if len(below_root) < len(cells):
+                cells, places, *contexts = (a.take(below_root) for a in (cells, places, *contexts))
+            nodes = cells // width
+            multiplier = multipliers.take(nodes)
+            hashes = (context * multiplier >> 32 for context in contexts)
+            features = [(hashed * len(table) >> 32).view(np.int64) for hashed in hashes]
+            odds = table.take(features[0], axis=0)
             for rows in features[1:]:
-                odds += weights.rows.take(rows, axis=0)
+                odds += table.take(rows, axis=0)
             np.exp(odds, out=odds)
-            odds *= priors.take(node, axis=0)
+            odds *= tree.priors.take(nodes, axis=0)
             odds *= (1 / (odds @ ones))[:, None]
-            yield batch, features, odds, np.arange(len(truth)) * WIDTH + truth
+            yield places, features, odds, (np.arange(len(cells)) - nodes) * width + cells
+            cells = tree.of_softmax.take(nodes)
 
 
-def _context(events: Events, batch: slice, lags: tuple[int, ...]) -> np.ndarray:
-    """One number per token for the given distances and the outcomes found there."""
-    positions = events.positions[batch]
-    here, context = batch.start + np.arange(len(positions)), 0
+def _context(histories: np.ndarray, lags: tuple[int, ...]) -> np.ndarray:
+    """One hash per token of the given distances and the words found there."""
+    context = np.zeros(len(histories), np.uint64)
     for lag in lags:
-        earlier = events.outcomes.take(here - lag, mode="clip")
-        context = (context << 4 | lag) << 11 | np.where(positions < lag, _BEFORE_TEXT, earlier)
+        context = mix(context + (lag << 32) + histories[:, lag - 1])
     return context

@@ -4,38 +4,44 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_array, bytes_of, list_array, offsets_of
+from tillroll.llm.arrays import bytes_of, offsets_of
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.maxent import (
     ENDINGS,
-    OWN_OUTCOMES,
+    WIDTH,
     Outcomes,
+    Tree,
     Weights,
     ascend,
+    classes_of,
     log10_probabilities,
     tokens_of,
 )
 from tillroll.llm.tasks import blocks, map_blocks, share
 from tillroll.llm.vocabulary import count_words, most_frequent
-from tillroll.scratch import materialize
+from tillroll.llm.word_classes import fit_classes, score_in_classes
+from tillroll.operators.relational import stack
+from tillroll.scratch import materialize, release
 
 _SLABS = 64
 _TASKS_PER_SUM = 256
+# A crowded ending is split into classes of about so many tokens, in a small and in a large corpus.
+_CLASS_TOKENS = (2**14, 2**19)
+# Tokens take more room in a shuffle than their texts, so they are scored in turns.
+_SCORING_TURNS = 2
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. The counts of all words stay in a table, whatever their number."""
+    """A trained model. The classes of words stay in a table, whatever their number."""
 
-    counts: DataFrame
+    classes: DataFrame
     tokens: int
     distinct_tokens: int
     smoothing: float
-    frequent: pd.Series
     outcomes: Outcomes
     weights: Weights
 
@@ -43,39 +49,37 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     docs: DataFrame,
     smoothing: float = 0.1,
-    hash_bits: int = 16,
+    hash_bits: int | None = None,
     mixes: int = 2,
     learning_rate: float = 0.3,
     broadcast_words: int = 2**19,
 ) -> LanguageModel:
     """Learn from every token of every row. A null text is empty, and a repeated row counts again.
 
-    Training is iterative parameter mixing (McDonald et al., 2010): the rows are dealt into
-    ``mixes`` portions, each task climbs the gradient on its share of a portion, and the weights
-    are averaged before the next. They therefore vary a little with the partitioning. The model
-    has ``2**hash_bits`` rows of weights. ``broadcast_words`` only bounds how many counts tasks
-    hold in memory; the rest are joined.
+    The first tree is trained by iterative parameter mixing (McDonald et al., 2010): the rows are
+    dealt into ``mixes`` portions, each task climbs the gradient on its share of a portion, and the
+    weights are averaged before the next. They therefore vary a little with the partitioning. It
+    has ``2**hash_bits`` rows of weights, which by default grow with the cube root of the number of
+    tokens. The classes have their own weights, which grow with that number itself. With no mixes,
+    all weights stay zero. ``broadcast_words`` only bounds how many words every task holds in
+    memory; the rest are reached through their classes.
     """
     docs = id_and_text(docs)
     counts = materialize(count_words(docs, lambda texts: tokens_of(texts)[0]), "token-counts")
-    frequent = most_frequent(counts, broadcast_words)
-
-    tokens, distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
-    by_ending = counts.groupBy(F.pmod("word", F.lit(ENDINGS))).agg(F.sum("count"), F.count("*"))
-    for ending, *totals in by_ending.collect():
-        tokens[ending], distinct[ending] = totals
-    # Each ending keeps one share for the words that training never saw.
-    ending_masses = tokens + smoothing * (distinct + 1)
-    own = frequent.iloc[:OWN_OUTCOMES] + smoothing
-    np.subtract.at(ending_masses, own.index.to_numpy().astype(np.uint8), own.to_numpy())
-    outcomes = Outcomes.arrange(own.to_numpy(), ending_masses)
-
-    weights = Weights.zero(hash_bits)
-    for portion in range(mixes):
-        rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(mixes)) == portion)
-        weights = _train_and_mix(rows, own.index, outcomes, weights, learning_rate)
-    sizes = int(tokens.sum()), int(distinct.sum())
-    return LanguageModel(counts, *sizes, smoothing, frequent, outcomes, weights)
+    outcomes, tokens, distinct = _arrange(counts, smoothing, broadcast_words)
+    release(counts)
+
+    if hash_bits is None:
+        hash_bits = max(16, tokens.bit_length() // 3 + 10)
+    weights = Weights.zero(2**hash_bits, WIDTH)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    for rows in _portions(docs, mixes):
+        # Every task sends all weights back, so it should have at least as many tokens.
+        tasks = cores * max(1, tokens // (mixes * cores * weights.rows.size))
+        weights = _train_and_mix(rows.coalesce(tasks), outcomes, weights, learning_rate)
+    classes = fit_classes(docs, outcomes, smoothing, learning_rate if mixes else 0)
+    classes = materialize(classes, "word-classes")
+    return LanguageModel(classes, tokens, distinct, smoothing, outcomes, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,72 +88,109 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the tokens, and ``base_score`` that of the
     smoothed unigram model. ``n_known`` counts the tokens that training saw. A null or empty text
     is its end token alone. Repeated rows and rows without an id are each scored like any other,
-    and other columns are ignored.
+    and other columns are ignored. The rows are read more than once.
     """
     smoothing = model.smoothing
-    in_memory = (model.frequent, model.outcomes, model.weights)
-    shared = share(docs.sparkSession, in_memory)
+    shared = share(docs.sparkSession, (model.outcomes, model.weights.rows))
 
     def score(block: pa.RecordBatch) -> dict:
-        frequent, outcomes, weights = shared.value
+        outcomes, table = shared.value
         tokens, lengths = tokens_of(block["text"])
-        ranks = frequent.index.get_indexer(tokens)
-        events = outcomes.events(tokens, ranks, lengths)
-        as_unseen = log10_probabilities(events, outcomes, weights)
-        as_unseen += np.log10(smoothing / outcomes.masses)[events.outcomes]
-        is_rare, gains = ranks < 0, np.zeros(len(tokens))
-        gains[~is_rare] = np.log10(1 + frequent.to_numpy()[ranks[~is_rare]] / smoothing)
+        events = outcomes.events(tokens, lengths)
+        scores = log10_probabilities(events, outcomes.tree, table)
+        gains = np.r_[np.log10(1 + outcomes.frequent.to_numpy() / smoothing), 0]
         starts = offsets_of(lengths)[:-1]
         return {
             "doc_id": block["doc_id"],
+            "key": block["key"],
             "n_tokens": lengths,
-            "as_unseen": np.add.reduceat(as_unseen, starts),
-            "gain": np.add.reduceat(gains, starts),
-            "rare": list_array(tokens[is_rare].view(np.int64), np.add.reduceat(is_rare, starts)),
+            "in_classes": np.add.reduceat(events.leaves >= len(outcomes.frequent), starts),
+            "first_gain": np.add.reduceat(gains.take(events.leaves, mode="clip"), starts),
+            "first_score": np.add.reduceat(scores, starts),
         }
 
-    # Both scores are what the tokens would get if none had been seen, plus a gain for each count.
-    schema = "doc_id long, n_tokens long, as_unseen double, gain double, rare array<long>"
-    partial = map_blocks(id_and_text(docs), score, schema)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"),
-        )
+    docs = id_and_text(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    turns = [
+        materialize(score_in_classes(rows, model.outcomes, model.classes, smoothing), "word-scores")
+        for rows in _portions(docs, _SCORING_TURNS)
+    ]
+    schema = (
+        "doc_id long, key long, n_tokens long, in_classes long, first_gain double, "
+        "first_score double"
     )
-    n_tokens, gain = F.col("n_tokens"), F.col("gain") + F.zeroifnull("rare_gain")
+    first = materialize(map_blocks(docs, score, schema), "scores")
+
+    def per_row(name: str) -> Column:
+        """Repeated rows share a key, and each has added the same to its sums."""
+        return F.zeroifnull(F.col(name) / (F.col("tokens") / F.col("in_classes")))
+
+    n_tokens, gain = F.col("n_tokens"), F.col("first_gain") + per_row("gain")
     unseen = smoothing / (model.tokens + smoothing * (model.distinct_tokens + 1))
-    return partial.join(rare, "row", "left").select(
+    return first.join(stack(turns), "key", "left").select(
         "doc_id",
         n_tokens,
-        (n_tokens - F.size("rare") + F.zeroifnull("rare_known")).alias("n_known"),
+        (n_tokens - F.col("in_classes") + per_row("known").cast("long")).alias("n_known"),
         (n_tokens * F.log10(F.lit(unseen)) + gain).alias("base_score"),
-        (F.col("as_unseen") + gain).alias("score"),
+        (F.col("first_score") + per_row("score")).alias("score"),
     )
 
 
+def _portions(docs: DataFrame, count: int) -> Iterator[DataFrame]:
+    for portion in range(count):
+        yield docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(count)) == portion)
+
+
+def _arrange(counts: DataFrame, smoothing: float, most_words: int) -> tuple[Outcomes, int, int]:
+    """The first tree for the counted words, and the numbers of tokens and of distinct ones."""
+    ending = F.pmod("word", F.lit(ENDINGS)).cast("int")
+    tokens, distinct = _totals(counts, ending, ENDINGS)
+    sizes = int(tokens.sum()), int(distinct.sum())
+
+    # Frequent words need no class, which spares them the shuffle and keeps any from filling one.
+    class_tokens = int(np.clip(sizes[0] // (2 * ENDINGS), *_CLASS_TOKENS))
+    wanted = max(WIDTH**2 - ENDINGS, sizes[0] // class_tokens)
+    frequent = most_frequent(counts, min(wanted, most_words))
+    words, masses = frequent.index.to_numpy(), frequent.to_numpy() + smoothing
+    np.subtract.at(tokens, words.astype(np.uint8), frequent.to_numpy())
+    splits = np.maximum(1, -(-tokens // class_tokens))
+
+    first, split = (F.lit(numbers)[ending] for numbers in (offsets_of(splits), splits))
+    word_class = first + F.pmod(F.shiftright("word", 8), split)
+    tokens, distinct = _totals(counts, word_class, splits.sum())
+    # Each class keeps one share for the words that training never saw.
+    class_masses = tokens + smoothing * (distinct + 1)
+    np.subtract.at(class_masses, classes_of(words, splits), masses)
+    return Outcomes(frequent, splits, Tree.over(np.r_[masses, class_masses], WIDTH)), *sizes
+
+
+def _totals(counts: DataFrame, group: Column, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of tokens and of distinct ones in each of the numbered groups of words."""
+    tokens, distinct = np.zeros(groups, np.int64), np.zeros(groups, np.int64)
+    by_group = counts.groupBy(group.alias("group")).agg(F.sum("count"), F.count("*"))
+    for number, *totals in by_group.collect():
+        tokens[number], distinct[number] = totals
+    return tokens, distinct
+
+
 def _train_and_mix(
-    docs: DataFrame, own_words: pd.Index, outcomes: Outcomes, start: Weights, learning_rate: float
+    docs: DataFrame, outcomes: Outcomes, start: Weights, learning_rate: float
 ) -> Weights:
     """Let every task train from ``start``, and average each row by the visits that it got."""
-    shared = share(docs.sparkSession, (own_words, outcomes, start))
+    shared = share(docs.sparkSession, (outcomes, start))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, outcomes, start = shared.value
+        outcomes, start = shared.value
         weights = Weights(start.rows.copy(), start.visits.copy())
         for block in blocks(batches):
             tokens, lengths = tokens_of(block["text"])
-            events = outcomes.events(tokens, words.get_indexer(tokens), lengths)
-            ascend(events, outcomes, weights, learning_rate)
+            events = outcomes.events(tokens, lengths)
+            ascend(events, outcomes.tree, weights, learning_rate)
         visits = (weights.visits - start.visits).astype(np.float32)[:, None]
         if visits.any():
-            sums = np.hstack([weights.rows * visits, visits, visits > 0])
-            slabs = binary_array(sums, np.full(_SLABS, sums.size // _SLABS))
-            yield pa.record_batch({"slab": np.arange(_SLABS), "sums": slabs})
+            for slab in range(_SLABS):
+                rows, seen = weights.rows[slab::_SLABS], visits[slab::_SLABS]
+                sums = np.hstack([rows * seen, seen, seen > 0])
+                yield pa.record_batch({"slab": [slab], "sums": [sums.tobytes()]})
 
     schema = "slab long, sums binary"
     slabs = (
@@ -162,12 +203,13 @@ def _train_and_mix(
         .applyInArrow(_add_slabs, schema)
         .toArrow()
     )
-    if not len(slabs):
-        return start
-    sums = bytes_of(slabs.sort_by("slab")["sums"])[0].view(np.float32).reshape(len(start.rows), -1)
-    weighted, visits, tasks = sums[:, :-2], sums[:, -2:-1], sums[:, -1]
-    rows = np.where(visits > 0, weighted / np.maximum(visits, 1), start.rows)
-    return Weights(rows, start.visits + visits[:, 0] / np.maximum(tasks, 1))
+    mixed = Weights(start.rows.copy(), start.visits.copy())
+    for slab, data in zip(slabs["slab"].to_pylist(), slabs["sums"]):
+        sums = np.frombuffer(data.as_py(), np.float32).reshape(-1, WIDTH + 2)
+        weighted, visits, tasks = sums[:, :-2], sums[:, -2:-1], sums[:, -1]
+        np.divide(weighted, visits, out=mixed.rows[slab::_SLABS], where=visits > 0)
+        mixed.visits[slab::_SLABS] += visits[:, 0] / np.maximum(tasks, 1)
+    return mixed
 
 
 def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.driver.memory": "6g",
+            "spark.local.dir": str(home / "local"),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/New_York",

@@ -29,6 +29,8 @@ _PLANNING_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Invoice lines compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task writes to this many months at once, and only beyond that sorts its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 

@@ -1,13 +1,16 @@
 """Jobs shuffle little more than they must, and get the same results that way."""
 
+import itertools
 import random
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, delivered, frame, line
+from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
+from tillroll.operators import profiling
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.compaction import compact
 from tillroll.plans.tables import CLEAN
@@ -83,3 +86,17 @@ def test_compaction_gives_each_month_its_own_task_and_shuffles_no_line(warehouse
     assert len(set(names)) == len(names) == 3
     assert volume < 0.1
     assert_same_rows(stored_lines(warehouse), LINES)
+
+
+def test_dependencies_are_exact_without_a_shuffle_of_all_pairs(raw, shuffles):
+    expected = []
+    for (a, determinant), (b, dependent) in itertools.permutations(enumerate(LINE_COLUMNS), 2):
+        totals, most = Counter(row[a] for row in RAW_LINES), Counter()
+        for (value, _), count in Counter((row[a], row[b]) for row in RAW_LINES).items():
+            most[value] = max(most[value], count)
+        violating, strength = totals - most, most.total() / len(RAW_LINES)
+        figures = len(totals), len(violating), violating.total(), strength
+        expected.append((determinant, dependent, *figures))
+    volume, found = shuffles(lambda: rows_of(profiling.column_dependencies(raw)))
+    assert_same_rows(found, expected)
+    assert volume < 4

@@ -10,6 +10,7 @@ from tillroll.functions.lines import is_sale, quality_faults
 from tillroll.functions.measures import sum_or_zero
 from tillroll.operators.cleaning import count_copies
 from tillroll.operators.relational import stack
+from tillroll.operators.value_pairs import commonest_partners
 from tillroll.schemas import LINE_COLUMNS, MONTH
 
 # The cardinality metrics of the profile, with the column that each one counts.
@@ -20,6 +21,9 @@ CARDINALITIES = {
     "unique_countries": "country",
 }
 
+# The columns that take most room in a shuffle, in falling order.
+_WIDE_COLUMNS = ("description", "stock_code", "invoice_no", "invoice_date", "customer_id")
+
 
 def profile(raw: DataFrame) -> DataFrame:
     """Sixteen ``(metric, value)`` rows: size, repeats, invalid and missing values, cardinalities.
@@ -94,23 +98,12 @@ def column_dependencies(raw: DataFrame) -> DataFrame:
     """For each ordered pair of columns, how nearly the ``determinant`` fixes the ``dependent``.
 
     ``violating_rows`` is the fewest rows that would have to go for it to do so without conflict,
-    and ``strength`` the share of the others. Null is a value like any other. Each pair of values
-    is counted once for both directions, and tasks merge equal pairs ahead of the shuffle.
+    and ``strength`` the share of the others. Null is a value like any other.
     """
-    texts = [F.col(name).cast("string") for name in LINE_COLUMNS]
-    names, numbers = F.lit(list(LINE_COLUMNS)), range(len(LINE_COLUMNS))
-    pairs = (
-        F.struct(F.lit(a), F.lit(b), texts[a], texts[b])
-        for a, b in itertools.combinations(numbers, 2)
-    )
-    both_ways = "stack(2, a, b, value_a, b, a, value_b) AS (a, b, value)"
-    per_value = (
-        raw.select(F.inline(F.array(*pairs)).alias("a", "b", "value_a", "value_b"))
-        .groupBy("a", "b", "value_a", "value_b")
-        .count()
-        .selectExpr(both_ways, "count")
-        .groupBy("a", "b", "value")
-        .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("violating"))
+    widest_first = list(dict.fromkeys([*_WIDE_COLUMNS, *LINE_COLUMNS]))
+    names, numbers = F.lit(widest_first), range(len(widest_first))
+    per_value = commonest_partners(raw.select(widest_first)).withColumn(
+        "violating", F.col("rows") - F.col("most")
     )
     every_pair = raw.sparkSession.createDataFrame(
         itertools.permutations(numbers, 2), "a int, b int"

@@ -7,11 +7,14 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
-from tillroll.operators import profiling
-from tillroll.operators.cleaning import clean_lines
+from tillroll.models import word_links
+from tillroll.operators import key_sets, profiling
+from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
 from tillroll.plans.compaction import compact
 from tillroll.plans.tables import CLEAN
 from tillroll.schemas import DELIVERED_LINES, LINE_COLUMNS
@@ -100,3 +103,29 @@ def test_dependencies_are_exact_without_a_shuffle_of_all_pairs(raw, shuffles):
     volume, found = shuffles(lambda: rows_of(profiling.column_dependencies(raw)))
     assert_same_rows(found, expected)
     assert volume < 4
+
+
+def test_blocks_of_links_give_the_product_of_the_whole_matrix(spark, monkeypatch):
+    monkeypatch.setattr(word_links, "_LINKS_PER_CHUNK", 20)
+    draw = np.random.default_rng(1)
+    counts, start = draw.poisson(0.5, (60, 30)), draw.normal(size=(30, 3))
+    bought = [(str(c), str(w)) for (c, w), n in np.ndenumerate(counts) for _ in range(n)]
+    links = word_links.WordLinks(frame(spark, bought, "customer_id string, word string"))
+    places = {row.word_id: int(row.word) for row in links.words.collect()}
+    vectors = [(word_id, start[place].tolist()) for word_id, place in places.items()]
+    found = links.through_customers(frame(spark, vectors, "word_id long, vector array<double>"), 3)
+    in_order = sorted((places[word_id], vector) for word_id, vector in rows_of(found))
+
+    matrix = counts / np.sqrt(np.outer(counts.sum(1) + 50, counts.sum(0) + 200))
+    assert np.allclose([vector for _, vector in in_order], matrix.T @ matrix @ start, atol=1e-8)
+    assert links.words.agg(F.sum("squares")).first()[0] == pytest.approx((matrix**2).sum())
+
+
+def test_an_overfull_filter_changes_no_result(spark, raw, monkeypatch):
+    monkeypatch.setattr(key_sets, "_MOST_BLOCKS", 1)
+    keys = key_sets.KeySet(frame(spark, [(None,), *zip(range(150))], "id long"))
+    rows = frame(spark, [(None,), *zip(range(1000))], "id long")
+    assert_same_rows(keys.matching(rows), zip(range(150)))
+    assert_same_rows(keys.others(rows), [(None,), *zip(range(150, 1000))])
+    assert_same_rows(keys.matching(rows.selectExpr("int(id) AS id")), zip(range(150)))
+    assert_same_rows(clean_lines_in_place(raw), clean_lines(raw))

@@ -15,7 +15,10 @@ from tests.support import assert_same_rows, data_files, delivered, frame, line,
 from tillroll.models import word_links
 from tillroll.operators import key_sets, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
+from tillroll.plans import erasure
+from tillroll.plans.cleaning import store_clean_table
 from tillroll.plans.compaction import compact
+from tillroll.plans.loading import replace_raw_table
 from tillroll.plans.tables import CLEAN
 from tillroll.schemas import DELIVERED_LINES, LINE_COLUMNS
 from tillroll.scratch import materialize
@@ -129,3 +132,23 @@ def test_an_overfull_filter_changes_no_result(spark, raw, monkeypatch):
     assert_same_rows(keys.others(rows), [(None,), *zip(range(150, 1000))])
     assert_same_rows(keys.matching(rows.selectExpr("int(id) AS id")), zip(range(150)))
     assert_same_rows(clean_lines_in_place(raw), clean_lines(raw))
+
+
+def test_the_clean_table_is_built_in_order_by_one_shuffle(warehouse, raw, shuffles):
+    volume, _ = shuffles(lambda: store_clean_table(warehouse, raw))
+    assert volume < 1.3
+    assert_same_rows(warehouse.read(CLEAN), clean_lines(raw))
+    for file in data_files(folder := warehouse.table_folder(CLEAN)):
+        stored = warehouse.spark.read.parquet(f"{folder}/{file}")
+        items = rows_of(stored.select("invoice_no", "stock_code"))
+        assert items == sorted(items)
+
+
+def test_an_erasure_shuffles_only_the_lines_of_its_customers(warehouse, raw, shuffles):
+    store_clean_table(warehouse, raw)
+    loaded, _ = shuffles(lambda: replace_raw_table(warehouse, raw, by_month=True))
+    requests = frame(warehouse.spark, [("7",)], "customer_id string")
+    erased, _ = shuffles(lambda: erasure.erase_customers(warehouse, requests))
+    assert loaded + erased < 1
+    expected = [row[:6] + (None,) + row[7:] if row[6] == "7" else row for row in LINES]
+    assert_same_rows(stored_lines(warehouse), expected)

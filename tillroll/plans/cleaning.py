@@ -1,10 +1,11 @@
 """Profiling the raw table, and splitting it into the clean table and a quarantine."""
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.cleaning import clean_lines, cleaning_audit, rejected_lines
+from tillroll.operators.cleaning import clean_lines_in_order, cleaning_audit, rejected_lines
 from tillroll.operators.profiling import profile
 from tillroll.plans.summaries import log_preview
 from tillroll.plans.tables import CLEAN, PROFILE, REJECTED_LINES
@@ -23,7 +24,8 @@ def store_profile(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
 
 def store_clean_table(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
     """Replace the clean table, and return the raw, clean and removed row counts."""
-    warehouse.replace(CLEAN, clean_lines(raw))
+    already_sorted = dataclasses.replace(CLEAN, sort_by=())
+    warehouse.replace(already_sorted, clean_lines_in_order(raw))
     clean = warehouse.read(CLEAN)
     counts = cleaning_audit(raw, clean).first().asDict()
     log.info("Cleaning: %s", counts)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_known_customer
 from tillroll.operators import reports
+from tillroll.operators.key_sets import KeySet
+from tillroll.operators.relational import stack
 from tillroll.plans import tables
 from tillroll.plans.publishing import export_report
 from tillroll.plans.refreshing import refresh_reports
@@ -39,7 +41,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> None:
     Only partitions that hold such an id are rewritten. A raw table that was not loaded by month
     is a single partition.
     """
-    ids = materialize(requests.where(has_known_customer()).select("customer_id").distinct(), "ids")
+    requested = requests.where(has_known_customer()).select("customer_id").distinct()
+    ids = KeySet(materialize(requested, "ids"))
     with_lines = (tables.raw_table(warehouse), *_LINE_TABLES)
     run_together(warehouse.spark, [partial(_anonymise, warehouse, t, ids) for t in with_lines])
 
@@ -50,32 +53,34 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> None:
         counts = counts.agg(F.sum("line_count").alias("line_count"))
         warehouse.replace_partitions(CUSTOMER_LINES, counts, [()])
     if _partitions_holding(warehouse, customers, ids):
-        others = warehouse.read(customers).join(ids, "customer_id", "left_anti")
-        warehouse.replace_partitions(customers, others, [()])
+        warehouse.replace_partitions(customers, ids.others(warehouse.read(customers)), [()])
     refresh_reports(warehouse)
     recounted = reports.recount_customers(
         reports.sales_by_country, warehouse.read(countries), warehouse.read(CUSTOMER_LINES)
     )
     warehouse.replace_partitions(countries, recounted, [()])
     export_report(warehouse, reports.sales_by_country)
-    release(ids)
+    ids.release()
+    release(ids.keys)
 
 
-def _anonymise(warehouse: Warehouse, table: Table, ids: DataFrame) -> None:
+def _anonymise(warehouse: Warehouse, table: Table, ids: KeySet) -> None:
     if partitions := _partitions_holding(warehouse, table, ids):
         rows = warehouse.read(table).where(table.within(partitions))
         warehouse.replace_partitions(table, _without_ids(rows, ids), partitions)
         log.info("Erased ids from %d partitions of %s", len(partitions), table.name)
 
 
-def _partitions_holding(warehouse: Warehouse, table: Table, ids: DataFrame) -> list[Partition]:
+def _partitions_holding(warehouse: Warehouse, table: Table, ids: KeySet) -> list[Partition]:
     warehouse.finish_pending(table)
     warehouse.clear_set_aside(table)
     if not warehouse.holds(table):
         return []
-    return table.partitions_of(warehouse.read(table).join(ids, "customer_id", "left_semi"))
+    return table.partitions_of(ids.matching(warehouse.read(table)))
 
 
-def _without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    marked = rows.join(ids.withColumn("is_erased", F.lit(True)), "customer_id", "left")
-    return marked.withColumn("customer_id", F.when(F.isnull("is_erased"), F.col("customer_id")))
+def _without_ids(rows: DataFrame, ids: KeySet) -> DataFrame:
+    candidates, rest = ids.split(rows)
+    marked = candidates.join(ids.keys.withColumn("is_erased", F.lit(True)), "customer_id", "left")
+    kept_id = F.when(F.isnull("is_erased"), F.col("customer_id"))
+    return stack([rest, marked.withColumn("customer_id", kept_id).drop("is_erased")])

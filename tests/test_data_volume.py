@@ -152,3 +152,9 @@ def test_an_erasure_shuffles_only_the_lines_of_its_customers(warehouse, raw, shu
     assert loaded + erased < 1
     expected = [row[:6] + (None,) + row[7:] if row[6] == "7" else row for row in LINES]
     assert_same_rows(stored_lines(warehouse), expected)
+
+
+def test_a_profile_shuffles_only_the_lines_that_repeat(raw, shuffles):
+    volume, figures = shuffles(lambda: dict(profiling.profile(raw).collect()))
+    assert volume < 0.6
+    assert (figures["total_rows"], figures["duplicate_rows"]) == (20_200, 200)

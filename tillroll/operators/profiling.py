@@ -9,6 +9,7 @@ from tillroll.functions.dates import calendar_parts
 from tillroll.functions.lines import is_sale, quality_faults
 from tillroll.functions.measures import sum_or_zero
 from tillroll.operators.cleaning import count_copies
+from tillroll.operators.key_sets import split_repeats
 from tillroll.operators.relational import stack
 from tillroll.operators.value_pairs import commonest_partners
 from tillroll.schemas import LINE_COLUMNS, MONTH
@@ -30,7 +31,9 @@ def profile(raw: DataFrame) -> DataFrame:
 
     The faults overlap and include repeats, so they do not add up to what cleaning removes.
     """
-    totals = count_copies(raw).agg(*_quality_totals(*LINE_COLUMNS))
+    candidates, single = split_repeats(raw.select(*LINE_COLUMNS))
+    lines = stack([count_copies(candidates), single.withColumn("copies", F.lit(1))])
+    totals = lines.agg(*_quality_totals(*LINE_COLUMNS))
     return stack([as_metrics(totals), unique_counts(raw)])
 
 

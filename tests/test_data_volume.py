@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, data_files, delivered, frame, line,
 from tillroll.models import word_links
 from tillroll.operators import key_sets, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
-from tillroll.plans import erasure
+from tillroll.plans import erasure, star_schema
 from tillroll.plans.cleaning import store_clean_table
 from tillroll.plans.compaction import compact
 from tillroll.plans.loading import replace_raw_table
@@ -158,3 +158,18 @@ def test_a_profile_shuffles_only_the_lines_that_repeat(raw, shuffles):
     volume, figures = shuffles(lambda: dict(profiling.profile(raw).collect()))
     assert volume < 0.6
     assert (figures["total_rows"], figures["duplicate_rows"]) == (20_200, 200)
+
+
+def test_facts_get_their_keys_without_a_join(warehouse, raw, shuffles):
+    clean = materialize(clean_lines(raw), "clean")
+    volume, _ = shuffles(lambda: star_schema.publish_star_schema(warehouse, clean))
+    assert volume < 1.3
+
+
+def test_members_whose_keys_collide_get_new_ones(spark, warehouse, monkeypatch):
+    key = star_schema._member_key
+    monkeypatch.setattr(star_schema, "_member_key", lambda d, n: key(d, n) if n else F.lit(0))
+    lines = frame(spark, [line(stock_code=code) for code in ("A", "", None)])
+    star_schema.publish_star_schema(warehouse, clean_lines(lines))
+    facts = star_schema.read_daily_sales(warehouse).collect()
+    assert len({fact.product_key for fact in facts}) == len(facts) == 3

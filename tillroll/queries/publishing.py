@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.cleaning import clean_lines_in_place
 from tillroll.operators.reports import top_products
 from tillroll.plans import full_run, publishing
 from tillroll.plans.loading import replace_raw_table
@@ -13,6 +14,7 @@ from tillroll.queries import reports
 from tillroll.queries.common import (
     clean_sql,
     read_clean,
+    read_raw,
     warehouse_with_clean_table,
     workbook_folder,
 )
@@ -148,5 +150,5 @@ WRITE_JDBC_SQL = clean_sql("invoice_lines")
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily sales facts with their dimensions, and return them joined up again."""
     warehouse = Warehouse.in_scratch(spark)
-    publish_star_schema(warehouse, read_clean(spark, data_dir))
+    publish_star_schema(warehouse, clean_lines_in_place(read_raw(spark, data_dir)))
     return read_daily_sales(warehouse)

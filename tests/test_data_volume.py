@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, data_files, delivered, frame, line,
 from tillroll.models import word_links
 from tillroll.operators import key_sets, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
-from tillroll.plans import erasure, star_schema
+from tillroll.plans import change_log, erasure, incremental, publishing, refreshing, star_schema
 from tillroll.plans.cleaning import store_clean_table
 from tillroll.plans.compaction import compact
 from tillroll.plans.loading import replace_raw_table
@@ -173,3 +173,17 @@ def test_members_whose_keys_collide_get_new_ones(spark, warehouse, monkeypatch):
     star_schema.publish_star_schema(warehouse, clean_lines(lines))
     facts = star_schema.read_daily_sales(warehouse).collect()
     assert len({fact.product_key for fact in facts}) == len(facts) == 3
+
+
+def test_a_merge_and_a_refresh_move_the_changed_invoices_only(
+    warehouse, raw, corrections, shuffles, monkeypatch
+):
+    store_clean_table(warehouse, raw)
+    publishing.publish_reports(warehouse)
+    volume, months = shuffles(lambda: incremental.upsert_invoices(warehouse, corrections))
+    assert volume < 0.3 and len(months) == 3
+
+    calls, net_lines = [], change_log.net_lines
+    monkeypatch.setattr(change_log, "net_lines", lambda rows: calls.append(1) or net_lines(rows))
+    refreshing.refresh_reports(warehouse)
+    assert len(calls) == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice
 from tillroll.operators import deliveries
+from tillroll.operators.key_sets import KeySet
 from tillroll.operators.relational import join_null_safe, join_totals, stack
 from tillroll.plans import change_log
 from tillroll.plans.change_log import AFTER, BEFORE, DELIVERED, FIRST_DELIVERED, UNDONE
@@ -35,7 +36,7 @@ def append_new_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """
     added = lacking_lines(warehouse, delivered)
     if not added.isEmpty():
-        held = _stored_lines(warehouse, added.select("invoice_no").distinct())
+        held = _stored_lines(warehouse, KeySet(_invoices_of(added)))
         change_log.write_next(warehouse, {BEFORE: held, AFTER: stack([held, added])})
         version = warehouse.version(CLEAN)
         # An append can stop halfway. Until it has ended, no report may take the log for complete.
@@ -80,7 +81,7 @@ def roll_back_merges(warehouse: Warehouse, restore_point: datetime) -> DataFrame
     warehouse.finish_pending(CLEAN)
     start = warehouse.version(CLEAN).change
     invoices, entry = _undoing(warehouse, restore_point)
-    if not invoices.isEmpty():
+    if not invoices.keys.isEmpty():
         _apply(warehouse, invoices, *_log_replacement(warehouse, invoices, entry))
     action = F.when(F.col("gain") > 0, "restored").otherwise("removed").alias("action")
     differences = change_log.net_lines(change_log.read(warehouse, after=start))
@@ -94,7 +95,7 @@ def read_as_of(warehouse: Warehouse, time: datetime) -> DataFrame:
     back no further than the table's last build, and leaves appended lines in.
     """
     invoices, entry = _undoing(warehouse, time)
-    untouched = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_anti")
+    untouched = invoices.others(warehouse.read(CLEAN))
     return stack([untouched, entry[AFTER]]).select(*CLEAN_LINES.names)
 
 
@@ -118,24 +119,29 @@ def _merge(warehouse: Warehouse, delivered: DataFrame) -> list[Partition]:
             DELIVERED: join_totals(unseen, known, "invoice_no", "left_semi"),
         }
     entry[AFTER] = deliveries.replacement_lines(delivered, latest)
-    change, months = _log_replacement(warehouse, latest, entry)
+    invoices = KeySet(latest.select("invoice_no"))
+    change, months = _log_replacement(warehouse, invoices, entry)
     if months or not change.where(change_log.has_role(FIRST_DELIVERED, DELIVERED)).isEmpty():
-        _apply(warehouse, latest, change, months)
+        _apply(warehouse, invoices, change, months)
     return months
 
 
-def _undoing(warehouse: Warehouse, time: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _undoing(warehouse: Warehouse, time: datetime) -> tuple[KeySet, dict[str, DataFrame]]:
     """The invoices with a merged version received after ``time``, and the entry that undoes it."""
     changes = change_log.read(warehouse)
     versions = materialize(change_log.merged_versions(changes), "merged-versions")
     is_later = F.col("received_at") > F.lit(time.isoformat()).cast("timestamp_ntz")
-    invoices = materialize(versions.where(is_later).select("invoice_no").distinct(), "invoices")
+    invoices = _invoices_of(versions.where(is_later))
     earlier = versions.where(~is_later).join(invoices, "invoice_no", "left_semi")
     latest = deliveries.latest_versions(earlier)
     rows = join_totals(changes, earlier, [*_VERSION_KEY, "change_no"], "left_semi")
     starting = change_log.starting_lines(changes, invoices.join(latest, "invoice_no", "left_anti"))
     restored = stack([deliveries.replacement_lines(rows, latest), starting])
-    return invoices, {AFTER: restored, UNDONE: versions.where(is_later)}
+    return KeySet(invoices), {AFTER: restored, UNDONE: versions.where(is_later)}
+
+
+def _invoices_of(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("invoice_no").distinct(), "invoices")
 
 
 def _quarantine(warehouse: Warehouse, strays: DataFrame) -> None:
@@ -148,7 +154,7 @@ def _quarantine(warehouse: Warehouse, strays: DataFrame) -> None:
 
 
 def _log_replacement(
-    warehouse: Warehouse, invoices: DataFrame, entry: Mapping[str, DataFrame]
+    warehouse: Warehouse, invoices: KeySet, entry: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, list[Partition]]:
     """Log that the invoices get new lines. Returns the change, and the months that it alters."""
     change = change_log.write_next(warehouse, {BEFORE: _stored_lines(warehouse, invoices), **entry})
@@ -158,14 +164,15 @@ def _log_replacement(
 
 
 def _apply(
-    warehouse: Warehouse, invoices: DataFrame, change: DataFrame, months: list[Partition]
+    warehouse: Warehouse, invoices: KeySet, change: DataFrame, months: list[Partition]
 ) -> None:
-    kept = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_anti")
-    lines = stack([kept, change_log.lines_in(change, AFTER)]).where(CLEAN.within(months))
+    kept = invoices.others(warehouse.read(CLEAN).where(CLEAN.within(months)))
+    new = change_log.lines_in(change, AFTER).where(CLEAN.within(months))
+    lines = stack([kept, CLEAN.arrange(new)])
     warehouse.replace_partitions(CLEAN, lines, months, warehouse.version(CLEAN).next())
 
 
-def _stored_lines(warehouse: Warehouse, invoices: DataFrame) -> DataFrame:
+def _stored_lines(warehouse: Warehouse, invoices: KeySet) -> DataFrame:
     """Finding their months reads one column of the table. Whole lines are read only from those."""
-    lines = warehouse.read(CLEAN).join(invoices, "invoice_no", "left_semi")
+    lines = invoices.matching(warehouse.read(CLEAN))
     return lines.where(CLEAN.within(CLEAN.partitions_of(lines)))

@@ -9,7 +9,7 @@ Every table remembers the change that it has reached, so a refresh can be repeat
 A table that is missing, or that stems from an earlier build of the clean table, is published anew.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from tillroll.operators.reports import REPORTS, Report
 from tillroll.plans import change_log, publishing
 from tillroll.plans.tables import CLEAN, CUSTOMER_LINES, report_table
 from tillroll.session import run_together
-from tillroll.sources.warehouse import Table, Warehouse
+from tillroll.sources.warehouse import Partition, Table, Warehouse
 
 _ADDITIVE = ("total_revenue", "total_spent", "total_quantity", "total_orders", "line_count")
 
@@ -33,7 +33,12 @@ def refresh_reports(
     warehouse.finish_pending(CLEAN)
     if any(report in reports.COUNTING_CUSTOMERS for report in chosen):
         _refresh_customer_lines(warehouse)
-    steps = [partial(_refresh_report, warehouse, report, single_file) for report in chosen]
+    following = (table for table in map(report_table, chosen) if _follows_log(warehouse, table))
+    months_since = {
+        reached: CLEAN.partitions_of(change_log.net_lines(change_log.read(warehouse, reached)))
+        for reached in {warehouse.version(table).change for table in following}
+    }
+    steps = [partial(_refresh_report, warehouse, r, months_since, single_file) for r in chosen]
     run_together(warehouse.spark, steps)
 
 
@@ -54,13 +59,20 @@ def _refresh_customer_lines(warehouse: Warehouse) -> None:
         warehouse.replace_partitions(CUSTOMER_LINES, counts, [()], warehouse.version(CLEAN))
 
 
-def _refresh_report(warehouse: Warehouse, report: Report, single_file: bool) -> None:
+def _refresh_report(
+    warehouse: Warehouse,
+    report: Report,
+    months_since: Mapping[int, list[Partition]],
+    single_file: bool,
+) -> None:
+    """``months_since`` gives the months that differ from their state after a given change."""
     table = report_table(report)
     if not _follows_log(warehouse, table):
         publishing.publish_report(warehouse, report, single_file)
         return
     if (changes := _unseen_changes(warehouse, table)) is not None:
-        partitions = table.partitions_of(change_log.net_lines(changes))
+        months = months_since[warehouse.version(table).change]
+        partitions = [()] if months and not table.partition_by else months
         rows = _carried_forward(warehouse.read(table), changes, report.aggregate, report.keys)
         # Every line has revenue, so a group is left without any exactly when its last line goes.
         rows = rows.where(table.within(partitions) & (F.col(report.revenue_column) > 0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
 from tillroll.models import word_links
-from tillroll.operators import key_sets, profiling
+from tillroll.operators import key_sets, overlaps, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
 from tillroll.plans import change_log, erasure, incremental, publishing, refreshing, star_schema
 from tillroll.plans.cleaning import store_clean_table
@@ -187,3 +187,18 @@ def test_a_merge_and_a_refresh_move_the_changed_invoices_only(
     monkeypatch.setattr(change_log, "net_lines", lambda rows: calls.append(1) or net_lines(rows))
     refreshing.refresh_reports(warehouse)
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_rare_and_frequent_members_are_paired_exactly(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(overlaps, "_MOST_FREQUENT", 50)
+    draw = random.Random(2)
+    sizes = [draw.choice([2, 3, 4, 5, 6, 6, 30]) for _ in range(150)]
+    groups = [sorted({int(90 * draw.random() ** 2) for _ in range(size)}) for size in sizes]
+    totals = Counter(itertools.chain(*groups))
+    pairs = Counter(pair for group in groups for pair in itertools.combinations(group, 2))
+    memberships = [(number, member) for number, group in enumerate(groups) for member in group]
+    assert_same_rows(
+        overlaps.overlapping_members(frame(spark, memberships, "a int, b int"), min_shared, 6),
+        [(a, b, n, totals[a], totals[b]) for (a, b), n in pairs.items() if n >= min_shared],
+    )

@@ -1,20 +1,25 @@
 """An exact overlap join: which members share at least a given number of groups.
 
-The work in a group grows with the square of its size, so it is cut down in four exact steps:
+The work in a group grows with the square of its size, so it is cut down in five exact steps:
 
 1. Members in too few groups, and groups with a single member, are dropped.
 2. A member that is in fewer large groups than a pair must share is a *visitor* there. It meets each
    of its partners in a small group too, so visitors form no pairs in large groups. Their few
    visits are looked up afterwards, and only for the pairs that can still reach the threshold.
 3. What is left of a large group is cut into tiles of a bounded size, so no task holds it whole.
-4. Equal tiles are expanded only once, with a weight, and counts are summed before the shuffle.
+4. Equal tiles are expanded only once, with a weight.
+5. Pairs of frequent members are summed before the shuffle. Other pairs seldom repeat within a task,
+   so they travel as lists of a rare member's partners, and are only formed where they are counted.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice
-from tillroll.operators.relational import spread, stack
+from tillroll.operators.key_sets import KeySet
+from tillroll.operators.relational import largest, spread, stack
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.scratch import materialize
 
@@ -22,6 +27,9 @@ _TILE_SIZE = 128
 # The low bits of a member's id count its large groups, up to the highest number that they hold.
 _VISIT_BITS = 4
 _MOST_VISITS = 2**_VISIT_BITS - 1
+# A member with less than one in so many of all memberships is rare, and has a negative id.
+_MOST_FREQUENT = 2048
+_PAIRS_PER_TASK = 4_000_000
 
 
 def overlapping_members(
@@ -36,8 +44,9 @@ def overlapping_members(
     sizes = memberships.groupBy("group").count().where(F.col("count") > tile_size)
     tile_counts = sizes.select("group", F.ceil(F.col("count") / tile_size).alias("tiles"))
     large_groups = materialize(tile_counts, "large-groups")
-    sized = memberships.join(large_groups, "group", "left")
-    members = _numbered_members(sized, min_shared)
+    candidates, rest = KeySet(large_groups.select("group")).split(memberships)
+    sized = stack([rest, candidates.join(large_groups, "group", "left")])
+    members = _numbered_members(sized, min_shared, memberships.count() / _MOST_FREQUENT)
 
     numbered = sized.join(members.select("member", "id"), "member")
     is_large = F.col("tiles").isNotNull()
@@ -72,16 +81,24 @@ def after(items: str, index: str) -> Column:
     return F.slice(items, F.col(index) + 2, F.size(items))
 
 
-def _numbered_members(sized: DataFrame, min_groups: int) -> DataFrame:
-    """The members in enough ``groups``, each with an ``id``."""
-    serial = F.shiftleft(F.monotonically_increasing_id(), _VISIT_BITS)
-    members = (
+def _numbered_members(sized: DataFrame, min_groups: int, rare_below: float) -> DataFrame:
+    """The members in enough ``groups``, each with an ``id`` that is as short as it can be."""
+    tasks = sized.sparkSession.sparkContext.defaultParallelism
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    number = place_in_task * tasks + F.spark_partition_id() + 1
+    serial = F.when(F.col("groups") < rare_below, -F.col("number")).otherwise(F.col("number"))
+    member_id = serial * 2**_VISIT_BITS + F.least("large", F.lit(_MOST_VISITS))
+    members = materialize(
         sized.groupBy("member")
         .agg(F.count("*").alias("groups"), F.count("tiles").alias("large"))
         .where(F.col("groups") >= min_groups)
-        .select("member", "groups", (serial + F.least("large", F.lit(_MOST_VISITS))).alias("id"))
+        .repartition(tasks, F.xxhash64("member"))
+        .withColumn("number", number)
+        .select("member", "groups", member_id.alias("id")),
+        "members",
     )
-    return materialize(members, "members")
+    id_type = "int" if largest(members, F.abs("id")) < 2**31 else "long"
+    return members.withColumn("id", F.col("id").cast(id_type))
 
 
 def _visits(id_column: str) -> Column:
@@ -110,20 +127,41 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
     upper = split.select("group", "other", "tile", "ids").toDF("group", "tile", "other", "partners")
     between = lower.join(upper, ["group", "tile", "other"])
     within = tiles.where(F.size("ids") > 1)
-    weighted = spread(stack([within, between]).groupBy("ids", "partners").count())
-    return (
-        weighted.select("*", F.posexplode("ids").alias("index", "id"))
-        .withColumn("partner", F.explode(F.coalesce("partners", after("ids", "index"))))
-        .groupBy(F.least("id", "partner").alias("id_a"), F.greatest("id", "partner").alias("id_b"))
+    weighted = materialize(stack([within, between]).groupBy("ids", "partners").count(), "tiles")
+    size = F.size("ids").cast("double")
+    pairs = F.when(F.isnull("partners"), size * (size - 1) / 2).otherwise(size * F.size("partners"))
+    tasks = math.ceil((weighted.agg(F.sum(pairs)).first()[0] or 0) / _PAIRS_PER_TASK)
+    tasks = max(tasks, tiles.sparkSession.sparkContext.defaultParallelism)
+
+    lists, is_rare = _higher_partners(spread(weighted)), F.col("id_a") < 0
+    return stack(
+        part.select("id_a", F.explode("partners").alias("id_b"), "count")
+        .groupBy("id_a", "id_b")
         .agg(F.sum("count").alias("shared"))
+        for part in (lists.where(is_rare).repartition(tasks, "id_a"), lists.where(~is_rare))
     )
 
 
+def _higher_partners(tiles: DataFrame) -> DataFrame:
+    """Each id of a tile, or of a pair of tiles, with the higher ids that it meets there."""
+    is_single = F.isnull("partners")
+    members = F.when(is_single, F.col("ids")).otherwise(F.concat("ids", "partners"))
+    opposite = F.when(F.col("index") < F.size("ids"), F.col("partners")).otherwise(F.col("ids"))
+    higher = F.when(is_single, after("ids", "index")).otherwise(
+        F.filter(opposite, lambda partner: partner > F.col("id_a"))
+    )
+    listed = tiles.select("*", F.posexplode(members).alias("index", "id_a"))
+    return listed.select("id_a", higher.alias("partners"), "count")
+
+
 def _add_visits(counted: DataFrame, in_large_groups: DataFrame, min_shared: int) -> DataFrame:
     """The pairs that reach the threshold once the large groups of their visitors count too."""
     if min_shared == 1:
         return counted
-    at_most = F.col("shared") + F.least(_visits("id_a"), _visits("id_b"))
+    # A pair without a visitor was counted in the large groups too, and so has nothing to gain.
+    has_visitor = _is_visitor("id_a", min_shared) | _is_visitor("id_b", min_shared)
+    to_gain = F.when(has_visitor, F.least(_visits("id_a"), _visits("id_b"))).otherwise(0)
+    at_most = F.col("shared") + to_gain
     candidates = materialize(counted.where(at_most >= min_shared), "candidate-pairs")
     visits = materialize(in_large_groups, "visits")
 
@@ -132,12 +170,9 @@ def _add_visits(counted: DataFrame, in_large_groups: DataFrame, min_shared: int)
         "id": F.when(a_is_rarer, F.col("id_a")).otherwise(F.col("id_b")),
         "partner": F.when(a_is_rarer, F.col("id_b")).otherwise(F.col("id_a")),
     }
-    common_visits = (
-        candidates.withColumns(roles)
-        .join(visits.where(_is_visitor("id", min_shared)), "id")
-        .join(visits.toDF("group", "partner"), ["group", "partner"], "left_semi")
-        .select("id_a", "id_b", F.lit(1).alias("shared"))
-    )
+    visited = candidates.withColumns(roles).join(visits.where(_is_visitor("id", min_shared)), "id")
+    together = KeySet(visits.toDF("group", "partner")).matching(visited)
+    common_visits = together.select("id_a", "id_b", F.lit(1).alias("shared"))
     return (
         stack([candidates, common_visits])
         .groupBy("id_a", "id_b")

@@ -189,6 +189,17 @@ def test_a_merge_and_a_refresh_move_the_changed_invoices_only(
     assert len(calls) == 1
 
 
+def test_going_back_in_time_moves_the_changed_invoices_only(warehouse, raw, corrections, shuffles):
+    store_clean_table(warehouse, raw)
+    incremental.upsert_invoices(warehouse, corrections)
+    earlier = datetime(2024, 4, 1)
+    read, past = shuffles(lambda: rows_of(incremental.read_as_of(warehouse, earlier)))
+    undone, _ = shuffles(lambda: incremental.roll_back_merges(warehouse, earlier))
+    assert read < 0.3 and undone < 0.3
+    assert_same_rows((row[:8] for row in past), LINES)
+    assert_same_rows(stored_lines(warehouse), LINES)
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_rare_and_frequent_members_are_paired_exactly(spark, monkeypatch, min_shared):
     monkeypatch.setattr(overlaps, "_MOST_FREQUENT", 50)

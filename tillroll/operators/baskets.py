@@ -23,7 +23,7 @@ _HEADS_AT_ONCE = 64
 def product_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Every pair of codes in at least ``min_baskets`` baskets, with its confidences and lift."""
     items = _basket_items(sales)
-    steps = [partial(overlapping_members, items, min_baskets), partial(_basket_count, items)]
+    steps = [partial(overlapping_members, items, min_baskets), partial(_basket_count, sales)]
     pairs, all_baskets = run_together(sales.sparkSession, steps)
     pairs = pairs.toDF("code_a", "code_b", "pair_baskets", "baskets_a", "baskets_b")
     confidence_ab = F.col("pair_baskets") / F.col("baskets_a")
@@ -47,7 +47,7 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All sets of two or more codes that reach both thresholds, of any size."""
     items = _basket_items(sales)
-    return _frequent_sets(items, _basket_count(items), min_baskets, min_support)
+    return _frequent_sets(items, _basket_count(sales), min_baskets, min_support)
 
 
 def association_rules(
@@ -58,7 +58,7 @@ def association_rules(
 ) -> DataFrame:
     """The rules "a basket with the ``given`` codes also holds this one" within frequent sets."""
     items = _basket_items(sales)
-    all_baskets = _basket_count(items)
+    all_baskets = _basket_count(sales)
     itemsets = _frequent_sets(items, all_baskets, min_baskets, min_support)
     counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
     codes = materialize(counts.where(F.col("baskets") >= min_baskets), "codes")
@@ -151,5 +151,6 @@ def _basket_items(sales: DataFrame) -> DataFrame:
     return materialize(items.distinct(), "basket-items")
 
 
-def _basket_count(items: DataFrame) -> int:
-    return items.select("invoice_no").distinct().count()
+def _basket_count(sales: DataFrame) -> int:
+    """Counted on the lines, since the stored items of one basket are scattered over all tasks."""
+    return sales.where(has_invoice() & has_stock_code()).select("invoice_no").distinct().count()

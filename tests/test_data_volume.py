@@ -213,3 +213,10 @@ def test_rare_and_frequent_members_are_paired_exactly(spark, monkeypatch, min_sh
         overlaps.overlapping_members(frame(spark, memberships, "a int, b int"), min_shared, 6),
         [(a, b, n, totals[a], totals[b]) for (a, b), n in pairs.items() if n >= min_shared],
     )
+
+
+def test_an_append_moves_the_delivered_invoices_only(warehouse, raw, corrections, shuffles):
+    store_clean_table(warehouse, raw)
+    volume, _ = shuffles(lambda: incremental.append_new_lines(warehouse, corrections))
+    assert volume < 0.3
+    assert_same_rows(stored_lines(warehouse), LINES + CORRECTIONS)

@@ -51,6 +51,7 @@ def lacking_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     warehouse.finish_pending(CLEAN)
     arrivals = materialize(deliveries.first_arrivals(delivered), "arrivals")
     stored = warehouse.read(CLEAN).where(CLEAN.within(CLEAN.partitions_of(arrivals)))
+    stored, _ = KeySet(_invoices_of(arrivals)).split(stored)
     # Only the right side of an anti-join can be broadcast, so it is first cut down to the repeats.
     repeats = join_null_safe(stored, arrivals.select(*LINE_COLUMNS), LINE_COLUMNS, "left_semi")
     lacking = join_null_safe(arrivals, repeats.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
-from tillroll.models import word_links
+from tillroll.models import anomalies, word_links
 from tillroll.operators import key_sets, overlaps, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
 from tillroll.plans import change_log, erasure, incremental, publishing, refreshing, star_schema
@@ -220,3 +220,9 @@ def test_an_append_moves_the_delivered_invoices_only(warehouse, raw, corrections
     volume, _ = shuffles(lambda: incremental.append_new_lines(warehouse, corrections))
     assert volume < 0.3
     assert_same_rows(stored_lines(warehouse), LINES + CORRECTIONS)
+
+
+def test_invoices_are_scored_without_scattering_whole_lines(raw, shuffles):
+    volume, scored = shuffles(lambda: anomalies.unusual_invoices(raw).collect())
+    assert volume < 2.5
+    assert [invoice.line_count for invoice in scored] == [20] * 1000

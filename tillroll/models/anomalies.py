@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice, has_stock_code
-from tillroll.functions.measures import line_count, total_revenue
+from tillroll.functions.measures import total_revenue
 from tillroll.functions.text import empty_as_null
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_lines_in_place
 from tillroll.operators.products import median_prices
-from tillroll.operators.relational import join_null_safe
+from tillroll.operators.relational import join_null_safe, stack
 from tillroll.scratch import materialize
 
 REVIEW_SCORE = 5.0
@@ -61,7 +61,7 @@ def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> Data
 def _invoice_traits(raw: DataFrame) -> DataFrame:
     """One row per invoice and buyer, with its totals and its five traits."""
     buyer = empty_as_null(F.col("customer_id"))
-    clean = materialize(clean_lines(raw).drop("description", "country"), "clean-lines")
+    clean = materialize(clean_lines_in_place(raw).drop("description", "country"), "clean-lines")
     sales = clean.where(has_invoice()).withColumn("customer_id", buyer)
     # Hashes stand in for invoice numbers, since Spark would sort all lines to compare texts.
     invoice = F.xxhash64("invoice_no")
@@ -74,14 +74,18 @@ def _invoice_traits(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("novel_codes"))
     )
     price_gap = F.abs(F.log("unit_price") - F.log("median_price"))
+    # Only prices go through the join, which scatters the lines of an invoice over all tasks.
+    gaps = sales.join(median_prices(clean), "stock_code").select(
+        "invoice_no", "customer_id", price_gap.alias("price_gap")
+    )
     invoices = (
-        sales.join(median_prices(clean), "stock_code", "left")
+        stack([sales, gaps.where(F.col("price_gap") > 0)])
         .groupBy("invoice_no", "customer_id")
         .agg(
             F.min("invoice_date").alias("invoice_date"),
-            line_count(),
+            F.count("quantity").alias("line_count"),
             total_revenue(),
-            F.zeroifnull(F.max(price_gap)).alias("price"),
+            F.zeroifnull(F.max("price_gap")).alias("price"),
         )
         .withColumn("invoice", invoice)
     )

@@ -1,14 +1,34 @@
 """Shuffles by a chosen key, with a way around them for the keys that would overload a task."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import stack
 
 _SAMPLED_PER_CROWD = 30
 _MOST_CROWDS = 10_000
+# So many invoice lines take about 200 MB to group and to sort.
+_ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks can group or sort ``count`` rows in memory, with as many for each core.
+
+    Spark merges small partitions of a shuffle, but splits no large one for a grouping or a sort.
+    With the session's fixed number of them, every row of a large table would be spilled.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(count / cores / _ROWS_PER_TASK), 1)
+
+
+def deal_in_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows into ranges of the keys that each fit a task's memory."""
+    if count <= _ROWS_PER_TASK:
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(tasks_for(rows.sparkSession, count), *keys)
 
 
 def is_crowded(rows: DataFrame, keys: Sequence[str], size: int) -> Column:
@@ -37,4 +57,4 @@ def merge_in_ranges(
     """
     crowded = is_crowded(rows, keys, crowd)
     thinned = stack([rows.where(~crowded), merge(rows.where(crowded))])
-    return merge(thinned.repartitionByRange(*keys))
+    return merge(deal_in_ranges(thinned, keys, rows.count()))

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
-from tillroll.models import anomalies, word_links
-from tillroll.operators import key_sets, overlaps, profiling
+from tillroll.models import anomalies, recommendations, word_links
+from tillroll.operators import deliveries, key_sets, overlaps, profiling
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
 from tillroll.plans import change_log, erasure, incremental, publishing, refreshing, star_schema
 from tillroll.plans.cleaning import store_clean_table
@@ -226,3 +226,41 @@ def test_invoices_are_scored_without_scattering_whole_lines(raw, shuffles):
     volume, scored = shuffles(lambda: anomalies.unusual_invoices(raw).collect())
     assert volume < 2.5
     assert [invoice.line_count for invoice in scored] == [20] * 1000
+
+
+@pytest.mark.parametrize("many_products", [5_000, 70])
+def test_recommendations_are_the_exact_best_without_shuffling_all_candidates(
+    spark, raw, shuffles, monkeypatch, many_products
+):
+    category_of = {str(code): code % 25 for code in range(1000)}
+    categories = frame(spark, category_of.items(), "stock_code string, category int")
+    monkeypatch.setattr(recommendations, "learn_categories", lambda *_: (categories, None))
+    monkeypatch.setitem(vars(recommendations), "_MANY_PRODUCTS", many_products)
+    volume, found = shuffles(lambda: rows_of(recommendations.recommend_products(raw, 10, 0)))
+
+    purchases, expected = {(row[6], row[1]) for row in LINES if row[6]}, []
+    buyers = Counter(code for _, code in purchases)
+    reach = Counter(category_of[code] for _, code in purchases)
+    for customer, pairs in itertools.groupby(sorted(purchases), lambda pair: pair[0]):
+        codes, scores = {code for _, code in pairs}, {}
+        owned = Counter(map(category_of.get, codes))
+        for code in buyers.keys() - codes:
+            taste = owned[category_of[code]] * (buyers[code] / reach[category_of[code]])
+            scores[code] = (taste + 5 * buyers[code] / len(purchases)) / (len(codes) + 5)
+        best = sorted(sorted(scores), key=scores.get, reverse=True)[:10]
+        expected += [(customer, n, code, scores[code]) for n, code in enumerate(best, 1)]
+    assert_same_rows(found, expected)
+    assert volume < 1
+
+
+def test_names_give_the_links_of_their_single_words(spark):
+    names = [("A", ["red", "mug"]), ("B", ["red", "jug"]), ("unsold", ["red", "vase"])]
+    names = frame(spark, names, "stock_code string, words array<string>")
+    bought = [("1", "A"), ("1", "B"), ("2", "B")]
+    bought = frame(spark, bought, "customer_id string, stock_code string")
+    word = F.explode("words").alias("word")
+    singly = bought.join(names, "stock_code").select("customer_id", word)
+    found, expected = word_links.WordLinks(bought, names), word_links.WordLinks(singly)
+    assert found.shape == expected.shape == [2, 3]
+    assert_same_rows(found.words.select("word", "mass"), [("red", 203), ("mug", 201), ("jug", 202)])
+    assert_same_rows(found.words.drop("blocks"), expected.words.drop("blocks"))

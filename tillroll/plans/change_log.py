@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import with_sale_columns
 from tillroll.operators.deliveries import VERSION
 from tillroll.operators.relational import join_totals, no_rows, stack
+from tillroll.operators.skew import merge_in_ranges
 from tillroll.plans.tables import CHANGES, CLEAN
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.warehouse import Warehouse
@@ -67,7 +68,12 @@ def signed_lines(changes: DataFrame) -> DataFrame:
 
 def net_lines(changes: DataFrame) -> DataFrame:
     """The lines that the changes added or removed in the end, as told by their ``gain``."""
-    lines = signed_lines(changes).groupBy(*LINE_COLUMNS).agg(F.sum("sign").alias("gain"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LINE_COLUMNS).agg(F.sum("gain").alias("gain"))
+
+    signed = signed_lines(changes).select(*LINE_COLUMNS, F.col("sign").cast("long").alias("gain"))
+    lines = merge_in_ranges(signed, LINE_COLUMNS, summed)
     return with_sale_columns(lines.where(F.col("gain") != 0))
 
 

@@ -264,3 +264,12 @@ def test_names_give_the_links_of_their_single_words(spark):
     assert found.shape == expected.shape == [2, 3]
     assert_same_rows(found.words.select("word", "mass"), [("red", 203), ("mug", 201), ("jug", 202)])
     assert_same_rows(found.words.drop("blocks"), expected.words.drop("blocks"))
+
+
+def test_the_lines_of_the_latest_versions_are_shuffled_once(raw, shuffles):
+    version = {"delivery_id": F.lit(1), "received_at": F.col("invoice_date")}
+    arrived = raw.withColumns(version)
+    lines = deliveries.replacement_lines(arrived, deliveries.latest_versions(arrived))
+    volume, found = shuffles(lambda: rows_of(lines.select(*LINE_COLUMNS)))
+    assert_same_rows(found, LINES)
+    assert volume < 1.3

@@ -38,8 +38,9 @@ def without_outdated(latest: DataFrame, merged: DataFrame) -> DataFrame:
 
 def replacement_lines(delivered: DataFrame, latest: DataFrame) -> DataFrame:
     """The clean lines of the ``latest`` versions. A voided invoice has none."""
-    sales = delivered.where(is_sale()).select(*VERSION, *LINE_COLUMNS).distinct()
-    current = sales.join(latest, ["invoice_no", *VERSION], "left_semi")
+    sales = delivered.where(is_sale()).select(*VERSION, *LINE_COLUMNS)
+    # The join brings equal lines together, so removing them afterwards takes no second shuffle.
+    current = sales.join(latest, ["invoice_no", *VERSION], "left_semi").distinct()
     return with_sale_columns(current.select(*LINE_COLUMNS))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_invoice
 from tillroll.operators import deliveries
+from tillroll.operators.cleaning import clean_lines_in_order
 from tillroll.operators.key_sets import KeySet
 from tillroll.operators.relational import join_null_safe, join_totals, stack
 from tillroll.plans import change_log
@@ -169,7 +170,7 @@ def _apply(
 ) -> None:
     kept = invoices.others(warehouse.read(CLEAN).where(CLEAN.within(months)))
     new = change_log.lines_in(change, AFTER).where(CLEAN.within(months))
-    lines = stack([kept, CLEAN.arrange(new)])
+    lines = stack([kept, clean_lines_in_order(new)])
     warehouse.replace_partitions(CLEAN, lines, months, warehouse.version(CLEAN).next())
 
 

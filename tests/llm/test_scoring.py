@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose, with_clashes, words
 from tests.support import assert_same_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import maxent, queries
 from tillroll.llm.maxent import Events, classes_of, log10_probabilities, tokens_of
 from tillroll.llm.scoring import fit_language_model, score_texts
 
@@ -149,3 +149,23 @@ def test_query_beats_its_baseline_on_held_out_documents(spark, data_root):
     assert len(held_out) == len(docs) - len(training)
     assert set(held_out.train_tokens) == {sum(len(tokens(text)) for text in training)}
     assert held_out.score.sum() > held_out.base_score.sum() + 0.1 * held_out.n_tokens.sum()
+
+
+@pytest.mark.parametrize("rows", [1, 64, 1000, 2**20 + 2**18])
+def test_updating_whole_rows_equals_adding_each_step_singly(rows):
+    draw = np.random.default_rng(0)
+    tree = maxent.Tree.over(np.arange(1.0, 101), 16)
+    events = Events(draw.integers(100, size=9000), draw.integers(50, size=(9000, 3), dtype="u4"))
+    whole = maxent.Weights.zero(rows, 16).copy()
+    maxent.ascend(events, tree, whole, 0.3)
+
+    table, visits = np.zeros((rows, 16)), np.zeros(rows)
+    for _, features, nodes, choices in maxent._softmaxes(events, tree, table, 4096):
+        odds = np.exp(sum(table[own] for own in features)) * tree.priors[nodes]
+        errors = np.eye(16)[choices] - odds / odds.sum(axis=1, keepdims=True)
+        for own in features:
+            repeats = np.bincount(own, minlength=rows)
+            np.add.at(table, own, errors / (1 / 0.3 + visits[own] / 16 + repeats[own])[:, None])
+            visits += repeats
+    assert whole.rows.any() and np.allclose(whole.rows, table, atol=1e-5)
+    assert np.array_equal(whole.visits, visits)

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from tillroll.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs
 from tillroll.llm.texts import words_of
 
 WIDTH = 32
@@ -27,7 +27,11 @@ HISTORY = max(map(max, FEATURES))
 
 _END_TOKEN = 0
 _BEFORE_TEXT = 0
-_BATCH = 4096
+_BATCH_BITS = 12
+_BATCH = 2**_BATCH_BITS
+# So many weights stay in the processor's cache from one operation to the next.
+_CACHED_WEIGHTS = 2**16
+_CACHE_LINE_BYTES = 128
 
 
 class Events(NamedTuple):
@@ -103,7 +107,16 @@ class Weights(NamedTuple):
     @classmethod
     def zero(cls, rows: int, width: int) -> "Weights":
         """Untrained weights for softmaxes of ``width`` choices."""
-        return cls(np.zeros((rows, width), np.float32), np.zeros(rows))
+        # A row that starts on a cache line takes fewer reads from memory.
+        spare = np.zeros(rows * width + _CACHE_LINE_BYTES, np.float32)
+        start = -spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize
+        return cls(spare[start : start + rows * width].reshape(rows, width), np.zeros(rows))
+
+    def copy(self) -> "Weights":
+        """Equal weights that can be trained further."""
+        copied = self.zero(*self.rows.shape)
+        copied.rows[:], copied.visits[:] = self
+        return copied
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +150,20 @@ def histories_of(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def log10_probabilities(events: Events, tree: Tree, table: np.ndarray) -> np.ndarray:
     """The log probability of each leaf given its history, under a table of rows of weights."""
+    return log10_by_factors(events, tree, np.exp(table))
+
+
+def log10_by_factors(events: Events, tree: Tree, factors: np.ndarray) -> np.ndarray:
+    """The same from the exponentials of the weights, which need be taken only once per model."""
     totals = np.zeros(len(events.leaves))
-    for places, _, probabilities, cells in _softmaxes(events, tree, table):
-        totals[places] += np.log10(probabilities.take(cells))
+    for places, features, nodes, choices in _softmaxes(events, tree, factors, 4 * _BATCH):
+        shares = np.empty(len(places), np.float32)
+        for part in _cached_parts(len(places), factors):
+            odds = tree.priors.take(nodes[part], axis=0)
+            for rows in features:
+                odds *= factors.take(rows[part], axis=0)
+            shares[part] = odds.take(_cells(odds, choices[part])) / np.einsum("ij->i", odds)
+        totals[places] += np.log10(shares)
     return totals
 
 
@@ -149,33 +173,74 @@ def ascend(events: Events, tree: Tree, weights: Weights, learning_rate: float) -
     The steps of a row shrink with its visits, and with how often the batch itself holds the row.
     """
     width = weights.rows.shape[1]
-    # Adding two floats at a time as one complex number halves the cost of the scatter.
-    paired_rows = weights.rows.view(np.complex64).reshape(-1)
-    pairs = np.tile(np.arange(width // 2), _BATCH)
-    for _, features, probabilities, cells in _softmaxes(events, tree, weights.rows):
-        errors = -probabilities
-        errors.reshape(-1)[cells] += 1
+    # Sorting a batch by row pays off only where each row has many weights.
+    by_row = width > WIDTH_IN_CLASS
+    targets = _BATCH if by_row else len(weights.rows)
+    pair_numbers = np.arange(targets * width // 2).reshape(targets, -1)
+
+    def rates(earlier: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        return 1 / (1 / learning_rate + earlier * (1 / width) + repeats).astype(np.float32)
+
+    for _, features, nodes, choices in _softmaxes(events, tree, weights.rows, _BATCH):
+        errors = _negated_probabilities(weights.rows, features, tree.priors, nodes)
+        errors.reshape(-1)[_cells(errors, choices)] += 1
         for rows in features:
-            earlier = weights.visits[rows]
-            np.add.at(weights.visits, rows, 1.0)
-            damping = earlier / width + (weights.visits[rows] - earlier)
-            steps = errors * (1 / (1 / learning_rate + damping)).astype(np.float32)[:, None]
-            targets = np.repeat(rows * (width // 2), width // 2)
-            targets += pairs[: len(targets)]
-            np.add.at(paired_rows, targets, steps.view(np.complex64).reshape(-1))
+            if by_row:
+                rows, repeats, gradients = _sum_by_row(rows, errors, pair_numbers)
+                earlier = weights.visits.take(rows)
+                weights.visits[rows] = earlier + repeats
+                _add_to_rows(weights.rows, rows, gradients, rates(earlier, repeats))
+            else:
+                earlier = weights.visits.take(rows)
+                np.add.at(weights.visits, rows, 1.0)
+                repeats = weights.visits.take(rows) - earlier
+                steps = np.einsum("ij,i->ij", errors, rates(earlier, repeats))
+                _scatter(weights.rows, pair_numbers.take(rows, axis=0), steps)
+
+
+def _scatter(table: np.ndarray, pair_numbers: np.ndarray, steps: np.ndarray) -> None:
+    """Adding two floats at a time as one complex number halves the cost of ``np.add.at``."""
+    pairs, paired_steps = (array.view(np.complex64).reshape(-1) for array in (table, steps))
+    np.add.at(pairs, pair_numbers.reshape(-1), paired_steps)
+
+
+def _sum_by_row(
+    rows: np.ndarray, errors: np.ndarray, pair_numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of a batch in order, how often each occurs, and its summed errors."""
+    keys = rows << _BATCH_BITS | np.arange(len(rows))
+    keys = np.sort(keys.astype(np.uint32) if keys.max() < 2**32 else keys)
+    rows, events = keys >> _BATCH_BITS, (keys & (_BATCH - 1)).astype(np.intp)
+    starts, repeats = runs(rows)
+    sums = errors.take(events.take(starts), axis=0)
+    if len(starts) < len(rows):
+        before_repeat = np.flatnonzero(rows[1:] == rows[:-1])
+        targets = pair_numbers.take(before_repeat - np.arange(len(before_repeat)), axis=0)
+        _scatter(sums, targets, errors.take(events[1:].take(before_repeat), axis=0))
+    return rows.take(starts).astype(np.intp), repeats, sums
+
+
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rates: np.ndarray
+) -> None:
+    """Move distinct rows along their gradients. Each is read and written once, as a whole."""
+    whole_rows = table.view(f"V{table.strides[0]}")
+    for part in _cached_parts(len(rows), table):
+        moved = np.einsum("ij,i->ij", gradients[part], rates[part])
+        moved += table.take(rows[part], axis=0)
+        whole_rows.put(rows[part], moved.view(whole_rows.dtype))
 
 
 def _softmaxes(
-    events: Events, tree: Tree, table: np.ndarray
+    events: Events, tree: Tree, table: np.ndarray, batch_size: int
 ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-    """Per batch and step from leaf to root: events, weight rows, probabilities and true cells."""
+    """Per batch and step from leaf to root: events, weight rows, softmaxes and true choices."""
     width = table.shape[1]
-    ones = np.ones(width, np.float32)
     multipliers = mix(np.arange(len(tree.priors), dtype=np.uint64)) | 1
     further = [(column + 1,) for column in range(HISTORY, events.histories.shape[1])]
 
-    for start in range(0, len(events.leaves), _BATCH):
-        batch = slice(start, start + _BATCH)
+    for start in range(0, len(events.leaves), batch_size):
+        batch = slice(start, start + batch_size)
         contexts = [_context(events.histories[batch], lags) for lags in (*FEATURES, *further)]
         cells = tree.of_leaf.take(events.leaves[batch])
         places = start + np.arange(len(cells))
@@ -184,18 +249,46 @@ def _softmaxes(
                 cells, places, *contexts = (a.take(below_root) for a in (cells, places, *contexts))
             nodes = cells // width
             multiplier = multipliers.take(nodes)
-            hashes = (context * multiplier >> 32 for context in contexts)
-            features = [(hashed * len(table) >> 32).view(np.int64) for hashed in hashes]
-            odds = table.take(features[0], axis=0)
-            for rows in features[1:]:
-                odds += table.take(rows, axis=0)
-            np.exp(odds, out=odds)
-            odds *= tree.priors.take(nodes, axis=0)
-            odds *= (1 / (odds @ ones))[:, None]
-            yield places, features, odds, (np.arange(len(cells)) - nodes) * width + cells
+            features = [_row_of(context * multiplier, len(table)) for context in contexts]
+            yield places, features, nodes, cells - nodes * width
             cells = tree.of_softmax.take(nodes)
 
 
+def _row_of(hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Scale the upper half of each hash to the number of rows, in place."""
+    if rows.bit_count() == 1:
+        hashes >>= 65 - rows.bit_length()
+    else:
+        hashes >>= 32
+        hashes *= rows
+        hashes >>= 32
+    return hashes.view(np.int64)
+
+
+def _negated_probabilities(
+    table: np.ndarray, features: list[np.ndarray], priors: np.ndarray, nodes: np.ndarray
+) -> np.ndarray:
+    """For each event, minus the probability of each choice of its softmax."""
+    negated = np.empty((len(nodes), table.shape[1]), np.float32)
+    for part in _cached_parts(len(nodes), table):
+        odds = table.take(features[0][part], axis=0)
+        for rows in features[1:]:
+            odds += table.take(rows[part], axis=0)
+        np.exp(odds, out=odds)
+        odds *= priors.take(nodes[part], axis=0)
+        np.einsum("ij,i->ij", odds, -1 / np.einsum("ij->i", odds), out=negated[part])
+    return negated
+
+
+def _cached_parts(count: int, table: np.ndarray) -> Iterator[slice]:
+    step = _CACHED_WEIGHTS // table.shape[1]
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def _cells(rows: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    return np.arange(0, rows.size, rows.shape[1]) + choices
+
+
 def _context(histories: np.ndarray, lags: tuple[int, ...]) -> np.ndarray:
     """One hash per token of the given distances and the words found there."""
     context = np.zeros(len(histories), np.uint64)

@@ -18,7 +18,7 @@ from tillroll.llm.maxent import (
     Weights,
     ascend,
     classes_of,
-    log10_probabilities,
+    log10_by_factors,
     tokens_of,
 )
 from tillroll.llm.tasks import blocks, map_blocks, share
@@ -91,13 +91,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and other columns are ignored. The rows are read more than once.
     """
     smoothing = model.smoothing
-    shared = share(docs.sparkSession, (model.outcomes, model.weights.rows))
+    shared = share(docs.sparkSession, (model.outcomes, np.exp(model.weights.rows)))
 
     def score(block: pa.RecordBatch) -> dict:
-        outcomes, table = shared.value
+        outcomes, factors = shared.value
         tokens, lengths = tokens_of(block["text"])
         events = outcomes.events(tokens, lengths)
-        scores = log10_probabilities(events, outcomes.tree, table)
+        scores = log10_by_factors(events, outcomes.tree, factors)
         gains = np.r_[np.log10(1 + outcomes.frequent.to_numpy() / smoothing), 0]
         starts = offsets_of(lengths)[:-1]
         return {
@@ -180,7 +180,7 @@ def _train_and_mix(
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes, start = shared.value
-        weights = Weights(start.rows.copy(), start.visits.copy())
+        weights = start.copy()
         for block in blocks(batches):
             tokens, lengths = tokens_of(block["text"])
             events = outcomes.events(tokens, lengths)
@@ -203,7 +203,7 @@ def _train_and_mix(
         .applyInArrow(_add_slabs, schema)
         .toArrow()
     )
-    mixed = Weights(start.rows.copy(), start.visits.copy())
+    mixed = start.copy()
     for slab, data in zip(slabs["slab"].to_pylist(), slabs["sums"]):
         sums = np.frombuffer(data.as_py(), np.float32).reshape(-1, WIDTH + 2)
         weighted, visits, tasks = sums[:, :-2], sums[:, -2:-1], sums[:, -1]

@@ -23,7 +23,7 @@ from tillroll.llm.maxent import (
     Weights,
     ascend,
     histories_of,
-    log10_probabilities,
+    log10_by_factors,
     tokens_of,
 )
 from tillroll.llm.tasks import PARCELS, blocks, group_in_turn, share, unpack_parcels
@@ -43,23 +43,24 @@ class _WordClass(NamedTuple):
     words: pd.Index
     gains: np.ndarray
     tree: Tree
-    table: np.ndarray
+    factors: np.ndarray
 
     @classmethod
     def read(
         cls, smoothing: float, words: bytes = b"", counts: bytes = b"", weights: bytes = b""
     ) -> "_WordClass":
         masses = _masses(np.frombuffer(counts, np.int64), smoothing)
+        table = np.frombuffer(weights, np.float16).astype(np.float32)
         return cls(
             pd.Index(np.frombuffer(words, np.uint64)),
             np.log10(masses / smoothing),
             Tree.over(masses, WIDTH_IN_CLASS),
-            np.frombuffer(weights, np.float16).astype(np.float32).reshape(-1, WIDTH_IN_CLASS),
+            np.exp(table, out=table).reshape(-1, WIDTH_IN_CLASS),
         )
 
     def score(self, tokens: np.ndarray) -> pa.RecordBatch:
         leaves = self.words.get_indexer(tokens["word"]) + 1
-        scores = log10_probabilities(Events(leaves, tokens["history"]), self.tree, self.table)
+        scores = log10_by_factors(Events(leaves, tokens["history"]), self.tree, self.factors)
         starts, lengths = runs(tokens["key"])
         measures = {"known": leaves > 0, "gain": self.gains[leaves], "score": scores}
         sums = {name: np.add.reduceat(values, starts) for name, values in measures.items()}

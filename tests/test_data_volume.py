@@ -4,6 +4,8 @@ import itertools
 import random
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, delivered, frame, line, rows_of
 from tillroll.models import anomalies, recommendations, word_links
-from tillroll.operators import deliveries, key_sets, overlaps, profiling
+from tillroll.operators import deliveries, key_sets, overlaps, profiling, reports
 from tillroll.operators.cleaning import clean_lines, clean_lines_in_place
 from tillroll.plans import change_log, erasure, incremental, publishing, refreshing, star_schema
 from tillroll.plans.cleaning import store_clean_table
@@ -273,3 +275,53 @@ def test_the_lines_of_the_latest_versions_are_shuffled_once(raw, shuffles):
     volume, found = shuffles(lambda: rows_of(lines.select(*LINE_COLUMNS)))
     assert_same_rows(found, LINES)
     assert volume < 1.3
+
+
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[Callable], int]:
+    """Run an action and size its shuffle files meanwhile, as Spark may remove them on the way."""
+    folder = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+    pattern = "blockmgr-*/*/shuffle_*.data"
+
+    def measure(action: Callable) -> int:
+        before, sizes, ended = set(folder.glob(pattern)), {}, False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while not ended:
+                ended = bool(wait([running], timeout=0.01).done)
+                for path in set(folder.glob(pattern)) - before:
+                    with suppress(FileNotFoundError):
+                        sizes[path] = path.stat().st_size
+        running.result()
+        return sum(sizes.values())
+
+    return measure
+
+
+def merge_into_monthly_warehouse(warehouse, raw, lines) -> list:
+    store_clean_table(warehouse, raw)
+    publishing.publish_report(warehouse, reports.monthly_sales)
+    arrived = [delivered(1, "2024-05-01", row) for row in lines]
+    return incremental.upsert_invoices(warehouse, frame(warehouse.spark, arrived, DELIVERED_LINES))
+
+
+def test_a_refresh_finds_changed_months_without_shuffling_lines(warehouse, raw, shuffled_bytes):
+    merge_into_monthly_warehouse(warehouse, raw, [row[:3] + (99,) + row[4:] for row in LINES])
+    volume = shuffled_bytes(lambda: refreshing.refresh_reports(warehouse, [reports.monthly_sales]))
+    revenue = Counter()
+    for row in LINES:
+        revenue[row[4].month] += 99 * row[5]
+    found = refreshing.read_monthly_report(warehouse).select("month", "total_revenue", "changed")
+    assert_same_rows(found, [(*total, True) for total in revenue.items()])
+    assert volume < 0.3 * shuffled_bytes(raw.repartition(4, *LINE_COLUMNS).collect)
+
+
+def test_months_whose_hashes_cancel_out_are_compared_line_by_line(spark, warehouse):
+    # A hash skips nulls, so these two different lines have the same one.
+    before, after = line(customer_id="7", country=None), line(customer_id=None, country="7")
+    assert frame(spark, [before, after]).select(F.xxhash64("*")).distinct().count() == 1
+    resent, new = line("2", time="2024-02-10 10:00"), line("3", time="2024-03-10 10:00")
+    stored = frame(spark, [before, resent])
+    months = merge_into_monthly_warehouse(warehouse, stored, [after, resent, new])
+    assert months == [(2024, 1), (2024, 3)]
+    assert_same_rows(stored_lines(warehouse), [after, resent, new])

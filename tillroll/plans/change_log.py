@@ -11,13 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import calendar_parts
 from tillroll.operators.cleaning import with_sale_columns
 from tillroll.operators.deliveries import VERSION
 from tillroll.operators.relational import join_totals, no_rows, stack
 from tillroll.operators.skew import merge_in_ranges
 from tillroll.plans.tables import CHANGES, CLEAN
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Partition, Warehouse
 
 # The roles of logged rows: a stored line on either side of the change,
 BEFORE, AFTER = "before", "after"
@@ -77,6 +78,20 @@ def net_lines(changes: DataFrame) -> DataFrame:
     return with_sale_columns(lines.where(F.col("gain") != 0))
 
 
+def changed_months(changes: DataFrame) -> list[Partition]:
+    """The months that hold one of the :func:`net_lines`.
+
+    The hashes of lines that were added as often as removed cancel out, so a month with a remainder
+    has certainly changed. Hashes can collide, so all other months are compared line by line.
+    """
+    remainder = F.bit_xor(F.xxhash64(*LINE_COLUMNS))
+    sums = signed_lines(changes).groupBy(*CLEAN.partition_by).agg(remainder).collect()
+    certain = [tuple(month) for *month, left_over in sums if left_over]
+    doubtful = [tuple(month) for *month, left_over in sums if not left_over]
+    dated = changes.withColumns(calendar_parts(F.col("invoice_date")))
+    return sorted(certain + CLEAN.partitions_of(net_lines(dated.where(CLEAN.within(doubtful)))))
+
+
 def merged_versions(changes: DataFrame) -> DataFrame:
     """The invoice versions that were merged and not undone since, each with its ``change_no``."""
     last_undone = F.max(F.when(has_role(UNDONE), F.col("change_no")))

@@ -160,7 +160,7 @@ def _log_replacement(
 ) -> tuple[DataFrame, list[Partition]]:
     """Log that the invoices get new lines. Returns the change, and the months that it alters."""
     change = change_log.write_next(warehouse, {BEFORE: _stored_lines(warehouse, invoices), **entry})
-    months = CLEAN.partitions_of(change_log.net_lines(change))
+    months = change_log.changed_months(change)
     log.info("%d months change: %s", len(months), months)
     return change, months
 

@@ -35,7 +35,7 @@ def refresh_reports(
         _refresh_customer_lines(warehouse)
     following = (table for table in map(report_table, chosen) if _follows_log(warehouse, table))
     months_since = {
-        reached: CLEAN.partitions_of(change_log.net_lines(change_log.read(warehouse, reached)))
+        reached: change_log.changed_months(change_log.read(warehouse, reached))
         for reached in {warehouse.version(table).change for table in following}
     }
     steps = [partial(_refresh_report, warehouse, r, months_since, single_file) for r in chosen]

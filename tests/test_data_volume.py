@@ -325,3 +325,13 @@ def test_months_whose_hashes_cancel_out_are_compared_line_by_line(spark, warehou
     months = merge_into_monthly_warehouse(warehouse, stored, [after, resent, new])
     assert months == [(2024, 1), (2024, 3)]
     assert_same_rows(stored_lines(warehouse), [after, resent, new])
+
+
+def test_the_clean_table_shuffles_its_lines_in_a_compact_layout(warehouse, raw, shuffled_bytes):
+    names = F.left("description", F.col("stock_code").cast("int") % 36 + 5)
+    varied = materialize(raw.withColumn("description", names), "raw")
+    by_month = varied.withColumns({"year": F.lit(2024), "month": F.month("invoice_date")})
+    as_stored = shuffled_bytes(lambda: rows_of(CLEAN.arrange(by_month)))
+    volume = shuffled_bytes(lambda: store_clean_table(warehouse, varied))
+    assert_same_rows(warehouse.read(CLEAN), clean_lines(varied))
+    assert volume < 0.93 * as_stored

@@ -15,6 +15,11 @@ from tillroll.operators.skew import merge_in_ranges
 from tillroll.schemas import LINE_COLUMNS, MONTH
 from tillroll.scratch import materialize
 
+# What the lines of an invoice share comes first and the longest text last. Neighbouring rows then
+# have long runs of equal bytes, which a shuffle compresses.
+_INVOICE_COLUMNS = ("invoice_date", "country", "customer_id", "invoice_no")
+_SHUFFLED = (*MONTH, *_INVOICE_COLUMNS, "stock_code", "quantity", "unit_price", "description")
+
 
 def with_sale_columns(lines: DataFrame) -> DataFrame:
     """Add ``revenue``, ``year``, ``month``, ``day`` and ``hour``."""
@@ -41,7 +46,7 @@ def clean_lines_in_place(raw: DataFrame) -> DataFrame:
 def clean_lines_in_order(raw: DataFrame) -> DataFrame:
     """Like :func:`clean_lines`, but its one shuffle also sorts them by month and line."""
     order = [*MONTH, *LINE_COLUMNS]
-    lines = merge_in_ranges(sale_lines(raw).select(order), order, lambda rows: rows.distinct())
+    lines = merge_in_ranges(sale_lines(raw).select(*_SHUFFLED), order, lambda rows: rows.distinct())
     calendar = calendar_parts(F.col("invoice_date"))
     parts = (name if name in MONTH else part.alias(name) for name, part in calendar.items())
     revenue = line_revenue().alias("revenue")

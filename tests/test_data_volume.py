@@ -22,7 +22,7 @@ from tillroll.plans import change_log, erasure, incremental, publishing, refresh
 from tillroll.plans.cleaning import store_clean_table
 from tillroll.plans.compaction import compact
 from tillroll.plans.loading import replace_raw_table
-from tillroll.plans.tables import CLEAN
+from tillroll.plans.tables import CLEAN, report_table
 from tillroll.schemas import DELIVERED_LINES, LINE_COLUMNS
 from tillroll.scratch import materialize
 
@@ -349,3 +349,34 @@ def test_built_and_rewritten_months_are_stored_densely(warehouse, raw, settings,
     footers = [parquet.read_metadata(f"{folder}/{file}") for file in data_files(folder)]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
     assert_same_rows(stored_lines(warehouse), LINES)
+
+
+def test_more_input_splits_send_no_more_sums(spark, warehouse, raw, shuffled_bytes, settings):
+    cores = spark.sparkContext.defaultParallelism
+    products = materialize(raw.dropDuplicates(["stock_code"]).drop("invoice_no"), "products")
+    products = products.withColumn("invoice_date", F.lit("2024-01-10").cast("timestamp_ntz"))
+    invoices = spark.range(8 * cores).select(F.col("id").cast("string").alias("invoice_no"))
+    settings({"spark.sql.files.maxRecordsPerFile": "1000"})
+    store_clean_table(warehouse, invoices.crossJoin(products))
+
+    def publish() -> None:
+        publishing.publish_report(warehouse, reports.top_products)
+
+    settings({"spark.sql.files.minPartitionNum": str(cores)})
+    from_few = shuffled_bytes(publish)
+    settings({"spark.sql.files.maxPartitionBytes": "256k"})
+    from_many = shuffled_bytes(publish)
+    found = warehouse.read(report_table(reports.top_products))
+    expected = rows_of(products.select("stock_code", F.col("quantity") * 8 * cores))
+    assert_same_rows(found.select("stock_code", "total_quantity"), expected)
+    assert from_many < 2 * from_few
+
+
+def test_the_country_report_shuffles_its_orders_once(raw, shuffled_bytes):
+    numbered = raw.withColumn("invoice_no", F.md5(F.concat_ws("/", "invoice_no", "stock_code")))
+    clean = materialize(clean_lines(numbered), "clean")
+    once = shuffled_bytes(lambda: rows_of(clean.groupBy("country", "invoice_no").sum("revenue")))
+    found = reports.sales_by_country.aggregate(clean)
+    volume = shuffled_bytes(found.collect)
+    assert rows_of(found) == [("Veldoria", sum(row[3] * row[5] for row in LINES), len(LINES), 200)]
+    assert volume < 1.4 * once

@@ -80,8 +80,15 @@ def _merged_into_orders(clean: DataFrame, *groups: str) -> DataFrame:
 
 
 def _per_country(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
-    orders = _merged_into_orders(clean, *splits, "country").groupBy(*splits, "country")
-    return orders.agg(total_revenue(), total_orders(), total_customers())
+    """One shuffle lists both the orders and the customers, so that plain counts are exact."""
+    keys = (*splits, "country")
+    levels = {"order": (*keys, "invoice_no"), "customer": (*keys, "customer_id")}
+    listed = aggregate_levels(clean, levels, [total_revenue()])
+    return listed.groupBy(*keys).agg(
+        money_sum(F.when(F.col("level") == "order", F.col("total_revenue"))).alias("total_revenue"),
+        F.count("invoice_no").alias("total_orders"),
+        F.count("customer_id").alias("total_customers"),
+    )
 
 
 def _per_product(clean: DataFrame, splits: Sequence[str] = ()) -> DataFrame:

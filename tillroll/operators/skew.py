@@ -12,6 +12,8 @@ _SAMPLED_PER_CROWD = 30
 _MOST_CROWDS = 10_000
 # So many invoice lines take about 200 MB to group and to sort.
 _ROWS_PER_TASK = 500_000
+# A task that only sums its rows holds one entry per group, so it can take many more of them.
+_SUMMED_PER_TASK = 4_000_000
 
 
 def tasks_for(spark: SparkSession, count: int) -> int:
@@ -31,6 +33,16 @@ def deal_in_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFram
     return rows.repartitionByRange(tasks_for(rows.sparkSession, count), *keys)
 
 
+def in_long_runs(stored: DataFrame) -> DataFrame:
+    """Join the input splits of a stored table, ahead of a sum by keys that recur all over it.
+
+    Each task sends one partial sum per key into the shuffle, so fewer tasks send fewer of them.
+    Every core still gets a task, and joining splits takes no shuffle.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(cores * max(math.ceil(stored.count() / cores / _SUMMED_PER_TASK), 1))
+
+
 def is_crowded(rows: DataFrame, keys: Sequence[str], size: int) -> Column:
     """A filter for the commonest keys among those with about ``size`` rows or more.
 

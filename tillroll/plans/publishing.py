@@ -12,6 +12,7 @@ from tillroll.operators import reports
 from tillroll.operators.charts import chart_points
 from tillroll.operators.relational import stack
 from tillroll.operators.reports import REPORTS, Report
+from tillroll.operators.skew import in_long_runs
 from tillroll.plans.summaries import log_preview, log_shape
 from tillroll.plans.tables import (
     CHART_POINTS,
@@ -39,14 +40,15 @@ def publish_reports(warehouse: Warehouse, single_file: bool = False) -> None:
 
 def publish_report(warehouse: Warehouse, report: Report, single_file: bool = False) -> None:
     """Compute one report once into its table, and export that table."""
-    rows = report.aggregate(warehouse.read(CLEAN))
+    clean = warehouse.read(CLEAN)
+    rows = report.aggregate(in_long_runs(clean) if report is reports.top_products else clean)
     warehouse.replace(report_table(report), rows, warehouse.version(CLEAN))
     export_report(warehouse, report, single_file)
 
 
 def store_customer_lines(warehouse: Warehouse) -> None:
     """Replace the line counts from which a refresh keeps the customer figures exact."""
-    counts = reports.customer_lines(warehouse.read(CLEAN))
+    counts = reports.customer_lines(in_long_runs(warehouse.read(CLEAN)))
     warehouse.replace(CUSTOMER_LINES, counts, warehouse.version(CLEAN))
 
 

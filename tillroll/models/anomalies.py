@@ -51,7 +51,9 @@ def unusual_invoices(raw: DataFrame, review_score: float = REVIEW_SCORE) -> Data
         *(_deviation(trait, overall).alias(f"{trait}_deviation") for trait in _TRAITS),
     )
     squares = {trait: F.col(f"{trait}_deviation") ** 2 for trait in _TRAITS}
-    strongest = F.greatest(*(F.struct(s, F.lit(t).alias("trait")) for t, s in squares.items()))
+    # The last digits follow the order of summation, so they must not decide between equal traits.
+    sizes = {trait: F.round(square, 9) for trait, square in squares.items()}
+    strongest = F.greatest(*(F.struct(s, F.lit(t).alias("trait")) for t, s in sizes.items()))
     score = F.sqrt(sum(squares.values()))
     return deviations.withColumns(
         {"score": score, "main_reason": strongest.trait, "needs_review": score >= review_score}
